@@ -28,8 +28,8 @@ def rounded_score(score: Column | str) -> Column:
 
 
 def score_text(score: Column | str) -> Column:
-    """A score as the prediction files spell it."""
-    return F.format_string(f"%.{SCORE_DECIMALS}f", rounded_score(score))
+    """A score as the prediction files spell it, halves going to the even digit."""
+    return F.call_function("format_number", score, F.lit("0." + "0" * SCORE_DECIMALS))
 
 
 def pmi(joint: str, left: str, right: str, total: Column) -> Column:

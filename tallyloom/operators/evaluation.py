@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import logistic
 from tallyloom.operators.ordering import running_totals
+from tallyloom.sources.tables import from_rows
 
 CLASSES = ("positives", "negatives")
 
@@ -112,6 +113,14 @@ def calibration(labelled: DataFrame, keys: Sequence[str], bands: int) -> DataFra
     )
 
 
+def with_all_keys(
+    results: DataFrame, key: str, names: Sequence[str], counts: Sequence[str]
+) -> DataFrame:
+    """Give each of the ``names`` a row, with ``counts`` of 0 where there was nothing to measure."""
+    expected = from_rows(results.sparkSession, [[name] for name in names], f"{key} string")
+    return expected.join(results, key, "left").fillna(0, list(counts))
+
+
 def sample_deviation(name: str) -> Column:
     """The sample standard deviation, taken as 0 for a single value."""
     return F.when(F.count(name) == 1, 0.0).otherwise(F.stddev_samp(name))
@@ -119,18 +128,14 @@ def sample_deviation(name: str) -> Column:
 
 def label_correlations(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """One row per input: its mean and deviation, its mean by label, and its correlation with it."""
-
-    def summary(name: str) -> Column:
-        varies = f"min({name}) < max({name}) and min(label) < max(label)"
-        pearson = f"try_divide(covar_pop({name}, label), stddev_pop({name}) * stddev_pop(label))"
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count("*").alias("n_rows"),
-            F.avg(name).alias("mean_value"),
-            sample_deviation(name).alias("stdev_value"),
-            F.expr(f"avg(if(label = 1, {name}, null))").alias("mean_if_up"),
-            F.expr(f"avg(if(label = 0, {name}, null))").alias("mean_if_not"),
-            F.expr(f"if({varies}, {pearson}, null)").alias("correlation"),
-        )
-
-    return rows.agg(F.array(*map(summary, inputs)).alias("inputs")).select(F.inline("inputs"))
+    values = rows.unpivot("label", list(inputs), "feature", "x")
+    varies = "min(x) < max(x) and min(label) < max(label)"
+    summaries = values.groupBy("feature").agg(
+        F.count("*").alias("n_rows"),
+        F.avg("x").alias("mean_value"),
+        sample_deviation("x").alias("stdev_value"),
+        F.expr("avg(if(label = 1, x, null)) as mean_if_up"),
+        F.expr("avg(if(label = 0, x, null)) as mean_if_not"),
+        F.expr(f"if({varies}, corr(x, label), null) as correlation"),
+    )
+    return with_all_keys(summaries, "feature", inputs, counts=["n_rows"])

@@ -31,14 +31,14 @@ class Outlook:
         threshold: the share by which the close must rise for label 1.
         preceding: how many bars before the current one a rolling frame holds.
         series: the columns that name a series; none if all bars form one.
-        tiebreak: the column that orders bars of the same time.
+        tiebreak: the columns that order bars of the same time.
     """
 
     horizon: int = 10
     threshold: float = 0.001
     preceding: int = 60
     series: tuple[str, ...] = ("market",)
-    tiebreak: str = "bar_id"
+    tiebreak: tuple[str, ...] = ("bar_id",)
 
     def __post_init__(self):
         if self.horizon < 1 or self.preceding < 0:
@@ -63,7 +63,7 @@ def timed_closes(bars: DataFrame) -> DataFrame:
 
 
 def _in_order(bars: DataFrame, outlook: Outlook) -> DataFrame:
-    return number_rows(timed_closes(bars), [*outlook.series, "timestamp_utc", outlook.tiebreak])
+    return number_rows(timed_closes(bars), [*outlook.series, "timestamp_utc", *outlook.tiebreak])
 
 
 def with_labels(bars: DataFrame, outlook: Outlook) -> DataFrame:

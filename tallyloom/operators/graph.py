@@ -65,7 +65,7 @@ class Graph:
         nodes: the rows of ``degrees``.
         n_nodes: their number.
         fingerprint: a hash of the links, to recognize saved progress on the same graph.
-        links: ``node_id, dst, share, listed``, cached and partitioned for ``follow``. ``share`` is
+        links: ``node_id, dst, share, listed``, cached in join order for ``follow``. ``share`` is
             the part of the node's links that lead to ``dst``. A dead end has one link to null.
         hubs: the nodes whose links are spread over several partitions, if there are any.
     """
@@ -79,9 +79,9 @@ class Graph:
     def follow(self, state: DataFrame) -> DataFrame:
         """Join rows keyed by ``node_id`` to their nodes' links. Only ``state`` is shuffled."""
         if self.hubs is None:
-            return self.links.join(state.hint("shuffle_hash"), "node_id")
+            return self.links.join(state.hint("merge"), "node_id")
         spread = skew.replicate(state, self.hubs, ["node_id"])
-        return self.links.join(spread.hint("shuffle_hash"), ["node_id", skew.SALT])
+        return self.links.join(spread.hint("merge"), ["node_id", skew.SALT])
 
 
 @contextmanager
@@ -95,13 +95,11 @@ def prepared(edges: DataFrame) -> Iterator[Graph]:
         .selectExpr("node_id", "dst", "count / out_degree as share", "true as listed")
         .union(nodes.where("dead_end").selectExpr("node_id", "null", "1D", "listed"))
     )
-    hubs = None
+    hubs, keys = None, ["node_id"]
     if widest > skew.ROWS_PER_SALT:
-        hubs = stage(skew.heaviest(nodes.select("node_id", "out_degree"), "out_degree"))
-        links = skew.scatter(links, hubs, ["node_id"]).repartition("node_id", skew.SALT)
-    else:
-        links = links.repartition("node_id")
-    links.persist()
+        hubs = stage(skew.heaviest(nodes, keys, "out_degree"))
+        links, keys = skew.scatter(links, hubs, keys), [*keys, skew.SALT]
+    links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
         (fingerprint,) = links.selectExpr("bit_xor(xxhash64(node_id, dst, share))").first()
         yield Graph(nodes, n_nodes, fingerprint or 0, links, hubs)

@@ -2,25 +2,35 @@
 
 Instances are cut into shards of a fixed size. In each pass every shard runs plain stochastic
 gradient descent from the common weights, and the shards' changes are then mixed feature by feature
-(McDonald, Hall and Mann, NAACL 2010). Weights stay in a table throughout: a task sees only those
-of its shard's features, so neither the data nor a model has to fit on one machine.
+(McDonald, Hall and Mann, NAACL 2010). Weights are broadcast if they are few enough. Otherwise they
+stay in a table and are joined to the shards, so a model need not fit on one machine either.
 """
 
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import CERTAIN_MARGIN, repeatable_sum
+from tallyloom.operators import sgd_pass
 from tallyloom.operators.ordering import number_rows
-from tallyloom.operators.sgd_pass import UPDATE_SCHEMA, shard_pass
+from tallyloom.operators.sgd_pass import MOVES, Descent
 from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
 
 MIXING_RULES = ("curvature", "mean")
 
-_SHARD = ("model_name", "shard")
-_WEIGHT = ("model_name", "feature")
+# The most weights, of all models together, that are broadcast: 32 MB in each pass.
+MAX_BROADCAST_WEIGHTS = 4_000_000
+# If the tasks could report more moves than this, the cluster sums them before they are collected.
+MAX_COLLECTED_MOVES = 8_000_000
+
+_SHARD = ["model_name", "shard"]
+_WEIGHT = ["model_name", "feature"]
+_MOVES_SCHEMA = ", ".join(f"{name} double" for name in MOVES)
 
 
 @dataclass(frozen=True)
@@ -52,9 +62,7 @@ class Training:
             raise ValueError("rate, passes and shard_size must be positive, and seed not negative")
 
 
-def _feature_uses(instances: DataFrame, training: Training) -> DataFrame:
-    """One row per shard and feature, in the layout that ``shard_pass`` reads."""
-    size = training.shard_size
+def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
     drawn = [F.xxhash64(F.lit(training.seed), "model_name", "line_id")] if training.shuffle else []
     numbered = number_rows(
         instances.select("model_name", "line_id", "label", "features"),
@@ -63,51 +71,74 @@ def _feature_uses(instances: DataFrame, training: Training) -> DataFrame:
         size="n_instances",
     )
     sharded = numbered.selectExpr(
-        "model_name",
-        f"position div {size} as shard",
-        f"ceil(n_instances / {size}) as n_shards",
-        f"int(position % {size} * 2 + label) as use",
-        "features",
-    )
-    return (
-        sharded.repartition(*_SHARD)
-        .withColumn("feature", F.explode("features"))
-        .groupBy(*_SHARD, "n_shards", "feature")
-        .agg(F.collect_list("use").alias("uses"))
-        .sortWithinPartitions(*_SHARD)
-    )
-
-
-def _mixing_factor(rule: str) -> Column:
-    """What the sum of the shards' changes to a weight is multiplied by.
-
-    A shard with curvature ``h`` covers about ``1 - exp(-h)`` of the way to the optimum, and all
-    shards in sequence would cover ``1 - exp(-sum(h))``. Their ratio adds up the changes of rare
-    features and averages those of features that every shard has already settled.
-    """
-    if rule == "mean":
-        return F.expr("1 / max(n_shards)")
-    in_sequence = F.expm1(-repeatable_sum(F.col("curvature")))
-    side_by_side = repeatable_sum(F.expm1(-F.col("curvature")))
-    return F.coalesce(F.try_divide(in_sequence, side_by_side), 1 / F.count("*"))
-
-
-def _one_pass(
-    uses: DataFrame, weights: DataFrame | None, training: Training, number: int
-) -> DataFrame:
-    """Every shard's changes in one pass from the common ``weights``, which default to 0."""
-    options = {
-        "rate": training.rate,
-        "certain_margin": CERTAIN_MARGIN,
-        "shuffle_seed": (training.seed, number) if training.shuffle else None,
-    }
-    if weights is None:
-        weighted = uses.withColumn("weight", F.lit(0.0))
-    else:
-        weighted = lookup(uses, weights, _WEIGHT).fillna(0.0, ["weight"])
-    return weighted.groupBy(*_SHARD).applyInArrow(
-        lambda shard: shard_pass(shard, **options), UPDATE_SCHEMA
+        "*",
+        f"position div {training.shard_size} as shard",
+        f"ceil(n_instances / {training.shard_size}) as n_shards",
     )
+    return sharded.groupBy(*_SHARD).applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
+
+
+def _descents(training: Training) -> list[Descent]:
+    """What a shard does in each pass."""
+    return [
+        partial(
+            sgd_pass.descend,
+            rate=training.rate,
+            certain_margin=CERTAIN_MARGIN,
+            shuffle_seed=(training.seed, number) if training.shuffle else None,
+            plain_mean=training.mixing == "mean",
+        )
+        for number in range(training.passes)
+    ]
+
+
+def _summed(moves: DataFrame) -> DataFrame:
+    sums = (repeatable_sum(F.col(name)).alias(name) for name in MOVES)
+    return moves.groupBy(*moves.drop(*MOVES).columns).agg(*sums)
+
+
+def _train_by_broadcast(shards: DataFrame, weights: DataFrame, training: Training) -> DataFrame:
+    spark = shards.sparkSession
+    table = weights.toArrow().sort_by([(key, "ascending") for key in _WEIGHT])
+    features, values = table["feature"].to_numpy(), table["weight"].to_numpy()
+    layout, first = {}, 0
+    for model in table["model_name"].value_counts().to_pylist():
+        layout[model["values"]] = first, features[first : first + model["counts"]]
+        first += model["counts"]
+    slots = spark.sparkContext.broadcast(layout)
+    few_moves = shards.rdd.getNumPartitions() * len(values) <= MAX_COLLECTED_MOVES
+
+    for descent in _descents(training):
+        current = spark.sparkContext.broadcast(values)
+        task = partial(sgd_pass.moves_from_broadcast, descent=descent, slots=slots, weights=current)
+        by_task = shards.mapInArrow(task, f"slot bigint, {_MOVES_SCHEMA}")
+        moves = (by_task if few_moves else _summed(by_task)).toArrow()
+        totals = (np.bincount(moves["slot"], moves[name], len(values)) for name in MOVES)
+        values = sgd_pass.mix(values, *totals)
+        current.destroy()
+    slots.destroy()
+    return stage(spark.createDataFrame(table.select(_WEIGHT).append_column("weight", [values])))
+
+
+def _train_by_joins(shards: DataFrame, weights: DataFrame, training: Training) -> DataFrame:
+    mix = sgd_pass.mix
+
+    @F.pandas_udf("double")
+    def mixed(sums: pd.DataFrame) -> pd.Series:
+        return pd.Series(mix(*sums.to_numpy().T))
+
+    wanted = shards.select(*_SHARD, F.explode("features").alias("feature"))
+    in_feature_order = F.sort_array(F.collect_list(F.struct("feature", "weight")))["weight"]
+    for descent in _descents(training):
+        found = lookup(wanted, weights, _WEIGHT)
+        starts = found.groupBy(*_SHARD).agg(in_feature_order.alias("weights"))
+        moves = shards.join(starts.hint("merge"), _SHARD).mapInArrow(
+            partial(sgd_pass.moves_from_joined, descent=descent),
+            f"model_name string, feature bigint, weight double, {_MOVES_SCHEMA}",
+        )
+        weight = mixed(F.struct("weight", *MOVES)).alias("weight")
+        weights = stage(_summed(moves).select(*_WEIGHT, weight))
+    return weights
 
 
 def train(instances: DataFrame, training: Training, initial: DataFrame | None = None) -> DataFrame:
@@ -115,15 +146,17 @@ def train(instances: DataFrame, training: Training, initial: DataFrame | None =
 
     ``instances`` has ``model_name, line_id, label, features``. The result has a row of
     ``model_name, feature, weight`` for every feature that occurs in them. Training starts from
-    the ``initial`` weights, or from zero, and a rerun gives the same bits.
+    the ``initial`` weights, or from zero.
     """
-    change = repeatable_sum(F.col("change")) * _mixing_factor(training.mixing)
-    mixed = (F.max("weight") + change).alias("weight")
-    uses = _feature_uses(instances, training).persist()
+    shards = _packed_shards(instances, training).persist()
     try:
-        weights = initial
-        for number in range(training.passes):
-            weights = stage(_one_pass(uses, weights, training, number).groupBy(*_WEIGHT).agg(mixed))
-        return weights
+        used = shards.select("model_name", F.explode("features").alias("feature")).distinct()
+        if initial is None:
+            weights = used.withColumn("weight", F.lit(0.0))
+        else:
+            weights = used.join(initial, _WEIGHT, "left").fillna(0.0, ["weight"])
+        if used.count() <= MAX_BROADCAST_WEIGHTS:
+            return _train_by_broadcast(shards, weights, training)
+        return _train_by_joins(shards, weights, training)
     finally:
-        uses.unpersist()
+        shards.unpersist()

@@ -1,58 +1,122 @@
-"""One pass of logistic stochastic gradient descent over one shard, run inside a Spark task."""
+"""What a Spark task does with the shards it holds in one pass of logistic gradient descent."""
 
 import math
 import sys
 import zlib
+from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import cloudpickle
+from pyspark import Broadcast, cloudpickle
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-UPDATE_SCHEMA = """
-    model_name string, n_shards bigint, feature bigint, weight double,
-    change double, curvature double
+# ``features`` are the shard's distinct features, ascending. The binary columns are 32-bit arrays:
+# all instances' features as places in that list, and each instance's feature count and label.
+SHARD_SCHEMA = """
+    model_name string, shard bigint, n_shards bigint, features array<bigint>,
+    listed binary, sizes binary, labels binary
 """
+# Per weight: how far a pass moved it, how hard it pulled, and what share of the way that covers.
+MOVES = ("change", "curvature", "reach")
 
+Descent = Callable[[pa.StructScalar, np.ndarray], np.ndarray]
 
-def shard_pass(
-    shard: pa.Table, *, rate: float, certain_margin: float, shuffle_seed: tuple[int, ...] | None
-) -> pa.Table:
-    """Visit a shard's instances in turn, and report how each of its features' weights moved.
 
-    ``shard`` has a row per feature, with its ``weight`` and its ``uses``: for each occurrence,
-    twice the instance's place in the shard plus its label. ``curvature`` adds up how strongly the
-    pass pulled each weight toward the shard's own optimum.
-    """
-    shard = shard.sort_by("feature")
-    uses = shard["uses"].combine_chunks()
-    codes = uses.flatten().to_numpy()
-    by_instance = np.argsort(codes, kind="stable")
-    listed = uses.value_parent_indices().to_numpy()[by_instance]
-    sizes = np.bincount(codes)
-    instances = np.flatnonzero(sizes)
-    sizes = sizes[instances]
-    bounds = [0, *np.cumsum(sizes).tolist()]
-    labels = (instances % 2).tolist()
-
-    order = np.arange(len(instances))
+def pack(instances: pa.Table) -> pa.Table:
+    """One shard's instances as a single row, which later passes read without any parsing."""
+    instances = instances.sort_by("position")
+    lists = instances["features"].combine_chunks()
+    features, listed = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    arrays = {"listed": listed, "sizes": lists.value_lengths(), "labels": instances["label"]}
+    return pa.table(
+        {
+            **{name: instances[name][:1] for name in ("model_name", "shard", "n_shards")},
+            "features": [features],
+            **{name: [np.asarray(a).astype(np.int32).tobytes()] for name, a in arrays.items()},
+        }
+    )
+
+
+def descend(
+    shard: pa.StructScalar,
+    start: np.ndarray,
+    *,
+    rate: float,
+    certain_margin: float,
+    shuffle_seed: tuple[int, ...] | None,
+    plain_mean: bool,
+) -> np.ndarray:
+    """Visit a shard's instances in turn from the ``start`` weights, and return their ``MOVES``."""
+    listed, sizes, labels = (
+        np.frombuffer(shard[name].as_buffer(), np.int32).astype(np.intp)
+        for name in ("listed", "sizes", "labels")
+    )
+    order = np.arange(len(sizes))
     if shuffle_seed is not None:
-        identity = [zlib.crc32(shard["model_name"][0].as_py().encode()), shard["shard"][0].as_py()]
+        identity = [zlib.crc32(shard["model_name"].as_py().encode()), shard["shard"].as_py()]
         np.random.default_rng([*shuffle_seed, *identity]).shuffle(order)
 
-    start = shard["weight"].to_numpy()
-    weights = start.copy()
-    variances = np.zeros(len(instances))
+    bounds, targets = [0, *np.cumsum(sizes).tolist()], labels.tolist()
+    weights, errors = start.copy(), np.zeros(len(sizes))
     for instance in order.tolist():
         features = listed[bounds[instance] : bounds[instance + 1]]
         margin = float(weights[features].sum())
         certain = abs(margin) > certain_margin
-        probability = float(margin > 0) if certain else 1 / (1 + math.exp(-margin))
-        np.add.at(weights, features, rate * (labels[instance] - probability))
-        variances[instance] = probability * (1 - probability)
+        error = targets[instance] - (float(margin > 0) if certain else 1 / (1 + math.exp(-margin)))
+        np.add.at(weights, features, rate * error)
+        errors[instance] = abs(error)
+
+    if plain_mean:
+        change = (weights - start) / shard["n_shards"].as_py()
+        return np.stack([change, np.zeros_like(start), np.zeros_like(start)])
+    # The loss is flat where the model is confidently wrong; the floor keeps such steps bounded.
+    stiffness = errors * np.maximum(1 - errors, 0.25)
+    curvature = np.bincount(listed, np.repeat(rate * stiffness * sizes, sizes))
+    return np.stack([weights - start, curvature, -np.expm1(-curvature)])
+
+
+def mix(
+    start: np.ndarray, change: np.ndarray, curvature: np.ndarray, reach: np.ndarray
+) -> np.ndarray:
+    """The new weights, from the sums of all shards' moves.
+
+    A shard with curvature ``h`` covers about ``1 - exp(-h)`` of the way to the optimum, and all
+    shards in sequence would cover ``1 - exp(-sum(h))``. Scaling by their ratio adds up the changes
+    of rare features, and averages those of features that every shard settles by itself.
+    """
+    in_sequence = -np.expm1(-curvature)
+    return start + change * np.divide(in_sequence, reach, out=np.ones(len(start)), where=reach > 0)
+
+
+def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+    for batch in batches:
+        yield from batch.to_struct_array()
+
+
+def moves_from_broadcast(
+    batches: Iterable[pa.RecordBatch], descent: Descent, slots: Broadcast, weights: Broadcast
+) -> Iterator[pa.RecordBatch]:
+    """The summed moves of a task's shards, by ``slot`` in the broadcast weight vector.
+
+    ``slots`` maps each model to its first slot and its features in ascending order.
+    """
+    totals = np.zeros((len(MOVES), len(weights.value)))
+    for shard in _shards(batches):
+        first, features = slots.value[shard["model_name"].as_py()]
+        used = first + np.searchsorted(features, shard["features"].values.to_numpy())
+        totals[:, used] += descent(shard, weights.value[used])
+    moved = np.flatnonzero(totals.any(axis=0))
+    yield pa.record_batch([moved, *totals[:, moved]], ["slot", *MOVES])
+
 
-    curvature = np.bincount(listed, np.repeat(rate * variances * sizes, sizes))
-    kept = shard.select(["model_name", "n_shards", "feature", "weight"])
-    return kept.append_column("change", [weights - start]).append_column("curvature", [curvature])
+def moves_from_joined(
+    batches: Iterable[pa.RecordBatch], descent: Descent
+) -> Iterator[pa.RecordBatch]:
+    """The moves of shards that bring their own ``weights``, by model and feature."""
+    for shard in _shards(batches):
+        start = shard["weights"].values.to_numpy()
+        keys = [pa.repeat(shard["model_name"], len(start)), shard["features"].values]
+        names = ["model_name", "feature", "weight", *MOVES]
+        yield pa.record_batch([*keys, start, *descent(shard, start)], names)

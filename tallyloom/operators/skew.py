@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tallyloom.workspace import stage
 
 SALT = "_salt"
-N_SALTS = "_n_salts"
 
 # A key is split once it has more rows than this.
 ROWS_PER_SALT = 50_000
@@ -27,21 +26,20 @@ def fits_broadcast(df: DataFrame) -> bool:
     return estimated_bytes(df) <= df.sparkSession._jconf.autoBroadcastJoinThreshold()
 
 
-def heaviest(sizes: DataFrame, size: str) -> DataFrame:
-    """From one row per key, at most ``MAX_HOT_KEYS`` too large for a task, with salt counts."""
+def heaviest(sizes: DataFrame, keys: Sequence[str], size: str, *kept: str) -> DataFrame:
+    """From one row per key, at most ``MAX_HOT_KEYS`` too large for a task, with salt counts.
+
+    The key is packed into a struct, in which nulls compare as equal: a missing key can be hot too.
+    """
     rows = F.col(size)
-    return (
-        sizes.where(rows > ROWS_PER_SALT)
-        .orderBy(rows.desc(), *sizes.drop(size).columns)
-        .limit(MAX_HOT_KEYS)
-        .withColumn(N_SALTS, F.least(F.ceil(rows / ROWS_PER_SALT), F.lit(MAX_SALTS)))
-        .drop(size)
-    )
+    n_salts = F.least(F.ceil(rows / ROWS_PER_SALT), F.lit(MAX_SALTS))
+    largest = sizes.where(rows > ROWS_PER_SALT).orderBy(rows.desc(), *keys).limit(MAX_HOT_KEYS)
+    return largest.select(F.struct(*keys).alias("_hot_key"), n_salts.alias("_n_salts"), *kept)
 
 
-def hot_keys(df: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
-    """The ``heaviest`` keys of ``df`` by row count, with any further aggregates."""
-    return heaviest(df.groupBy(*keys).agg(F.count("*").alias("_rows"), *aggregates), "_rows")
+def _with_salt(df: DataFrame, hot: DataFrame, keys: Sequence[str], salt: Column) -> DataFrame:
+    tagged = df.join(F.broadcast(hot), F.struct(*keys) == F.col("_hot_key"), "left")
+    return tagged.withColumn(SALT, salt).drop("_hot_key", "_n_salts")
 
 
 def scatter(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -50,15 +48,13 @@ def scatter(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     The salt is a hash of the row, so a retried task repeats it. Identical rows share a salt:
     count them first, or keep an id among the columns.
     """
-    salt = F.coalesce(F.pmod(F.xxhash64(*df.columns), F.col(N_SALTS)), F.lit(0))
-    return df.join(F.broadcast(hot), list(keys), "left").withColumn(SALT, salt).drop(N_SALTS)
+    salt = F.pmod(F.xxhash64(*df.columns), F.col("_n_salts"))
+    return _with_salt(df, hot, keys, F.coalesce(salt, F.lit(0)))
 
 
 def replicate(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Repeat each row of a hot key for every salt of that key, to meet the scattered side."""
-    salts = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col(N_SALTS), F.lit(1)) - 1)
-    tagged = df.join(F.broadcast(hot), list(keys), "left")
-    return tagged.withColumn(SALT, F.explode(salts)).drop(N_SALTS)
+    return _with_salt(df, hot, keys, F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))"))
 
 
 def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
@@ -74,8 +70,9 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         small = fits_broadcast(table)
     if small:
         return facts.join(F.broadcast(table), list(keys), how)
-    hot = stage(hot_keys(facts, keys))
-    return scatter(facts, hot, keys).join(replicate(table, hot, keys), [*keys, SALT], how).drop(SALT)
+    hot = stage(heaviest(facts.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows"))
+    joined = scatter(facts, hot, keys).join(replicate(table, hot, keys), [*keys, SALT], how)
+    return joined.drop(SALT)
 
 
 def with_group_total(df: DataFrame, keys: Sequence[str], name: str, total: Column) -> DataFrame:
@@ -86,7 +83,7 @@ def with_group_total(df: DataFrame, keys: Sequence[str], name: str, total: Colum
     """
     if fits_broadcast(df):
         return df.withColumn(name, total.over(Window.partitionBy(*keys)))
-    keyed = df.withColumn("_group", F.struct(*keys))
-    salted = scatter(keyed, hot_keys(keyed, ["_group"], total.alias(name)), ["_group"])
+    groups = df.groupBy(*keys).agg(F.count("*").alias("_rows"), total.alias(name))
+    salted = scatter(df, heaviest(groups, keys, "_rows", name), keys)
     in_window = total.over(Window.partitionBy(*keys, SALT))
     return salted.select(*df.columns, F.coalesce(name, in_window).alias(name))

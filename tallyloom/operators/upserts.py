@@ -9,14 +9,16 @@ import json
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.functions.times import DAY, MINUTE, period_number
+from tallyloom.functions.times import DAY, MINUTE, from_epoch, period_number
 from tallyloom.operators import activity, bars, indexing
 from tallyloom.sources import blocks
 from tallyloom.sources.filesystem import SharedPath
 from tallyloom.sources.merge_table import MergeTable
 from tallyloom.workspace import stage
 
+# Defaults for the size of a partition. A table must keep the values that it was created with.
 HASH_BUCKETS = 8
+PARTITION_DAYS = 7
 
 # A transaction is late if it is loaded more than this long after its block's time.
 LATE_AFTER_SECONDS = 10 * MINUTE
@@ -24,9 +26,9 @@ LATE_AFTER_SECONDS = 10 * MINUTE
 _BAR_VALUES_SCHEMA = ", ".join(f"{name} double" for name in bars.BAR_VALUES)
 
 
-def _day_of(instant: str) -> Column:
-    """The partition of a timestamp. Rows without one share a partition that no day can have."""
-    return F.coalesce(period_number(instant, DAY), F.lit(-(2**31)))
+def _period_of(instant: Column | str, days: int) -> Column:
+    """The partition of a timestamp. Rows without one share a partition that no time can have."""
+    return F.coalesce(period_number(instant, days * DAY), F.lit(-(2**31)))
 
 
 def _bucket_of(buckets: int, *keys: Column | str) -> Column:
@@ -65,9 +67,9 @@ def is_late() -> Column:
 class CurrentBars:
     """One bar per market and minute: the one with the largest ``bar_id``."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
         schema = f"market string, minute_utc timestamp, bar_id bigint, {_BAR_VALUES_SCHEMA}"
-        self._table = MergeTable(spark, path, schema, _day_of("minute_utc"))
+        self._table = MergeTable(spark, path, schema, _period_of("minute_utc", partition_days))
 
     def apply(self, arrived: DataFrame) -> None:
         """Merge new, repeated and corrected bars."""
@@ -81,13 +83,13 @@ class CurrentBars:
 class BlockTable:
     """Each block once, from the earliest file that holds it."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
         schema = """
             block_hash string, block_timestamp bigint, modified_at timestamp, file_name string,
             block_no int, n_transactions int, total_amount_btc double
         """
-        day = F.floor(F.col("block_timestamp") / DAY)
-        self._blocks = MergeTable(spark, f"{path}/blocks", schema, day)
+        period = _period_of(from_epoch("block_timestamp"), partition_days)
+        self._blocks = MergeTable(spark, f"{path}/blocks", schema, period)
         self._files = MergeTable(
             spark, f"{path}/files", "file_name string", _bucket_of(HASH_BUCKETS, "file_name")
         )
@@ -206,16 +208,16 @@ class FeatureTable:
         "with_outputs bigint": "count(n_outputs)",
     }
 
-    def __init__(self, spark: SparkSession, path: str):
-        day = _day_of("timestamp_utc")
+    def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
+        period = _period_of("timestamp_utc", partition_days)
         minutes = ", ".join(["timestamp_utc timestamp", *self._SUMS])
         features = """
             bar_id bigint, market string, timestamp_utc timestamp, price_close double,
             tx_count bigint, tx_volume_btc double, avg_inputs double, avg_outputs double,
             late_tx_count bigint
         """
-        self._minutes = MergeTable(spark, f"{path}/minutes", minutes, day)
-        self._features = MergeTable(spark, f"{path}/features", features, day)
+        self._minutes = MergeTable(spark, f"{path}/minutes", minutes, period)
+        self._features = MergeTable(spark, f"{path}/features", features, period)
 
     @staticmethod
     def _add_up(minutes: DataFrame) -> DataFrame:
@@ -232,8 +234,8 @@ class FeatureTable:
 
         arrived = bars.with_timestamps(new_bars).select(*self._BAR_COLUMNS)
         times = arrived.select("timestamp_utc").union(added.select("timestamp_utc"))
-        days = self._features.partitions_of(times)
-        current = self._minutes.read(days).selectExpr(
+        touched = self._features.partitions_of(times)
+        current = self._minutes.read(touched).selectExpr(
             "timestamp_utc",
             "tx_count",
             "tx_volume_btc",
@@ -241,8 +243,8 @@ class FeatureTable:
             "try_divide(outputs, with_outputs) as avg_outputs",
             "late_tx_count",
         )
-        affected = self._features.read(days).select(*self._BAR_COLUMNS).unionByName(arrived)
-        self._features.replace(days, activity.with_activity(affected, current), load_id)
+        affected = self._features.read(touched).select(*self._BAR_COLUMNS).unionByName(arrived)
+        self._features.replace(touched, activity.with_activity(affected, current), load_id)
 
     def read(self) -> DataFrame:
         """One row per bar; ``late_tx_count`` says how many of its transactions came late."""

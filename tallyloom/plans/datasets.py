@@ -14,6 +14,17 @@ from tallyloom.operators.splits import SEED, TEST_SIZE
 from tallyloom.plans.spam import load_instances
 from tallyloom.sources.inputs import Source, load
 
+__all__ = [
+    "direction_labels",
+    "label_balance",
+    "rolling_features",
+    "clock_window_features",
+    "feature_label_correlation",
+    "random_split",
+    "time_split",
+    "keyed_split",
+]
+
 BAR_IDENTITY = ("bar_id", "market", "timestamp_utc")
 ROLLING_COLUMNS = ("price_1h_avg", "price_momentum", "tx_volume_btc_1h_avg", "tx_count_1h_max")
 

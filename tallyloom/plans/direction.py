@@ -25,6 +25,15 @@ from tallyloom.sources.reports import Metric, append_metrics
 from tallyloom.sources.tables import from_rows, write_table
 from tallyloom.workspace import new_folder, stage
 
+__all__ = [
+    "direction_model",
+    "direction_logistic_baseline",
+    "direction_walk_forward",
+    "direction_tuning",
+    "direction_batch_scoring",
+    "direction_feature_importance",
+]
+
 log = logging.getLogger(__name__)
 
 # Backtests cut time into this many periods of equally many rows; the last is for validation.

@@ -24,6 +24,21 @@ from tallyloom.sources.reports import warn_about, write_report
 from tallyloom.sources.text_files import write_lines
 from tallyloom.workspace import new_folder, stage
 
+__all__ = [
+    "graph_degrees",
+    "edge_list_to_adjacency",
+    "graph_merge_crawl",
+    "pagerank",
+    "personalized_pagerank",
+    "pagerank_all_nodes",
+    "pagerank_mass_trace",
+    "pagerank_converged",
+    "pagerank_crawl_shift",
+    "personalized_pagerank_sets",
+    "approx_personalized_pagerank",
+    "source_reach",
+]
+
 log = logging.getLogger(__name__)
 
 # The nodes that personalized rankings start from unless others are named.

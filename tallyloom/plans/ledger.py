@@ -17,6 +17,17 @@ from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder
 
+__all__ = [
+    "block_file_audit",
+    "decode_blocks",
+    "ledger_etl",
+    "ledger_block_merge",
+    "block_chain_heights",
+    "minute_activity",
+    "minute_activity_grid",
+    "approx_amount_quantiles",
+]
+
 log = logging.getLogger(__name__)
 
 

@@ -16,6 +16,14 @@ from tallyloom.sources.inputs import Source, load
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder
 
+__all__ = [
+    "market_features",
+    "features_time_slice",
+    "features_late_refresh",
+    "feature_join_coverage",
+    "hourly_market_rollup",
+]
+
 
 def store_features(timed_bars: DataFrame, transactions: DataFrame, path: str) -> DataFrame:
     """Store bars with their activity, and make sure that the join lost and added no bar."""

@@ -15,6 +15,8 @@ from tallyloom.sources.inputs import Inputs, load
 from tallyloom.sources.prices import check_price_lines, valid_bars
 from tallyloom.sources.reports import append_metrics
 
+__all__ = ["price_prediction_run"]
+
 BARS_PER_HOUR = 60
 
 
@@ -47,7 +49,7 @@ class Modeling:
             threshold=self.price_increase_threshold,
             preceding=round(self.rolling_window_hours * BARS_PER_HOUR),
             series=(),
-            tiebreak="price_close",
+            tiebreak=("price_close", "file_name", "line_no"),
         )
 
 
@@ -76,9 +78,9 @@ def price_prediction_run(spark: SparkSession, configuration: str) -> DataFrame:
 
     transactions = ledger_etl(spark, inputs, output=paths.transactions_parquet)
     bars = valid_bars(check_price_lines(load(spark, inputs, "price_csv_lines")))
-    features = store_features(bars.drop("file_name"), transactions, paths.features_parquet)
+    features = store_features(bars, transactions, paths.features_parquet)
 
-    series = features.select("timestamp_utc", "price_close", "tx_count", "tx_volume_btc")
+    series = features.select("timestamp_utc", *outlook.tiebreak, "tx_count", "tx_volume_btc")
     _, metrics = evaluate_at_random(
         with_labels(series, outlook),
         outlook,

@@ -11,6 +11,8 @@ from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder
 
+__all__ = ["price_csv_ingest", "price_quality_report", "price_gaps", "price_bars_upsert"]
+
 log = logging.getLogger(__name__)
 
 PREVIEW_ROWS = 5
@@ -23,7 +25,7 @@ def price_csv_ingest(spark: SparkSession, source: Source, *, output: str | None
     """
     output = output or new_folder(spark, "prices")
     checked = prices.check_price_lines(spread(load(spark, source, "price_csv_lines")))
-    valid = write_table(prices.valid_bars(checked), f"{output}/bars")
+    valid = write_table(prices.valid_bars(checked).drop("line_no"), f"{output}/bars")
     rejected = write_table(prices.rejected_lines(checked), f"{output}/quarantine")
     log.info("%d valid and %d rejected lines", valid.count(), rejected.count())
     log.info("%s%s", valid.schema.treeString(), "\n".join(map(str, valid.take(PREVIEW_ROWS))))

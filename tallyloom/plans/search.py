@@ -16,6 +16,16 @@ from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.reports import write_report
 from tallyloom.workspace import new_folder
 
+__all__ = [
+    "line_documents",
+    "term_frequencies",
+    "inverted_index_build",
+    "boolean_search_report",
+    "search_and",
+    "search_or",
+    "search_df_normalized",
+]
+
 log = logging.getLogger(__name__)
 
 REPORTED_TERMS = 10

@@ -20,6 +20,16 @@ from tallyloom.sources.reports import warn_about
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder, stage
 
+__all__ = [
+    "spam_instances_ingest",
+    "spam_feature_stats",
+    "spam_train",
+    "spam_sgd_sharded",
+    "spam_score",
+    "spam_ensemble_average",
+    "spam_ensemble_vote",
+]
+
 # The data set that is never trained on.
 HELD_OUT = "test"
 

@@ -16,9 +16,18 @@ from tallyloom.plans.spam import HELD_OUT, load_instances, spam_score
 from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source, load
 from tallyloom.sources.reports import warn_about
-from tallyloom.sources.tables import from_rows
 from tallyloom.workspace import new_folder, stage
 
+__all__ = [
+    "spam_judgments_resolve",
+    "spam_roc_auc",
+    "approx_roc_auc",
+    "spam_cross_auc",
+    "spam_roc_curve",
+    "spam_confusion",
+    "spam_calibration",
+]
+
 
 def spam_judgments_resolve(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce raw judgment lines to one label per page, and flag the pages with a conflict."""
@@ -45,9 +54,7 @@ def _cases(scored: DataFrame, scores: dict[str, Column], name: str = "model_name
 
 
 def _for_every_model(areas: DataFrame, names: Sequence[str]) -> DataFrame:
-    """Keep a row, with zero counts, for each model that has no case."""
-    models = from_rows(areas.sparkSession, [[name] for name in names], "model_name string")
-    return models.join(areas, "model_name", "left").fillna(0, ["n_positive", "n_negative"])
+    return evaluation.with_all_keys(areas, "model_name", names, ["n_positive", "n_negative"])
 
 
 def spam_roc_auc(

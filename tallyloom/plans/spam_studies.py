@@ -9,19 +9,16 @@ from tallyloom.plans.spam import load_instances, store_models, train_per_dataset
 from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source
 from tallyloom.sources.reports import write_report
-from tallyloom.sources.tables import from_rows
 from tallyloom.workspace import new_folder, scratch, stage
 
+__all__ = ["spam_experiment_run", "spam_shuffle_study"]
+
 
 def _own_label_areas(labelled: DataFrame, key: str, names: list[str]) -> DataFrame:
     """``n_instances, n_positive, auc`` for each of the ``names`` that ``key`` can take."""
     areas = evaluation.roc_auc(evaluation.as_cases(labelled), [key])
-    expected = from_rows(labelled.sparkSession, [[name] for name in names], f"{key} string")
-    return (
-        expected.join(areas, key, "left")
-        .selectExpr(key, "n_positive + n_negative as n_instances", "n_positive", "auc")
-        .fillna(0, ["n_instances", "n_positive"])
-    )
+    sized = areas.selectExpr(key, "n_positive + n_negative as n_instances", "n_positive", "auc")
+    return evaluation.with_all_keys(sized, key, names, ["n_instances", "n_positive"])
 
 
 def spam_experiment_run(

@@ -14,6 +14,21 @@ from tallyloom.sources.reports import write_report
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder
 
+__all__ = [
+    "word_count",
+    "perfect_followers",
+    "vocabulary_ranked",
+    "bigram_frequency",
+    "bigram_stripes",
+    "top_followers_per_word",
+    "bigram_pmi",
+    "cooccurrence_pmi_pairs",
+    "cooccurrence_pmi_stripes",
+    "pmi_top_neighbours",
+    "approx_vocabulary_size",
+    "approx_frequent_pairs",
+]
+
 
 def word_count(
     spark: SparkSession, source: Source, *, output: str | None = None, top: int = 10

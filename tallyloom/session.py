@@ -9,6 +9,10 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Unlike the default INT96, microsecond timestamps carry the statistics that prune row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # Room for the weights of a few models over a million hashed features.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
+    # Shuffled rows here are small but costly, so small shuffles are still worth several tasks.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
     # Recording the Python call site of every Column costs more than planning a short query.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # Iterative jobs cycle through more generated classes than the default cache of 100 holds.

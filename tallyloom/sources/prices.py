@@ -62,6 +62,7 @@ def valid_bars(checked: DataFrame) -> DataFrame:
     """The bars among the rows of ``check_price_lines``."""
     return checked.where("status = 'valid'").select(
         "file_name",
+        "line_no",
         "unix_timestamp",
         from_epoch("unix_timestamp").alias("timestamp_utc"),
         *(finite_or_null(name).alias(name) for name in _VALUES),

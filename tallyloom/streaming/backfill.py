@@ -16,6 +16,19 @@ from tallyloom.sources.tables import SCHEMAS
 from tallyloom.streaming import jobs
 from tallyloom.workspace import new_folder
 
+__all__ = [
+    "stream_word_counts",
+    "stream_bigram_frequency",
+    "stream_query_alerts",
+    "stream_link_degrees",
+    "stream_block_ingest",
+    "stream_minute_activity",
+    "stream_market_features",
+    "stream_price_momentum",
+    "stream_spam_scoring",
+    "stream_spam_learning",
+]
+
 BATCHES = 3
 
 # The column by which the rows of each table arrived.
