@@ -92,3 +92,27 @@ def prediction_auc(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFram
         F.expr("coalesce(sum(n_positive + n_negative), 0) as n_rows"),
         F.expr("max(if(scored, auc, null)) as auc"),
     )
+
+
+def split_gains(model: PipelineModel) -> dict[str, float]:
+    """Each input's share of the gain of all splits in boosted trees."""
+    assembler, trees = model.stages
+    gains = trees.featureImportances.toArray().tolist()
+    return dict(zip(assembler.getInputCols(), gains, strict=True))
+
+
+def auc_drops(model: PipelineModel, train: DataFrame, test: DataFrame) -> dict[str, float]:
+    """The test ROC-AUC that is lost when each input in turn is held at its training median.
+
+    There are no entries if the test rows lack a class.
+    """
+    inputs = model.stages[0].getInputCols()
+    medians = train.select(*(F.percentile_approx(name, 0.5) for name in inputs)).first()
+    held = {
+        name: F.when(F.col("held") == name, median).otherwise(F.col(name))
+        for name, median in zip(inputs, medians, strict=True)
+    }
+    variants = test.withColumn("held", F.explode(F.lit(["", *inputs]))).withColumns(held)
+    areas = dict(prediction_auc(predict(model, variants), ["held"]).drop("n_rows").collect())
+    full = areas.pop("", None)
+    return {} if full is None else {name: full - area for name, area in areas.items()}

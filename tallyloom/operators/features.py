@@ -11,6 +11,7 @@ from tallyloom.functions.numeric import finite_or_null
 from tallyloom.functions.times import MINUTE, period_number
 from tallyloom.operators.activity import trailing_activity, with_activity
 from tallyloom.operators.ordering import number_rows, sliding
+from tallyloom.workspace import stage
 
 MODEL_INPUTS = (
     "price_close",
@@ -20,6 +21,8 @@ MODEL_INPUTS = (
     "tx_volume_btc_1h_avg",
     "tx_count_1h_max",
 )
+PRICE_INPUTS = ("price_close", "price_momentum")
+LEDGER_INPUTS = tuple(name for name in MODEL_INPUTS if name not in PRICE_INPUTS)
 
 
 @dataclass(frozen=True)
@@ -109,7 +112,9 @@ def training_rows(labelled: DataFrame, outlook: Outlook) -> DataFrame:
     return with_rolling_inputs(number_rows(kept, ["_place"]).drop("_place"), outlook)
 
 
-def label_shares(bars: DataFrame, horizons: Sequence[int], thresholds: Sequence[float]) -> DataFrame:
+def label_shares(
+    bars: DataFrame, horizons: Sequence[int], thresholds: Sequence[float]
+) -> DataFrame:
     """Per market, horizon and threshold: how many bars have a label, and how many label 1."""
 
     def ahead(window: WindowSpec) -> dict[str, Column]:
@@ -154,7 +159,7 @@ def clock_features(minute_bars: DataFrame, activity: DataFrame, outlook: Outlook
         period_number("minute_utc", MINUTE).alias("minute"),
         "price_close",
     )
-    active = with_activity(closes, trailing_activity(activity, outlook.preceding))
+    active = with_activity(closes, stage(trailing_activity(activity, outlook.preceding)))
     framed = sliding(active, "minute", outlook.series, around, outlook.preceding, outlook.horizon)
     label = _rises(F.col("future_price"), outlook.threshold)
     return framed.withColumns({"price_momentum": momentum(), "label": label})

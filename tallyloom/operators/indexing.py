@@ -15,7 +15,12 @@ DOCUMENTS_PER_SEGMENT = 262_144
 
 def with_doc_ids(lines: DataFrame, lines_per_document: int = LINES_PER_DOCUMENT) -> DataFrame:
     """Add ``doc_id``: documents are runs of consecutive lines in ``line_id`` order, from 0."""
-    numbered = number_rows(lines, ["line_id"], name="doc_id")
+    first, last, n_lines = lines.selectExpr("min(line_id)", "max(line_id)", "count(*)").first()
+    if n_lines and last - first + 1 == n_lines:
+        # Ids without gaps, like those of text files, are line numbers already and need no sort.
+        numbered = lines.withColumn("doc_id", F.col("line_id") - first)
+    else:
+        numbered = number_rows(lines, ["line_id"], name="doc_id")
     return numbered.withColumn("doc_id", F.expr(f"doc_id div {lines_per_document:d}"))
 
 

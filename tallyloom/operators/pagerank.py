@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph
+from tallyloom.operators.ordering import SortKeys
 from tallyloom.operators.skew import lookup
 from tallyloom.sources.batch_table import BatchTable
 from tallyloom.workspace import stage
@@ -37,9 +38,9 @@ PROGRESS_SCHEMA = "node_id string, first double, total double, previous double,
 
 
 class Iteration(NamedTuple):
-    """The ranks after an iteration, and the rank of dead ends that it handed out again."""
+    """The ranks after an iteration, in up to two parts per node, and the dead ends' rank in it."""
 
-    ranks: DataFrame
+    parts: DataFrame
     dangling_mass: float
 
 
@@ -56,7 +57,7 @@ def source_restart(graph: Graph, sources: Sequence[str]) -> DataFrame:
     return known.select("node_id", F.lit(1 / len(set(sources))).alias("score"))
 
 
-def best_first() -> list:
+def best_first() -> SortKeys:
     """The order in which ranks are reported."""
     return [F.round("score", TIE_DECIMALS).desc(), "node_id"]
 
@@ -66,33 +67,39 @@ def with_unreached(graph: Graph, ranks: DataFrame) -> DataFrame:
     return graph.nodes.select("node_id").join(ranks, "node_id", "left").fillna(0.0)
 
 
-def _arrivals(followed: DataFrame, *keys: str) -> DataFrame:
-    """Sum the rank that travels along followed links. That of dead ends arrives at node null."""
-    return followed.groupBy(*keys, F.expr("dst as node_id")).agg(
-        F.expr("sum(score * share) as score")
-    )
+def _scaled(scores: DataFrame, factor: float) -> DataFrame:
+    return scores.withColumn("score", F.expr(f"score * {factor}D"))
+
+
+def _summed(scores: DataFrame, *keys: str) -> DataFrame:
+    return scores.groupBy(*keys, "node_id").agg(F.expr("sum(score) as score"))
+
+
+def _sent(followed: DataFrame, *keys: str) -> DataFrame:
+    """The rank that travels along followed links. That of dead ends goes to node null."""
+    return followed.selectExpr(*keys, "dst as node_id", "score * share as score")
 
 
 def iterate(
     graph: Graph, restart: DataFrame, damping: float = DAMPING, dangling: str = "all"
 ) -> Iterator[Iteration]:
-    """The endless sequence of power iterations that starts from the restart distribution."""
+    """The endless sequence of power iterations that starts from the restart distribution.
+
+    Ranks are a mix of what arrived over links and of the restart distribution. The latter always
+    leads to the same arrivals, those of the first iteration, so it is sent along the links once.
+    """
     if dangling not in DANGLING_RULES:
         raise ValueError(f"dangling must be one of {list(DANGLING_RULES)}, not {dangling!r}")
-    ranks = restart
+    passed_on = DANGLING_RULES[dangling]
+    arrived = after_restart = stage(_summed(_sent(graph.follow(restart).where(passed_on))))
     while True:
-        followed = graph.follow(ranks).where(DANGLING_RULES[dangling])
-        arrived = stage(_arrivals(followed))
         stranded = arrived.where("node_id is null").collect()
         mass = stranded[0].score if stranded else 0.0
-        ranks = (
-            arrived.where("node_id is not null")
-            .selectExpr("node_id", f"score * {damping}D as score")
-            .union(restart.selectExpr("node_id", f"score * {1 - damping + damping * mass}D"))
-            .groupBy("node_id")
-            .agg(F.expr("sum(score) as score"))
-        )
-        yield Iteration(ranks, mass)
+        restarting = 1 - damping + damping * mass
+        walking = _scaled(arrived.where("node_id is not null"), damping)
+        yield Iteration(walking.union(_scaled(restart, restarting)), mass)
+        sent = _sent(graph.follow(walking).where(passed_on))
+        arrived = stage(_summed(sent.union(_scaled(after_restart, restarting))))
 
 
 def rank(
@@ -103,10 +110,10 @@ def rank(
     dangling: str = "all",
 ) -> DataFrame:
     """``node_id, score`` after a fixed number of iterations."""
-    ranks = restart
+    parts = restart
     for iteration in islice(iterate(graph, restart, damping, dangling), iterations):
-        ranks = iteration.ranks
-    return ranks
+        parts = iteration.parts
+    return _summed(parts)
 
 
 def trace(graph: Graph, iterations: int, damping: float, dangling: str) -> DataFrame:
@@ -115,9 +122,9 @@ def trace(graph: Graph, iterations: int, damping: float, dangling: str) -> DataF
     changes = []
     for number, step in enumerate(islice(iterate(graph, before, damping, dangling), iterations), 1):
         tags = [f"{number} as iteration", f"{step.dangling_mass}D as dangling_mass", "node_id"]
-        changes.append(step.ranks.selectExpr(*tags, "score", "score as change"))
+        changes.append(step.parts.selectExpr(*tags, "score", "score as change"))
         changes.append(before.selectExpr(*tags, "0D", "-score"))
-        before = step.ranks
+        before = step.parts
     return (
         reduce(DataFrame.union, changes)
         .groupBy("iteration", "dangling_mass", "node_id")
@@ -135,15 +142,12 @@ def rank_sets(
     restarted = f"score * ({1 - damping}D + {damping}D * coalesce(mass, 0))"
     ranks = restarts
     for _ in range(iterations):
-        arrived = stage(_arrivals(graph.follow(ranks), "set_name"))
+        arrived = stage(_summed(_sent(graph.follow(ranks), "set_name"), "set_name"))
         masses = arrived.where("node_id is null").selectExpr("set_name", "score as mass")
         # A source may now have two rows. The walk is linear, so they are added up only at the end.
-        ranks = (
-            arrived.where("node_id is not null")
-            .selectExpr(*keys, f"score * {damping}D as score")
-            .union(lookup(restarts, masses, ["set_name"]).selectExpr(*keys, restarted))
-        )
-    return ranks.groupBy(*keys).agg(F.sum("score").alias("score"))
+        walking = _scaled(arrived.where("node_id is not null"), damping)
+        ranks = walking.union(lookup(restarts, masses, ["set_name"]).selectExpr(*keys, restarted))
+    return _summed(ranks, "set_name")
 
 
 def within_relative_error(tolerance: float) -> Callable[[Row], bool]:
@@ -158,8 +162,7 @@ def within_absolute_error(tolerance: float) -> Callable[[Row], bool]:
 
 def _walk(graph: Graph, visits: DataFrame, damping: float) -> DataFrame:
     """Where these visits lead one step later, unless the walk restarts."""
-    arrived = _arrivals(graph.follow(visits).where("dst is not null"))
-    return arrived.selectExpr("node_id", f"score * {damping}D as score")
+    return _scaled(_summed(_sent(graph.follow(visits).where("dst is not null"))), damping)
 
 
 def _first_state(graph: Graph, restart: DataFrame, damping: float) -> DataFrame:

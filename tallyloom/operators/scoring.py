@@ -1,8 +1,7 @@
 """Apply sparse linear models, given as rows of ``model_name, feature, weight``."""
 
+import logging
 from collections.abc import Mapping, Sequence
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,6 +9,8 @@ from pyspark.sql import functions as F
 from tallyloom.operators.skew import lookup
 from tallyloom.sources.spam_files import HAM, SPAM
 
+log = logging.getLogger(__name__)
+
 # Models are scored side by side as columns, which bounds how many one call can take.
 MAX_MODELS = 1_000
 
@@ -37,6 +38,7 @@ def score(
     scores = {name: F.col(column) for name, column in columns.items()}
     identity = instances.drop("features")
     if not names:
+        log.warning("There is no model to score with")
         return identity, scores
 
     model, weight = F.col("model_name"), F.col("weight")
@@ -52,12 +54,10 @@ def score(
 
 def ensemble(scores: Sequence[Column], method: str) -> Column:
     """Combine scores by ``average``, or by ``vote``: +1 for each one above 0, else -1."""
-    if not scores:
-        raise ValueError("An ensemble needs at least one model")
     if method == "average":
-        return reduce(add, scores) / len(scores)
+        return F.try_divide(sum(scores, F.lit(0.0)), F.lit(len(scores)))
     if method == "vote":
-        return reduce(add, (F.when(value > 0, 1.0).otherwise(-1.0) for value in scores))
+        return sum((F.when(value > 0, 1.0).otherwise(-1.0) for value in scores), F.lit(0.0))
     raise ValueError(f"method must be one of {ENSEMBLE_METHODS}, not {method!r}")
 
 

@@ -40,10 +40,12 @@ class Training:
     Attributes:
         rate: the step size.
         passes: how often every instance is visited.
-        shuffle: deal instances to shards at random, and visit them in a fresh order in each pass.
-            Otherwise they go in ``line_id`` order.
-        seed: makes the shuffling repeatable; not negative.
-        shard_size: instances per shard.
+        shuffle: visit a shard's instances in a fresh random order in each pass, instead of in
+            ``line_id`` order.
+        seed: makes dealing and shuffling repeatable; not negative.
+        shard_size: instances per shard; their mean number, unless shards are ``consecutive``.
+        consecutive: cut shards from the ``line_id`` order, which takes a sort. Otherwise instances
+            are dealt at random, which also gives every shard a fair share of both labels.
         mixing: ``mean`` averages the shards' weights, so a pass learns only as much as one shard
             does. ``curvature`` keeps pace with a sequential pass however many shards there are.
     """
@@ -53,6 +55,7 @@ class Training:
     shuffle: bool = False
     seed: int = 42
     shard_size: int = 1_024
+    consecutive: bool = False
     mixing: str = "curvature"
 
     def __post_init__(self):
@@ -63,18 +66,15 @@ class Training:
 
 
 def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
-    drawn = [F.xxhash64(F.lit(training.seed), "model_name", "line_id")] if training.shuffle else []
-    numbered = number_rows(
-        instances.select("model_name", "line_id", "label", "features"),
-        [*drawn, "line_id"],
-        within=["model_name"],
-        size="n_instances",
-    )
-    sharded = numbered.selectExpr(
-        "*",
-        f"position div {training.shard_size} as shard",
-        f"ceil(n_instances / {training.shard_size}) as n_shards",
-    )
+    needed = instances.select("model_name", "line_id", "label", "features")
+    n_shards = F.ceil(F.col("count") / training.shard_size)
+    if training.consecutive:
+        counted = number_rows(needed, ["line_id"], within=["model_name"], size="count")
+        shard = F.expr(f"position div {training.shard_size}")
+    else:
+        counted = lookup(needed, stage(needed.groupBy("model_name").count()), ["model_name"])
+        shard = F.pmod(F.xxhash64(F.lit(training.seed), "model_name", "line_id"), n_shards)
+    sharded = counted.withColumns({"shard": shard, "n_shards": n_shards})
     return sharded.groupBy(*_SHARD).applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
 
 

@@ -26,7 +26,7 @@ Descent = Callable[[pa.StructScalar, np.ndarray], np.ndarray]
 
 def pack(instances: pa.Table) -> pa.Table:
     """One shard's instances as a single row, which later passes read without any parsing."""
-    instances = instances.sort_by("position")
+    instances = instances.sort_by("line_id")
     lists = instances["features"].combine_chunks()
     features, listed = np.unique(lists.flatten().to_numpy(), return_inverse=True)
     arrays = {"listed": listed, "sizes": lists.value_lengths(), "labels": instances["label"]}

@@ -67,10 +67,13 @@ def frequent_pairs(lines: DataFrame, one_in: int, max_tokens: int = CONTEXT_TOKE
         .select("merge_group", "x", F.explode(after("words", F.col("place") + 1)).alias("y"))
     )
     sketch = F.expr(f"approx_top_k_accumulate(concat(x, ' ', y), {tracked})")
+    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})")
+    # The constant key keeps tasks without rows from emitting an empty sketch, which Spark rejects.
     merged = (
         pairs.groupBy("merge_group")
         .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .selectExpr(f"approx_top_k_combine(sketch, {tracked}) as sketch", "sum(total) as total")
+        .groupBy(F.lit("all"))
+        .agg(combined.alias("sketch"), F.sum("total").alias("total"))
     )
     return (
         merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")

@@ -17,7 +17,11 @@ MAX_SALTS = 8_192
 
 
 def estimated_bytes(df: DataFrame) -> int:
-    """The optimizer's size for ``df``: the bytes on disk for a scan, a guess for anything else."""
+    """The optimizer's size for ``df``, from the bytes of the files that it reads.
+
+    Filters and aggregates are taken to keep every row, and joins to pair them all. Only rows that
+    a generator makes up go uncounted, so ``stage`` such a table before asking.
+    """
     return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 

@@ -38,24 +38,30 @@ def _bucket_of(buckets: int, *keys: Column | str) -> Column:
 def arrival_loads(
     rows: DataFrame, arrival: str, n_loads: int, remember_at: str | None = None
 ) -> list[DataFrame]:
-    """Cut a table into loads of similar size, in order of a numeric or timestamp column.
+    """Cut a table into loads of similar size, in order of an integer or timestamp column.
 
     The cuts are estimates that can differ from run to run, unless they are kept in the file
     ``remember_at``.
     """
-    order = F.col(arrival).cast("double")
+    order, timed = F.col(arrival), dict(rows.dtypes)[arrival] == "timestamp"
     memory = SharedPath(rows.sparkSession, remember_at) if remember_at else None
     if memory and memory.exists():
         ends = json.loads(memory.read_text())
     else:
         shares = [load / n_loads for load in range(1, n_loads + 1)]
-        ends = rows.select(F.percentile_approx(order, shares, 1_000)).first()[0] or [0.0] * n_loads
+        quantiles = F.percentile_approx(F.unix_micros(order) if timed else order, shares, 1_000)
+        ends = rows.select(quantiles).first()[0] or [0] * n_loads
         if memory:
             memory.create_text(json.dumps(ends))
     if len(ends) != n_loads:
         raise ValueError(f"{remember_at} was made for {len(ends)} loads, not {n_loads}")
-    number = sum((F.when(order > end, 1).otherwise(0) for end in ends[:-1]), F.lit(0))
-    return [rows.where(number == load) for load in range(n_loads)]
+    # Plain comparisons with the column reach the scan, so each load reads only its own part.
+    loads, later = [], rows
+    for end in ends[:-1]:
+        cut = F.timestamp_micros(F.lit(end)) if timed else F.lit(end)
+        loads.append(later.where(order.isNull() | (order <= cut)))
+        later = rows.where(order > cut)
+    return [*loads, later]
 
 
 def is_late() -> Column:
@@ -96,15 +102,19 @@ class BlockTable:
 
     @staticmethod
     def _first_copies(copies: DataFrame) -> DataFrame:
-        copy = F.struct("modified_at", "file_name", "block_no", "n_transactions", "total_amount_btc")
+        precedence = ["modified_at", "file_name", "block_no"]
+        copy = F.struct(*precedence, "n_transactions", "total_amount_btc")
         first = copies.groupBy("block_hash", "block_timestamp").agg(F.min(copy).alias("copy"))
         return first.select("block_hash", "block_timestamp", "copy.*")
 
     def apply(self, files: DataFrame) -> None:
         """Decode and merge those of the files that no earlier load has brought."""
         unseen = files.join(self._files.read(), "file_name", "left_anti")
-        decoded = blocks.decode(unseen).withColumn("total_amount_btc", blocks.block_amount_btc())
-        summaries = decoded.drop("transactions", "prev_block_hash", "nonce")
+        summaries = (
+            blocks.decode(unseen)
+            .withColumn("total_amount_btc", blocks.block_amount_btc())
+            .drop("transactions", "prev_block_hash", "nonce")
+        )
         copies = stage(summaries.join(files.select("file_name", "modified_at"), "file_name"))
         self._blocks.merge(copies, self._first_copies)
         self._files.merge(unseen.select("file_name"), lambda names: names)
@@ -198,19 +208,13 @@ class FeatureTable:
     """
 
     _BAR_COLUMNS = ("bar_id", "market", "timestamp_utc", "price_close")
-    _SUMS = {
-        "tx_count bigint": "count(*)",
-        "late_tx_count bigint": "count_if(late)",
-        "tx_volume_btc double": "sum(total_amount_btc)",
-        "inputs bigint": "sum(n_inputs)",
-        "with_inputs bigint": "count(n_inputs)",
-        "outputs bigint": "sum(n_outputs)",
-        "with_outputs bigint": "count(n_outputs)",
-    }
 
     def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
         period = _period_of("timestamp_utc", partition_days)
-        minutes = ", ".join(["timestamp_utc timestamp", *self._SUMS])
+        minutes = """
+            timestamp_utc timestamp, tx_count bigint, late_tx_count bigint, tx_volume_btc double,
+            inputs bigint, with_inputs bigint, outputs bigint, with_outputs bigint
+        """
         features = """
             bar_id bigint, market string, timestamp_utc timestamp, price_close double,
             tx_count bigint, tx_volume_btc double, avg_inputs double, avg_outputs double,
@@ -219,6 +223,20 @@ class FeatureTable:
         self._minutes = MergeTable(spark, f"{path}/minutes", minutes, period)
         self._features = MergeTable(spark, f"{path}/features", features, period)
 
+    @staticmethod
+    def _sums(transactions: DataFrame) -> DataFrame:
+        return activity.by_period(
+            transactions,
+            MINUTE,
+            F.count("*").alias("tx_count"),
+            F.count_if(is_late()).alias("late_tx_count"),
+            F.sum("total_amount_btc").alias("tx_volume_btc"),
+            F.sum("n_inputs").alias("inputs"),
+            F.count("n_inputs").alias("with_inputs"),
+            F.sum("n_outputs").alias("outputs"),
+            F.count("n_outputs").alias("with_outputs"),
+        )
+
     @staticmethod
     def _add_up(minutes: DataFrame) -> DataFrame:
         sums = (F.sum(name).alias(name) for name in minutes.drop("timestamp_utc").columns)
@@ -228,8 +246,7 @@ class FeatureTable:
         """Add new bars and transactions. Equal rows all count, so only the name tells a repeat."""
         if self._features.has_load(load_id):
             return
-        sums = (F.expr(sql).alias(field.split()[0]) for field, sql in self._SUMS.items())
-        added = activity.by_period(transactions.withColumn("late", is_late()), MINUTE, *sums)
+        added = self._sums(transactions)
         self._minutes.merge(added, self._add_up, load_id)
 
         arrived = bars.with_timestamps(new_bars).select(*self._BAR_COLUMNS)

@@ -5,25 +5,33 @@ features are built from the inputs. Metrics are appended to the CSV log at ``met
 """
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import product
+from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
-from tallyloom.operators import splits
+from tallyloom.operators import classifiers, splits
 from tallyloom.operators.classifiers import BoostedTrees, Logistic, fit, predict, prediction_auc
-from tallyloom.operators.features import MODEL_INPUTS, Outlook, training_rows, with_rolling_inputs
+from tallyloom.operators.features import (
+    LEDGER_INPUTS,
+    MODEL_INPUTS,
+    PRICE_INPUTS,
+    Outlook,
+    training_rows,
+    with_rolling_inputs,
+)
 from tallyloom.operators.splits import SEED, TEST_SIZE
 from tallyloom.plans.datasets import BAR_IDENTITY, labelled_bars
 from tallyloom.plans.market import market_features
 from tallyloom.sources.inputs import Source
 from tallyloom.sources.reports import Metric, append_metrics
 from tallyloom.sources.tables import from_rows, write_table
-from tallyloom.workspace import new_folder, stage
+from tallyloom.workspace import new_folder, scratch, stage
 
 __all__ = [
     "direction_model",
@@ -32,6 +40,7 @@ __all__ = [
     "direction_tuning",
     "direction_batch_scoring",
     "direction_feature_importance",
+    "direction_ledger_ablation",
 ]
 
 log = logging.getLogger(__name__)
@@ -40,15 +49,24 @@ log = logging.getLogger(__name__)
 PERIODS = 5
 
 
-def _metrics(run_id: str, auc: float | None, n_train: int, n_test: int) -> list[Metric]:
-    return [
-        Metric(run_id, "evaluation", "auc", auc),
-        Metric(run_id, "data_split", "training_set_size", float(n_train)),
-        Metric(run_id, "data_split", "test_set_size", float(n_test)),
-    ]
+class Outcome(NamedTuple):
+    """How one fit did on its test rows."""
+
+    n_train: int
+    n_test: int
+    auc: float | None
 
+    def metrics(self, run_id: str) -> list[Metric]:
+        """The outcome as lines of the metrics log."""
+        return [
+            Metric(run_id, "evaluation", "auc", self.auc),
+            Metric(run_id, "data_split", "training_set_size", float(self.n_train)),
+            Metric(run_id, "data_split", "test_set_size", float(self.n_test)),
+        ]
 
-def _log(spark: SparkSession, metrics: list[Metric], metrics_log: str | None) -> None:
+
+def _log(spark: SparkSession, runs: Mapping[str, Outcome], metrics_log: str | None) -> None:
+    metrics = [metric for run_id, outcome in runs.items() for metric in outcome.metrics(run_id)]
     append_metrics(spark, metrics, metrics_log or new_folder(spark, "metrics"))
 
 
@@ -64,23 +82,22 @@ def _split_by_time(rows: DataFrame) -> DataFrame:
 
 def _fit_and_test(
     rows: DataFrame, method: BoostedTrees | Logistic, inputs: Sequence[str] = MODEL_INPUTS
-) -> tuple[DataFrame, float | None, int, int]:
-    """Predictions for all rows, the test ROC-AUC and both set sizes, from rows with a ``split``."""
+) -> tuple[DataFrame, Outcome]:
+    """Predictions for all rows, and the outcome, from rows with a ``split``."""
     fitted = fit(rows.where("split = 'train'"), inputs, method, key="position")
     predictions = predict(fitted.model, rows)
     test = prediction_auc(predictions.where("split = 'test'")).first()
-    return predictions, test.auc, fitted.n_rows, test.n_rows
+    return predictions, Outcome(fitted.n_rows, test.n_rows, test.auc)
 
 
 def evaluate_at_random(
-    labelled: DataFrame, outlook: Outlook, key: str, test_size: float, seed: int, run_id: str
-) -> tuple[DataFrame, list[Metric]]:
-    """Split labelled bars at random by ``key`` and fit boosted trees: predictions and metrics."""
+    labelled: DataFrame, outlook: Outlook, key: str, test_size: float, seed: int
+) -> tuple[DataFrame, Outcome]:
+    """Split labelled bars at random by ``key`` and fit boosted trees: predictions and outcome."""
     split = splits.drawn_split(key, test_size, seed)
     rows = stage(training_rows(labelled, outlook).withColumn("split", split))
     log.info("Rows per label: %s", dict(rows.groupBy("label").count().collect()))
-    predictions, *measured = _fit_and_test(rows, BoostedTrees(seed=seed, one_class=True))
-    return predictions, _metrics(run_id, *measured)
+    return _fit_and_test(rows, BoostedTrees(seed=seed, one_class=True))
 
 
 def direction_model(
@@ -106,8 +123,8 @@ def direction_model(
         market_features(spark, source, output=features)
     outlook = Outlook(horizon, threshold, preceding)
     labelled = labelled_bars(spark, source, outlook, features)
-    predictions, metrics = evaluate_at_random(labelled, outlook, "bar_id", test_size, seed, run_id)
-    _log(spark, metrics, metrics_log)
+    predictions, outcome = evaluate_at_random(labelled, outlook, "bar_id", test_size, seed)
+    _log(spark, {run_id: outcome}, metrics_log)
     return predictions.select("bar_id", "market", "label", "split", "probability", "prediction")
 
 
@@ -121,8 +138,8 @@ def direction_logistic_baseline(
 ) -> DataFrame:
     """Fit a logistic regression on all but the last period: the bar that trees have to clear."""
     rows = _split_by_time(_model_rows(spark, source, features))
-    predictions, *measured = _fit_and_test(rows, Logistic())
-    _log(spark, _metrics(run_id, *measured), metrics_log)
+    predictions, outcome = _fit_and_test(rows, Logistic())
+    _log(spark, {run_id: outcome}, metrics_log)
     return predictions.select("bar_id", "market", "split", "label", "probability", "prediction")
 
 
@@ -150,15 +167,16 @@ def direction_walk_forward(
     training_sizes, parts = zip(*map_concurrently(spark, run_fold, folds), strict=True)
     columns = [*BAR_IDENTITY, "fold", "label", "probability"]
     predictions = stage(reduce(DataFrame.unionByName, parts).select(*columns))
-    tests = {t.fold: (t.auc, t.n_rows) for t in prediction_auc(predictions, ["fold"]).collect()}
-    metrics = []
-    for fold, n_train in zip(folds, training_sizes, strict=True):
-        auc, n_test = tests.get(fold, (None, 0))
-        metrics += _metrics(f"{run_id}_fold_{fold}", auc, n_train, n_test)
-    _log(spark, metrics, metrics_log)
+    tests = {t.fold: (t.n_rows, t.auc) for t in prediction_auc(predictions, ["fold"]).collect()}
+    runs = {
+        f"{run_id}_fold_{fold}": Outcome(n_train, *tests.get(fold, (0, None)))
+        for fold, n_train in zip(folds, training_sizes, strict=True)
+    }
+    _log(spark, runs, metrics_log)
     return predictions
 
 
+@scratch()
 def direction_tuning(
     spark: SparkSession,
     source: Source,
@@ -172,21 +190,20 @@ def direction_tuning(
     rows = _split_by_time(_model_rows(spark, source, features))
     settings = sorted(product(depths, tree_counts))
 
-    def validate(setting: tuple[int, int]) -> list:
+    def validate(setting: tuple[int, int]) -> Outcome:
         depth, n_trees = setting
-        return _fit_and_test(rows, BoostedTrees(n_trees, depth))[1:]
-
-    results = dict(zip(settings, map_concurrently(spark, validate, settings), strict=True))
-    best = max(settings, key=lambda s: -1 if results[s][0] is None else results[s][0])
-    metrics, table = [], []
-    for (depth, n_trees), (auc, n_train, n_valid) in results.items():
-        metrics += _metrics(f"tuning_depth_{depth}_trees_{n_trees}", auc, n_train, n_valid)
-        table.append((depth, n_trees, n_train, n_valid, auc, (depth, n_trees) == best))
-    _log(spark, metrics, metrics_log)
+        return _fit_and_test(rows, BoostedTrees(n_trees, depth))[1]
+
+    outcomes = dict(zip(settings, map_concurrently(spark, validate, settings), strict=True))
+    runs = {f"tuning_depth_{depth}_trees_{n}": outcomes[depth, n] for depth, n in settings}
+    _log(spark, runs, metrics_log)
+    best = max(settings, key=lambda s: -1 if outcomes[s].auc is None else outcomes[s].auc)
+    table = [(*setting, *outcome, setting == best) for setting, outcome in outcomes.items()]
     schema = "max_depth int, n_trees int, n_train bigint, n_valid bigint, auc double, best boolean"
     return from_rows(spark, table, schema)
 
 
+@scratch()
 def direction_batch_scoring(
     spark: SparkSession,
     source: Source,
@@ -215,6 +232,7 @@ def direction_batch_scoring(
     return write_table(scores, f"{output}/predictions")
 
 
+@scratch()
 def direction_feature_importance(
     spark: SparkSession, source: Source, *, features: str | None = None
 ) -> DataFrame:
@@ -227,28 +245,32 @@ def direction_feature_importance(
     rows = _split_by_time(_model_rows(spark, source, features))
     train, test = rows.where("split = 'train'"), rows.where("split = 'test'")
     model = fit(train, MODEL_INPUTS, BoostedTrees(), key="position").model
-    gains = model.stages[-1].featureImportances.toArray().tolist() if model else None
-
-    medians = train.select(*(F.percentile_approx(name, 0.5) for name in MODEL_INPUTS)).first()
-    held = F.col("held")
-    blinded = test.withColumn("held", F.explode(F.lit(["nothing", *MODEL_INPUTS]))).withColumns(
-        {
-            name: F.when(held == name, F.lit(median)).otherwise(F.col(name))
-            for name, median in zip(MODEL_INPUTS, medians, strict=True)
-        }
-    )
-    areas = {row.held: row.auc for row in prediction_auc(predict(model, blinded), ["held"]).collect()}
-    full = areas.get("nothing")
-    ranked = sorted(zip(MODEL_INPUTS, gains or [0.0] * len(MODEL_INPUTS)), key=lambda i: -i[1])
+    gains = classifiers.split_gains(model) if model else dict.fromkeys(MODEL_INPUTS, 0.0)
+    drops = classifiers.auc_drops(model, train, test) if model else {}
     table = [
-        (
-            name,
-            "price" if name.startswith("price") else "ledger",
-            place,
-            gain,
-            None if full is None else full - areas[name],
-        )
-        for place, (name, gain) in enumerate(ranked, 1)
+        (name, "price" if name in PRICE_INPUTS else "ledger", rank, gains[name], drops.get(name))
+        for rank, name in enumerate(sorted(gains, key=gains.get, reverse=True), 1)
     ]
     schema = "feature string, origin string, rank int, importance double, auc_drop double"
     return from_rows(spark, table, schema)
+
+
+@scratch()
+def direction_ledger_ablation(
+    spark: SparkSession,
+    source: Source,
+    *,
+    features: str | None = None,
+    metrics_log: str | None = None,
+) -> DataFrame:
+    """Test whether ledger activity helps at all, by fitting on price, ledger and all inputs."""
+    rows = _split_by_time(_model_rows(spark, source, features))
+    variants = {"price": PRICE_INPUTS, "ledger": LEDGER_INPUTS, "all": MODEL_INPUTS}
+
+    def validate(name: str) -> Outcome:
+        return _fit_and_test(rows, BoostedTrees(), variants[name])[1]
+
+    outcomes = dict(zip(variants, map_concurrently(spark, validate, list(variants)), strict=True))
+    _log(spark, {f"ablation_{name}": outcome for name, outcome in outcomes.items()}, metrics_log)
+    table = [(name, *outcome) for name, outcome in outcomes.items()]
+    return from_rows(spark, table, "inputs string, n_train bigint, n_valid bigint, auc double")

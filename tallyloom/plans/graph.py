@@ -22,7 +22,7 @@ from tallyloom.sources.adjacency import parse_adjacency, valid_edges
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.reports import warn_about, write_report
 from tallyloom.sources.text_files import write_lines
-from tallyloom.workspace import new_folder, stage
+from tallyloom.workspace import new_folder, scratch, stage
 
 __all__ = [
     "graph_degrees",
@@ -85,6 +85,7 @@ def _report_leaders(ranks: DataFrame, top: int, name: str, output: str) -> DataF
     return write_report(leaders.withColumnRenamed("score", name), output)
 
 
+@scratch()
 def pagerank(
     spark: SparkSession,
     source: Source,
@@ -106,6 +107,7 @@ def pagerank(
     return _report_leaders(ranks, top, "pagerank_score", output or new_folder(spark, "pagerank"))
 
 
+@scratch()
 def personalized_pagerank(
     spark: SparkSession,
     source: Source,
@@ -152,6 +154,7 @@ def pagerank_mass_trace(
     return conserving.unionByName(leaking)
 
 
+@scratch()
 def pagerank_converged(
     spark: SparkSession,
     source: Source,
@@ -214,6 +217,7 @@ def personalized_pagerank_sets(
     return leaders.selectExpr("set_name", "rank", "node_id", "score as ppr_score")
 
 
+@scratch()
 def approx_personalized_pagerank(
     spark: SparkSession,
     source: Source,

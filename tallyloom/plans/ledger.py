@@ -15,7 +15,7 @@ from tallyloom.operators.upserts import BlockTable, arrival_loads
 from tallyloom.sources import blocks
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import new_folder
+from tallyloom.workspace import new_folder, scratch
 
 __all__ = [
     "block_file_audit",
@@ -62,6 +62,7 @@ def ledger_etl(spark: SparkSession, source: Source, *, output: str | None = None
     return write_table(summaries, output or new_folder(spark, "transactions"))
 
 
+@scratch()
 def ledger_block_merge(
     spark: SparkSession, source: Source, *, output: str | None = None, loads: int = 2
 ) -> DataFrame:
@@ -104,7 +105,8 @@ def approx_amount_quantiles(
         utc_date("timestamp_utc").alias("day_utc"), F.col("total_amount_satoshi").alias("satoshi")
     )
     percents = (50, 90, 99)
-    days = sketches.integer_percentiles(amounts.dropna(), "day_utc", "satoshi", percents, rank_error)
+    known = amounts.dropna()
+    days = sketches.integer_percentiles(known, "day_utc", "satoshi", percents, rank_error)
     return days.selectExpr(
         "day_utc",
         "n_values as n_transactions",

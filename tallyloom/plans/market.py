@@ -14,7 +14,7 @@ from tallyloom.operators import activity, bars
 from tallyloom.operators.upserts import FeatureTable, is_late
 from tallyloom.sources.inputs import Source, load
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import new_folder
+from tallyloom.workspace import new_folder, scratch
 
 __all__ = [
     "market_features",
@@ -35,6 +35,7 @@ def store_features(timed_bars: DataFrame, transactions: DataFrame, path: str) ->
     return stored
 
 
+@scratch()
 def market_features(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Store the feature table: every bar with the ledger activity of its minute."""
     timed = bars.with_timestamps(load(spark, source, "price_bars")).select(
@@ -72,6 +73,7 @@ def features_time_slice(
     )
 
 
+@scratch()
 def features_late_refresh(
     spark: SparkSession, source: Source, *, output: str | None = None, delivery: str = "first"
 ) -> DataFrame:

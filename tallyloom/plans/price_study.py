@@ -14,6 +14,7 @@ from tallyloom.sources.filesystem import SharedPath, require_paths
 from tallyloom.sources.inputs import Inputs, load
 from tallyloom.sources.prices import check_price_lines, valid_bars
 from tallyloom.sources.reports import append_metrics
+from tallyloom.workspace import scratch
 
 __all__ = ["price_prediction_run"]
 
@@ -64,6 +65,7 @@ def read_configuration(spark: SparkSession, path: str) -> tuple[StudyPaths, Mode
         raise ValueError(f"Missing or unknown setting in {path}: {error}") from error
 
 
+@scratch()
 def price_prediction_run(spark: SparkSession, configuration: str) -> DataFrame:
     """Run the price study that a YAML file describes, and return the metrics that it logs.
 
@@ -81,12 +83,7 @@ def price_prediction_run(spark: SparkSession, configuration: str) -> DataFrame:
     features = store_features(bars, transactions, paths.features_parquet)
 
     series = features.select("timestamp_utc", *outlook.tiebreak, "tx_count", "tx_volume_btc")
-    _, metrics = evaluate_at_random(
-        with_labels(series, outlook),
-        outlook,
-        key="position",
-        test_size=modeling.test_size,
-        seed=modeling.random_seed,
-        run_id=modeling.run_id,
+    _, outcome = evaluate_at_random(
+        with_labels(series, outlook), outlook, "position", modeling.test_size, modeling.random_seed
     )
-    return append_metrics(spark, metrics, paths.metrics_log)
+    return append_metrics(spark, outcome.metrics(modeling.run_id), paths.metrics_log)

@@ -9,7 +9,7 @@ from tallyloom.operators.upserts import CurrentBars, arrival_loads
 from tallyloom.sources import prices
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import new_folder
+from tallyloom.workspace import new_folder, scratch
 
 __all__ = ["price_csv_ingest", "price_quality_report", "price_gaps", "price_bars_upsert"]
 
@@ -18,7 +18,10 @@ log = logging.getLogger(__name__)
 PREVIEW_ROWS = 5
 
 
-def price_csv_ingest(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
+@scratch()
+def price_csv_ingest(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
     """Store the valid lines of price CSV files as typed bars and quarantine the others.
 
     They go to ``bars/`` and ``quarantine/``. Both counts, the schema and a few rows are logged.

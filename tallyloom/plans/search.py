@@ -14,7 +14,7 @@ from tallyloom.operators.indexing import LINES_PER_DOCUMENT
 from tallyloom.sources.index_files import read_postings, write_index
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.reports import write_report
-from tallyloom.workspace import new_folder
+from tallyloom.workspace import new_folder, scratch
 
 __all__ = [
     "line_documents",
@@ -51,6 +51,7 @@ def _store_index(
     return write_index(indexing.index_segments(flat), path)
 
 
+@scratch()
 def inverted_index_build(
     spark: SparkSession,
     source: Source,
@@ -68,6 +69,7 @@ def inverted_index_build(
     return indexing.whole_postings(segments)
 
 
+@scratch()
 def boolean_search_report(
     spark: SparkSession,
     source: Source,

@@ -18,7 +18,7 @@ from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.reports import warn_about
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import new_folder, stage
+from tallyloom.workspace import new_folder, scratch, stage
 
 __all__ = [
     "spam_instances_ingest",
@@ -43,6 +43,7 @@ def load_instances(spark: SparkSession, source: Source, report: bool = False) ->
     return spam_files.parse_instances(spread(lines))
 
 
+@scratch()
 def spam_instances_ingest(
     spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
@@ -51,10 +52,12 @@ def spam_instances_ingest(
     They go to ``instances/`` and ``quarantine/``; the result has every line with its status.
     """
     output = output or new_folder(spark, "instances")
-    checked = spam_files.check_instances(spread(load(spark, source, "spam_instances")))
-    ok = F.col("status") == "ok"
-    instances = write_table(checked.where(ok).drop("line"), f"{output}/instances")
-    rejected = checked.where(~ok).select("line_id", "dataset", "status", "line")
+    lines = spread(load(spark, source, "spam_instances"))
+    typed = spam_files.parse_instances(lines).selectExpr(
+        "line_id", "dataset", "'ok' as status", "docid", "label", "features"
+    )
+    rejected = spam_files.rejected_lines(lines).select("line_id", "dataset", "status", "line")
+    instances = write_table(typed, f"{output}/instances")
     quarantine = write_table(rejected, f"{output}/quarantine")
     return instances.unionByName(quarantine.drop("line"), allowMissingColumns=True)
 
@@ -109,7 +112,7 @@ def spam_sgd_sharded(
     shard_size: int = 256,
 ) -> DataFrame:
     """Train by plainly averaging consecutive shards, a rule that other tools can reproduce."""
-    training = Training(rate, passes, shard_size=shard_size, mixing="mean")
+    training = Training(rate, passes, shard_size=shard_size, consecutive=True, mixing="mean")
     weights = train_per_dataset(load_instances(spark, source), training)
     return weights.withColumnRenamed("model_name", "dataset")
 

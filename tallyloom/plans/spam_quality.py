@@ -1,4 +1,4 @@
-"""Measure the stored spam models against the assessors' judgments.
+"""Measure spam models against the assessors' judgments.
 
 A case is an instance whose docid was judged; the instance's own label plays no part. Unless a job
 says otherwise, a page counts as spam if any judgment says so.
@@ -11,8 +11,9 @@ from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import rounded_score
 from tallyloom.operators import evaluation, scoring
+from tallyloom.operators.sgd import Training
 from tallyloom.operators.skew import lookup
-from tallyloom.plans.spam import HELD_OUT, load_instances, spam_score
+from tallyloom.plans.spam import HELD_OUT, load_instances, spam_score, train_per_dataset
 from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source, load
 from tallyloom.sources.reports import warn_about
@@ -23,6 +24,7 @@ __all__ = [
     "spam_roc_auc",
     "approx_roc_auc",
     "spam_cross_auc",
+    "spam_holdout_auc",
     "spam_roc_curve",
     "spam_confusion",
     "spam_calibration",
@@ -36,10 +38,14 @@ def spam_judgments_resolve(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def _judged_scores(
-    spark: SparkSession, source: Source, dataset: str | None = None
+    spark: SparkSession,
+    source: Source,
+    dataset: str | None = None,
+    weights: DataFrame | None = None,
 ) -> tuple[DataFrame, dict[str, Column]]:
     """The judged instances with their ``dataset`` and ``label``, and each model's score column."""
-    weights = load(spark, source, "spam_weights")
+    if weights is None:
+        weights = load(spark, source, "spam_weights")
     instances = load_instances(spark, source).drop("label")
     if dataset is not None:
         instances = instances.where(F.col("dataset") == dataset)
@@ -91,12 +97,29 @@ def approx_roc_auc(spark: SparkSession, source: Source, *, error: float = 0.002)
     return _for_every_model(areas, list(scores))
 
 
-def spam_cross_auc(spark: SparkSession, source: Source) -> DataFrame:
-    """Compare every model, their average and their vote by ROC-AUC on each data set."""
-    scored, scores = _judged_scores(spark, source)
+def _cases_with_ensembles(scored: DataFrame, scores: dict[str, Column]) -> DataFrame:
     members = list(scores.values())
     ensembles = {method: scoring.ensemble(members, method) for method in scoring.ENSEMBLE_METHODS}
-    return evaluation.roc_auc(_cases(scored, scores | ensembles, "scorer"), ["scorer", "dataset"])
+    return _cases(scored, scores | ensembles, "scorer")
+
+
+def spam_cross_auc(spark: SparkSession, source: Source) -> DataFrame:
+    """Compare every model, their average and their vote by ROC-AUC on each data set."""
+    cases = _cases_with_ensembles(*_judged_scores(spark, source))
+    return evaluation.roc_auc(cases, ["scorer", "dataset"])
+
+
+def spam_holdout_auc(
+    spark: SparkSession,
+    source: Source,
+    *,
+    rate: float = Training.rate,
+    passes: int = Training.passes,
+) -> DataFrame:
+    """Train fresh models and measure them and their ensembles on the judged held-out pages."""
+    weights = train_per_dataset(load_instances(spark, source), Training(rate, passes))
+    cases = _cases_with_ensembles(*_judged_scores(spark, source, HELD_OUT, weights))
+    return evaluation.roc_auc(cases, ["scorer"])
 
 
 def spam_roc_curve(spark: SparkSession, source: Source, *, dataset: str = HELD_OUT) -> DataFrame:

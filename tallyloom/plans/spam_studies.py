@@ -21,6 +21,7 @@ def _own_label_areas(labelled: DataFrame, key: str, names: list[str]) -> DataFra
     return evaluation.with_all_keys(sized, key, names, ["n_instances", "n_positive"])
 
 
+@scratch()
 def spam_experiment_run(
     spark: SparkSession,
     source: Source,
@@ -51,13 +52,15 @@ def spam_experiment_run(
         "z_on_x": scores[z],
         "vote_xy_on_x": scoring.ensemble([scores[x], scores[y]], "vote"),
     }
-    results = stage(scored).select("docid", "label", scoring.one_row_each(experiments, "experiment"))
+    per_experiment = scoring.one_row_each(experiments, "experiment")
+    results = stage(scored).select("docid", "label", per_experiment)
     predictions = results.withColumn("label", scoring.verdict(F.col("score")))
     spam_files.write_predictions(predictions, f"{output}/predictions", by="experiment")
     areas = _own_label_areas(results, "experiment", list(experiments))
     return write_report(areas.repartition(1), f"{output}/metrics")
 
 
+@scratch()
 def spam_shuffle_study(
     spark: SparkSession,
     source: Source,
@@ -76,20 +79,19 @@ def spam_shuffle_study(
     set itself. Only the report is kept.
     """
     names = [str(trial) for trial in range(1, trials + 1)]
-    with scratch():
-        instances = load_instances(spark, source)
-        copies = instances.where(F.col("dataset") == dataset).withColumn(
-            "model_name", F.explode(F.lit(names))
-        )
-        weights = sgd.train(copies, Training(rate, passes, shuffle=True, seed=seed))
-        pages = instances.where(F.col("dataset") == (test_dataset or dataset))
-        scored, scores = scoring.score(pages.select("line_id", "label", "features"), weights, names)
-        results = scored.select("label", scoring.one_row_each(scores, "trial"))
-        outcome = F.struct(F.col("trial").cast("int").alias("trial"), "n_instances", "auc")
-        summary = _own_label_areas(results, "trial", names).agg(
-            F.sort_array(F.collect_list(outcome)).alias("trials"),
-            F.avg("auc").alias("mean_auc"),
-            evaluation.sample_deviation("auc").alias("stdev_auc"),
-        )
-        report = summary.select(F.inline("trials"), "mean_auc", "stdev_auc")
-        return write_report(report, output or new_folder(spark, "shuffle_study"))
+    instances = load_instances(spark, source)
+    copies = instances.where(F.col("dataset") == dataset).withColumn(
+        "model_name", F.explode(F.lit(names))
+    )
+    weights = sgd.train(copies, Training(rate, passes, shuffle=True, seed=seed))
+    pages = instances.where(F.col("dataset") == (test_dataset or dataset))
+    scored, scores = scoring.score(pages.select("line_id", "label", "features"), weights, names)
+    results = scored.select("label", scoring.one_row_each(scores, "trial"))
+    outcome = F.struct(F.col("trial").cast("int").alias("trial"), "n_instances", "auc")
+    summary = _own_label_areas(results, "trial", names).agg(
+        F.sort_array(F.collect_list(outcome)).alias("trials"),
+        F.avg("auc").alias("mean_auc"),
+        evaluation.sample_deviation("auc").alias("stdev_auc"),
+    )
+    report = summary.select(F.inline("trials"), "mean_auc", "stdev_auc")
+    return write_report(report, output or new_folder(spark, "shuffle_study"))

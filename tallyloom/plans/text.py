@@ -12,7 +12,7 @@ from tallyloom.operators.associations import CONTEXT_TOKENS
 from tallyloom.sources.inputs import Source, load_text
 from tallyloom.sources.reports import write_report
 from tallyloom.sources.tables import write_table
-from tallyloom.workspace import new_folder
+from tallyloom.workspace import new_folder, scratch
 
 __all__ = [
     "word_count",
@@ -70,6 +70,7 @@ def bigram_frequency(
     return write_report(leaders, output or new_folder(spark, "bigram_frequency"))
 
 
+@scratch()
 def bigram_stripes(
     spark: SparkSession,
     source: Source,
@@ -99,6 +100,7 @@ def top_followers_per_word(
     return ranked.select("w1", "rank", "w2", "count", "rel_freq")
 
 
+@scratch()
 def bigram_pmi(
     spark: SparkSession,
     source: Source,
@@ -114,6 +116,7 @@ def bigram_pmi(
     return write_report(leaders, output or new_folder(spark, "bigram_pmi"))
 
 
+@scratch()
 def cooccurrence_pmi_pairs(
     spark: SparkSession,
     source: Source,
@@ -128,6 +131,7 @@ def cooccurrence_pmi_pairs(
     return write_report(ordered, output or new_folder(spark, "pmi_pairs"))
 
 
+@scratch()
 def cooccurrence_pmi_stripes(
     spark: SparkSession,
     source: Source,
@@ -136,7 +140,7 @@ def cooccurrence_pmi_stripes(
     min_count: int = 5,
     max_tokens: int = CONTEXT_TOKENS,
 ) -> DataFrame:
-    """Report the same PMI under both words of each pair, so that any word's partners can be read."""
+    """Report the same PMI under both words of each pair, so that either can be looked up."""
     pairs = associations.cooccurrence_pmi(load_text(spark, source), min_count, max_tokens)
     ordered = associations.both_directions(pairs).orderBy(F.desc("pmi"), "x", "y")
     return write_report(ordered, output or new_folder(spark, "pmi_stripes"))
@@ -160,6 +164,8 @@ def approx_vocabulary_size(spark: SparkSession, source: Source) -> DataFrame:
     return sketches.vocabulary_sizes(load_text(spark, source))
 
 
-def approx_frequent_pairs(spark: SparkSession, source: Source, *, one_in: int = 10_000) -> DataFrame:
+def approx_frequent_pairs(
+    spark: SparkSession, source: Source, *, one_in: int = 10_000
+) -> DataFrame:
     """Find the word pairs that share lines most often, without shuffling the rare ones."""
     return sketches.frequent_pairs(load_text(spark, source), one_in)

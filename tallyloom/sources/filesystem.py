@@ -19,9 +19,13 @@ class SharedPath:
         return bool(self._fs.globStatus(self._path))
 
     def matches(self) -> list[str]:
-        """The full paths that match the pattern, sorted."""
-        found = self._fs.globStatus(self._path) or []
-        return sorted(status.getPath().toString() for status in found)
+        """The full paths that match the pattern, in name order."""
+        return [status.getPath().toString() for status in self._fs.globStatus(self._path) or []]
+
+    def last_match(self) -> str | None:
+        """The last of ``matches``, without fetching the others."""
+        found = self._fs.globStatus(self._path)
+        return found[-1].getPath().toString() if found else None
 
     def read_text(self) -> str:
         """The content of a small UTF-8 file."""
@@ -44,14 +48,6 @@ class SharedPath:
         if not self._fs.rename(pending, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
-    def remove(self) -> None:
-        """Remove a folder that this run made."""
-        self._fs.delete(self._path, True)
-
-    def remove_at_exit(self) -> None:
-        """Remove a folder that this run made when the application ends."""
-        self._fs.deleteOnExit(self._path)
-
 
 def require_paths(spark: SparkSession, what: str, *paths: str) -> None:
     """Fail before any work is done if one of ``paths`` matches nothing."""

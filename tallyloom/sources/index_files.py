@@ -17,7 +17,8 @@ MAX_PUSHED_TERMS = 500
 
 def write_index(segments: DataFrame, path: str) -> DataFrame:
     """Store index segments in place of an earlier index, sorted by term within each file."""
-    return write_table(segments.to(StructType.fromDDL(INDEX_SCHEMA)).sortWithinPartitions("term"), path)
+    declared = segments.to(StructType.fromDDL(INDEX_SCHEMA))
+    return write_table(declared.sortWithinPartitions("term"), path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:

@@ -87,4 +87,5 @@ def spread(df: DataFrame) -> DataFrame:
     cores = df.sparkSession.sparkContext.defaultParallelism
     size = estimated_bytes(df)
     tasks = min(cores, size // SMALLEST_TASK_BYTES)
-    return df.repartition(tasks) if tasks > 1 and size < cores * SMALLEST_SPLIT_BYTES else df
+    splits = 1 + size // SMALLEST_SPLIT_BYTES
+    return df.repartition(tasks) if tasks >= 2 * splits else df

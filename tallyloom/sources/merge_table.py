@@ -31,9 +31,11 @@ class MergeTable:
 
     def _folders(self) -> tuple[int, dict[int, str]]:
         """The number of commits so far, and the current folder of each partition."""
-        commits = SharedPath(self._spark, f"{self._path}/commits/*.json").matches()
-        listed = json.loads(SharedPath(self._spark, commits[-1]).read_text()) if commits else {}
-        return len(commits), {int(part): folder for part, folder in listed.items()}
+        latest = SharedPath(self._spark, f"{self._path}/commits/*.json").last_match()
+        if latest is None:
+            return 0, {}
+        commit = json.loads(SharedPath(self._spark, latest).read_text())
+        return commit["number"] + 1, dict(commit["partitions"])
 
     def _commit_file(self, number: str, load_id: str) -> SharedPath:
         name = f"{number}-{quote(load_id, safe='')}.json"
@@ -75,7 +77,8 @@ class MergeTable:
         for written in SharedPath(self._spark, f"{self._path}/{data}/part=*").matches():
             part = int(written.rpartition("=")[2])
             current[part] = f"{data}/part={part}"
-        self._commit_file(f"{n_commits:010d}", load_id or "").create_text(json.dumps(current))
+        commit = {"number": n_commits, "partitions": sorted(current.items())}
+        self._commit_file(f"{n_commits:010d}", load_id or "").create_text(json.dumps(commit))
 
     def merge(
         self,

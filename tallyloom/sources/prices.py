@@ -26,6 +26,10 @@ _DATA_LINE = rf"\A *+{_NUMBER} *+(?:, *+(?:{_NUMBER}|NaN)?+ *+){{1,{len(COLUMN_N
 _VALUES = list(COLUMN_NAMES.values())[1:]
 
 
+def _cells() -> Column:
+    return F.split("line", ",").try_cast("array<double>")
+
+
 def _header_width() -> Column:
     """The number of columns that ``line`` announces; null if it is not a known header."""
     known = [",".join(list(COLUMN_NAMES)[:width]) for width in HEADER_WIDTHS]
@@ -34,33 +38,30 @@ def _header_width() -> Column:
 
 
 def check_price_lines(lines: DataFrame) -> DataFrame:
-    """Type ``file_name, line_no, line`` rows and give each a ``status``.
+    """Give each row of ``file_name, line_no, line`` a ``status``.
 
     The status is ``header``, ``valid``, or the reason for rejection: ``no_header``,
-    ``field_count``, ``not_a_number`` or ``out_of_range``. Empty and NaN fields become null.
+    ``field_count``, ``not_a_number`` or ``out_of_range``.
     """
     headers = lines.where("line_no = 0").select("file_name", _header_width().alias("width"))
-    cells = lookup(lines, headers, ["file_name"]).withColumn(
-        "cells", F.split("line", ",").try_cast("array<double>")
-    )
-    typed = cells.withColumns(
-        {name: F.get("cells", place) for place, name in enumerate(COLUMN_NAMES.values())}
-    )
-    infinite = F.array_contains("cells", float("inf")) | F.array_contains("cells", float("-inf"))
+    infinite = F.exists(_cells(), lambda cell: F.abs(cell) == float("inf"))
+    time = F.substring_index("line", ",", 1).try_cast("double")
     status = (
         F.when(F.isnull("width"), "no_header")
         .when(F.col("line_no") == 0, "header")
-        .when(F.size("cells") != F.col("width"), "field_count")
+        .when(F.size(F.split("line", ",")) != F.col("width"), "field_count")
         .when(~F.col("line").rlike(_DATA_LINE), "not_a_number")
-        .when(infinite | ~F.col("unix_timestamp").between(0, MAX_EPOCH_SECONDS), "out_of_range")
+        .when(infinite | ~time.between(0, MAX_EPOCH_SECONDS), "out_of_range")
         .otherwise("valid")
     )
-    return typed.withColumn("status", status).drop("cells", "width")
+    return lookup(lines, headers, ["file_name"]).withColumn("status", status).drop("width")
 
 
 def valid_bars(checked: DataFrame) -> DataFrame:
-    """The bars among the rows of ``check_price_lines``."""
-    return checked.where("status = 'valid'").select(
+    """The typed bars among the rows of ``check_price_lines``. Empty and NaN fields become null."""
+    cells = checked.where("status = 'valid'").withColumn("cells", _cells())
+    named = {name: F.get("cells", place) for place, name in enumerate(COLUMN_NAMES.values())}
+    return cells.withColumns(named).select(
         "file_name",
         "line_no",
         "unix_timestamp",

@@ -3,13 +3,13 @@
 from collections.abc import Mapping
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import score_text
 from tallyloom.functions.text import after, fields
 from tallyloom.sources.filesystem import require_paths
-from tallyloom.sources.text_files import read_lines, read_numbered_lines, write_lines
+from tallyloom.sources.text_files import folder_value, read_lines, read_numbered_lines, write_lines
 
 # The two verdicts, and the spellings that make a judgment positive.
 SPAM = "spam"
@@ -23,47 +23,27 @@ _INSTANCE_LINE = r"\A\s*+\S++\s++\S++(?:\s++[+-]?+[0-9]{1,18}+)*+\s*+\z"
 _PREDICTION_LINE = r"(?s)\A(.*),([^,]*),([^,]*)\z"
 
 
-def _instance_columns() -> dict[str, Column]:
-    return {
+def parse_instances(lines: DataFrame) -> DataFrame:
+    """The lines ``docid label f1 f2 ...``, as ``docid``, ``label`` (1 or 0) and ``features``."""
+    parts = {
         "docid": F.get("fields", 0),
         "label": (F.get("fields", 1) == SPAM).cast("int"),
         "features": after("fields", 2).try_cast("array<bigint>"),
     }
+    valid = lines.where(F.col("line").rlike(_INSTANCE_LINE))
+    return valid.withColumn("fields", fields("line")).withColumns(parts).drop("line", "fields")
 
 
-def instance_status() -> Column:
-    """``ok`` if ``line`` is ``docid label f1 f2 ...``, else ``short`` or ``bad_feature``."""
-    line = F.col("line")
-    return (
-        F.when(line.rlike(_INSTANCE_LINE), "ok")
-        .when(line.rlike(r"\S\s++\S"), "bad_feature")
-        .otherwise("short")
-    )
-
-
-def check_instances(lines: DataFrame) -> DataFrame:
-    """Every line with its ``status`` and, where that is ``ok``, its docid, label and features."""
-    ok = F.col("status") == "ok"
-    return (
-        lines.withColumns({"status": instance_status(), "fields": fields("line")})
-        .withColumns({name: F.when(ok, value) for name, value in _instance_columns().items()})
-        .drop("fields")
-    )
-
-
-def parse_instances(lines: DataFrame) -> DataFrame:
-    """The well-formed lines, with ``docid``, ``label`` and ``features`` in place of ``line``."""
-    return (
-        lines.where(F.col("line").rlike(_INSTANCE_LINE))
-        .withColumn("fields", fields("line"))
-        .withColumns(_instance_columns())
-        .drop("line", "fields")
-    )
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines that are no instance, with a ``status`` of ``short`` or ``bad_feature``."""
+    line = F.coalesce("line", F.lit(""))
+    status = F.when(line.rlike(r"\S\s++\S"), "bad_feature").otherwise("short")
+    return lines.where(~line.rlike(_INSTANCE_LINE)).withColumn("status", status)
 
 
 def bad_feature_lines(lines: DataFrame) -> DataFrame:
     """The lines that would be instances but for a feature that is no integer."""
-    return lines.where(instance_status() == "bad_feature")
+    return rejected_lines(lines).where("status = 'bad_feature'")
 
 
 def parse_judgments(lines: DataFrame) -> DataFrame:
@@ -116,11 +96,7 @@ def write_predictions(predictions: DataFrame, path: str, by: str | None = None)
 
 def read_predictions(spark: SparkSession, path: str, by: str | None = None) -> DataFrame:
     """Read what ``write_predictions`` wrote. Lines split from the right: docids may hold commas."""
-    if by:
-        require_paths(spark, "predictions", path)
-        lines = spark.read.schema(f"line string, {by} string").text(path)
-    else:
-        lines = read_lines(spark, path).select("line")
+    lines = read_lines(spark, path).select("line", *([folder_value(by).alias(by)] if by else []))
     docid, score, label = (F.regexp_extract("line", _PREDICTION_LINE, n) for n in (1, 2, 3))
     columns = {"docid": docid, "score": score.cast("double"), "label": label}
     return lines.where(F.col("line").like("%,%,%")).withColumns(columns).drop("line")

@@ -14,9 +14,19 @@ def _scan(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.text(path, recursiveFileLookup=True)
 
 
+def _unescaped(text: Column) -> Column:
+    """The text with its percent escapes resolved. A plus sign stays one."""
+    decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
+    return F.when(text.contains("%"), decoded).otherwise(text)
+
+
 def _file_path() -> Column:
-    """The path of the row's file, without the escapes of its URI form."""
-    return F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
+    return _unescaped(F.col("_metadata.file_path"))
+
+
+def folder_value(key: str) -> Column:
+    """The value in the last ``<key>=<value>`` folder of a line's ``file_name``."""
+    return _unescaped(F.substring_index(F.substring_index("file_name", f"/{key}=", -1), "/", 1))
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:

@@ -1,11 +1,11 @@
-"""A corpus as plain text, with a folder ``work=<name>/`` for each work."""
+"""A corpus as plain text, with a folder ``work=<name>.txt/`` for each work."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.skew import lookup
-from tallyloom.sources.text_files import read_numbered_lines
+from tallyloom.sources.text_files import folder_value, read_numbered_lines
 
 # A work is one file up to this length. A longer one continues in further volumes, so that no
 # task has to write more.
@@ -32,10 +32,8 @@ def write_works(lines: DataFrame, path: str) -> None:
 
 def read_works(spark: SparkSession, path: str) -> DataFrame:
     """``work_name, line_no, line``, numbered from 0 through all files of each work's folder."""
-    folder = F.regexp_extract("file_name", r".*/work=([^/]*)\.txt/", 1)
-    lines = read_numbered_lines(spark, path).withColumn("folder", folder)
-    starts = lines.groupBy("folder").agg(F.min("line_id").alias("start"))
-    # Spark escapes folder names once more when it writes them.
-    name = F.url_decode(F.url_decode(F.replace(F.col("folder"), F.lit("+"), F.lit("%2B"))))
-    numbered = lookup(lines, starts.withColumn("work_name", name), ["folder"])
+    lines = read_numbered_lines(spark, path).withColumn("work", folder_value("work"))
+    name = F.url_decode(F.regexp_replace("work", r"\.txt\z", "")).alias("work_name")
+    starts = lines.groupBy("work").agg(name, F.min("line_id").alias("start"))
+    numbered = lookup(lines, starts, ["work"])
     return numbered.selectExpr("work_name", "line_id - start as line_no", "line")

@@ -13,7 +13,12 @@ from tallyloom.plans.spam import HELD_OUT
 from tallyloom.sources.batch_table import BatchTable
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import SCHEMAS
-from tallyloom.streaming import jobs
+from tallyloom.streaming.graph import LinkDegrees
+from tallyloom.streaming.jobs import StreamJob
+from tallyloom.streaming.ledger import BlockIngest, MinuteActivity
+from tallyloom.streaming.market import MarketFeatures, PriceMomentum
+from tallyloom.streaming.spam import SpamLearning, SpamScoring
+from tallyloom.streaming.text import BigramFrequencies, QueryAlerts, WordCounts
 from tallyloom.workspace import new_folder
 
 __all__ = [
@@ -42,7 +47,7 @@ ARRIVAL_ORDER = {
 }
 
 
-def backfill(job: jobs.StreamJob, source: Source, tables: list[str], batches: int) -> DataFrame:
+def backfill(job: StreamJob, source: Source, tables: list[str], batches: int) -> DataFrame:
     """Feed the named tables to a job, one stream each, and return its result."""
     spark = job.spark
     feeds = []
@@ -63,7 +68,7 @@ def stream_word_counts(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep running word counts over the lines of a corpus."""
-    job = jobs.WordCounts(spark, output or new_folder(spark, "word_counts"))
+    job = WordCounts(spark, output or new_folder(spark, "word_counts"))
     return backfill(job, source, ["corpus_lines"], batches)
 
 
@@ -71,7 +76,7 @@ def stream_bigram_frequency(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep bigram counts and relative frequencies current over the lines of a corpus."""
-    job = jobs.BigramFrequencies(spark, output or new_folder(spark, "bigram_counts"))
+    job = BigramFrequencies(spark, output or new_folder(spark, "bigram_counts"))
     return backfill(job, source, ["corpus_lines"], batches)
 
 
@@ -80,7 +85,7 @@ def stream_query_alerts(
 ) -> DataFrame:
     """Raise an alert whenever a line holds all terms of a saved query."""
     queries = load(spark, source, "search_queries")
-    job = jobs.QueryAlerts(spark, output or new_folder(spark, "alerts"), queries)
+    job = QueryAlerts(spark, output or new_folder(spark, "alerts"), queries)
     return backfill(job, source, ["corpus_lines"], batches)
 
 
@@ -88,7 +93,7 @@ def stream_link_degrees(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each node's count of distinct links current as a crawl comes in."""
-    job = jobs.LinkDegrees(spark, output or new_folder(spark, "degrees"))
+    job = LinkDegrees(spark, output or new_folder(spark, "degrees"))
     return backfill(job, source, ["peer_edges"], batches)
 
 
@@ -96,7 +101,7 @@ def stream_block_ingest(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Append the transactions of each arriving block file to a table, exactly once."""
-    job = jobs.BlockIngest(spark, output or new_folder(spark, "transactions"))
+    job = BlockIngest(spark, output or new_folder(spark, "transactions"))
     return backfill(job, source, ["block_files"], batches)
 
 
@@ -104,7 +109,7 @@ def stream_minute_activity(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep ledger activity per minute current, however late transactions come."""
-    job = jobs.MinuteActivity(spark, output or new_folder(spark, "activity"))
+    job = MinuteActivity(spark, output or new_folder(spark, "activity"))
     return backfill(job, source, ["chain_transactions"], batches)
 
 
@@ -112,7 +117,7 @@ def stream_market_features(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep the feature table current as both bars and transactions come in."""
-    job = jobs.MarketFeatures(spark, output or new_folder(spark, "features"))
+    job = MarketFeatures(spark, output or new_folder(spark, "features"))
     return backfill(job, source, ["price_bars", "chain_transactions"], batches)
 
 
@@ -120,7 +125,7 @@ def stream_price_momentum(
     spark: SparkSession, source: Source, *, output: str | None = None, batches: int = BATCHES
 ) -> DataFrame:
     """Keep each market's rolling mean and momentum current as bars come in out of order."""
-    job = jobs.PriceMomentum(spark, output or new_folder(spark, "momentum"))
+    job = PriceMomentum(spark, output or new_folder(spark, "momentum"))
     return backfill(job, source, ["price_bars"], batches)
 
 
@@ -134,7 +139,7 @@ def stream_spam_scoring(
 ) -> DataFrame:
     """Give each arriving page one verdict from a stored model."""
     weights = load(spark, source, "spam_weights")
-    job = jobs.SpamScoring(spark, output or new_folder(spark, "verdicts"), weights, model)
+    job = SpamScoring(spark, output or new_folder(spark, "verdicts"), weights, model)
     return backfill(job, source, ["spam_instances"], batches)
 
 
@@ -144,12 +149,12 @@ def stream_spam_learning(
     *,
     rate: float = Training.rate,
     output: str | None = None,
-    batches: int = BATCHES,
+    batches: int = 5,
 ) -> DataFrame:
     """Score each arriving page with the model so far, then let the model learn from it.
 
     The result has each page's ``batch``, its ``truth`` where known, its score and its verdict.
     """
     output = output or new_folder(spark, "learning")
-    job = jobs.SpamLearning(spark, output, Training(rate, passes=1), unlabelled=HELD_OUT)
+    job = SpamLearning(spark, output, Training(rate, passes=1), unlabelled=HELD_OUT)
     return backfill(job, source, ["spam_instances"], batches)

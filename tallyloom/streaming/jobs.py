@@ -1,4 +1,4 @@
-"""Streaming jobs. Each takes streaming DataFrames from any source and keeps a stored result.
+"""What all streaming jobs share. Each takes streams from any source and keeps a stored result.
 
 No job has a watermark, because no row is ever too late to count. Offsets and state are kept in the
 job's folder, and every sink takes a repeated batch without counting it twice.
@@ -6,20 +6,12 @@ job's folder, and every sink takes a repeated batch without counting it twice.
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from tallyloom.operators import activity, bars, features, graph, scoring, search, sgd, words
-from tallyloom.operators.indexing import postings_of
-from tallyloom.operators.ordering import top_per_group
-from tallyloom.operators.upserts import FeatureTable
-from tallyloom.sources import blocks, spam_files
-from tallyloom.sources.adjacency import valid_edges
 from tallyloom.sources.batch_table import BatchTable, KeyedTable
-from tallyloom.workspace import scratch, stage
+from tallyloom.workspace import scratch
 
 
 class StreamJob(ABC):
@@ -50,7 +42,7 @@ class StreamJob(ABC):
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)
 
 
-def _each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
     """Hand each batch of new or changed rows to ``handle``, and drop the tables that it stages."""
 
     def run(batch: DataFrame, number: int) -> None:
@@ -58,240 +50,3 @@ def _each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None]) ->
             handle(batch, number)
 
     return stream.writeStream.outputMode("update").foreachBatch(run)
-
-
-class WordCounts(StreamJob):
-    """Running counts of the words in a stream of ``line``."""
-
-    @cached_property
-    def _counts(self) -> KeyedTable:
-        return self._keyed_table("token string, count bigint", "token")
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _each_batch(words.word_counts(lines), self._counts.write)
-
-    def result(self) -> DataFrame:
-        return self._counts.read()
-
-
-class BigramFrequencies(StreamJob):
-    """Running bigram counts. Shares are derived on reading, as one bigram shifts all its word's."""
-
-    @cached_property
-    def _counts(self) -> KeyedTable:
-        return self._keyed_table("w1 string, w2 string, count bigint", "w1", "w2")
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _each_batch(words.bigram_counts(lines), self._counts.write)
-
-    def result(self) -> DataFrame:
-        return words.relative_frequencies(self._counts.read())
-
-
-class QueryAlerts(StreamJob):
-    """An alert for each arriving line that holds every term of a saved query."""
-
-    def __init__(self, spark: SparkSession, folder: str, queries: DataFrame):
-        super().__init__(spark, folder)
-        self._queries = queries
-        self._alerts = self._batch_table(
-            "query_id bigint, line_id bigint, work_name string, score bigint"
-        )
-
-    def _raise_alerts(self, lines: DataFrame, batch: int) -> None:
-        documents = lines.select(F.struct("line_id", "work_name").alias("doc_id"), "line")
-        flat = postings_of(documents, search.query_terms(self._queries), "line")
-        hits = search.hits(flat, self._queries, "and")
-        self._alerts.write(hits.select("query_id", "doc_id.*", "score"), batch)
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _each_batch(lines, self._raise_alerts)
-
-    def result(self) -> DataFrame:
-        return self._alerts.read().drop("batch")
-
-
-class LinkDegrees(StreamJob):
-    """Each node's number of distinct links, from a stream that reports links again and again."""
-
-    @cached_property
-    def _degrees(self) -> KeyedTable:
-        return self._keyed_table("node_id string, out_degree bigint, in_degree bigint", "node_id")
-
-    def _writer(self, edges: DataFrame) -> DataStreamWriter:
-        first_sightings = valid_edges(edges).select("src", "dst").dropDuplicates()
-        return _each_batch(graph.degrees(first_sightings), self._degrees.write)
-
-    def result(self) -> DataFrame:
-        return self._degrees.read()
-
-
-class BlockIngest(StreamJob):
-    """The transactions of arriving block files, appended through Spark's exactly-once file sink."""
-
-    _SCHEMA = """
-        file_name string, block_no int, tx_no int, timestamp_utc timestamp,
-        n_inputs int, n_outputs int, total_amount_satoshi bigint
-    """
-
-    def _writer(self, files: DataFrame) -> DataStreamWriter:
-        transactions = blocks.flatten_transactions(blocks.decode(files))
-        stored = transactions.drop("block_timestamp", "total_amount_btc")
-        return stored.writeStream.format("parquet").option("path", f"{self.folder}/result")
-
-    def result(self) -> DataFrame:
-        return self.spark.read.schema(self._SCHEMA).parquet(f"{self.folder}/result")
-
-
-class MinuteActivity(StreamJob):
-    """Ledger activity per minute. The state is one small row for each active minute."""
-
-    @cached_property
-    def _minutes(self) -> KeyedTable:
-        schema = """
-            timestamp_utc timestamp, tx_count bigint, tx_volume_btc double,
-            avg_inputs double, avg_outputs double
-        """
-        return self._keyed_table(schema, "timestamp_utc")
-
-    def _writer(self, transactions: DataFrame) -> DataStreamWriter:
-        return _each_batch(activity.bucket_activity(transactions), self._minutes.write)
-
-    def result(self) -> DataFrame:
-        return self._minutes.read().withColumnRenamed("timestamp_utc", "window_start")
-
-
-class MarketFeatures(StreamJob):
-    """A live feature table from a stream of bars and a stream of transactions.
-
-    A stream-to-stream outer join would need a limit on lateness and could not revise a bar, so
-    both streams are merged into a stored table instead.
-    """
-
-    @cached_property
-    def _table(self) -> FeatureTable:
-        return FeatureTable(self.spark, f"{self.folder}/result")
-
-    def _merge(self, arrivals: DataFrame, batch: int) -> None:
-        staged = stage(arrivals)
-        new_bars = staged.where("bar is not null").select("bar.*")
-        transactions = staged.where("tx is not null").select("tx.*")
-        self._table.apply(new_bars, transactions, f"batch-{batch}")
-
-    def _writer(self, new_bars: DataFrame, transactions: DataFrame) -> DataStreamWriter:
-        bar = F.struct("bar_id", "market", "unix_timestamp", "price_close").alias("bar")
-        tagged = transactions.select(F.struct("*").alias("tx"))
-        arrivals = new_bars.select(bar).unionByName(tagged, allowMissingColumns=True)
-        return _each_batch(arrivals, self._merge)
-
-    def result(self) -> DataFrame:
-        return self._table.read().drop("late_tx_count")
-
-
-class PriceMomentum(StreamJob):
-    """Each market's latest bar, rolling mean and momentum, from bars that arrive in any order.
-
-    The state of a market is its bar count and the bars of its latest frame. A batch is trimmed to
-    that many bars per market before it is shuffled, so a busy market loads no single task.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, preceding: int = features.Outlook.preceding):
-        super().__init__(spark, folder)
-        self._frame_rows = preceding + 1
-        schema = """
-            market string, n_bars bigint,
-            frame array<struct<timestamp_utc: timestamp, bar_id: bigint, price_close: double>>
-        """
-        self._markets = self._keyed_table(schema, "market")
-
-    def _advance(self, arrived: DataFrame, batch: int) -> None:
-        timed = features.timed_closes(bars.with_timestamps(arrived))
-        newest_first = [F.desc("timestamp_utc"), F.desc("bar_id")]
-        bar = F.struct("timestamp_utc", "bar_id", "price_close")
-        newest = top_per_group(timed, ["market"], newest_first, self._frame_rows)
-        changes = (
-            newest.groupBy("market")
-            .agg(F.collect_list(bar).alias("arrived"))
-            .join(timed.groupBy("market").count(), "market")
-        )
-        candidates = F.coalesce(F.concat("arrived", "frame"), "arrived")
-        updated = changes.join(self._markets.read(before=batch), "market", "left").select(
-            "market",
-            F.expr("count + coalesce(n_bars, 0) as n_bars"),
-            F.slice(F.sort_array(candidates, asc=False), 1, self._frame_rows).alias("frame"),
-        )
-        self._markets.write(updated, batch)
-
-    def _writer(self, new_bars: DataFrame) -> DataStreamWriter:
-        needed = new_bars.select("bar_id", "market", "unix_timestamp", "price_close")
-        return _each_batch(needed, self._advance)
-
-    def result(self) -> DataFrame:
-        closes = F.array_compact("frame.price_close")
-        mean = F.try_divide(F.aggregate(closes, F.lit(0.0), lambda a, b: a + b), F.size(closes))
-        latest = (F.col("frame")[0][n].alias(n) for n in ("bar_id", "timestamp_utc", "price_close"))
-        current = self._markets.read().select("market", "n_bars", *latest, mean.alias("price_1h_avg"))
-        return current.withColumn("price_momentum", features.momentum())
-
-
-class SpamScoring(StreamJob):
-    """A stored model's verdict on each arriving instance; lines with a bad feature are set aside."""
-
-    def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, model: str):
-        super().__init__(spark, folder)
-        self._weights = weights
-        self._model = model
-        self._verdicts = self._batch_table("line_id bigint, docid string, score double, label string")
-        self._quarantine = self._batch_table("line_id bigint, line string", "quarantine")
-
-    def _classify(self, lines: DataFrame, batch: int) -> None:
-        instances = spam_files.parse_instances(lines).select("line_id", "docid", "features")
-        self._verdicts.write(scoring.classify(instances, self._weights, [self._model]), batch)
-        self._quarantine.write(spam_files.bad_feature_lines(lines), batch)
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _each_batch(lines, self._classify)
-
-    def result(self) -> DataFrame:
-        return self._verdicts.read().drop("batch")
-
-    def quarantined(self) -> DataFrame:
-        """The lines that could not be scored."""
-        return self._quarantine.read().drop("batch")
-
-
-class SpamLearning(StreamJob):
-    """A model that keeps learning. Each batch is scored first and trained on afterwards.
-
-    Every score thus comes from a model that has not seen the page, so the stored scores are an
-    honest record of quality. Pages of the ``unlabelled`` data set are scored but teach nothing.
-    """
-
-    def __init__(self, spark: SparkSession, folder: str, training: sgd.Training, unlabelled: str):
-        super().__init__(spark, folder)
-        self._training = training
-        self._unlabelled = unlabelled
-        self._model = KeyedTable(spark, f"{folder}/model", spam_files.MODEL_SCHEMA, ["feature"])
-        self._scores = self._batch_table(
-            "line_id bigint, dataset string, docid string, truth int, score double, label string"
-        )
-
-    def _learn(self, lines: DataFrame, batch: int) -> None:
-        name = F.lit("online").alias("model_name")
-        labelled = F.col("dataset") != self._unlabelled
-        instances = stage(spam_files.parse_instances(lines))
-        weights = stage(self._model.read(before=batch)).select(name, "*")
-        pages = instances.withColumn("truth", F.when(labelled, F.col("label"))).drop("label")
-        self._scores.write(scoring.classify(pages, weights, ["online"]), batch)
-        lessons = instances.where(labelled).select(name, "*")
-        self._model.write(sgd.train(lessons, self._training, initial=weights), batch)
-
-    def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return _each_batch(lines, self._learn)
-
-    def result(self) -> DataFrame:
-        return self._scores.read()
-
-    def weights(self) -> DataFrame:
-        """The current model."""
-        return self._model.read()

@@ -16,7 +16,22 @@ from tallyloom.sources.filesystem import SharedPath
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
-_staged_in_scope: ContextVar[list[SharedPath] | None] = ContextVar("staged", default=None)
+
+class _StagingFolder(SharedPath):
+    """A folder under a fresh random name: the only kind of path that the library removes."""
+
+    def __init__(self, spark: SparkSession):
+        self.location = new_folder(spark, "staged")
+        super().__init__(spark, self.location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._path, True)
+
+    def remove_at_exit(self) -> None:
+        self._fs.deleteOnExit(self._path)
+
+
+_staged_in_scope: ContextVar[list[_StagingFolder] | None] = ContextVar("staged", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -41,22 +56,23 @@ def stage(df: DataFrame) -> DataFrame:
 
     The table is removed when the application ends, or with the enclosing ``scratch`` block.
     """
-    spark = df.sparkSession
-    path = new_folder(spark, "staged")
-    df.write.parquet(path)
-    made = SharedPath(spark, path)
+    folder = _StagingFolder(df.sparkSession)
+    df.write.parquet(folder.location)
     scope = _staged_in_scope.get()
     if scope is None:
-        made.remove_at_exit()
+        folder.remove_at_exit()
     else:
-        scope.append(made)
-    return spark.read.schema(df.schema).parquet(path)
+        scope.append(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder.location)
 
 
 @contextmanager
 def scratch() -> Iterator[None]:
-    """Remove the tables staged inside the block when it ends. Store results before leaving it."""
-    made: list[SharedPath] = []
+    """Remove the tables staged in a block or decorated function when it ends.
+
+    Whatever is returned from it must be read from stored output.
+    """
+    made: list[_StagingFolder] = []
     token = _staged_in_scope.set(made)
     try:
         yield

@@ -73,7 +73,8 @@ def averaged_descent(instances: list[Instance], shard_size: int, passes: int) ->
             for label, counts in rows[start : start + shard_size]:
                 margin = float(np.sum(local * counts))
                 chance = (1 + math.tanh(margin / 2)) / 2
-                local = local + 0.002 * (label - (round(chance) if abs(margin) > 20 else chance)) * counts
+                error = label - (round(chance) if abs(margin) > 20 else chance)
+                local = local + 0.002 * error * counts
             ends.append(local)
         common = np.mean(ends, axis=0)
     return dict(zip(features, common.tolist(), strict=True))

@@ -171,7 +171,7 @@ QUERIES = [
 TABLES = {
     "chain_transactions": _transactions(),
     "corpus_lines": _corpus(),
-    "documents": [(-3, "a b\nA"), (0, None), (1, ""), *((n, "copy of a\ncopy") for n in range(2, 9))],
+    "documents": [(-3, "a b\nA"), (0, None), (1, ""), *((n, "a copy\ncopy") for n in range(2, 9))],
     "peer_adjacency": numbered(ADJACENCY),
     "peer_edges": [
         *(("hub", str(n % 12), at(START + n)) for n in range(30)),

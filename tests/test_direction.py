@@ -24,7 +24,7 @@ def trending_closes(n_bars: int, seed: int) -> list[float]:
 @pytest.fixture(scope="module")
 def waves(tmp_path_factory):
     bars = [
-        (1_000 * seed + bar, market, 60.0 * bar, 1.0, 1.0, 1.0, None if bar % 97 == 5 else close, 1.0)
+        (1_000 * seed + bar, market, 60.0 * bar, 1, 1, 1, None if bar % 97 == 5 else close, 1)
         for seed, market in enumerate(["north", "south"])
         for bar, close in enumerate(trending_closes(1_000, seed))
     ]
@@ -48,8 +48,8 @@ def cut(rows, fifths: int):
 
 
 def test_boosted_trees_beat_momentum_on_held_out_bars(spark, medium, tmp_path):
-    result = direction.direction_model(spark, medium, metrics_log=str(tmp_path), run_id="r").toPandas()
-    rows = model_rows(medium)
+    predictions = direction.direction_model(spark, medium, metrics_log=str(tmp_path), run_id="r")
+    result, rows = predictions.toPandas(), model_rows(medium)
     assert sorted(zip(result.bar_id, result.label)) == sorted(zip(rows.bar_id, rows.label))
     assert (result.prediction == (result.probability > 0.5)).all()
 
@@ -77,7 +77,8 @@ def test_the_logistic_baseline_reaches_the_least_loss(spark, medium):
     weights = np.zeros(design.shape[1])
     for _ in range(25):
         best = 1 / (1 + np.exp(-design @ weights))
-        weights += np.linalg.solve(design.T * best * (1 - best) @ design, design.T @ (labels - best))
+        hessian = design.T * best * (1 - best) @ design
+        weights += np.linalg.solve(hessian, design.T @ (labels - best))
 
     def loss(probability):
         return -np.mean(np.log(np.where(labels == 1, probability, 1 - probability)))
@@ -130,6 +131,13 @@ def test_importance_points_at_the_input_that_carries_the_signal(spark, waves):
     assert not ranked[ranked.origin == "ledger"][["importance", "auc_drop"]].to_numpy().any()
 
 
+def test_a_silent_ledger_adds_nothing_to_the_prices(spark, waves):
+    result = direction.direction_ledger_ablation(spark, waves)
+    areas = dict(result.select("inputs", "auc").collect())
+    assert areas["ledger"] == 0.5 and areas["price"] > 0.9
+    assert areas["all"] == pytest.approx(areas["price"])
+
+
 def test_without_both_classes_there_is_no_probability(spark, tables):
     flat = [(bar, "flat", 60.0 * bar, 1.0, 1.0, 1.0, 1.0, 1.0) for bar in range(40)]
     folder = tables(price_bars=flat, chain_transactions=[])
@@ -140,7 +148,8 @@ def test_without_both_classes_there_is_no_probability(spark, tables):
 @pytest.fixture
 def study(tmp_path):
     paths = {name: str(tmp_path / name) for name in price_study.StudyPaths.__annotations__}
-    (tmp_path / "study.yml").write_text(yaml.safe_dump({"paths": paths, "modeling": {"run_id": "r"}}))
+    settings = {"paths": paths, "modeling": {"run_id": "r"}}
+    (tmp_path / "study.yml").write_text(yaml.safe_dump(settings))
     lines = [f"{60 * bar},1,1,1,{close},1" for bar, close in enumerate(trending_closes(800, 0))]
     header = "Timestamp,Open,High,Low,Close,Volume"
     (tmp_path / "market_prices").write_text("\n".join([header, *reversed(lines), "", lines[0]]))
@@ -150,9 +159,8 @@ def study(tmp_path):
 def test_the_study_runs_from_files_to_metrics_and_can_be_repeated(spark, study):
     (study / "raw_blocks").mkdir()
     (study / "raw_blocks/blk0.dat").write_bytes(block(90, transaction(1, [10**8])))
-    first, second = (
-        price_study.price_prediction_run(spark, str(study / "study.yml")).collect() for _ in range(2)
-    )
+    first = price_study.price_prediction_run(spark, str(study / "study.yml")).collect()
+    second = price_study.price_prediction_run(spark, str(study / "study.yml")).collect()
     metrics = {row.metric: row.value for row in first}
     assert first == second and read_metrics(spark, str(study / "metrics_log")).count() == 6
     assert metrics["training_set_size"] + metrics["test_set_size"] == 791 and metrics["auc"] > 0.9

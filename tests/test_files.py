@@ -47,10 +47,9 @@ def test_price_files_are_split_into_bars_and_quarantine(spark, tmp_path, caplog)
     (raw / "c.csv").write_text("60,1,2,3,4,5\n")
     caplog.set_level(logging.INFO, "tallyloom")
     bars = prices.price_csv_ingest(spark, Inputs(prices=str(raw)), output=str(tmp_path / "out"))
-    assert_same_rows(
-        bars.drop("file_name"),
-        [(60.0, 60 * 10**6, 1.0, 2.0, 3.0, 4.0, None, None, None), (120.5, 120 * 10**6, *map(float, range(1, 8)))],
-    )
+    six = (60.0, 60 * 10**6, 1.0, 2.0, 3.0, 4.0, None, None, None)
+    eight = (120.5, 120 * 10**6, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)
+    assert_same_rows(bars.drop("file_name"), [six, eight])
     reasons = rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")).select("status"))
     assert reasons == [("field_count",), ("no_header",), ("not_a_number",), ("out_of_range",)]
     assert "2 valid and 4 rejected lines" in caplog.text
@@ -82,7 +81,8 @@ def test_stored_predictions_are_evaluated_against_judgment_files(spark, odd, tmp
     assert "lines are skipped" in caplog.text
 
     def areas():
-        return spam_quality.spam_roc_auc(spark, Inputs(judgments=str(judged)), predictions=predictions)
+        source = Inputs(judgments=str(judged))
+        return spam_quality.spam_roc_auc(spark, source, predictions=predictions)
 
     judged.write_text("\n".join(line or "" for _, line in odd_tables.TABLES["spam_judgments"]))
     assert_matches_sql(areas(), spam_quality_sql.AUC_PER_JUDGMENT_SQL, odd)

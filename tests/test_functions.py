@@ -20,8 +20,8 @@ def evaluate(spark, kind, values, expression) -> list:
 @settings(max_examples=10, deadline=None, database=None, derandomize=True)
 @given(st.lists(st.none() | st.text(st.characters(max_codepoint=0x2200)), min_size=20))
 def test_words_and_fields_of_any_text(spark, lines):
-    assert evaluate(spark, "string", lines, text.tokens("x")) == list(map(brute_force.words, lines))
-    assert evaluate(spark, "string", lines, text.fields("x")) == list(map(brute_force.fields, lines))
+    for split, expected in [(text.tokens, brute_force.words), (text.fields, brute_force.fields)]:
+        assert evaluate(spark, "string", lines, split("x")) == list(map(expected, lines))
 
 
 def test_bigrams_of_short_lines(spark):
@@ -45,15 +45,16 @@ def test_logistic_is_exact_beyond_the_margin(spark):
 def test_equal_ratios_give_equal_pmi_at_any_size(spark):
     counts = [(7 * k, 999_999_999_989 * k, 123_456_789_011) for k in range(1, 200)]
     rows = from_rows(spark, counts, "joint bigint, a bigint, b bigint")
-    (value,) = {row[0] for row in rows.select(numeric.pmi("joint", "a", "b", F.lit(1e15))).collect()}
+    ((value,),) = rows.select(numeric.pmi("joint", "a", "b", F.lit(1e15))).distinct().collect()
     assert math.isclose(value, math.log10(7e15 / (999_999_999_989 * 123_456_789_011)))
 
 
 def test_repeatable_sum_ignores_order(spark):
     values = [Random(seed).uniform(-1, 1) * 10 ** -(seed % 7) for seed in range(2_000)]
     total = numeric.repeatable_sum(F.col("x"))
-    assert evaluate(spark, "double", values, total) == evaluate(spark, "double", sorted(values), total)
-    assert math.isclose(*evaluate(spark, "double", values, total), math.fsum(values), rel_tol=1e-13)
+    (shuffled,) = evaluate(spark, "double", values, total)
+    assert evaluate(spark, "double", sorted(values), total) == [shuffled]
+    assert math.isclose(shuffled, math.fsum(values), rel_tol=1e-13)
 
 
 def test_instants_stay_apart_when_clocks_go_back(spark, configure):

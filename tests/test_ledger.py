@@ -11,7 +11,8 @@ from hypothesis import strategies as st
 from tallyloom import Inputs
 from tallyloom.plans import ledger
 from tallyloom.sources import block_format, blocks
-from tallyloom.streaming import backfill, jobs
+from tallyloom.streaming import backfill
+from tallyloom.streaming.ledger import BlockIngest
 from tests import brute_force
 from tests.building import MAGIC, at, block, framed, hash_of, transaction, varint
 from tests.comparing import assert_same_rows
@@ -96,7 +97,7 @@ def test_transactions_from_a_folder_of_files(spark, raw_folder, caplog):
 
 def test_streamed_files_give_the_same_transactions(spark, archive, raw_folder, tmp_path):
     assert_same_rows(backfill.stream_block_ingest(spark, archive), STREAMED)
-    job = jobs.BlockIngest(spark, str(tmp_path / "job"))
+    job = BlockIngest(spark, str(tmp_path / "job"))
     job.start(blocks.watch_block_files(spark, raw_folder)).awaitTermination()
     assert_same_rows(job.result(), STREAMED)
 
@@ -151,7 +152,8 @@ def test_amount_quantiles_are_real_amounts_near_their_rank(spark, tables, medium
     for *_, amount, _, time, _ in sample + huge:
         if amount is not None and time is not None:
             days[time.date()].append(amount)
-    result = ledger.approx_amount_quantiles(spark, tables(chain_transactions=sample + huge)).collect()
+    folder = tables(chain_transactions=sample + huge)
+    result = ledger.approx_amount_quantiles(spark, folder).collect()
     assert len(result) == len(days)
     for day, n, *quantiles, largest in result:
         amounts = sorted(days[day])

@@ -64,7 +64,8 @@ def test_averaged_shards_beyond_each_size_limit(spark, odd, as_if_large, monkeyp
 
 def test_shuffled_training_depends_on_the_seed_alone(spark, small, monkeypatch):
     def train(seed):
-        return rows_of(spam.spam_train(spark, small, passes=2, shuffle=True, seed=seed, shard_size=8))
+        weights = spam.spam_train(spark, small, passes=2, shuffle=True, seed=seed, shard_size=8)
+        return rows_of(weights)
 
     by_broadcast = train(1)
     assert by_broadcast == train(1) != train(2)
@@ -103,6 +104,22 @@ def test_the_experiment_reports_what_its_stored_models_score(spark, medium, tmp_
         assert len(lines_in(tmp_path / f"predictions/experiment={name}")) == len(pages)
 
 
+def test_fresh_models_are_measured_on_judged_held_out_pages(spark, tables):
+    pages = {
+        "right": ["a spam 1", "b ham 2"],
+        "wrong": ["a ham 1", "b spam 2"],
+        "test": ["junk unknown 1", "fine unknown 2", "blank unknown", "unjudged unknown 1"],
+    }
+    lines = [(name, line) for name, texts in pages.items() for line in texts]
+    folder = tables(
+        spam_instances=[(number, *line) for number, line in enumerate(lines)],
+        spam_judgments=[("f", line) for line in ("junk spam", "fine ham", "blank 0", "a 0", None)],
+    )
+    areas = {"right": 1.0, "wrong": 0.0, "average": 0.5, "vote": 0.75}
+    expected = [(name, 1, 2, area) for name, area in areas.items()]
+    assert_same_rows(spam_quality.spam_holdout_auc(spark, folder, passes=1), expected)
+
+
 def test_the_shuffle_study_leaves_only_its_report(spark, medium, tmp_path):
     shared = Path(spark.conf.get("spark.checkpoint.dir"))
     before = set(shared.iterdir())
@@ -128,10 +145,10 @@ def test_a_stream_scores_each_batch_before_learning_from_it(spark, medium):
 
 def test_ties_count_half_and_one_class_has_no_area(spark):
     rows = [("a", 0.9, 1), ("a", 0.5, 1), ("a", 0.5, 0), ("a", 0.1, 0), ("b", 0.3, 1)]
-    cases = evaluation.as_cases(from_rows(spark, rows, "model string, score double, label int"))
+    labelled = from_rows(spark, rows, "model string, score double, label int")
     expected = [("a", 2, 2, 0.875), ("b", 1, 0, None)]
-    assert_same_rows(evaluation.roc_auc(cases, ["model"]), expected)
-    assert_same_rows(evaluation.approximate_roc_auc(cases.select("model", "score", "label"), ["model"], 0.002), expected)
+    assert_same_rows(evaluation.roc_auc(evaluation.as_cases(labelled), ["model"]), expected)
+    assert_same_rows(evaluation.approximate_roc_auc(labelled, ["model"], 0.002), expected)
 
 
 def test_the_estimated_area_withstands_extremes_ties_and_rare_positives(spark):

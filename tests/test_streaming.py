@@ -2,25 +2,29 @@
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql.streaming import DataStreamWriter
 
-from tallyloom.streaming import backfill, jobs
+from tallyloom.sources.inputs import load
+from tallyloom.streaming import backfill
+from tallyloom.streaming.spam import SpamScoring
+from tallyloom.streaming.text import WordCounts
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_sql_definitions import DEFINITIONS
 
 
 def stop_and_resume(spark, job, folder, output):
-    each_batch = jobs._each_batch
+    each_batch = DataStreamWriter.foreachBatch
 
-    def stop_after_second_batch(stream, handle):
+    def stop_after_second_batch(writer, handle):
         def handle_then_stop(batch, number):
             handle(batch, number)
             if number == 1:
                 raise InterruptedError("stopped on purpose")
 
-        return each_batch(stream, handle_then_stop)
+        return each_batch(writer, handle_then_stop)
 
     with pytest.MonkeyPatch.context() as patch:
-        patch.setattr(jobs, "_each_batch", stop_after_second_batch)
+        patch.setattr(DataStreamWriter, "foreachBatch", stop_after_second_batch)
         with pytest.raises(StreamingQueryException, match="stopped on purpose"):
             job(spark, folder, output=str(output))
     return job(spark, folder, output=str(output))
@@ -45,19 +49,20 @@ def test_lines_with_a_bad_feature_are_quarantined(spark, tables, tmp_path):
     folder = tables(spam_instances=lines, spam_weights=[("model_z", 1, 0.5)])
     verdicts = backfill.stream_spam_scoring(spark, folder, output=str(tmp_path), batches=1)
     assert_same_rows(verdicts, [(1, "good", 0.5, "spam")])
-    assert_same_rows(spark.read.parquet(str(tmp_path / "quarantine")), [(2, "bad spam 1x", 0)])
+    job = SpamScoring(spark, str(tmp_path), load(spark, folder, "spam_weights"), "model_z")
+    assert_same_rows(job.quarantined(), [(2, "bad spam 1x")])
 
 
 def test_a_running_job_updates_its_result_after_each_batch(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    job = jobs.WordCounts(spark, str(tmp_path / "job"))
+    job = WordCounts(spark, str(tmp_path / "job"))
     query = job.start(spark.readStream.text(str(inbox)).toDF("line"), interval="100 milliseconds")
     try:
-        for name, expected in [("a", [("a", 1), ("sea", 1)]), ("b", [("a", 1), ("b", 1), ("sea", 2)])]:
+        for name, expected in [("a", {"a": 1, "sea": 1}), ("b", {"a": 1, "b": 1, "sea": 2})]:
             (tmp_path / name).write_text(f"sea {name}\n")
             (tmp_path / name).rename(inbox / name)
             query.processAllAvailable()
-            assert_same_rows(job.result(), expected)
+            assert dict(job.result().collect()) == expected
     finally:
         query.stop()

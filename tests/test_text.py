@@ -35,7 +35,8 @@ def test_followers_of_any_word(spark, corpus):
 def test_pairs_and_stripes_write_the_same_report(spark, corpus, tmp_path):
     text.bigram_frequency(spark, corpus, output=str(tmp_path / "pairs"))
     text.bigram_stripes(spark, corpus, output=str(tmp_path / "stripes"))
-    expected = ["w1,w2,rel_freq,count", "b,a,1.0,1", "c,a,1.0,1", f"a,b,{2 / 3},2", f"a,c,{1 / 3},1"]
+    certain, split = ["b,a,1.0,1", "c,a,1.0,1"], [f"a,b,{2 / 3},2", f"a,c,{1 / 3},1"]
+    expected = ["w1,w2,rel_freq,count", *certain, *split]
     assert lines_in(tmp_path / "pairs") == lines_in(tmp_path / "stripes/top") == expected
 
 
@@ -99,3 +100,9 @@ def test_frequent_pairs_keep_their_error_bound(spark, request, folder, one_in):
     assert found and found.keys() >= {pair for pair, count in exact.items() if count >= threshold}
     for pair, estimate in found.items():
         assert exact[pair] >= threshold / 2 >= abs(estimate - exact[pair])
+
+
+@pytest.mark.parametrize("line, pairs", [("b a", [("a", "b", 1)]), ("alone", []), (None, [])])
+def test_frequent_pairs_when_most_tasks_have_no_rows(spark, tables, as_if_large, line, pairs):
+    folder = tables(corpus_lines=[(1, "work", line)])
+    assert rows_of(text.approx_frequent_pairs(spark, folder)) == pairs

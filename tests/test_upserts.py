@@ -89,7 +89,8 @@ def test_snapshots_bound_what_a_reader_combines(spark, tmp_path):
     schema = "key int, value int"
     table = KeyedTable(spark, str(tmp_path), schema, ["key"], snapshot_every=3)
     for batch in (0, 1, 2, 2, 3):
-        table.write(from_rows(spark, [(batch, batch), (9, None if batch == 3 else batch)], schema), batch)
+        changed = [(batch, batch), (9, None if batch == 3 else batch)]
+        table.write(from_rows(spark, changed, schema), batch)
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, None)]
     assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (9, 1)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}

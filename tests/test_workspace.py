@@ -29,6 +29,7 @@ def test_a_cluster_must_name_a_shared_folder():
 def test_scratch_removes_only_what_was_staged_inside_it(spark):
     kept = folder_of(workspace.stage(spark.range(1)))
     with workspace.scratch():
-        inside = map_concurrently(spark, lambda n: folder_of(workspace.stage(spark.range(n))), [1, 2])
+        staged = map_concurrently(spark, workspace.stage, [spark.range(1), spark.range(2)])
+        inside = list(map(folder_of, staged))
         assert all(folder.exists() for folder in inside)
     assert kept.exists() and not any(folder.exists() for folder in inside)
