@@ -50,11 +50,11 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
 }
 
 
-def _named_path(argument: str) -> tuple[str, str]:
-    name, _, path = argument.partition("=")
-    if not (name and path):
-        raise argparse.ArgumentTypeError(f"expected NAME=PATH, not {argument!r}")
-    return name, path
+def _named_value(argument: str) -> tuple[str, str]:
+    name, _, value = argument.partition("=")
+    if not (name and value):
+        raise argparse.ArgumentTypeError(f"expected NAME=VALUE, not {argument!r}")
+    return name, value
 
 
 def _add_inputs(parser: argparse.ArgumentParser) -> None:
@@ -63,7 +63,7 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
     for name in ("corpus", "adjacency", "blocks", "prices", "judgments"):
         group.add_argument(f"--{name}", metavar="PATH")
     for name in ("instances", "models"):
-        group.add_argument(f"--{name}", metavar="NAME=PATH", nargs="+", type=_named_path)
+        group.add_argument(f"--{name}", metavar="NAME=PATH", nargs="+", type=_named_value)
 
 
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
@@ -97,6 +97,9 @@ def build_parser() -> argparse.ArgumentParser:
             _add_option(command, option)
         command.add_argument("--save", metavar="DIR", help="also store the result as Parquet")
         command.add_argument("--show", metavar="ROWS", type=int, default=20, help="rows to print")
+        command.add_argument(
+            "--conf", metavar="KEY=VALUE", action="append", type=_named_value, help="Spark setting"
+        )
     return parser
 
 
@@ -111,7 +114,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
         paths = {field.name: options.pop(field.name) for field in dataclasses.fields(Inputs)}
         named = {name: dict(pairs) for name, pairs in paths.items() if isinstance(pairs, list)}
         options["source"] = Inputs(**paths | named)
-    result = job(build_session(), **options)
+    spark = build_session(settings=dict(options.pop("conf") or []))
+    result = job(spark, **options)
     if save:
         result = write_table(result, save)
     result.show(show, truncate=60)

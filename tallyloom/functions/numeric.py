@@ -38,11 +38,15 @@ def pmi(joint: str, left: str, right: str, total: Column) -> Column:
     ``left * right / joint`` is split into an exact quotient and remainder first. Equal ratios
     therefore give the same double, and tie, even where the product is too large for one.
     """
-    product = F.col(left).cast("decimal(19,0)") * F.col(right).cast("decimal(18,0)")
     divisor = F.col(joint)
-    remainder = product % divisor
-    quotient = ((product - remainder) / divisor).cast("double")
-    return F.log10(total / (quotient + remainder.cast("double") / divisor))
+    narrow = F.try_multiply(left, right)
+    wide = F.col(left).cast("decimal(19,0)") * F.col(right).cast("decimal(18,0)")
+    quotient = F.coalesce(
+        F.call_function("div", narrow, divisor).cast("double"),
+        ((wide - wide % divisor) / divisor).cast("double"),
+    )
+    remainder = F.coalesce(narrow % divisor, (wide % divisor).cast("long"))
+    return F.log10(total / (quotient + remainder / divisor))
 
 
 def repeatable_sum(value: Column) -> Column:

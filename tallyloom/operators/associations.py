@@ -19,7 +19,7 @@ from tallyloom.workspace import stage
 CONTEXT_TOKENS = 40
 
 
-def context_words(max_tokens: int) -> Column:
+def _context_words(max_tokens: int) -> Column:
     """The distinct words among the first ``max_tokens`` of ``line``, in alphabetical order."""
     return word_set(leading(tokens("line"), max_tokens))
 
@@ -43,7 +43,7 @@ def cooccurrence_pmi(
 
     Probabilities are shares of the lines that hold at least two distinct words.
     """
-    words = F.array_append(context_words(max_tokens), F.lit(None).cast("string"))
+    words = F.array_append(_context_words(max_tokens), F.lit(None).cast("string"))
     n_words = F.size("words") - 1
     # Each word meets the later words and the closing null; the null meets only itself.
     counts = (
@@ -73,3 +73,28 @@ def both_directions(pairs: DataFrame) -> DataFrame:
 def strongest_partners(pairs: DataFrame, top: int) -> DataFrame:
     """Each word's ``top`` partners by PMI among unordered pairs, with ``rank``."""
     return top_per_group(both_directions(pairs), ["x"], [F.desc("pmi"), F.desc("count"), "y"], top)
+
+
+def frequent_pairs(lines: DataFrame, one_in: int, max_tokens: int = CONTEXT_TOKENS) -> DataFrame:
+    """``x, y, count`` for the line partners that make up at least one in ``one_in`` of all pairs.
+
+    Only words that reach this count by themselves can be in such a pair. A line has at most twice
+    as many words as pairs, so there are at most ``2 * one_in`` such words in a corpus of any size.
+    They are broadcast, and no pair with another word is counted.
+    """
+    n_words = F.size("words")
+    held = lines.select(_context_words(max_tokens).alias("words")).select(
+        "words", F.posexplode(F.when(n_words >= 2, F.col("words"))).alias("place", "x")
+    )
+    # A word ends as many pairs as it has words before it.
+    singles = stage(held.groupBy("x").agg(F.expr("count(*) as count"), F.expr("sum(place) as n")))
+    often = F.col("count") >= F.lit(singles.select(F.sum("n") / one_in).first()[0])
+    candidates = F.broadcast(singles.where(often).select("x"))
+    return (
+        held.join(candidates, "x", "left_semi")
+        .select("x", F.explode(after("words", F.col("place") + 1)).alias("y"))
+        .join(candidates.toDF("y"), "y", "left_semi")
+        .groupBy("x", "y")
+        .count()
+        .where(often)
+    )

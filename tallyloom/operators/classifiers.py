@@ -84,6 +84,22 @@ def predict(model: PipelineModel | None, rows: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", F.expr("if(probability > 0.5, 1, 0)"))
 
 
+def predict_after_each(model: PipelineModel, rows: DataFrame, n_trees: Sequence[int]) -> DataFrame:
+    """``label, n_trees, probability`` from the first so many boosted trees, for each count.
+
+    Boosting only ever appends trees, so these are the models that shorter fits would give.
+    """
+    assembler, boosted = model.stages
+    scored, margin, margins = assembler.transform(rows), F.lit(0.0), {}
+    for count, (tree, weight) in enumerate(zip(boosted.trees, boosted.treeWeights, strict=True), 1):
+        scored = tree.transform(scored).withColumnRenamed("prediction", f"_tree_{count}")
+        margin = margins[count] = margin + F.col(f"_tree_{count}") * weight
+    wanted = F.map_from_arrays(F.lit(list(n_trees)), F.array(*(margins[n] for n in n_trees)))
+    return scored.select("label", F.explode(wanted).alias("n_trees", "margin")).selectExpr(
+        "label", "n_trees", "1 / (1 + exp(-2 * margin)) as probability"
+    )
+
+
 def prediction_auc(predictions: DataFrame, keys: Sequence[str] = ()) -> DataFrame:
     """``n_rows, auc`` per group of labelled predictions; the area is null without probabilities."""
     cases = as_cases(predictions).withColumn("score", F.col("probability"))

@@ -9,6 +9,7 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
 
 SortKeys = Sequence[Column | str]
@@ -53,7 +54,7 @@ def number_rows(
         )
     )
     # Without groups there is one part per shuffle partition, whatever the size of the data.
-    numbered = rows.join(parts if within else F.broadcast(parts), "_part")
+    numbered = lookup(rows, parts, ["_part"]) if within else rows.join(F.broadcast(parts), "_part")
     sizes = [F.col("_size").alias(size)] if size else []
     return numbered.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name), *sizes)
 

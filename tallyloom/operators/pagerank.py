@@ -16,9 +16,8 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph
 from tallyloom.operators.ordering import SortKeys
-from tallyloom.operators.skew import lookup
 from tallyloom.sources.batch_table import BatchTable
-from tallyloom.workspace import stage
+from tallyloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
@@ -91,7 +90,7 @@ def iterate(
     if dangling not in DANGLING_RULES:
         raise ValueError(f"dangling must be one of {list(DANGLING_RULES)}, not {dangling!r}")
     passed_on = DANGLING_RULES[dangling]
-    arrived = after_restart = stage(_summed(_sent(graph.follow(restart).where(passed_on))))
+    arrived = after_restart = checkpoint(_summed(_sent(graph.follow(restart).where(passed_on))))
     while True:
         stranded = arrived.where("node_id is null").collect()
         mass = stranded[0].score if stranded else 0.0
@@ -99,7 +98,7 @@ def iterate(
         walking = _scaled(arrived.where("node_id is not null"), damping)
         yield Iteration(walking.union(_scaled(restart, restarting)), mass)
         sent = _sent(graph.follow(walking).where(passed_on))
-        arrived = stage(_summed(sent.union(_scaled(after_restart, restarting))))
+        arrived = checkpoint(_summed(sent.union(_scaled(after_restart, restarting))))
 
 
 def rank(
@@ -138,15 +137,15 @@ def rank_sets(
     graph: Graph, restarts: DataFrame, iterations: int = ITERATIONS, damping: float = DAMPING
 ) -> DataFrame:
     """``set_name, node_id, score`` for many restart distributions, with one pass per iteration."""
-    keys = ["set_name", "node_id"]
-    restarted = f"score * ({1 - damping}D + {damping}D * coalesce(mass, 0))"
+    restarting = f"score * ({1 - damping}D + {damping}D * coalesce(mass, 0))"
     ranks = restarts
     for _ in range(iterations):
-        arrived = stage(_summed(_sent(graph.follow(ranks), "set_name"), "set_name"))
+        arrived = checkpoint(_summed(_sent(graph.follow(ranks), "set_name"), "set_name"))
+        walking = _scaled(arrived.where("node_id is not null"), damping)
         masses = arrived.where("node_id is null").selectExpr("set_name", "score as mass")
+        sources = restarts.join(masses, "set_name", "left")
         # A source may now have two rows. The walk is linear, so they are added up only at the end.
-        walking = _scaled(arrived.where("node_id is not null"), damping)
-        ranks = walking.union(lookup(restarts, masses, ["set_name"]).selectExpr(*keys, restarted))
+        ranks = walking.union(sources.selectExpr("set_name", "node_id", restarting))
     return _summed(ranks, "set_name")
 
 

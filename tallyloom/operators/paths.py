@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph
 from tallyloom.operators.skew import lookup
-from tallyloom.workspace import stage
+from tallyloom.workspace import checkpoint, stage
 
-# The tables of visited nodes are merged into one after this many hops, to keep plans short.
+# Visited nodes are merged into one table after this many hops. That keeps plans short, and resets
+# the size estimates that checkpoints hand on and that every join multiplies.
 HOPS_PER_MERGE = 8
 # Pointers followed between two written states; the distance covered grows by one more than this.
 JUMPS_PER_STATE = 3
@@ -29,13 +30,14 @@ def nearest_sources(graph: Graph, sources: Sequence[str]) -> DataFrame:
     while True:
         targets = graph.follow(frontier).where("dst is not null")
         candidates = targets.groupBy(F.expr("dst as node_id")).agg(*reached)
-        frontier = stage(candidates.join(visited, "node_id", "left_anti"))
+        frontier = checkpoint(candidates.join(visited, "node_id", "left_anti"))
         if frontier.isEmpty():
             break
         hops += 1
         visited = visited.union(frontier)
         if hops % HOPS_PER_MERGE == 0:
             visited = stage(visited)
+            frontier = visited.where(F.col("hops") == hops)
     return graph.nodes.join(visited, "node_id", "left").select(
         "node_id", "hops", F.element_at(names, F.col("origin")).alias("nearest_source")
     )

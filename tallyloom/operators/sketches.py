@@ -3,11 +3,10 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import after, tokens
-from tallyloom.operators.associations import CONTEXT_TOKENS, context_words
 from tallyloom.operators.ordering import exact_quantiles
 from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
@@ -18,18 +17,15 @@ MERGE_GROUPS = 256
 _LARGEST_EXACT_DOUBLE = 2**53
 
 
-def _merge_group() -> Column:
-    return F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
-
-
 def vocabulary_sizes(lines: DataFrame, log2_entries: int = 14) -> DataFrame:
     """Token count and estimated distinct words and bigrams, per ``work_name`` and overall.
 
     Theta sketches are exact up to ``2 ** log2_entries`` values. Beyond that, the standard error
     is one over the root of that number: 0.8 percent by default.
     """
+    merge_group = F.pmod(F.spark_partition_id(), F.lit(MERGE_GROUPS)).alias("merge_group")
     with_next = F.arrays_zip("words", after("words", 1))
-    occurrences = lines.select("work_name", _merge_group(), tokens("line").alias("words")).select(
+    occurrences = lines.select("work_name", merge_group, tokens("line").alias("words")).select(
         "work_name", "merge_group", F.inline_outer(with_next).alias("word", "next_word")
     )
     bigram = F.concat("word", F.lit(" "), "next_word")
@@ -54,38 +50,6 @@ def vocabulary_sizes(lines: DataFrame, log2_entries: int = 14) -> DataFrame:
     )
 
 
-def frequent_pairs(lines: DataFrame, one_in: int, max_tokens: int = CONTEXT_TOKENS) -> DataFrame:
-    """``x, y, estimated_count`` for the word pairs that make up one in ``one_in`` of all pairs.
-
-    A frequent-items sketch never counts low, so no such pair is missed. It counts high by less
-    than half of the threshold, so nothing under half of the threshold is reported.
-    """
-    tracked = 7 * one_in
-    pairs = (
-        lines.select(_merge_group(), context_words(max_tokens).alias("words"))
-        .select("merge_group", "words", F.posexplode("words").alias("place", "x"))
-        .select("merge_group", "x", F.explode(after("words", F.col("place") + 1)).alias("y"))
-    )
-    sketch = F.expr(f"approx_top_k_accumulate(concat(x, ' ', y), {tracked})")
-    combined = F.expr(f"approx_top_k_combine(sketch, {tracked})")
-    # The constant key keeps tasks without rows from emitting an empty sketch, which Spark rejects.
-    merged = (
-        pairs.groupBy("merge_group")
-        .agg(sketch.alias("sketch"), F.count("*").alias("total"))
-        .groupBy(F.lit("all"))
-        .agg(combined.alias("sketch"), F.sum("total").alias("total"))
-    )
-    return (
-        merged.selectExpr("total", f"inline(approx_top_k_estimate(sketch, {2 * one_in}))")
-        .where(F.col("count") >= F.col("total") / one_in)
-        .select(
-            F.substring_index("item", " ", 1).alias("x"),
-            F.substring_index("item", " ", -1).alias("y"),
-            F.col("count").alias("estimated_count"),
-        )
-    )
-
-
 def integer_percentiles(
     df: DataFrame, key: str, value: str, percents: Sequence[int], rank_error: float
 ) -> DataFrame:

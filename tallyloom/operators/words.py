@@ -16,9 +16,11 @@ def word_counts(lines: DataFrame) -> DataFrame:
 def ranked_vocabulary(lines: DataFrame) -> DataFrame:
     """Every word with its counts, its rank by frequency and the share of text up to that rank."""
     # A line's words are followed by its distinct words, so that one pass yields both counts.
-    listed = lines.select(tokens("line").alias("words")).select(
-        F.size("words").alias("n_words"),
-        F.posexplode(F.concat("words", F.array_distinct("words"))).alias("place", "token"),
+    listed = (
+        lines.select(tokens("line").alias("words"))
+        .selectExpr("size(words) as n_words", "concat(words, array_distinct(words)) as words")
+        .select("n_words", F.posexplode_outer("words").alias("place", "token"))
+        .where("token is not null")
     )
     occurrence = F.col("place") < F.col("n_words")
     counts = listed.groupBy("token").agg(

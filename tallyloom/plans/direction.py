@@ -7,7 +7,7 @@ features are built from the inputs. Metrics are appended to the CSV log at ``met
 import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
-from itertools import product
+from itertools import chain, product
 from typing import NamedTuple
 
 from pyspark.ml import PipelineModel
@@ -188,13 +188,19 @@ def direction_tuning(
 ) -> DataFrame:
     """Choose tree depth and tree count on the last period; on a tie, the smaller model wins."""
     rows = _split_by_time(_model_rows(spark, source, features))
-    settings = sorted(product(depths, tree_counts))
+    train, valid = rows.where("split = 'train'"), rows.where("split = 'test'")
+    depths, tree_counts, n_valid = sorted(set(depths)), sorted(set(tree_counts)), valid.count()
 
-    def validate(setting: tuple[int, int]) -> Outcome:
-        depth, n_trees = setting
-        return _fit_and_test(rows, BoostedTrees(n_trees, depth))[1]
+    def validate(depth: int) -> list[Outcome]:
+        fitted = fit(train, MODEL_INPUTS, BoostedTrees(max(tree_counts), depth), key="position")
+        areas = {}
+        if fitted.model:
+            predictions = classifiers.predict_after_each(fitted.model, valid, tree_counts)
+            areas = dict(prediction_auc(predictions, ["n_trees"]).drop("n_rows").collect())
+        return [Outcome(fitted.n_rows, n_valid, areas.get(n)) for n in tree_counts]
 
-    outcomes = dict(zip(settings, map_concurrently(spark, validate, settings), strict=True))
+    settings = list(product(depths, tree_counts))
+    outcomes = dict(zip(settings, chain(*map_concurrently(spark, validate, depths)), strict=True))
     runs = {f"tuning_depth_{depth}_trees_{n}": outcomes[depth, n] for depth, n in settings}
     _log(spark, runs, metrics_log)
     best = max(settings, key=lambda s: -1 if outcomes[s].auc is None else outcomes[s].auc)

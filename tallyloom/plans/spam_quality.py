@@ -50,8 +50,9 @@ def _judged_scores(
     if dataset is not None:
         instances = instances.where(F.col("dataset") == dataset)
     labels = spam_judgments_resolve(spark, source).select("docid", "label")
-    judged = lookup(instances, labels, ["docid"], "inner").drop("docid")
-    return scoring.score(judged, weights, scoring.model_names(weights))
+    # Scoring comes first, so that a join too large to broadcast moves no feature lists.
+    scored, scores = scoring.score(instances, weights, scoring.model_names(weights))
+    return lookup(stage(scored), labels, ["docid"], "inner"), scores
 
 
 def _cases(scored: DataFrame, scores: dict[str, Column], name: str = "model_name") -> DataFrame:

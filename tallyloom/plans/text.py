@@ -167,5 +167,9 @@ def approx_vocabulary_size(spark: SparkSession, source: Source) -> DataFrame:
 def approx_frequent_pairs(
     spark: SparkSession, source: Source, *, one_in: int = 10_000
 ) -> DataFrame:
-    """Find the word pairs that share lines most often, without shuffling the rare ones."""
-    return sketches.frequent_pairs(load_text(spark, source), one_in)
+    """Find the word pairs that share lines most often, without counting the rare ones.
+
+    Only pairs that cannot reach the threshold are left uncounted, so the estimates have no error.
+    """
+    pairs = associations.frequent_pairs(load_text(spark, source), one_in)
+    return pairs.withColumnRenamed("count", "estimated_count")

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the default INT96, microsecond timestamps carry the statistics that prune row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Room for the weights of a few models over a million hashed features.

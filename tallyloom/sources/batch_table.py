@@ -1,6 +1,7 @@
 """Parquet tables that grow by numbered batches, any of which may be written again after a stop."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -47,10 +48,11 @@ class BatchTable:
 
 
 class KeyedTable:
-    """The latest row of each key, for updates that fall all over the key space.
+    """One row per key, for updates that fall all over the key space.
 
-    A batch stores only the rows that it changed. Every ``snapshot_every``-th batch stores all
-    current rows instead, so a reader never has to combine more batches than that.
+    A batch stores only what it changed: new rows or, in an ``additive`` table, increments. Every
+    ``snapshot_every``-th batch stores all current rows instead, so a reader never has to combine
+    more batches than that.
     """
 
     def __init__(
@@ -59,11 +61,13 @@ class KeyedTable:
         path: str,
         schema: str,
         keys: Sequence[str],
+        additive: bool = False,
         snapshot_every: int = 20,
     ):
         self._changes = BatchTable(spark, f"{path}/changes", schema)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", schema)
         self._keys = keys
+        self._combine = F.sum if additive else partial(F.max_by, ord="batch")
         self._snapshot_every = snapshot_every
 
     def _history(self, before: float) -> DataFrame:
@@ -72,18 +76,18 @@ class KeyedTable:
         changes = [batch for batch in self._changes.batches() if since < batch < before]
         return self._changes.read(changes).unionByName(self._snapshots.read(snapshot))
 
-    def _latest(self, history: DataFrame) -> DataFrame:
+    def _current(self, history: DataFrame) -> DataFrame:
         values = [name for name in self._changes.columns if name not in self._keys]
-        return history.groupBy(*self._keys).agg(*(F.max_by(v, "batch").alias(v) for v in values))
+        return history.groupBy(*self._keys).agg(*(self._combine(v).alias(v) for v in values))
 
     def write(self, changed: DataFrame, batch: int) -> None:
-        """Store the new rows of the keys that changed in one batch."""
+        """Store the changes of one batch, at most one row per key."""
         if (batch + 1) % self._snapshot_every:
             self._changes.write(changed, batch)
         else:
             newest = changed.select(*self._changes.columns, F.lit(batch).alias("batch"))
-            self._snapshots.write(self._latest(newest.unionByName(self._history(batch))), batch)
+            self._snapshots.write(self._current(newest.unionByName(self._history(batch))), batch)
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        return self._latest(self._history(before))
+        return self._current(self._history(before))

@@ -1,4 +1,4 @@
-"""A corpus as plain text, with a folder ``work=<name>.txt/`` for each work."""
+"""A corpus as plain text: each work is a file in a folder ``volume=<work>~<number>/``."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,21 +19,22 @@ def write_works(lines: DataFrame, path: str) -> None:
     text = F.coalesce("line", F.lit(""))
     # Readers drop a byte order mark at the start of a file, so one that is content needs another.
     marked = (F.col("position") % LINES_PER_VOLUME == 0) & text.startswith(_BYTE_ORDER_MARK)
+    number = F.expr(f"position div {LINES_PER_VOLUME}")
     placed = number_rows(lines, ["line_id"], within=["work_name"]).select(
-        F.concat(F.url_encode("work_name"), F.lit(".txt")).alias("work"),
-        F.lpad(F.expr(f"position div {LINES_PER_VOLUME}").cast("string"), 8, "0").alias("volume"),
+        F.concat_ws("~", F.url_encode("work_name"), F.lpad(number, 6, "0")).alias("volume"),
         "position",
         F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("line"),
     )
-    volume = ["work", "volume"]
-    ordered = placed.repartition(*volume).sortWithinPartitions(*volume, "position").drop("position")
-    ordered.write.mode("overwrite").partitionBy(*volume).text(path)
+    ordered = placed.repartition("volume").sortWithinPartitions("volume", "position")
+    ordered.drop("position").write.mode("overwrite").partitionBy("volume").text(path)
 
 
 def read_works(spark: SparkSession, path: str) -> DataFrame:
-    """``work_name, line_no, line``, numbered from 0 through all files of each work's folder."""
-    lines = read_numbered_lines(spark, path).withColumn("work", folder_value("work"))
-    name = F.url_decode(F.regexp_replace("work", r"\.txt\z", "")).alias("work_name")
-    starts = lines.groupBy("work").agg(name, F.min("line_id").alias("start"))
+    """``work_name, line_no, line``, numbered from 0 through all volumes of each work."""
+    work = F.substring_index(folder_value("volume"), "~", 1)
+    lines = read_numbered_lines(spark, path).withColumn("work", work)
+    starts = lines.groupBy("work").agg(
+        F.url_decode("work").alias("work_name"), F.min("line_id").alias("start")
+    )
     numbered = lookup(lines, starts, ["work"])
     return numbered.selectExpr("work_name", "line_id - start as line_no", "line")

@@ -3,6 +3,7 @@
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.operators import graph
@@ -12,15 +13,24 @@ from tallyloom.streaming.jobs import StreamJob, each_batch
 
 
 class LinkDegrees(StreamJob):
-    """Each node's number of distinct links, from a stream that reports links again and again."""
+    """Each node's number of distinct links, from a stream that reports links again and again.
+
+    Links are remembered by an aggregate rather than by ``dropDuplicates``, which would shuffle
+    every report of a link to one task. A link is new while only one batch has seen it.
+    """
 
     @cached_property
     def _degrees(self) -> KeyedTable:
-        return self._keyed_table("node_id string, out_degree bigint, in_degree bigint", "node_id")
+        schema = "node_id string, out_degree bigint, in_degree bigint"
+        return self._keyed_table(schema, "node_id", additive=True)
+
+    def _add(self, new_links: DataFrame, batch: int) -> None:
+        self._degrees.write(graph.degrees(new_links), batch)
 
     def _writer(self, edges: DataFrame) -> DataStreamWriter:
-        first_sightings = valid_edges(edges).select("src", "dst").dropDuplicates()
-        return each_batch(graph.degrees(first_sightings), self._degrees.write)
+        reports = valid_edges(edges).withColumn("batch_time", F.current_timestamp())
+        new = (F.min("batch_time") == F.max("batch_time")).alias("new")
+        return each_batch(reports.groupBy("src", "dst").agg(new).where("new"), self._add)
 
     def result(self) -> DataFrame:
         return self._degrees.read()

@@ -35,8 +35,8 @@ class StreamJob(ABC):
         writer = self._writer(*streams).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
-    def _keyed_table(self, schema: str, *keys: str) -> KeyedTable:
-        return KeyedTable(self.spark, f"{self.folder}/result", schema, keys)
+    def _keyed_table(self, schema: str, *keys: str, additive: bool = False) -> KeyedTable:
+        return KeyedTable(self.spark, f"{self.folder}/result", schema, keys, additive)
 
     def _batch_table(self, schema: str, name: str = "result") -> BatchTable:
         return BatchTable(self.spark, f"{self.folder}/{name}", schema)

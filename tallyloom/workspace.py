@@ -1,7 +1,8 @@
 """The shared folder in which jobs keep intermediate tables and default outputs.
 
-Lineage is cut by writing Parquet under ``spark.checkpoint.dir``. Such a table outlives any
-executor, can be read column by column, and tells the optimizer its true size.
+Lineage is cut only by writing under ``spark.checkpoint.dir``, where data outlives any executor.
+A staged table can be read column by column and tells the optimizer its true size. A checkpoint
+does neither, but is quicker to take, which suits the state of a loop.
 """
 
 import tempfile
@@ -51,6 +52,14 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
+def checkpoint(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once into a reliable checkpoint in the shared folder."""
+    context, folder = df.sparkSession.sparkContext, shared_folder(df.sparkSession)
+    if context.getCheckpointDir() is None:
+        context.setCheckpointDir(folder)
+    return df.checkpoint()
+
+
 def stage(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a new table and return a scan of that table.
 

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 import yaml
 
+from tallyloom.operators.classifiers import BoostedTrees, fit, predict, predict_after_each
 from tallyloom.operators.features import MODEL_INPUTS
 from tallyloom.plans import datasets, datasets_sql, direction, price_study
 from tallyloom.sources.reports import read_metrics
@@ -113,6 +114,13 @@ def test_tuning_marks_one_best_setting_and_repeats(spark, waves, tmp_path):
     assert tune() == settings
 
 
+def test_the_first_trees_of_a_long_fit_score_like_a_short_fit(spark, waves):
+    rows = datasets.rolling_features(spark, waves)
+    short, long = (fit(rows, MODEL_INPUTS, BoostedTrees(n, 2), "bar_id").model for n in (2, 4))
+    expected = predict(short, rows).select("label", "probability")
+    assert_same_rows(predict_after_each(long, rows, [2]).drop("n_trees"), expected)
+
+
 def test_a_saved_model_scores_the_newest_bars(spark, waves, tmp_path):
     scores = direction.direction_batch_scoring(spark, waves, output=str(tmp_path))
     again = direction.direction_batch_scoring(spark, waves, model=str(tmp_path / "model"))

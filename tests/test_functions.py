@@ -3,6 +3,7 @@
 import math
 from random import Random
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -42,11 +43,12 @@ def test_logistic_is_exact_beyond_the_margin(spark):
     assert (low, half, high) == (0, 0.5, 1) and near < 1
 
 
-def test_equal_ratios_give_equal_pmi_at_any_size(spark):
-    counts = [(7 * k, 999_999_999_989 * k, 123_456_789_011) for k in range(1, 200)]
+@pytest.mark.parametrize("right", [123_457, 123_456_789_011])
+def test_equal_ratios_give_equal_pmi_at_any_size(spark, right):
+    counts = [(7 * k, 999_999_999_989 * k, right) for k in range(1, 200)]
     rows = from_rows(spark, counts, "joint bigint, a bigint, b bigint")
     ((value,),) = rows.select(numeric.pmi("joint", "a", "b", F.lit(1e15))).distinct().collect()
-    assert math.isclose(value, math.log10(7e15 / (999_999_999_989 * 123_456_789_011)))
+    assert math.isclose(value, math.log10(7e15 / (999_999_999_989 * right)))
 
 
 def test_repeatable_sum_ignores_order(spark):

@@ -20,6 +20,13 @@ def test_tables_are_staged_in_the_configured_folder(spark):
     assert staged.count() == 5
 
 
+def test_checkpoints_go_to_the_configured_folder(spark):
+    shared = Path(spark.conf.get("spark.checkpoint.dir"))
+    before = set(shared.glob("*/rdd-*"))
+    saved = workspace.checkpoint(spark.range(5))
+    assert set(shared.glob("*/rdd-*")) - before and saved.count() == 5
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
