@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators import skew
-from tallyloom.operators.ordering import number_rows
+from tallyloom.operators.ordering import split_large_groups
 from tallyloom.workspace import stage
 
 # A node with more targets than this continues on further adjacency lines.
@@ -36,25 +36,27 @@ def degrees(edges: DataFrame) -> DataFrame:
 def adjacency_lines(edges: DataFrame) -> DataFrame:
     """``node_id, part, n_targets, targets``: each node's distinct targets in ascending text order.
 
-    ``targets`` is the text that follows the node's id on its line. A hub takes several parts,
-    which a reader merges again, so no task ever gathers all of its links.
+    ``targets`` is the text that follows the node's id on its line. A hub takes several numbered
+    parts, which a reader merges again, so no task ever gathers all of its links.
     """
-    with_sinks = edges.selectExpr("stack(2, src, dst, dst, null) as (node_id, dst)").distinct()
-    numbered = number_rows(with_sinks, [F.asc_nulls_last("dst")], ["node_id"])
-    part = F.when(F.isnull("dst"), 0).otherwise(F.floor(F.col("position") / TARGETS_PER_LINE))
+    with_sinks = edges.selectExpr("stack(2, src, dst, dst, null) as (node_id, dst)")
+    links = split_large_groups(stage(with_sinks.distinct()), ["dst"], ["node_id"], TARGETS_PER_LINE)
     spaced = F.sort_array(F.collect_list(F.concat(F.lit(" "), "dst")))
-    return numbered.groupBy("node_id", part.alias("part")).agg(
+    return links.groupBy("node_id", "part").agg(
         F.count("dst").alias("n_targets"), F.array_join(spaced, "").alias("targets")
     )
 
 
 def whole_lines(parts: DataFrame) -> DataFrame:
     """``node_id, out_degree, line``: a view of ``adjacency_lines`` with one line per node."""
-    in_order = F.sort_array(F.collect_list(F.struct("part", "targets")))
-    return parts.groupBy("node_id").agg(
-        F.sum("n_targets").alias("out_degree"),
-        F.concat("node_id", F.array_join(in_order["targets"], "")).alias("line"),
+    in_order = F.sort_array(F.collect_list(F.struct("part", "targets")))["targets"]
+    hubs = (
+        parts.where("part is not null")
+        .groupBy("node_id")
+        .agg(F.sum("n_targets").alias("n_targets"), F.array_join(in_order, "").alias("targets"))
     )
+    nodes = parts.where("part is null").drop("part").unionByName(hubs)
+    return nodes.selectExpr("node_id", "n_targets as out_degree", "node_id || targets as line")
 
 
 @dataclass(frozen=True)

@@ -36,19 +36,19 @@ def assemble_documents(lines: DataFrame, lines_per_document: int = LINES_PER_DOC
     )
 
 
-def _occurrences(texts: DataFrame, text: str) -> DataFrame:
-    return texts.select(F.explode(tokens(text)).alias("term"), "doc_id")
+def _occurrences(texts: DataFrame, text: str, terms: DataFrame | None) -> DataFrame:
+    """A row with ``term`` in place of the text for each word, or each that is among ``terms``."""
+    words = texts.withColumn("term", F.explode(tokens(text))).drop(text)
+    return words if terms is None else lookup(words, terms.select("term"), ["term"], "left_semi")
 
 
-def postings(texts: DataFrame, text: str = "text") -> DataFrame:
-    """``term, doc_id, tf`` from rows of ``doc_id`` and text; a document may span several rows."""
-    return _occurrences(texts, text).groupBy("term", "doc_id").agg(F.count("*").alias("tf"))
+def _counted(occurrences: DataFrame) -> DataFrame:
+    return occurrences.groupBy("term", "doc_id").agg(F.count("*").alias("tf"))
 
 
-def postings_of(texts: DataFrame, terms: DataFrame, text: str = "text") -> DataFrame:
-    """The ``postings`` of the given terms alone."""
-    wanted = lookup(_occurrences(texts, text), terms.select("term"), ["term"], "left_semi")
-    return wanted.groupBy("term", "doc_id").agg(F.count("*").alias("tf"))
+def postings(texts: DataFrame, text: str = "text", terms: DataFrame | None = None) -> DataFrame:
+    """``term, doc_id, tf`` from rows of ``doc_id`` and text, for all words or just ``terms``."""
+    return _counted(_occurrences(texts, text, terms))
 
 
 def line_postings(lines: DataFrame, lines_per_document: int = LINES_PER_DOCUMENT) -> DataFrame:
@@ -60,10 +60,8 @@ def line_postings_of(
     lines: DataFrame, terms: DataFrame, lines_per_document: int = LINES_PER_DOCUMENT
 ) -> DataFrame:
     """``line_postings`` of the given terms alone. Only ids and matches are shuffled, never text."""
-    per_line = postings_of(lines.withColumnRenamed("line_id", "doc_id"), terms, "line")
     documents = with_doc_ids(lines.select("line_id"), lines_per_document)
-    placed = per_line.withColumnRenamed("doc_id", "line_id").join(documents, "line_id")
-    return placed.groupBy("term", "doc_id").agg(F.sum("tf").alias("tf"))
+    return _counted(_occurrences(lines, "line", terms).join(documents, "line_id"))
 
 
 def with_document_frequency(flat: DataFrame) -> DataFrame:

@@ -59,6 +59,23 @@ def number_rows(
     return numbered.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name), *sizes)
 
 
+def split_large_groups(
+    df: DataFrame, order_by: SortKeys, within: Sequence[str], max_rows: int
+) -> DataFrame:
+    """Add ``part``, which cuts a larger group into ordered runs of ``max_rows``; else it is null.
+
+    Only the rows of such groups are sorted. ``df`` is read more than once, so stage it first.
+    """
+    keyed = df.withColumns({"_group": F.struct(*within), "part": F.lit(None).cast("long")})
+    large = stage(keyed.groupBy("_group").count().where(F.col("count") > max_rows))
+    if large.isEmpty():
+        return keyed.drop("_group")
+    crowded = lookup(keyed, large, ["_group"], "left_semi").drop("_group", "part")
+    numbered = number_rows(crowded, order_by, within, name="part")
+    split = numbered.withColumn("part", F.expr(f"part div {max_rows:d}"))
+    return lookup(keyed, large, ["_group"], "left_anti").drop("_group").unionByName(split)
+
+
 def running_totals(
     df: DataFrame, order_by: SortKeys, values: Sequence[str], within: Sequence[str] = ()
 ) -> DataFrame:

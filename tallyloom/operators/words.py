@@ -4,8 +4,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.functions.text import bigrams, leading, tokens
-from tallyloom.operators.ordering import number_rows, running_totals, top_per_group
+from tallyloom.operators.ordering import running_totals, split_large_groups, top_per_group
 from tallyloom.operators.skew import with_group_total
+from tallyloom.workspace import stage
 
 
 def word_counts(lines: DataFrame) -> DataFrame:
@@ -93,7 +94,7 @@ def stripes(counts: DataFrame, max_entries: int | None = None) -> DataFrame:
     if max_entries is None:
         grouped = counts.groupBy("w1").agg(F.sum("count").alias("total"), entries)
     else:
-        totalled = with_group_total(counts, ["w1"], "total", F.sum("count"))
-        part = F.floor(F.col("position") / max_entries).alias("part")
-        grouped = number_rows(totalled, ["w2"], ["w1"]).groupBy("w1", part, "total").agg(entries)
+        totalled = stage(with_group_total(counts, ["w1"], "total", F.sum("count")))
+        parts = split_large_groups(totalled, ["w2"], ["w1"], max_entries).fillna(0, ["part"])
+        grouped = parts.groupBy("w1", "part", "total").agg(entries)
     return grouped.withColumn("stripe", F.transform("stripe", _stripe_entry))

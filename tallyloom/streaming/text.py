@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.operators import search, words
-from tallyloom.operators.indexing import postings_of
+from tallyloom.operators.indexing import postings
 from tallyloom.sources.batch_table import KeyedTable
 from tallyloom.streaming.jobs import StreamJob, each_batch
 
@@ -52,7 +52,7 @@ class QueryAlerts(StreamJob):
 
     def _raise_alerts(self, lines: DataFrame, batch: int) -> None:
         documents = lines.select(F.struct("line_id", "work_name").alias("doc_id"), "line")
-        flat = postings_of(documents, search.query_terms(self._queries), "line")
+        flat = postings(documents, "line", search.query_terms(self._queries))
         hits = search.hits(flat, self._queries, "and")
         self._alerts.write(hits.select("query_id", "doc_id.*", "score"), batch)
 

@@ -52,6 +52,14 @@ def test_frames_reach_across_block_borders(rows, within):
     assert_same_rows(ordering.sliding(numbered, "position", within, columns, 3, 2), expected)
 
 
+def test_only_large_groups_are_split(rows):
+    group = Window.partitionBy("team")
+    place = F.row_number().over(group.orderBy("id")) - 1
+    expected = rows.select("*", F.when(F.count("*").over(group) > 20, F.floor(place / 20)))
+    split = ordering.split_large_groups(rows, ["id"], ["team"], 20)
+    assert_same_rows(split.select(*rows.columns, "part"), expected)
+
+
 def test_top_rows_are_the_same_beyond_the_group_limit(rows, configure):
     def top():
         return ordering.top_per_group(rows, ["team"], ["value", "id"], 5).toArrow()
