@@ -1,5 +1,6 @@
-"""Submit independent Spark jobs side by side, so that one's pauses do not idle the cluster."""
+"""Keep the cluster busy during jobs that consist of many short steps."""
 
+import math
 from collections.abc import Callable, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from contextvars import copy_context
@@ -14,6 +15,12 @@ Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 
+def task_count(spark: SparkSession, n_rows: int, fewest_rows: int, most_rows: int) -> int:
+    """One task per core, unless tasks would then hold too few rows to pay or too many to fit."""
+    worthwhile = min(spark.sparkContext.defaultParallelism, math.ceil(n_rows / fewest_rows))
+    return max(worthwhile, math.ceil(n_rows / most_rows), 1)
+
+
 def map_concurrently(
     spark: SparkSession, work: Callable[[Item], Result], items: Sequence[Item]
 ) -> list[Result]:

@@ -1,6 +1,5 @@
 """MLlib classifiers over numeric input columns and a ``label`` of 0 or 1."""
 
-import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import ClassVar
@@ -12,6 +11,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import task_count
 from tallyloom.operators.evaluation import as_cases, roc_auc
 
 # Fitting takes hundreds of passes, so a task must hold enough rows to be worth starting, yet few
@@ -66,9 +66,7 @@ def fit(rows: DataFrame, inputs: Sequence[str], method: BoostedTrees | Logistic,
     n_rows, n_positive = rows.selectExpr("count(*)", "count_if(label = 1)").first()
     if n_rows == 0 or (n_positive in (0, n_rows) and not method.one_class):
         return Fit(None, n_rows)
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    worthwhile = min(cores, math.ceil(n_rows / MIN_ROWS_PER_TASK))
-    tasks = max(worthwhile, math.ceil(n_rows / MAX_ROWS_PER_TASK))
+    tasks = task_count(rows.sparkSession, n_rows, MIN_ROWS_PER_TASK, MAX_ROWS_PER_TASK)
     laid_out = rows.select(key, "label", *inputs).repartition(tasks, key).sortWithinPartitions(key)
     assembler = VectorAssembler(inputCols=list(inputs), outputCol="features")
     return Fit(Pipeline(stages=[assembler, method.estimator()]).fit(laid_out), n_rows)

@@ -13,6 +13,7 @@ from tallyloom.operators.activity import trailing_activity, with_activity
 from tallyloom.operators.ordering import number_rows, sliding
 from tallyloom.workspace import stage
 
+# What the price models learn from, in the order of their feature vector.
 MODEL_INPUTS = (
     "price_close",
     "tx_count",

@@ -21,6 +21,7 @@ from tallyloom.workspace import checkpoint
 
 log = logging.getLogger(__name__)
 
+# The default chance of following a link, and the default number of iterations.
 DAMPING = 0.85
 ITERATIONS = 10
 

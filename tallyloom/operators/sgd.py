@@ -14,6 +14,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.concurrency import task_count
 from tallyloom.functions.numeric import CERTAIN_MARGIN, repeatable_sum
 from tallyloom.operators import sgd_pass
 from tallyloom.operators.ordering import number_rows
@@ -27,6 +28,8 @@ MIXING_RULES = ("curvature", "mean")
 MAX_BROADCAST_WEIGHTS = 4_000_000
 # If the tasks could report more moves than this, the cluster sums them before they are collected.
 MAX_COLLECTED_MOVES = 8_000_000
+# A task streams its shards but reports each weight once, so large tasks mean less to sum.
+MAX_INSTANCES_PER_TASK = 50_000
 
 _SHARD = ["model_name", "shard"]
 _WEIGHT = ["model_name", "feature"]
@@ -67,15 +70,22 @@ class Training:
 
 def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
     needed = instances.select("model_name", "line_id", "label", "features")
+    sizes = stage(needed.groupBy("model_name").count())
     n_shards = F.ceil(F.col("count") / training.shard_size)
     if training.consecutive:
-        counted = number_rows(needed, ["line_id"], within=["model_name"], size="count")
+        needed = number_rows(needed, ["line_id"], within=["model_name"])
         shard = F.expr(f"position div {training.shard_size}")
     else:
-        counted = lookup(needed, stage(needed.groupBy("model_name").count()), ["model_name"])
         shard = F.pmod(F.xxhash64(F.lit(training.seed), "model_name", "line_id"), n_shards)
-    sharded = counted.withColumns({"shard": shard, "n_shards": n_shards})
-    return sharded.groupBy(*_SHARD).applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
+    (n_instances,) = sizes.selectExpr("coalesce(sum(count), 0)").first()
+    tasks = task_count(sizes.sparkSession, n_instances, training.shard_size, MAX_INSTANCES_PER_TASK)
+    return (
+        lookup(needed, sizes, ["model_name"])
+        .withColumns({"shard": shard, "n_shards": n_shards})
+        .repartition(tasks, *_SHARD)
+        .groupBy(*_SHARD)
+        .applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
+    )
 
 
 def _descents(training: Training) -> list[Descent]:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import seeded_uniform
 from tallyloom.operators.ordering import SortKeys, exact_quantiles, number_rows
 
+# The default share of test rows, and the default seed.
 TEST_SIZE = 0.2
 SEED = 42
 

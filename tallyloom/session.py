@@ -26,4 +26,9 @@ def build_session(
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("tallyloom").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    partitions, context = "spark.sql.shuffle.partitions", spark.sparkContext
+    # Cached tables and stream state are never coalesced, and 200 tasks a step swamp one machine.
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

@@ -20,6 +20,7 @@ from pyspark import cloudpickle
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
+# The format's magic number, sizes and field layouts, and the largest amount that a column holds.
 MAGIC = bytes.fromhex("f9beb4d9")
 FRAME_BYTES = 8
 HEADER_BYTES = 80

@@ -1,6 +1,7 @@
 """Raw ledger block files as DataFrames of blocks and transactions, decoded file by file."""
 
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from pyspark.sql.types import StructType
 from tallyloom.functions.times import from_epoch
 from tallyloom.sources.block_format import record_batches
 from tallyloom.sources.filesystem import require_paths
+from tallyloom.sources.tables import from_rows
 
 # The names of block files, and the ledger's smallest unit.
 FILE_PATTERN = "blk*.dat"
@@ -33,9 +35,13 @@ def _as_block_files(binary_files: DataFrame) -> DataFrame:
 
 
 def read_block_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, modified_at, file_bytes`` for each non-empty ``blk*.dat`` under ``path``."""
+    """``file_name, modified_at, file_bytes`` for each ``blk*.dat`` under ``path``."""
     require_paths(spark, "block files", path)
-    return _as_block_files(spark.read.load(path, "binaryFile", pathGlobFilter=FILE_PATTERN))
+    files = _as_block_files(spark.read.load(path, "binaryFile", pathGlobFilter=FILE_PATTERN))
+    # Spark lists files of zero bytes but gives them no row.
+    names = [[unquote(uri.rpartition("/")[2])] for uri in files.inputFiles()]
+    empty = from_rows(spark, names, "file_name string").join(files, "file_name", "left_anti")
+    return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
 def watch_block_files(spark: SparkSession, path: str) -> DataFrame:

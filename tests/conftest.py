@@ -1,14 +1,15 @@
 """The Spark session and the folders of tables that the tests share."""
 
 import os
+from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 
 from tallyloom import build_session
-from tallyloom.operators import graph, indexing, ordering, skew
 from tests import odd_tables
 from tests.building import write_tables
+from tests.conditions import changed_settings, large_data_paths
 
 
 @pytest.fixture(scope="session")
@@ -52,32 +53,12 @@ def tables(tmp_path_factory):
 @pytest.fixture
 def configure(spark):
     """A function that changes session settings until the test ends."""
-    earlier = {}
-
-    def change(settings: dict[str, str]) -> None:
-        for key, value in settings.items():
-            earlier.setdefault(key, spark.conf.get(key))
-            spark.conf.set(key, value)
-
-    yield change
-    for key, value in earlier.items():
-        spark.conf.set(key, value)
+    with ExitStack() as stack:
+        yield lambda settings: stack.enter_context(changed_settings(spark, settings))
 
 
 @pytest.fixture
-def as_if_large(configure, monkeypatch):
-    """Make a few rows take the paths of large data, in a time zone that is off the hour."""
-    configure(
-        {
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-            "spark.sql.shuffle.partitions": "3",
-            "spark.sql.session.timeZone": "Pacific/Chatham",
-        }
-    )
-    monkeypatch.setattr(skew, "ROWS_PER_SALT", 3)
-    monkeypatch.setattr(skew, "MAX_HOT_KEYS", 4)
-    monkeypatch.setattr(ordering, "TOTALS_BLOCK", 4)
-    monkeypatch.setattr(ordering, "FRAME_BLOCK", 1)
-    monkeypatch.setattr(indexing, "DOCUMENTS_PER_SEGMENT", 3)
-    monkeypatch.setattr(graph, "TARGETS_PER_LINE", 3)
+def as_if_large(spark):
+    """Run the test on the code paths for large data."""
+    with large_data_paths(spark):
+        yield

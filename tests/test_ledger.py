@@ -75,6 +75,11 @@ def test_audit_says_why_reading_stopped(spark, archive):
     assert [row.n_transactions for row in rows] == [3, 0, 2] + [0] * 9
 
 
+def test_a_folder_is_audited_like_a_table_of_its_files(spark, archive, raw_folder):
+    from_files = ledger.block_file_audit(spark, Inputs(blocks=raw_folder))
+    assert_same_rows(from_files, ledger.block_file_audit(spark, archive))
+
+
 def test_blocks_keep_their_transactions_in_order(spark, archive, monkeypatch):
     monkeypatch.setattr(block_format, "BATCH_ENTRIES", 2)
     nested = [(600, 1, 2, 5_025_000_000, 50.25), (600, 300, 0, 0, 0.0)]
@@ -92,7 +97,7 @@ def test_transactions_from_a_folder_of_files(spark, raw_folder, caplog):
     caplog.set_level(logging.INFO, "tallyloom")
     expected = [(*row[3:], row[-1] / 1e8, row[3] * 10**6) for row in TRANSACTIONS]
     assert_same_rows(ledger.ledger_etl(spark, Inputs(blocks=raw_folder)), expected)
-    assert "Decoding 11 block files" in caplog.text
+    assert "Decoding 12 block files" in caplog.text
 
 
 def test_streamed_files_give_the_same_transactions(spark, archive, raw_folder, tmp_path):

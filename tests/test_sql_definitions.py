@@ -1,5 +1,8 @@
 """Every job whose result SQL can state gives the same columns, types and rows as that SQL."""
 
+from collections.abc import Callable
+from concurrent.futures import Future, ThreadPoolExecutor
+
 import pytest
 
 from tallyloom.plans import (
@@ -24,6 +27,7 @@ from tallyloom.plans import (
 )
 from tallyloom.streaming import backfill, backfill_sql
 from tests.comparing import assert_matches_sql
+from tests.conditions import large_data_paths
 
 DEFINITIONS = {
     text.word_count: text_sql.TOP_WORDS_SQL,
@@ -93,11 +97,36 @@ DEFINITIONS = {
 every_job = pytest.mark.parametrize("job", DEFINITIONS, ids=lambda job: job.__name__)
 
 
-@every_job
-def test_sample_tables(spark, small, job):
-    assert_matches_sql(job(spark, small), DEFINITIONS[job], small)
+def compare_selected(request, spark, folder: str) -> dict[Callable, Future]:
+    """Run the comparisons of the requesting class side by side, as one alone leaves cores idle."""
+    selected = [item for item in request.session.items if item.cls is request.cls]
+    jobs = [item.callspec.params["job"] for item in selected]
+
+    def compare(job) -> None:
+        assert_matches_sql(job(spark, folder), DEFINITIONS[job], folder)
+
+    with ThreadPoolExecutor(4) as pool:
+        return {job: pool.submit(compare, job) for job in jobs}
+
+
+class TestSampleTables:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, small):
+        return compare_selected(request, spark, small)
+
+    @every_job
+    def test_result(self, comparisons, job):
+        comparisons[job].result()
+
 
+class TestOddRowsOnThePathsForLargeData:
+    @pytest.fixture(scope="class")
+    @classmethod
+    def comparisons(cls, request, spark, odd):
+        with large_data_paths(spark):
+            return compare_selected(request, spark, odd)
 
-@every_job
-def test_odd_rows_on_the_paths_for_large_data(spark, odd, as_if_large, job):
-    assert_matches_sql(job(spark, odd), DEFINITIONS[job], odd)
+    @every_job
+    def test_result(self, comparisons, job):
+        comparisons[job].result()
