@@ -130,12 +130,14 @@ def label_correlations(rows: DataFrame, inputs: Sequence[str]) -> DataFrame:
     """One row per input: its mean and deviation, its mean by label, and its correlation with it."""
     values = rows.unpivot("label", list(inputs), "feature", "x")
     varies = "min(x) < max(x) and min(label) < max(label)"
+    # The built-in corr raises an error, rather than giving null, when a side is constant.
+    pearson = "try_divide(covar_pop(x, label), stddev_pop(x) * stddev_pop(label))"
     summaries = values.groupBy("feature").agg(
         F.count("*").alias("n_rows"),
         F.avg("x").alias("mean_value"),
         sample_deviation("x").alias("stdev_value"),
         F.expr("avg(if(label = 1, x, null)) as mean_if_up"),
         F.expr("avg(if(label = 0, x, null)) as mean_if_not"),
-        F.expr(f"if({varies}, corr(x, label), null) as correlation"),
+        F.expr(f"if({varies}, {pearson}, null) as correlation"),
     )
     return with_all_keys(summaries, "feature", inputs, counts=["n_rows"])

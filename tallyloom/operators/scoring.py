@@ -25,6 +25,14 @@ def model_names(weights: DataFrame) -> list[str]:
     return [row.model_name for row in names]
 
 
+def chosen_models(weights: DataFrame, wanted: Sequence[str] | None) -> Sequence[str]:
+    """The wanted models, or all. One without weights scores 0, so it is probably a typing error."""
+    known = model_names(weights)
+    if unknown := sorted(set(wanted or ()) - set(known)):
+        log.warning("These models have no weights: %s", unknown)
+    return wanted or known
+
+
 def score(
     instances: DataFrame, weights: DataFrame, names: Sequence[str]
 ) -> tuple[DataFrame, dict[str, Column]]:

@@ -85,6 +85,7 @@ def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
         .repartition(tasks, *_SHARD)
         .groupBy(*_SHARD)
         .applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
+        .where("size(features) > 0")
     )
 
 

@@ -34,12 +34,15 @@ __all__ = [
 HELD_OUT = "test"
 
 
+def _report_bad_features(lines: DataFrame) -> None:
+    warn_about(lines.select("line_id"), "lines are skipped for a feature that is no integer")
+
+
 def load_instances(spark: SparkSession, source: Source, report: bool = False) -> DataFrame:
     """The well-formed instances of all data sets; ``report`` logs lines with a bad feature."""
     lines = load(spark, source, "spam_instances")
     if report:
-        bad = spam_files.bad_feature_lines(lines).select("dataset", "line_id")
-        warn_about(bad, "lines are skipped for a feature that is no integer")
+        _report_bad_features(spam_files.bad_feature_lines(lines))
     return spam_files.parse_instances(spread(lines))
 
 
@@ -120,10 +123,14 @@ def spam_sgd_sharded(
 def spam_score(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
     """Apply every model to every instance, writing predictions to ``model_name=<name>/``."""
     weights = load(spark, source, "spam_weights")
-    instances = load_instances(spark, source, report=True).select("line_id", "docid", "features")
-    scored, scores = scoring.score(instances, weights, scoring.model_names(weights))
+    lines = spam_files.parse_all_lines(spread(load(spark, source, "spam_instances")))
+    # Bad lines ride along, so that reporting them takes no second pass over the input.
+    pages = lines.select("line_id", "docid", "status", "features")
+    scored, scores = scoring.score(pages, weights, scoring.model_names(weights))
+    scored = stage(scored)
+    _report_bad_features(scored.where("status = 'bad_feature'"))
     predictions = (
-        stage(scored)
+        scored.where("status = 'ok'")
         .select("line_id", "docid", scoring.one_row_each(scores))
         .select(
             "model_name",
@@ -148,8 +155,8 @@ def _classify_jointly(
 ) -> DataFrame:
     weights = load(spark, source, "spam_weights")
     instances = load_instances(spark, source).select("line_id", "docid", "features")
-    members = members or scoring.model_names(weights)
-    predictions = stage(scoring.classify(instances, weights, members, method))
+    chosen = scoring.chosen_models(weights, members)
+    predictions = stage(scoring.classify(instances, weights, chosen, method))
     spam_files.write_predictions(predictions, output or new_folder(spark, "predictions"))
     return predictions
 

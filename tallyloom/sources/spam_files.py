@@ -20,38 +20,50 @@ MODEL_SCHEMA = "feature bigint, weight double"
 
 # Possessive quantifiers keep the match iterative, however many features a line has.
 _INSTANCE_LINE = r"\A\s*+\S++\s++\S++(?:\s++[+-]?+[0-9]{1,18}+)*+\s*+\z"
+_TWO_FIELDS = r"\A\s*+(\S++)\s++(\S++)"
 _PREDICTION_LINE = r"(?s)\A(.*),([^,]*),([^,]*)\z"
 
 
-def parse_instances(lines: DataFrame) -> DataFrame:
-    """The lines ``docid label f1 f2 ...``, as ``docid``, ``label`` (1 or 0) and ``features``."""
+def _with_status(lines: DataFrame) -> DataFrame:
+    line = F.col("line")
+    status = F.when(line.rlike(_INSTANCE_LINE), "ok").when(line.rlike(_TWO_FIELDS), "bad_feature")
+    return lines.withColumn("status", status.otherwise("short"))
+
+
+def _split(lines: DataFrame) -> DataFrame:
     parts = {
         "docid": F.get("fields", 0),
         "label": (F.get("fields", 1) == SPAM).cast("int"),
         "features": after("fields", 2).try_cast("array<bigint>"),
     }
-    valid = lines.where(F.col("line").rlike(_INSTANCE_LINE))
-    return valid.withColumn("fields", fields("line")).withColumns(parts).drop("line", "fields")
+    return lines.withColumn("fields", fields("line")).withColumns(parts).drop("line", "fields")
+
+
+def parse_instances(lines: DataFrame) -> DataFrame:
+    """The lines ``docid label f1 f2 ...``, as ``docid``, ``label`` (1 or 0) and ``features``."""
+    return _split(lines.where(F.col("line").rlike(_INSTANCE_LINE)))
+
+
+def parse_all_lines(lines: DataFrame) -> DataFrame:
+    """Like ``parse_instances``, but every line stays; only ``status`` ``ok`` marks an instance."""
+    return _split(_with_status(lines))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
     """The lines that are no instance, with a ``status`` of ``short`` or ``bad_feature``."""
-    line = F.coalesce("line", F.lit(""))
-    status = F.when(line.rlike(r"\S\s++\S"), "bad_feature").otherwise("short")
-    return lines.where(~line.rlike(_INSTANCE_LINE)).withColumn("status", status)
+    return _with_status(lines).where("status != 'ok'")
 
 
 def bad_feature_lines(lines: DataFrame) -> DataFrame:
     """The lines that would be instances but for a feature that is no integer."""
-    return rejected_lines(lines).where("status = 'bad_feature'")
+    return _with_status(lines).where("status = 'bad_feature'")
 
 
 def parse_judgments(lines: DataFrame) -> DataFrame:
     """``docid, positive`` for each line of the form ``docid label ...``."""
-    first_two = r"\A\s*+(\S++)\s++(\S++)"
-    return lines.where(F.col("line").rlike(first_two)).select(
-        F.regexp_extract("line", first_two, 1).alias("docid"),
-        F.regexp_extract("line", first_two, 2).isin(*POSITIVE_JUDGMENTS).alias("positive"),
+    return lines.where(F.col("line").rlike(_TWO_FIELDS)).select(
+        F.regexp_extract("line", _TWO_FIELDS, 1).alias("docid"),
+        F.regexp_extract("line", _TWO_FIELDS, 2).isin(*POSITIVE_JUDGMENTS).alias("positive"),
     )
 
 

@@ -17,7 +17,7 @@ class SpamScoring(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, weights: DataFrame, model: str):
         super().__init__(spark, folder)
         self._weights = weights
-        self._model = model
+        self._models = scoring.chosen_models(weights, [model])
         self._verdicts = self._batch_table(
             "line_id bigint, docid string, score double, label string"
         )
@@ -25,7 +25,7 @@ class SpamScoring(StreamJob):
 
     def _classify(self, lines: DataFrame, batch: int) -> None:
         instances = spam_files.parse_instances(lines).select("line_id", "docid", "features")
-        self._verdicts.write(scoring.classify(instances, self._weights, [self._model]), batch)
+        self._verdicts.write(scoring.classify(instances, self._weights, self._models), batch)
         self._quarantine.write(spam_files.bad_feature_lines(lines), batch)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:

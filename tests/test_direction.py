@@ -13,7 +13,7 @@ from tallyloom.plans import datasets, datasets_sql, direction, price_study
 from tallyloom.sources.reports import read_metrics
 from tests import brute_force
 from tests.building import block, numbered, transaction, write_tables
-from tests.comparing import assert_same_rows, rows_of, run_sql
+from tests.comparing import assert_matches_sql, assert_same_rows, rows_of, run_sql
 
 
 def trending_closes(n_bars: int, seed: int) -> list[float]:
@@ -153,6 +153,11 @@ def test_without_both_classes_there_is_no_probability(spark, tables):
     assert rows_of(result.select("probability", "prediction")) == [(None, 0)] * 30
 
 
+def test_constant_inputs_have_no_correlation(spark, waves):
+    summaries = datasets.feature_label_correlation(spark, waves)
+    assert_matches_sql(summaries, datasets_sql.INPUT_CORRELATIONS_SQL, waves)
+
+
 @pytest.fixture
 def study(tmp_path):
     paths = {name: str(tmp_path / name) for name in price_study.StudyPaths.__annotations__}

@@ -47,6 +47,11 @@ def test_two_steps_by_hand_from_a_text_file(spark, tmp_path):
     assert [float(weight) for _, weight in stored] == pytest.approx([0.001, -5e-7, -0.0010005])
 
 
+def test_a_data_set_without_features_gives_no_weights(spark, tables):
+    folder = tables(spam_instances=[(1, "bare", "a spam"), (2, "other", "b spam 7")])
+    assert_same_rows(spam.spam_train(spark, folder, passes=1), [("other", 7, 0.001)])
+
+
 def test_one_shard_is_sequential_descent(spark, odd):
     assert_same_rows(spam.spam_train(spark, odd, passes=3), expected_weights(odd, 1_000, 3))
 
@@ -173,6 +178,12 @@ def test_estimated_areas_of_the_stored_models(spark, odd):
         assert auc == pytest.approx(brute_force.area_under_curve(own.score, own.label), abs=0.002)
 
 
+def test_a_member_without_weights_votes_ham_and_is_reported(spark, tables, caplog):
+    folder = tables(spam_instances=[(1, "set", "page spam 7")], spam_weights=[("model_x", 7, 1.0)])
+    assert rows_of(spam.spam_ensemble_vote(spark, folder)) == [(1, "page", 0.0, "ham")]
+    assert "have no weights: ['model_y']" in caplog.text
+
+
 def test_bad_options_are_refused(spark):
     with pytest.raises(ValueError, match="method"):
         scoring.ensemble([F.lit(1)], "median")

@@ -1,12 +1,15 @@
 """A stream that stops after storing a batch, but before recording that, repeats it harmlessly."""
 
+from functools import partial
+
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql.streaming import DataStreamWriter
 
+from tallyloom.operators.sgd import Training
 from tallyloom.sources.inputs import load
 from tallyloom.streaming import backfill
-from tallyloom.streaming.spam import SpamScoring
+from tallyloom.streaming.spam import SpamLearning, SpamScoring
 from tallyloom.streaming.text import WordCounts
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_sql_definitions import DEFINITIONS
@@ -40,8 +43,13 @@ def test_a_repeated_batch_counts_once(spark, odd, tmp_path, job):
 
 
 def test_a_repeated_batch_teaches_nothing_twice(spark, odd, tmp_path):
-    resumed = stop_and_resume(spark, backfill.stream_spam_learning, odd, tmp_path)
-    assert_same_rows(resumed, backfill.stream_spam_learning(spark, odd))
+    def weights(name):
+        return SpamLearning(spark, str(tmp_path / name), Training(), unlabelled="test").weights()
+
+    learn = partial(backfill.stream_spam_learning, batches=3)
+    resumed = stop_and_resume(spark, learn, odd, tmp_path / "resumed")
+    assert_same_rows(resumed, learn(spark, odd, output=str(tmp_path / "unbroken")))
+    assert_same_rows(weights("resumed"), weights("unbroken"))
 
 
 def test_lines_with_a_bad_feature_are_quarantined(spark, tables, tmp_path):
