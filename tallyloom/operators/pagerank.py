@@ -118,18 +118,19 @@ def rank(
 
 def trace(graph: Graph, iterations: int, damping: float, dangling: str) -> DataFrame:
     """``iteration, dangling_mass, total_mass, l1_change`` for a run from the uniform start."""
-    before = uniform_restart(graph)
-    changes = []
-    for number, step in enumerate(islice(iterate(graph, before, damping, dangling), iterations), 1):
-        tags = [f"{number} as iteration", f"{step.dangling_mass}D as dangling_mass", "node_id"]
-        changes.append(step.parts.selectExpr(*tags, "score", "score as change"))
-        changes.append(before.selectExpr(*tags, "0D", "-score"))
-        before = step.parts
+    start = uniform_restart(graph)
+    steps = [Iteration(start, 0.0), *islice(iterate(graph, start, damping, dangling), iterations)]
+    numbered = (step.parts.withColumn("n", F.lit(number)) for number, step in enumerate(steps))
+    # A node's rank counts for its own iteration, and against the next one.
+    entries = "stack(2, n, score, score, n + 1, 0D, -score) as (iteration, score, change)"
+    masses = F.get(F.lit([step.dangling_mass for step in steps]), "iteration")
     return (
-        reduce(DataFrame.union, changes)
-        .groupBy("iteration", "dangling_mass", "node_id")
+        reduce(DataFrame.union, numbered)
+        .selectExpr("node_id", entries)
+        .where(F.col("iteration").between(1, iterations))
+        .groupBy("iteration", "node_id")
         .agg(F.sum("score").alias("score"), F.abs(F.sum("change")).alias("change"))
-        .groupBy("iteration", "dangling_mass")
+        .groupBy("iteration", masses.alias("dangling_mass"))
         .agg(F.sum("score").alias("total_mass"), F.sum("change").alias("l1_change"))
     )
 
@@ -160,23 +161,24 @@ def within_absolute_error(tolerance: float) -> Callable[[Row], bool]:
     return lambda bounds: bounds.absolute <= tolerance * bounds.mass
 
 
-def _walk(graph: Graph, visits: DataFrame, damping: float) -> DataFrame:
-    """Where these visits lead one step later, unless the walk restarts."""
-    return _scaled(_summed(_sent(graph.follow(visits).where("dst is not null"))), damping)
+def _onward(graph: Graph, visits: DataFrame, damping: float) -> DataFrame:
+    """Where these visits lead one step later, link by link, unless the walk restarts."""
+    return _scaled(_sent(graph.follow(visits).where("dst is not null")), damping)
 
 
 def _first_state(graph: Graph, restart: DataFrame, damping: float) -> DataFrame:
     visits = restart
     for _ in range(STEPS_PER_SAVE - 1):
-        visits = _walk(graph, visits, damping).union(restart)
-    summed = visits.groupBy("node_id").agg(F.sum("score").alias("gain"))
-    return summed.selectExpr("node_id", "gain as first", "0D as total", "0D as previous", "gain")
+        visits = _summed(_onward(graph, visits, damping).union(restart))
+    return visits.selectExpr(
+        "node_id", "score as first", "0D as total", "0D as previous", "score as gain"
+    )
 
 
 def _next_state(graph: Graph, state: DataFrame, damping: float) -> DataFrame:
     visits = state.where("gain > 0").selectExpr("node_id", "gain as score")
     for _ in range(STEPS_PER_SAVE):
-        visits = _walk(graph, visits, damping)
+        visits = _summed(_onward(graph, visits, damping))
     carried = state.selectExpr("node_id", "first", "total + gain as total", "gain as previous")
     return carried.join(visits.withColumnRenamed("score", "gain"), "node_id", "full").fillna(0.0)
 
@@ -193,8 +195,9 @@ def solve(
     The fixed point is proportional to the expected visits of a walk that ends at its first
     restart. Visits are summed in stretches of ``STEPS_PER_SAVE`` steps: ``first`` holds those of
     the first stretch, ``gain`` those of the latest, ``previous`` those of the one before, and
-    ``total`` all before the latest. The rest of the series is taken to be geometric. The residual
-    of that estimate, compared with ``first``, bounds the relative error of every node at once.
+    ``total`` all before the latest. The rest of the series is taken to be geometric. How far the
+    latest stretch departs from that, compared with ``first``, bounds every node's relative error;
+    summed over the nodes, it bounds the absolute error.
 
     Each stretch is saved under ``progress``, and a later call continues from the last one.
     """
@@ -207,12 +210,12 @@ def solve(
         saved.write(_first_state(graph, restart, damping), stretch)
 
     decay = damping**STEPS_PER_SAVE
-    estimate = F.col("total") + F.col("previous") * (decay / (1 - decay))
+    estimate = F.col("total") + F.col("gain") / (1 - decay)
     residual = F.abs(F.col("gain") - F.col("previous") * decay) / (1 - decay)
     relative = F.coalesce(F.try_divide(residual, "first"), F.lit(float("inf")))
     measures = [
         F.max(relative).alias("relative"),
-        F.sum(residual / (1 - decay)).alias("absolute"),
+        F.sum(residual * decay / (1 - decay)).alias("absolute"),
         F.sum(estimate).alias("mass"),
     ]
     while True:

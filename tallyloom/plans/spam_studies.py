@@ -46,7 +46,7 @@ def spam_experiment_run(
     weights = spam_files.read_models(spark, store_models(trained, datasets, f"{output}/models"))
 
     pages = instances.where(F.col("dataset") == x).drop("dataset")
-    scored, scores = scoring.score(pages, weights, datasets)
+    scored, scores = scoring.score(pages, weights, scoring.chosen_models(weights, datasets))
     experiments = {
         "x_on_x": scores[x],
         "z_on_x": scores[z],

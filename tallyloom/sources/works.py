@@ -9,7 +9,7 @@ from tallyloom.sources.text_files import folder_value, read_numbered_lines
 
 # A work is one file up to this length. A longer one continues in further volumes, so that no
 # task has to write more.
-LINES_PER_VOLUME = 10_000_000
+LINES_PER_VOLUME = 2_000_000
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 

@@ -4,8 +4,12 @@ import re
 
 import pytest
 
+from tallyloom.operators.graph import prepared
+from tallyloom.operators.pagerank import uniform_restart
 from tallyloom.plans import datasets, ledger, market, market_sql, prices, search, spam_quality, text
+from tallyloom.sources.adjacency import parse_adjacency
 from tallyloom.sources.index_files import read_postings
+from tallyloom.sources.inputs import load
 from tallyloom.sources.tables import from_rows
 from tests.comparing import assert_matches_sql
 
@@ -65,3 +69,11 @@ def test_finding_hot_words_does_not_read_the_text_again(spark, odd, as_if_large,
     result = job(spark, odd)
     result.collect()
     assert "ReusedExchange" in plan_of(result)
+
+
+def test_following_links_shuffles_only_the_state(spark, odd, as_if_large, plan_of):
+    with prepared(parse_adjacency(load(spark, odd, "peer_adjacency"))) as graph:
+        step = graph.follow(uniform_restart(graph))
+        step.collect()
+        shuffled = re.findall(r"Exchange\nInput .*?: (.*)\n.*ENSURE_REQUIREMENTS", plan_of(step))
+    assert shuffled and not any("share#" in columns for columns in shuffled)
