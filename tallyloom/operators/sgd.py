@@ -24,8 +24,8 @@ from tallyloom.workspace import stage
 
 MIXING_RULES = ("curvature", "mean")
 
-# The most weights, of all models together, that are broadcast: 32 MB in each pass.
-MAX_BROADCAST_WEIGHTS = 4_000_000
+# The most weights that are broadcast: a dozen models over a million features, or 96 MB a pass.
+MAX_BROADCAST_WEIGHTS = 12_000_000
 # If the tasks could report more moves than this, the cluster sums them before they are collected.
 MAX_COLLECTED_MOVES = 8_000_000
 # A task streams its shards but reports each weight once, so large tasks mean less to sum.
@@ -163,10 +163,10 @@ def train(instances: DataFrame, training: Training, initial: DataFrame | None =
     try:
         used = shards.select("model_name", F.explode("features").alias("feature")).distinct()
         if initial is None:
-            weights = used.withColumn("weight", F.lit(0.0))
+            weights = stage(used.withColumn("weight", F.lit(0.0)))
         else:
-            weights = used.join(initial, _WEIGHT, "left").fillna(0.0, ["weight"])
-        if used.count() <= MAX_BROADCAST_WEIGHTS:
+            weights = stage(used.join(initial, _WEIGHT, "left").fillna(0.0, ["weight"]))
+        if weights.count() <= MAX_BROADCAST_WEIGHTS:
             return _train_by_broadcast(shards, weights, training)
         return _train_by_joins(shards, weights, training)
     finally:
