@@ -14,6 +14,10 @@ class SharedPath:
     def _java(self, class_name: str):
         return getattr(self._jvm, class_name)
 
+    def uri(self) -> str:
+        """The path with its scheme and authority, by which other libraries can open it."""
+        return self._fs.makeQualified(self._path).toUri().toASCIIString().replace("s3a:", "s3:", 1)
+
     def exists(self) -> bool:
         """Whether the path exists or, for a pattern, matches anything."""
         return bool(self._fs.globStatus(self._path))

@@ -61,13 +61,13 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
-def stage(df: DataFrame) -> DataFrame:
+def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``df`` once into a new table and return a scan of that table.
 
     The table is removed when the application ends, or with the enclosing ``scratch`` block.
     """
     folder = _StagingFolder(df.sparkSession)
-    df.write.parquet(folder.location)
+    df.write.parquet(folder.location, compression=compression)
     scope = _staged_in_scope.get()
     if scope is None:
         folder.remove_at_exit()
