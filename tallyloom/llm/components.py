@@ -1,0 +1,47 @@
+"""Connected components: of one task's links in NumPy, and of a whole table of links in Spark."""
+
+import numpy as np
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
+
+from tallyloom.workspace import stage
+
+
+def unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links to ``roots``, which maps each of ``0 .. n - 1`` to its component's least member."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparents := roots[roots], roots):
+            roots[:] = grandparents
+
+
+def component_roots(links: DataFrame) -> DataFrame:
+    """``node, root`` for every linked node other than the root, the least of its component.
+
+    ``links`` has ``node`` and a smaller ``parent``. Each pass hangs every node under its least
+    parent's least parent, and hands the node's other links on to that parent. This keeps the
+    components, never adds links, and ends with one star for each component after a number of
+    passes that grows with the logarithm of its size. A star's centre is a hot key only in a plain
+    equi-join, which adaptive execution splits.
+    """
+    links = stage(links.select("node", "parent").distinct())
+    while True:
+        least = stage(links.groupBy("node").agg(F.min("parent").alias("least")))
+        if least.isEmpty():
+            return links.toDF("node", "root")
+        joined = links.join(least, "node").join(least.toDF("parent", "above"), "parent", "left")
+        in_tree = F.col("parent") == F.col("least")
+        ends = [F.when(in_tree, F.col("node")).otherwise(F.col("least")), F.coalesce("above", "parent")]
+        rewired = (
+            joined.groupBy(F.greatest(*ends).alias("node"), F.least(*ends).alias("parent"))
+            .agg(F.bool_or(~in_tree | F.col("above").isNotNull()).alias("moved"))
+            .observe(progress := Observation(), F.count_if("moved").alias("moved"))
+        )
+        links = stage(rewired.where("node != parent").drop("moved"))
+        if not progress.get["moved"]:
+            return links.toDF("node", "root")
