@@ -8,9 +8,9 @@ CERTAIN_MARGIN = 20.0
 SCORE_DECIMALS = 5
 
 
-def finite_or_null(name: str) -> Column:
+def finite_or_null(value: Column | str) -> Column:
     """The column with NaN and infinities turned into null."""
-    return F.when(F.abs(name) < float("inf"), F.col(name))
+    return F.when(F.abs(value) < float("inf"), F.positive(value))
 
 
 def logistic(score: Column) -> Column:
@@ -22,16 +22,16 @@ def logistic(score: Column) -> Column:
     )
 
 
-def rounded_score(score: Column | str) -> Column:
-    """A score at the precision of the prediction files, halves going to the even digit."""
-    return F.bround(score, SCORE_DECIMALS)
-
-
 def score_text(score: Column | str) -> Column:
-    """A score as the prediction files spell it, halves going to the even digit."""
+    """A score as the prediction files spell it. Exact halves go to the even digit."""
     return F.call_function("format_number", score, F.lit("0." + "0" * SCORE_DECIMALS))
 
 
+def rounded_score(score: Column | str) -> Column:
+    """A score as it is read back from the prediction files. An infinite one stays as it is."""
+    return F.coalesce(score_text(score).try_cast("double"), score)
+
+
 def pmi(joint: str, left: str, right: str, total: Column) -> Column:
     """Pointwise mutual information, ``log10(joint * total / (left * right))``, from counts.
 

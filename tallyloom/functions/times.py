@@ -10,9 +10,10 @@ HOUR = 3_600
 DAY = 86_400
 
 
-def from_epoch(seconds: str) -> Column:
+def from_epoch(seconds: Column | str) -> Column:
     """Epoch seconds as a timestamp, fraction dropped."""
-    return F.timestamp_seconds(F.col(seconds).try_cast("long"))
+    column = F.col(seconds) if isinstance(seconds, str) else seconds
+    return F.timestamp_seconds(column.try_cast("long"))
 
 
 def period_number(instant: Column | str, seconds: int) -> Column:

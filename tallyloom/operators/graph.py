@@ -11,8 +11,10 @@ from tallyloom.operators import skew
 from tallyloom.operators.ordering import split_large_groups
 from tallyloom.workspace import stage
 
-# A node with more targets than this continues on further adjacency lines.
-TARGETS_PER_LINE = 100_000
+# A hub's targets are sorted and joined in parts of this size, by many tasks.
+TARGETS_PER_PART = 100_000
+# A frontier of up to this many nodes is broadcast.
+MAX_BROADCAST_NODES = 100_000
 
 
 def degrees(edges: DataFrame) -> DataFrame:
@@ -33,14 +35,15 @@ def degrees(edges: DataFrame) -> DataFrame:
     )
 
 
-def adjacency_lines(edges: DataFrame) -> DataFrame:
+def adjacency_lines(edges: DataFrame, targets_per_part: int | None = None) -> DataFrame:
     """``node_id, part, n_targets, targets``: each node's distinct targets in ascending text order.
 
     ``targets`` is the text that follows the node's id on its line. A hub takes several numbered
-    parts, which a reader merges again, so no task ever gathers all of its links.
+    parts, so no task sorts all of its links; for other nodes ``part`` is null.
     """
     with_sinks = edges.selectExpr("stack(2, src, dst, dst, null) as (node_id, dst)")
-    links = split_large_groups(stage(with_sinks.distinct()), ["dst"], ["node_id"], TARGETS_PER_LINE)
+    part_size = targets_per_part or TARGETS_PER_PART
+    links = split_large_groups(stage(with_sinks.distinct()), ["dst"], ["node_id"], part_size)
     spaced = F.sort_array(F.collect_list(F.concat(F.lit(" "), "dst")))
     return links.groupBy("node_id", "part").agg(
         F.count("dst").alias("n_targets"), F.array_join(spaced, "").alias("targets")
@@ -66,7 +69,6 @@ class Graph:
     Attributes:
         nodes: the rows of ``degrees``.
         n_nodes: their number.
-        fingerprint: a hash of the links, to recognize saved progress on the same graph.
         links: ``node_id, dst, share, listed``, cached in join order for ``follow``. ``share`` is
             the part of the node's links that lead to ``dst``. A dead end has one link to null.
         hubs: the nodes whose links are spread over several partitions, if there are any.
@@ -74,10 +76,19 @@ class Graph:
 
     nodes: DataFrame
     n_nodes: int
-    fingerprint: int
     links: DataFrame
     hubs: DataFrame | None
 
+    def fingerprint(self) -> int:
+        """A hash of the links, to recognize saved progress on the same graph."""
+        return self.links.selectExpr("bit_xor(xxhash64(node_id, dst, share))").first()[0] or 0
+
+    def follow_counted(self, state: DataFrame, n_rows: int) -> DataFrame:
+        """``follow`` for a state of known size. A small one prunes the links without a shuffle."""
+        if n_rows > MAX_BROADCAST_NODES:
+            return self.follow(state)
+        return self.links.join(F.broadcast(state), "node_id")
+
     def follow(self, state: DataFrame) -> DataFrame:
         """Join rows keyed by ``node_id`` to their nodes' links. Only ``state`` is shuffled."""
         if self.hubs is None:
@@ -103,7 +114,8 @@ def prepared(edges: DataFrame) -> Iterator[Graph]:
         links, keys = skew.scatter(links, hubs, keys), [*keys, skew.SALT]
     links = links.repartition(*keys).sortWithinPartitions(*keys).persist()
     try:
-        (fingerprint,) = links.selectExpr("bit_xor(xxhash64(node_id, dst, share))").first()
-        yield Graph(nodes, n_nodes, fingerprint or 0, links, hubs)
+        # Only a filled cache tells the planner how it is partitioned.
+        links.count()
+        yield Graph(nodes, n_nodes, links, hubs)
     finally:
         links.unpersist()

@@ -70,7 +70,6 @@ def bigram_frequency(
     return write_report(leaders, output or new_folder(spark, "bigram_frequency"))
 
 
-@scratch()
 def bigram_stripes(
     spark: SparkSession,
     source: Source,
@@ -79,17 +78,15 @@ def bigram_stripes(
     top: int = 50,
     max_entries: int | None = None,
 ) -> DataFrame:
-    """Store each word's distribution of next words as one row, and report the strongest entries.
+    """Give each word's distribution of next words as one row, and report the strongest entries.
 
-    The table goes to ``stripes/`` and the report to ``top/``. ``max_entries`` continues wider
-    stripes over several rows.
+    ``entries/`` stores one row per bigram, and ``top/`` the report. The result is a lazy view that
+    gathers the entries by word; ``max_entries`` continues wider stripes over several rows.
     """
     output = output or new_folder(spark, "bigram_stripes")
-    counts = words.bigram_counts(load_text(spark, source))
-    stripes = write_table(words.stripes(counts, max_entries), f"{output}/stripes")
-    entries = stripes.select("w1", F.inline("stripe"))
+    entries = write_table(_bigram_frequencies(spark, source), f"{output}/entries")
     write_report(words.most_predictable(entries, top), f"{output}/top")
-    return stripes
+    return words.stripes(entries.drop("rel_freq"), max_entries)
 
 
 def top_followers_per_word(
@@ -165,11 +162,12 @@ def approx_vocabulary_size(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def approx_frequent_pairs(
-    spark: SparkSession, source: Source, *, one_in: int = 10_000
+    spark: SparkSession, source: Source, *, one_in: int = 10_000, max_tokens: int = CONTEXT_TOKENS
 ) -> DataFrame:
     """Find the word pairs that share lines most often, without counting the rare ones.
 
+    A line's words are its first ``max_tokens``, as in the PMI jobs.
     Only pairs that cannot reach the threshold are left uncounted, so the estimates have no error.
     """
-    pairs = associations.frequent_pairs(load_text(spark, source), one_in)
+    pairs = associations.frequent_pairs(load_text(spark, source), one_in, max_tokens)
     return pairs.withColumnRenamed("count", "estimated_count")

@@ -1,5 +1,7 @@
 """Small metadata operations on any file system that Spark can read."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import SparkSession
 
 
@@ -39,20 +41,52 @@ class SharedPath:
         finally:
             stream.close()
 
+    def size(self) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._fs.getContentSummary(self._path).getLength()
+
+    def _write(self, path, text: str) -> None:
+        stream = self._fs.create(path, True)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+
+    def write_text(self, text: str) -> None:
+        """Write a small UTF-8 file in place of an earlier one."""
+        self._write(self._path, text)
+
     def create_text(self, text: str) -> None:
         """Create a small UTF-8 file that appears whole or not at all."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._path.toString())
         pending = self._path.suffix(".pending")
-        stream = self._fs.create(pending, True)
-        try:
-            stream.write(text.encode())
-        finally:
-            stream.close()
+        self._write(pending, text)
         if not self._fs.rename(pending, self._path):
             raise OSError(f"Could not create {self._path.toString()}")
 
 
+class OwnFolders:
+    """The folders that one table has written in this run: the only ones that it may remove."""
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._written: set[str] = set()
+
+    def add(self, folder: str) -> None:
+        """Note a folder that has just been written."""
+        self._written.add(folder)
+
+    def remove(self, superseded: Iterable[str]) -> list[str]:
+        """Remove those of the folders that this run wrote, and return the others."""
+        superseded = set(superseded)
+        for folder in superseded & self._written:
+            own = SharedPath(self._spark, folder)
+            own._fs.delete(own._path, True)
+        others, self._written = superseded - self._written, self._written - superseded
+        return sorted(others)
+
+
 def require_paths(spark: SparkSession, what: str, *paths: str) -> None:
     """Fail before any work is done if one of ``paths`` matches nothing."""
     missing = [path for path in paths if not SharedPath(spark, path).exists()]

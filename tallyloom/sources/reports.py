@@ -1,5 +1,6 @@
-"""What jobs tell people: CSV reports, the metrics log and warnings."""
+"""What jobs tell people: CSV reports, run reports and the metrics log."""
 
+import json
 import logging
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -7,11 +8,12 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.sources.tables import from_rows
+from tallyloom.sources.filesystem import SharedPath
+from tallyloom.sources.tables import from_rows, write_table
 
 log = logging.getLogger(__name__)
 
-WARNING_EXAMPLES = 10
+PREVIEW_ROWS = 5
 
 # RFC 4180 quoting, with values kept exactly as they are.
 CSV_OPTIONS = {
@@ -41,12 +43,36 @@ def write_report(df: DataFrame, path: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).options(**CSV_OPTIONS).csv(path)
 
 
-def warn_about(rows: DataFrame, problem: str) -> None:
-    """If there are any such rows, log their number and a few of them."""
-    examples = rows.take(WARNING_EXAMPLES)
-    if examples:
-        n_rows = rows.count() if len(examples) == WARNING_EXAMPLES else len(examples)
-        log.warning("%d %s: %s", n_rows, problem, [row.asDict() for row in examples])
+class RunReport:
+    """What a job has to say about its run, stored under ``_report/`` in its output and logged.
+
+    Readers of the output skip that folder. Replacing the output replaces it too, so write last.
+    """
+
+    def __init__(self, spark: SparkSession, output: str):
+        self._spark = spark
+        self.folder = f"{output}/_report"
+
+    def _store(self, name: str, content: object) -> None:
+        text = json.dumps(content, indent=1, ensure_ascii=False)
+        SharedPath(self._spark, f"{self.folder}/{name}.json").write_text(text + "\n")
+
+    def facts(self, **facts: object) -> None:
+        """Store counts and other short findings in ``facts.json``."""
+        self._store("facts", facts)
+        log.info("%s", facts)
+
+    def preview(self, name: str, table: DataFrame) -> None:
+        """Store a table's schema and a few of its rows in ``<name>.json``."""
+        as_json = F.to_json(F.struct("*"), {"ignoreNullFields": "false", "timeZone": "UTC"})
+        rows = [json.loads(row[0]) for row in table.select(as_json).take(PREVIEW_ROWS)]
+        self._store(name, {"schema": dict(table.dtypes), "rows": rows})
+        log.info("%s%s", table.schema.treeString(), "\n".join(map(str, rows)))
+
+    def problems(self, name: str, rows: DataFrame, problem: str) -> None:
+        """Store all the rows as the table ``<name>/``, and warn if there are any."""
+        if n_rows := write_table(rows, f"{self.folder}/{name}").count():
+            log.warning("%d %s; see %s/%s", n_rows, problem, self.folder, name)
 
 
 def append_metrics(spark: SparkSession, metrics: Iterable[Metric], path: str) -> DataFrame:

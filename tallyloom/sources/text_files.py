@@ -1,5 +1,7 @@
 """Plain text files, read with or without the position of each line."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -8,43 +10,60 @@ from tallyloom.operators.skew import lookup
 from tallyloom.sources.filesystem import require_paths
 from tallyloom.workspace import stage
 
+# How Spark names the folder of an empty value.
+_EMPTY_FOLDER_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def _scan(spark: SparkSession, path: str) -> DataFrame:
     require_paths(spark, "text files", path)
     return spark.read.text(path, recursiveFileLookup=True)
 
 
-def _unescaped(text: Column) -> Column:
+def unescaped(text: Column) -> Column:
     """The text with its percent escapes resolved. A plus sign stays one."""
     decoded = F.url_decode(F.replace(text, F.lit("+"), F.lit("%2B")))
     return F.when(text.contains("%"), decoded).otherwise(text)
 
 
-def _file_path() -> Column:
-    return _unescaped(F.col("_metadata.file_path"))
+def file_path() -> Column:
+    """The path of the file that a scanned row comes from. Filters on it skip whole files."""
+    return unescaped(F.col("_metadata.file_path"))
 
 
 def folder_value(key: str) -> Column:
-    """The value in the last ``<key>=<value>`` folder of a line's ``file_name``."""
-    return _unescaped(F.substring_index(F.substring_index("file_name", f"/{key}=", -1), "/", 1))
+    """The value in the last ``<key>=<value>`` folder of a line's ``file_name``; null if none."""
+    value = F.substring_index(F.substring_index("file_name", f"/{key}=", -1), "/", 1)
+    known = F.when(value == _EMPTY_FOLDER_VALUE, "").otherwise(unescaped(value))
+    return F.when(F.col("file_name").contains(f"/{key}="), known)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """``file_name, line`` for every line of a file, folder or pattern, blank lines included."""
-    return _scan(spark, path).select(_file_path().alias("file_name"), F.col("value").alias("line"))
+    return _scan(spark, path).select(file_path().alias("file_name"), F.col("value").alias("line"))
+
 
+def list_files(spark: SparkSession, path: str) -> DataFrame:
+    """The ``file_name`` of each file that has any bytes, without reading them."""
+    require_paths(spark, "files", path)
+    files = spark.read.load(path, "binaryFile", recursiveFileLookup=True)
+    return files.select(file_path().alias("file_name"))
 
-def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+
+def read_numbered_lines(
+    spark: SparkSession, path: str, only: Sequence[str] | None = None
+) -> DataFrame:
     """``file_name, line_no, line_id, line``, in the order in which the lines stand in the files.
 
     ``line_no`` counts from 0 in each file, and ``line_id`` over all files in name order. Large
     files are read in parallel splits; a line's number is its place in its split plus the sizes of
-    the splits before, so the text is never sorted.
+    the splits before, so the text is never sorted. With ``only``, just the named files are read.
     """
     split = ["file_name", "_start"]
+    chosen = F.lit(True) if only is None else file_path().isin(list(only))
+    files = _scan(spark, path).where(chosen)
     lines = stage(
-        _scan(spark, path).select(
-            _file_path().alias("file_name"),
+        files.select(
+            file_path().alias("file_name"),
             F.col("_metadata.file_block_start").alias("_start"),
             F.monotonically_increasing_id().alias("_row"),
             F.col("value").alias("line"),
@@ -65,6 +84,11 @@ def read_numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def write_lines(df: DataFrame, line: Column | str, path: str) -> None:
-    """Write one line per row in place of earlier output."""
-    df.select(line).write.mode("overwrite").text(path)
+def write_lines(df: DataFrame, line: Column | str, path: str, by: str | None = None) -> None:
+    """Write one line per row in place of all earlier output.
+
+    With ``by``, each value of that column gets a folder ``<by>=<value>`` of its own.
+    """
+    folders = [by] if by else []
+    writer = df.select(line, *folders).write.option("partitionOverwriteMode", "static")
+    writer.mode("overwrite").partitionBy(*folders).text(path)

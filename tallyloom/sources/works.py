@@ -5,28 +5,34 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.skew import lookup
-from tallyloom.sources.text_files import folder_value, read_numbered_lines
+from tallyloom.sources.text_files import folder_value, read_numbered_lines, write_lines
 
-# A work is one file up to this length. A longer one continues in further volumes, so that no
-# task has to write more.
-LINES_PER_VOLUME = 2_000_000
+# Lines are sorted and joined into passages of this length in parallel. The task that writes a file
+# only streams its passages out, one after the other.
+LINES_PER_PASSAGE = 1_024
 
 _BYTE_ORDER_MARK = "\N{BYTE ORDER MARK}"
 
 
-def write_works(lines: DataFrame, path: str) -> None:
-    """Write ``work_name, line_id, line`` rows as UTF-8 text in reading order; nulls stay blank."""
-    text = F.coalesce("line", F.lit(""))
+def write_works(lines: DataFrame, path: str, lines_per_volume: int | None = None) -> None:
+    """Write ``work_name, line_id, line`` rows as UTF-8 text in reading order; nulls stay blank.
+
+    A work is one file however long it is, unless ``lines_per_volume`` cuts it into several.
+    """
+    text, length = F.coalesce("line", F.lit("")), lines_per_volume or 2**63 - 1
     # Readers drop a byte order mark at the start of a file, so one that is content needs another.
-    marked = (F.col("position") % LINES_PER_VOLUME == 0) & text.startswith(_BYTE_ORDER_MARK)
-    number = F.expr(f"position div {LINES_PER_VOLUME}")
-    placed = number_rows(lines, ["line_id"], within=["work_name"]).select(
-        F.concat_ws("~", F.url_encode("work_name"), F.lpad(number, 6, "0")).alias("volume"),
-        "position",
-        F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("line"),
+    marked = (F.col("position") % length == 0) & text.startswith(_BYTE_ORDER_MARK)
+    line = F.when(marked, F.concat(F.lit(_BYTE_ORDER_MARK), text)).otherwise(text).alias("line")
+    number = F.expr(f"position div {length}")
+    volume = F.format_string("%s~%012d", F.url_encode("work_name"), number)
+    in_order = F.sort_array(F.collect_list(F.struct("position", line)))["line"]
+    passages = (
+        number_rows(lines, ["line_id"], within=["work_name"])
+        .groupBy(volume.alias("volume"), F.expr(f"position div {LINES_PER_PASSAGE} as passage"))
+        .agg(F.array_join(in_order, "\n").alias("text"))
     )
-    ordered = placed.repartition("volume").sortWithinPartitions("volume", "position")
-    ordered.drop("position").write.mode("overwrite").partitionBy("volume").text(path)
+    ordered = passages.repartition("volume").sortWithinPartitions("volume", "passage")
+    write_lines(ordered, "text", path, by="volume")
 
 
 def read_works(spark: SparkSession, path: str) -> DataFrame:

@@ -20,10 +20,10 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 
 class _StagingFolder(SharedPath):
-    """A folder under a fresh random name: the only kind of path that the library removes."""
+    """A folder that this run makes under a fresh random name, and so may remove again."""
 
-    def __init__(self, spark: SparkSession):
-        self.location = new_folder(spark, "staged")
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self.location = f"{parent}/{label}-{uuid.uuid4().hex}"
         super().__init__(spark, self.location)
 
     def remove(self) -> None:
@@ -37,14 +37,20 @@ _staged_in_scope: ContextVar[list[_StagingFolder] | None] = ContextVar("staged",
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The session's checkpoint folder. Only a local session may do without one."""
+    """The session's checkpoint folder.
+
+    Only a session that runs in a single process may do without one. It gets a temporary folder,
+    which is removed when it ends.
+    """
     context = spark.sparkContext
     configured = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
     if configured:
         return configured.rstrip("/")
-    if not context.master.startswith("local"):
+    if context.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that all executors can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="tallyloom-"))
+    temporary = _StagingFolder(spark, f"file:{tempfile.gettempdir()}", "tallyloom")
+    context.setCheckpointDir(temporary.location)
+    temporary.remove_at_exit()
     return context.getCheckpointDir()
 
 
@@ -66,7 +72,7 @@ def stage(df: DataFrame, compression: str | None = None) -> DataFrame:
 
     The table is removed when the application ends, or with the enclosing ``scratch`` block.
     """
-    folder = _StagingFolder(df.sparkSession)
+    folder = _StagingFolder(df.sparkSession, shared_folder(df.sparkSession), "staged")
     df.write.parquet(folder.location, compression=compression)
     scope = _staged_in_scope.get()
     if scope is None:
