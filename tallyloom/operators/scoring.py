@@ -1,71 +1,85 @@
 """Apply sparse linear models, given as rows of ``model_name, feature, weight``."""
 
 import logging
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.skew import lookup
+from tallyloom.operators.skew import fits_broadcast, lookup
 from tallyloom.sources.spam_files import HAM, SPAM
+from tallyloom.sources.tables import from_rows
+from tallyloom.workspace import stage
 
 log = logging.getLogger(__name__)
 
-# Models are scored side by side as columns, which bounds how many one call can take.
-MAX_MODELS = 1_000
+# This many models are summed side by side as columns. Further batches of models are further rows.
+MODELS_PER_BATCH = 32
 
 ENSEMBLE_METHODS = ("average", "vote")
 
 
 def model_names(weights: DataFrame) -> list[str]:
     """The names of the models in a weights table, sorted."""
-    names = weights.select("model_name").distinct().orderBy("model_name").take(MAX_MODELS + 1)
-    if len(names) > MAX_MODELS:
-        raise ValueError(f"More than {MAX_MODELS} models: score them in several calls")
-    return [row.model_name for row in names]
+    return sorted(row.model_name for row in weights.select("model_name").distinct().collect())
 
 
 def chosen_models(weights: DataFrame, wanted: Sequence[str] | None) -> Sequence[str]:
     """The wanted models, or all. One without weights scores 0, so it is probably a typing error."""
-    known = model_names(weights)
-    if unknown := sorted(set(wanted or ()) - set(known)):
+    if not wanted:
+        return model_names(weights)
+    known = model_names(weights.where(F.col("model_name").isin(*wanted)))
+    if unknown := sorted(set(wanted) - set(known)):
         log.warning("These models have no weights: %s", unknown)
-    return wanted or known
+    return wanted
 
 
-def score(
-    instances: DataFrame, weights: DataFrame, names: Sequence[str]
-) -> tuple[DataFrame, dict[str, Column]]:
-    """Replace ``features`` by one score column per model; also return those columns by name.
+def score(instances: DataFrame, weights: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Replace ``features`` by ``scores``, an array with the score of each named model.
 
     A score is the sum of the model's weights over the listed features, repeats included. The
     other columns of ``instances`` must identify a row. All models share one join, and where the
     weights are broadcast, the sums are complete before the shuffle.
     """
-    columns = {name: f"score_{place}" for place, name in enumerate(names)}
-    scores = {name: F.col(column) for name, column in columns.items()}
-    identity = instances.drop("features")
+    identity = instances.drop("features").columns
     if not names:
         log.warning("There is no model to score with")
-        return identity, scores
+        return instances.select(*identity, F.array().cast("array<double>").alias("scores"))
 
-    model, weight = F.col("model_name"), F.col("weight")
+    slots = [(name, *divmod(place, MODELS_PER_BATCH)) for place, name in enumerate(names)]
+    last_batch, columns = slots[-1][1], range(min(len(names), MODELS_PER_BATCH))
+    placed = from_rows(weights.sparkSession, slots, "model_name string, batch int, slot int")
     side_by_side = (
-        weights.where(model.isin(*names))
-        .groupBy("feature")
-        .agg(*(F.max(F.when(model == name, weight)).alias(c) for name, c in columns.items()))
+        weights.join(F.broadcast(placed), "model_name")
+        .groupBy("batch", "feature")
+        .agg(*(F.expr(f"max(if(slot = {n}, weight, null)) as weight_{n}") for n in columns))
     )
-    listed = instances.select(*identity.columns, F.explode_outer("features").alias("feature"))
-    sums = (F.expr(f"coalesce(sum({c}), 0) as {c}") for c in columns.values())
-    return lookup(listed, side_by_side, ["feature"]).groupBy(*identity.columns).agg(*sums), scores
-
-
-def ensemble(scores: Sequence[Column], method: str) -> Column:
-    """Combine scores by ``average``, or by ``vote``: +1 for each one above 0, else -1."""
+    small = fits_broadcast(weights)
+    # The join for large models reads its left side twice, so that side is parsed only once.
+    listed = (
+        (instances if small else stage(instances))
+        .withColumn("batch", F.explode(F.sequence(F.lit(0), F.lit(last_batch))))
+        .select(*identity, "batch", F.explode_outer("features").alias("feature"))
+    )
+    keys = ["batch", "feature"]
+    if small:
+        weighted = listed.join(F.broadcast(side_by_side), keys, "left")
+    else:
+        weighted = lookup(listed, side_by_side, keys)
+    sums = F.array(*(F.expr(f"coalesce(sum(weight_{n}), 0)") for n in columns)).alias("scores")
+    batches = weighted.groupBy(*identity, "batch").agg(sums)
+    if last_batch == 0:
+        return batches.drop("batch")
+    joined = F.flatten(F.sort_array(F.collect_list(F.struct("batch", "scores")))["scores"])
+    return batches.groupBy(*identity).agg(F.slice(joined, 1, len(names)).alias("scores"))
+
+
+def ensemble(scores: Column | str, method: str) -> Column:
+    """Combine an array of scores by ``average``, or by ``vote``: +1 for each above 0, else -1."""
     if method == "average":
-        return F.try_divide(sum(scores, F.lit(0.0)), F.lit(len(scores)))
+        return F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.size(scores))
     if method == "vote":
-        return sum((F.when(value > 0, 1.0).otherwise(-1.0) for value in scores), F.lit(0.0))
+        return 2.0 * F.size(F.filter(scores, lambda value: value > 0)) - F.size(scores)
     raise ValueError(f"method must be one of {ENSEMBLE_METHODS}, not {method!r}")
 
 
@@ -78,16 +92,16 @@ def classify(
     instances: DataFrame, weights: DataFrame, names: Sequence[str], method: str = "average"
 ) -> DataFrame:
     """Replace ``features`` by the ``score`` and ``label`` of one model or an ensemble."""
-    scored, scores = score(instances, weights, names)
-    joint = ensemble([scores[name] for name in names], method)
-    identity = instances.drop("features").columns
-    return scored.select(*identity, joint.alias("score"), verdict(joint).alias("label"))
+    scored = score(instances, weights, names).withColumn("score", ensemble("scores", method))
+    return scored.drop("scores").withColumn("label", verdict(F.col("score")))
 
 
-def one_row_each(scores: Mapping[str, Column], name: str = "model_name") -> Column:
-    """A generator that turns named score columns into rows of ``name, score``."""
-    named = F.map_from_arrays(F.lit(list(scores)), F.array(*scores.values()))
-    return F.explode(named.cast("map<string, double>")).alias(name, "score")
+def one_row_each(
+    names: Sequence[str], scores: Column | str = "scores", key: str = "model_name"
+) -> Column:
+    """A generator that turns an array of scores into rows of ``key``, the name, and ``score``."""
+    named = F.arrays_zip(F.lit(list(names)).cast("array<string>"), scores)
+    return F.inline(named).alias(key, "score")
 
 
 def feature_statistics(instances: DataFrame, weights: DataFrame) -> DataFrame:

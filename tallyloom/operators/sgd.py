@@ -2,38 +2,37 @@
 
 Instances are cut into shards of a fixed size. In each pass every shard runs plain stochastic
 gradient descent from the common weights, and the shards' changes are then mixed feature by feature
-(McDonald, Hall and Mann, NAACL 2010). Weights are broadcast if they are few enough. Otherwise they
-stay in a table and are joined to the shards, so a model need not fit on one machine either.
+(McDonald, Hall and Mann, NAACL 2010). Weights stay in a table and are joined to the shards, so a
+model need not fit on one machine either. Changes are summed exactly, which makes the weights the
+same to the last bit on any number of tasks.
 """
 
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 from functools import partial
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import task_count
 from tallyloom.functions.numeric import CERTAIN_MARGIN, repeatable_sum
-from tallyloom.operators import sgd_pass
+from tallyloom.operators import sgd_pass, skew
 from tallyloom.operators.ordering import number_rows
 from tallyloom.operators.sgd_pass import MOVES, Descent
-from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
 
 MIXING_RULES = ("curvature", "mean")
 
-# The most weights that are broadcast: a dozen models over a million features, or 96 MB a pass.
-MAX_BROADCAST_WEIGHTS = 12_000_000
-# If the tasks could report more moves than this, the cluster sums them before they are collected.
-MAX_COLLECTED_MOVES = 8_000_000
-# A task streams its shards but reports each weight once, so large tasks mean less to sum.
 MAX_INSTANCES_PER_TASK = 50_000
+# Weights are written out after this many passes, which bounds the work that a lost executor costs.
+PASSES_PER_SAVE = 5
 
 _SHARD = ["model_name", "shard"]
 _WEIGHT = ["model_name", "feature"]
-_MOVES_SCHEMA = ", ".join(f"{name} double" for name in MOVES)
+_MOVES_SCHEMA = "model_name string, feature bigint, " + ", ".join(
+    f"{name} double" for name in ("weight", *MOVES)
+)
 
 
 @dataclass(frozen=True)
@@ -68,7 +67,8 @@ class Training:
             raise ValueError("rate, passes and shard_size must be positive, and seed not negative")
 
 
-def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
+def _packed_shards(instances: DataFrame, training: Training) -> tuple[DataFrame, int]:
+    """One row per shard, laid out for joins, and the number of tasks that hold them."""
     needed = instances.select("model_name", "line_id", "label", "features")
     sizes = stage(needed.groupBy("model_name").count())
     n_shards = F.ceil(F.col("count") / training.shard_size)
@@ -79,14 +79,15 @@ def _packed_shards(instances: DataFrame, training: Training) -> DataFrame:
         shard = F.pmod(F.xxhash64(F.lit(training.seed), "model_name", "line_id"), n_shards)
     (n_instances,) = sizes.selectExpr("coalesce(sum(count), 0)").first()
     tasks = task_count(sizes.sparkSession, n_instances, training.shard_size, MAX_INSTANCES_PER_TASK)
-    return (
-        lookup(needed, sizes, ["model_name"])
+    packed = (
+        skew.lookup(needed, sizes, ["model_name"])
         .withColumns({"shard": shard, "n_shards": n_shards})
         .repartition(tasks, *_SHARD)
         .groupBy(*_SHARD)
         .applyInArrow(sgd_pass.pack, sgd_pass.SHARD_SCHEMA)
         .where("size(features) > 0")
     )
+    return packed.repartition(tasks, *_SHARD).sortWithinPartitions(*_SHARD), tasks
 
 
 def _descents(training: Training) -> list[Descent]:
@@ -103,53 +104,48 @@ def _descents(training: Training) -> list[Descent]:
     ]
 
 
-def _summed(moves: DataFrame) -> DataFrame:
+def _mixed(moves: DataFrame) -> DataFrame:
+    """The new weights, from the sums of all shards' moves.
+
+    A shard with curvature ``h`` covers about ``1 - exp(-h)`` of the way to the optimum, and all
+    shards in sequence would cover ``1 - exp(-sum(h))``. Scaling by their ratio adds up the changes
+    of rare features, and averages those of features that every shard settles by itself.
+    """
     sums = (repeatable_sum(F.col(name)).alias(name) for name in MOVES)
-    return moves.groupBy(*moves.drop(*MOVES).columns).agg(*sums)
-
-
-def _train_by_broadcast(shards: DataFrame, weights: DataFrame, training: Training) -> DataFrame:
-    spark = shards.sparkSession
-    table = weights.toArrow().sort_by([(key, "ascending") for key in _WEIGHT])
-    features, values = table["feature"].to_numpy(), table["weight"].to_numpy()
-    layout, first = {}, 0
-    for model in table["model_name"].value_counts().to_pylist():
-        layout[model["values"]] = first, features[first : first + model["counts"]]
-        first += model["counts"]
-    slots = spark.sparkContext.broadcast(layout)
-    few_moves = shards.rdd.getNumPartitions() * len(values) <= MAX_COLLECTED_MOVES
-
-    for descent in _descents(training):
-        current = spark.sparkContext.broadcast(values)
-        task = partial(sgd_pass.moves_from_broadcast, descent=descent, slots=slots, weights=current)
-        by_task = shards.mapInArrow(task, f"slot bigint, {_MOVES_SCHEMA}")
-        moves = (by_task if few_moves else _summed(by_task)).toArrow()
-        totals = (np.bincount(moves["slot"], moves[name], len(values)) for name in MOVES)
-        values = sgd_pass.mix(values, *totals)
-        current.destroy()
-    slots.destroy()
-    return stage(spark.createDataFrame(table.select(_WEIGHT).append_column("weight", [values])))
-
-
-def _train_by_joins(shards: DataFrame, weights: DataFrame, training: Training) -> DataFrame:
-    mix = sgd_pass.mix
-
-    @F.pandas_udf("double")
-    def mixed(sums: pd.DataFrame) -> pd.Series:
-        return pd.Series(mix(*sums.to_numpy().T))
-
-    wanted = shards.select(*_SHARD, F.explode("features").alias("feature"))
-    in_feature_order = F.sort_array(F.collect_list(F.struct("feature", "weight")))["weight"]
-    for descent in _descents(training):
-        found = lookup(wanted, weights, _WEIGHT)
-        starts = found.groupBy(*_SHARD).agg(in_feature_order.alias("weights"))
-        moves = shards.join(starts.hint("merge"), _SHARD).mapInArrow(
-            partial(sgd_pass.moves_from_joined, descent=descent),
-            f"model_name string, feature bigint, weight double, {_MOVES_SCHEMA}",
-        )
-        weight = mixed(F.struct("weight", *MOVES)).alias("weight")
-        weights = stage(_summed(moves).select(*_WEIGHT, weight))
-    return weights
+    scale = "if(reach > 0, -expm1(-curvature) / reach, 1)"
+    summed = moves.groupBy(*_WEIGHT).agg(F.first("weight").alias("weight"), *sums)
+    return summed.selectExpr(*_WEIGHT, f"weight + change * {scale} as weight")
+
+
+@contextmanager
+def _routing(shards: DataFrame, tasks: int) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A function that gives every shard the ``weights`` of its features; 0 for unknown ones.
+
+    Which shard needs which weight, and which weights are hot, is worked out once and cached in
+    join order. A pass then moves only weights, never instances.
+    """
+    shards = shards.persist()
+    routes = shards.select(*_SHARD, F.posexplode("features").alias("place", "feature"))
+    try:
+        hot, keys = None, _WEIGHT
+        if shards.count() > skew.ROWS_PER_SALT:
+            hot = stage(skew.heaviest(routes.groupBy(*_WEIGHT).count(), _WEIGHT, "count"))
+            routes, keys = skew.scatter(routes, hot, _WEIGHT), [*_WEIGHT, skew.SALT]
+        routes = routes.repartition(*keys).sortWithinPartitions(*keys).persist()
+        # Only a filled cache tells the planner how it is partitioned.
+        routes.count()
+        entry = F.expr("struct(place, coalesce(weight, 0) as weight)")
+        in_order = F.sort_array(F.collect_list(entry))["weight"].alias("weights")
+
+        def deliver(weights: DataFrame) -> DataFrame:
+            offered = weights if hot is None else skew.replicate(weights, hot, _WEIGHT)
+            found = routes.join(offered.hint("merge"), keys, "left").repartition(tasks, *_SHARD)
+            return shards.join(found.groupBy(*_SHARD).agg(in_order).hint("merge"), _SHARD)
+
+        yield deliver
+    finally:
+        routes.unpersist()
+        shards.unpersist()
 
 
 def train(instances: DataFrame, training: Training, initial: DataFrame | None = None) -> DataFrame:
@@ -159,15 +155,13 @@ def train(instances: DataFrame, training: Training, initial: DataFrame | None =
     ``model_name, feature, weight`` for every feature that occurs in them. Training starts from
     the ``initial`` weights, or from zero.
     """
-    shards = _packed_shards(instances, training).persist()
-    try:
-        used = shards.select("model_name", F.explode("features").alias("feature")).distinct()
-        if initial is None:
-            weights = stage(used.withColumn("weight", F.lit(0.0)))
-        else:
-            weights = stage(used.join(initial, _WEIGHT, "left").fillna(0.0, ["weight"]))
-        if weights.count() <= MAX_BROADCAST_WEIGHTS:
-            return _train_by_broadcast(shards, weights, training)
-        return _train_by_joins(shards, weights, training)
-    finally:
-        shards.unpersist()
+    shards, tasks = _packed_shards(instances, training)
+    weights = initial
+    with _routing(shards, tasks) as deliver:
+        at_zero = shards.withColumn("weights", F.array_repeat(F.lit(0.0), F.size("features")))
+        for number, descent in enumerate(_descents(training), 1):
+            started = at_zero if weights is None else deliver(weights)
+            weights = _mixed(started.mapInArrow(partial(sgd_pass.moves, descent), _MOVES_SCHEMA))
+            if number % PASSES_PER_SAVE == 0 or number == training.passes:
+                weights = stage(weights)
+    return weights

@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, cloudpickle
+from pyspark import cloudpickle
 
 # Tasks receive this module with their closure, so executors need not have the package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -77,46 +77,11 @@ def descend(
     return np.stack([weights - start, curvature, -np.expm1(-curvature)])
 
 
-def mix(
-    start: np.ndarray, change: np.ndarray, curvature: np.ndarray, reach: np.ndarray
-) -> np.ndarray:
-    """The new weights, from the sums of all shards' moves.
-
-    A shard with curvature ``h`` covers about ``1 - exp(-h)`` of the way to the optimum, and all
-    shards in sequence would cover ``1 - exp(-sum(h))``. Scaling by their ratio adds up the changes
-    of rare features, and averages those of features that every shard settles by itself.
-    """
-    in_sequence = -np.expm1(-curvature)
-    return start + change * np.divide(in_sequence, reach, out=np.ones(len(start)), where=reach > 0)
-
-
-def _shards(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.StructScalar]:
+def moves(descent: Descent, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The moves of shards that bring their starting ``weights``, by model and feature."""
     for batch in batches:
-        yield from batch.to_struct_array()
-
-
-def moves_from_broadcast(
-    batches: Iterable[pa.RecordBatch], descent: Descent, slots: Broadcast, weights: Broadcast
-) -> Iterator[pa.RecordBatch]:
-    """The summed moves of a task's shards, by ``slot`` in the broadcast weight vector.
-
-    ``slots`` maps each model to its first slot and its features in ascending order.
-    """
-    totals = np.zeros((len(MOVES), len(weights.value)))
-    for shard in _shards(batches):
-        first, features = slots.value[shard["model_name"].as_py()]
-        used = first + np.searchsorted(features, shard["features"].values.to_numpy())
-        totals[:, used] += descent(shard, weights.value[used])
-    moved = np.flatnonzero(totals.any(axis=0))
-    yield pa.record_batch([moved, *totals[:, moved]], ["slot", *MOVES])
-
-
-def moves_from_joined(
-    batches: Iterable[pa.RecordBatch], descent: Descent
-) -> Iterator[pa.RecordBatch]:
-    """The moves of shards that bring their own ``weights``, by model and feature."""
-    for shard in _shards(batches):
-        start = shard["weights"].values.to_numpy()
-        keys = [pa.repeat(shard["model_name"], len(start)), shard["features"].values]
-        names = ["model_name", "feature", "weight", *MOVES]
-        yield pa.record_batch([*keys, start, *descent(shard, start)], names)
+        for shard in batch.to_struct_array():
+            start = shard["weights"].values.to_numpy()
+            keys = [pa.repeat(shard["model_name"], len(start)), shard["features"].values]
+            names = ["model_name", "feature", "weight", *MOVES]
+            yield pa.record_batch([*keys, start, *descent(shard, start)], names)

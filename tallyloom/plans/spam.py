@@ -5,18 +5,16 @@ listed features, and calls it spam if that is above 0.
 """
 
 from collections.abc import Sequence
-from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyloom.concurrency import map_concurrently
 from tallyloom.functions.numeric import score_text
 from tallyloom.operators import scoring, sgd
 from tallyloom.operators.sgd import Training
 from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source, load, spread
-from tallyloom.sources.reports import warn_about
+from tallyloom.sources.reports import RunReport
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder, scratch, stage
 
@@ -34,16 +32,20 @@ __all__ = [
 HELD_OUT = "test"
 
 
-def _report_bad_features(lines: DataFrame) -> None:
-    warn_about(lines.select("line_id"), "lines are skipped for a feature that is no integer")
+def _report_skipped(skipped: DataFrame, output: str) -> None:
+    problem = "lines are skipped for a feature that is no integer"
+    RunReport(skipped.sparkSession, output).problems("bad_features", skipped, problem)
 
 
-def load_instances(spark: SparkSession, source: Source, report: bool = False) -> DataFrame:
-    """The well-formed instances of all data sets; ``report`` logs lines with a bad feature."""
-    lines = load(spark, source, "spam_instances")
-    if report:
-        _report_bad_features(spam_files.bad_feature_lines(lines))
-    return spam_files.parse_instances(spread(lines))
+def report_bad_features(spark: SparkSession, source: Source, output: str) -> None:
+    """Put all lines with a feature that is no integer into the run report of ``output``."""
+    lines = spam_files.bad_feature_lines(load(spark, source, "spam_instances"))
+    _report_skipped(lines.select("line_id", "line"), output)
+
+
+def load_instances(spark: SparkSession, source: Source) -> DataFrame:
+    """The well-formed instances of all data sets."""
+    return spam_files.parse_instances(spread(load(spark, source, "spam_instances")))
 
 
 @scratch()
@@ -77,17 +79,6 @@ def train_per_dataset(instances: DataFrame, training: Training) -> DataFrame:
     return sgd.train(usable.withColumnRenamed("dataset", "model_name"), training)
 
 
-def store_models(weights: DataFrame, names: Sequence[str], output: str) -> dict[str, str]:
-    """Write each named model to a folder of its own under ``output``; return those by name."""
-    folders = {name: f"{output}/model_{quote(name, safe='')}" for name in names}
-
-    def store(name: str) -> None:
-        spam_files.write_model(weights.where(F.col("model_name") == name), folders[name])
-
-    map_concurrently(weights.sparkSession, store, names)
-    return folders
-
-
 def spam_train(
     spark: SparkSession,
     source: Source,
@@ -99,10 +90,15 @@ def spam_train(
     seed: int = Training.seed,
     shard_size: int = Training.shard_size,
 ) -> DataFrame:
-    """Train a logistic model on each training set and store it in ``model_<dataset>/``."""
+    """Train a logistic model on each training set and store it in ``model_name=<dataset>/``.
+
+    The models replace all earlier ones in ``output``.
+    """
+    output = output or new_folder(spark, "models")
     training = Training(rate, passes, shuffle, seed, shard_size)
-    weights = train_per_dataset(load_instances(spark, source, report=True), training)
-    store_models(weights, scoring.model_names(weights), output or new_folder(spark, "models"))
+    weights = train_per_dataset(load_instances(spark, source), training)
+    spam_files.write_model_set(weights, output)
+    report_bad_features(spark, source, output)
     return weights.withColumnRenamed("model_name", "dataset")
 
 
@@ -125,13 +121,12 @@ def spam_score(spark: SparkSession, source: Source, *, output: str | None = None
     weights = load(spark, source, "spam_weights")
     lines = spam_files.parse_all_lines(spread(load(spark, source, "spam_instances")))
     # Bad lines ride along, so that reporting them takes no second pass over the input.
-    pages = lines.select("line_id", "docid", "status", "features")
-    scored, scores = scoring.score(pages, weights, scoring.model_names(weights))
-    scored = stage(scored)
-    _report_bad_features(scored.where("status = 'bad_feature'"))
+    pages = lines.select("line_id", "docid", "status", "bad_line", "features")
+    names = scoring.model_names(weights)
+    scored = stage(scoring.score(pages, weights, names))
     predictions = (
         scored.where("status = 'ok'")
-        .select("line_id", "docid", scoring.one_row_each(scores))
+        .select("line_id", "docid", scoring.one_row_each(names))
         .select(
             "model_name",
             "line_id",
@@ -143,6 +138,8 @@ def spam_score(spark: SparkSession, source: Source, *, output: str | None = None
     )
     output = output or new_folder(spark, "predictions")
     spam_files.write_predictions(predictions, output, by="model_name")
+    skipped = scored.where("status = 'bad_feature'").selectExpr("line_id", "bad_line as line")
+    _report_skipped(skipped, output)
     return predictions
 
 

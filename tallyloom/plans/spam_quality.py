@@ -4,9 +4,10 @@ A case is an instance whose docid was judged; the instance's own label plays no
 says otherwise, a page counts as spam if any judgment says so.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import rounded_score
@@ -15,13 +16,16 @@ from tallyloom.operators.sgd import Training
 from tallyloom.operators.skew import lookup
 from tallyloom.plans.spam import HELD_OUT, load_instances, spam_score, train_per_dataset
 from tallyloom.sources import spam_files
+from tallyloom.sources.filesystem import require_paths
 from tallyloom.sources.inputs import Source, load
-from tallyloom.sources.reports import warn_about
-from tallyloom.workspace import new_folder, stage
+from tallyloom.sources.reports import RunReport, write_report
+from tallyloom.sources.text_files import read_lines
+from tallyloom.workspace import new_folder, scratch, stage
 
 __all__ = [
     "spam_judgments_resolve",
     "spam_roc_auc",
+    "evaluate_prediction_folders",
     "approx_roc_auc",
     "spam_cross_auc",
     "spam_holdout_auc",
@@ -30,6 +34,8 @@ __all__ = [
     "spam_calibration",
 ]
 
+NamedPaths = Mapping[str, str] | Sequence[tuple[str, str]]
+
 
 def spam_judgments_resolve(spark: SparkSession, source: Source) -> DataFrame:
     """Reduce raw judgment lines to one label per page, and flag the pages with a conflict."""
@@ -42,8 +48,8 @@ def _judged_scores(
     source: Source,
     dataset: str | None = None,
     weights: DataFrame | None = None,
-) -> tuple[DataFrame, dict[str, Column]]:
-    """The judged instances with their ``dataset`` and ``label``, and each model's score column."""
+) -> tuple[DataFrame, list[str]]:
+    """The judged instances with their ``dataset``, ``label`` and ``scores``, and the models."""
     if weights is None:
         weights = load(spark, source, "spam_weights")
     instances = load_instances(spark, source).drop("label")
@@ -51,12 +57,13 @@ def _judged_scores(
         instances = instances.where(F.col("dataset") == dataset)
     labels = spam_judgments_resolve(spark, source).select("docid", "label")
     # Scoring comes first, so that a join too large to broadcast moves no feature lists.
-    scored, scores = scoring.score(instances, weights, scoring.model_names(weights))
-    return lookup(stage(scored), labels, ["docid"], "inner"), scores
+    names = scoring.model_names(weights)
+    scored = stage(scoring.score(instances, weights, names))
+    return lookup(scored, labels, ["docid"], "inner"), names
 
 
-def _cases(scored: DataFrame, scores: dict[str, Column], name: str = "model_name") -> DataFrame:
-    rows = scored.select("dataset", "label", scoring.one_row_each(scores, name))
+def _cases(scored: DataFrame, names: Sequence[str], key: str = "model_name") -> DataFrame:
+    rows = scored.select("dataset", "label", scoring.one_row_each(names, key=key))
     return evaluation.as_cases(rows)
 
 
@@ -64,44 +71,132 @@ def _for_every_model(areas: DataFrame, names: Sequence[str]) -> DataFrame:
     return evaluation.with_all_keys(areas, "model_name", names, ["n_positive", "n_negative"])
 
 
+def _checked_paths(spark: SparkSession, what: str, named: NamedPaths) -> dict[str, str]:
+    paths = dict(named)
+    if not paths or len(paths) < len(named):
+        raise ValueError(f"Give at least one set of {what}, and no name twice: {named}")
+    require_paths(spark, what, *paths.values())
+    return paths
+
+
+def _read_named_predictions(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
+    parts = (
+        spam_files.read_predictions(spark, path).withColumn("model_name", F.lit(name))
+        for name, path in folders.items()
+    )
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _per_judgment(repeats: DataFrame, verdicts: DataFrame) -> DataFrame:
+    """Counted predictions with their ``positives`` and ``negatives``; null where not judged."""
+    return lookup(repeats, verdicts.drop("label"), ["docid"]).selectExpr(
+        "model_name",
+        "score",
+        "count",
+        "count * n_positive as positives",
+        "count * (n_judgments - n_positive) as negatives",
+    )
+
+
+def _areas(cases: DataFrame, names: Sequence[str]) -> DataFrame:
+    """Each model's case counts and area, which is 0 without cases."""
+    areas = evaluation.roc_auc(cases.where("positives is not null").drop("count"), ["model_name"])
+    area = F.expr("if(n_positive + n_negative = 0, 0D, auc)")
+    return _for_every_model(areas, names).withColumn("auc", area)
+
+
 def spam_roc_auc(
-    spark: SparkSession, source: Source, *, predictions: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    predictions: str | None = None,
+    named: NamedPaths | None = None,
+    output: str | None = None,
 ) -> DataFrame:
     """Evaluate prediction files by ROC-AUC, with every judgment of a page as a case of its own.
 
-    ``predictions`` is the output of ``spam_score``; without it, that job runs first. A model none
-    of whose docids was judged gets an area of 0, and a warning.
+    ``predictions`` is the output of ``spam_score``. ``named`` gives any other prediction folders,
+    such as those of ensembles, by name. With neither, ``spam_score`` runs first. A model none of
+    whose docids was judged gets an area of 0, and a warning in the run report in ``output``.
     """
-    stored = predictions or new_folder(spark, "predictions")
-    if predictions is None:
+    if named:
+        folders = _checked_paths(spark, "predictions", named)
+        lines, names = _read_named_predictions(spark, folders), list(folders)
+    elif predictions:
+        lines = spam_files.read_predictions(spark, predictions, by="model_name")
+        names = [row.model_name for row in lines.select("model_name").distinct().collect()]
+        if None in names:
+            raise ValueError(f"{predictions} has files outside model_name=<name>/; use named")
+    else:
+        stored = new_folder(spark, "predictions")
         spam_score(spark, source, output=stored)
-    lines = spam_files.read_predictions(spark, stored, by="model_name")
-    names = scoring.model_names(lines if predictions else load(spark, source, "spam_weights"))
-    verdicts = spam_judgments_resolve(spark, source).select("docid", "n_judgments", "n_positive")
+        lines = spam_files.read_predictions(spark, stored, by="model_name")
+        names = scoring.model_names(load(spark, source, "spam_weights"))
     repeats = lines.groupBy("model_name", "docid", "score").count()
-    cases = lookup(repeats, verdicts, ["docid"], "inner").selectExpr(
-        "model_name",
-        "score",
-        "count * n_positive as positives",
-        "count * (n_judgments - n_positive) as negatives",
+    areas = stage(_areas(_per_judgment(repeats, spam_judgments_resolve(spark, source)), names))
+    unmatched = areas.where("n_positive + n_negative = 0").select("model_name")
+    report = RunReport(spark, output or new_folder(spark, "roc_auc"))
+    report.problems("unmatched", unmatched, "models have no judged docid")
+    return areas
+
+
+@scratch()
+def evaluate_prediction_folders(
+    spark: SparkSession,
+    predictions: NamedPaths,
+    *,
+    labels: NamedPaths,
+    output: str | None = None,
+) -> DataFrame:
+    """Evaluate any named prediction folders against any named label files by ROC-AUC.
+
+    Every prediction and label line with the same docid are one case. The report has a row for each
+    pair of names, and also counts the predictions that found no label.
+    """
+    output = output or new_folder(spark, "evaluation")
+    folders = _checked_paths(spark, "predictions", predictions)
+    label_files = _checked_paths(spark, "labels", labels)
+    lines = _read_named_predictions(spark, folders)
+    repeats = stage(lines.groupBy("model_name", "docid", "score").count())
+
+    def evaluate(label_set: str) -> DataFrame:
+        judgments = spam_files.parse_judgments(read_lines(spark, label_files[label_set]))
+        cases = stage(_per_judgment(repeats, evaluation.resolve_judgments(judgments)))
+        counts = cases.groupBy("model_name").agg(
+            F.expr("sum(count) as n_predictions"),
+            F.expr("sum(if(positives is null, count, 0)) as n_unmatched"),
+        )
+        return (
+            _areas(cases, list(folders))
+            .join(counts, "model_name", "left")
+            .fillna(0, ["n_predictions", "n_unmatched"])
+            .withColumns({"prediction_set": F.col("model_name"), "label_set": F.lit(label_set)})
+        )
+
+    names = ["prediction_set", "label_set"]
+    rows = reduce(DataFrame.unionByName, map(evaluate, label_files)).select(
+        *names, "n_predictions", "n_unmatched", "n_positive", "n_negative", "auc"
     )
-    areas = stage(_for_every_model(evaluation.roc_auc(cases, ["model_name"]), names))
-    unmatched = F.expr("n_positive + n_negative = 0")
-    warn_about(areas.where(unmatched).select("model_name"), "models have no judged docid")
-    return areas.withColumn("auc", F.when(unmatched, 0.0).otherwise(F.col("auc")))
+    stored = write_report(rows.repartition(1).sortWithinPartitions(*names), output)
+    unmatched = stored.where("n_positive + n_negative = 0").select(*names)
+    RunReport(spark, output).problems("unmatched", unmatched, "pairs of sets share no docid")
+    return stored
 
 
 def approx_roc_auc(spark: SparkSession, source: Source, *, error: float = 0.002) -> DataFrame:
     """Estimate each model's ROC-AUC within ``error``, without sorting the predictions."""
-    scored, scores = _judged_scores(spark, source)
-    areas = evaluation.approximate_roc_auc(_cases(scored, scores), ["model_name"], error)
-    return _for_every_model(areas, list(scores))
-
-
-def _cases_with_ensembles(scored: DataFrame, scores: dict[str, Column]) -> DataFrame:
-    members = list(scores.values())
-    ensembles = {method: scoring.ensemble(members, method) for method in scoring.ENSEMBLE_METHODS}
-    return _cases(scored, scores | ensembles, "scorer")
+    scored, names = _judged_scores(spark, source)
+    areas = evaluation.approximate_roc_auc(_cases(scored, names), ["model_name"], error)
+    return _for_every_model(areas, names)
+
+
+def _cases_with_ensembles(scored: DataFrame, names: Sequence[str]) -> DataFrame:
+    methods = scoring.ENSEMBLE_METHODS
+    if clashing := sorted(set(names) & set(methods)):
+        raise ValueError(f"Rename the models {clashing}: the ensembles go by these names")
+    joint = F.array(*(scoring.ensemble("scores", method) for method in methods))
+    extended = scored.withColumn("scores", F.concat("scores", joint))
+    return _cases(extended, [*names, *methods], "scorer")
 
 
 def spam_cross_auc(spark: SparkSession, source: Source) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tallyloom.operators import evaluation, scoring, sgd
 from tallyloom.operators.sgd import Training
-from tallyloom.plans.spam import load_instances, store_models, train_per_dataset
+from tallyloom.plans.spam import load_instances, report_bad_features, train_per_dataset
 from tallyloom.sources import spam_files
 from tallyloom.sources.inputs import Source
 from tallyloom.sources.reports import write_report
@@ -40,19 +40,21 @@ def spam_experiment_run(
     ``metrics/`` in place of earlier output.
     """
     output = output or new_folder(spark, "spam_experiment")
-    datasets = list(dict.fromkeys([x, y, z]))
-    instances = load_instances(spark, source, report=True).where(F.col("dataset").isin(datasets))
+    instances = load_instances(spark, source).where(F.col("dataset").isin(x, y, z))
+    report_bad_features(spark, source, output)
     trained = train_per_dataset(instances, Training(rate, passes))
-    weights = spam_files.read_models(spark, store_models(trained, datasets, f"{output}/models"))
+    spam_files.write_model_set(trained, f"{output}/models")
+    weights = spam_files.read_model_set(spark, f"{output}/models")
 
     pages = instances.where(F.col("dataset") == x).drop("dataset")
-    scored, scores = scoring.score(pages, weights, scoring.chosen_models(weights, datasets))
+    scored = scoring.score(pages, weights, scoring.chosen_models(weights, [x, y, z]))
     experiments = {
-        "x_on_x": scores[x],
-        "z_on_x": scores[z],
-        "vote_xy_on_x": scoring.ensemble([scores[x], scores[y]], "vote"),
+        "x_on_x": F.get("scores", 0),
+        "z_on_x": F.get("scores", 2),
+        "vote_xy_on_x": scoring.ensemble(F.slice("scores", 1, 2), "vote"),
     }
-    per_experiment = scoring.one_row_each(experiments, "experiment")
+    scores = F.array(*experiments.values())
+    per_experiment = scoring.one_row_each(list(experiments), scores, "experiment")
     results = stage(scored).select("docid", "label", per_experiment)
     predictions = results.withColumn("label", scoring.verdict(F.col("score")))
     spam_files.write_predictions(predictions, f"{output}/predictions", by="experiment")
@@ -85,8 +87,8 @@ def spam_shuffle_study(
     )
     weights = sgd.train(copies, Training(rate, passes, shuffle=True, seed=seed))
     pages = instances.where(F.col("dataset") == (test_dataset or dataset))
-    scored, scores = scoring.score(pages.select("line_id", "label", "features"), weights, names)
-    results = scored.select("label", scoring.one_row_each(scores, "trial"))
+    scored = scoring.score(pages.select("line_id", "label", "features"), weights, names)
+    results = scored.select("label", scoring.one_row_each(names, key="trial"))
     outcome = F.struct(F.col("trial").cast("int").alias("trial"), "n_instances", "auc")
     summary = _own_label_areas(results, "trial", names).agg(
         F.sort_array(F.collect_list(outcome)).alias("trials"),

@@ -45,8 +45,12 @@ def parse_instances(lines: DataFrame) -> DataFrame:
 
 
 def parse_all_lines(lines: DataFrame) -> DataFrame:
-    """Like ``parse_instances``, but every line stays; only ``status`` ``ok`` marks an instance."""
-    return _split(_with_status(lines))
+    """Like ``parse_instances``, but every line stays; only ``status`` ``ok`` marks an instance.
+
+    ``bad_line`` keeps the text of a line with a bad feature.
+    """
+    bad_line = F.when(F.col("status") == "bad_feature", F.col("line"))
+    return _split(_with_status(lines).withColumn("bad_line", bad_line))
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
@@ -80,9 +84,20 @@ def read_instance_lines(spark: SparkSession, datasets: Mapping[str, str]) -> Dat
     return reduce(DataFrame.unionByName, parts)
 
 
-def write_model(weights: DataFrame, path: str) -> None:
-    """Write ``feature<TAB>weight`` lines, sorted by feature, in place of earlier output."""
-    write_lines(weights.orderBy("feature"), F.concat_ws("\t", "feature", "weight"), path)
+def write_model_set(weights: DataFrame, path: str) -> None:
+    """Write each model to ``model_name=<name>/`` as ``feature<TAB>weight`` lines by feature.
+
+    The set replaces all models that were there before.
+    """
+    line = F.concat_ws("\t", "feature", "weight")
+    write_lines(weights.orderBy("model_name", "feature"), line, path, by="model_name")
+
+
+def read_model_set(spark: SparkSession, path: str) -> DataFrame:
+    """``model_name, feature, weight`` of all models that ``write_model_set`` wrote."""
+    weight = F.from_csv("line", MODEL_SCHEMA, {"sep": "\t", "mode": "FAILFAST"}).alias("weight")
+    models = read_lines(spark, path).select(folder_value("model_name").alias("model_name"), weight)
+    return models.select("model_name", "weight.*")
 
 
 def read_models(spark: SparkSession, folders: Mapping[str, str]) -> DataFrame:
@@ -101,9 +116,7 @@ def write_predictions(predictions: DataFrame, path: str, by: str | None = None)
 
     With ``by``, each value of that column gets a folder ``<by>=<value>`` of its own.
     """
-    folders = [by] if by else []
-    line = F.concat_ws(",", "docid", score_text("score"), "label").alias("value")
-    predictions.select(line, *folders).write.mode("overwrite").partitionBy(*folders).text(path)
+    write_lines(predictions, F.concat_ws(",", "docid", score_text("score"), "label"), path, by)
 
 
 def read_predictions(spark: SparkSession, path: str, by: str | None = None) -> DataFrame:

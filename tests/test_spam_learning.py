@@ -14,7 +14,7 @@ from tallyloom.plans import spam, spam_quality, spam_studies
 from tallyloom.sources.tables import from_rows
 from tallyloom.streaming import backfill
 from tests import brute_force
-from tests.building import lines_in
+from tests.building import lines_in, numbered
 from tests.comparing import assert_same_rows, rows_of
 
 
@@ -42,7 +42,7 @@ def test_two_steps_by_hand_from_a_text_file(spark, tmp_path):
     (tmp_path / "pages.txt").write_text("d1 spam 1 2\nd2 ham 2 3\n")
     source = Inputs(instances={"pages": str(tmp_path / "pages.txt")})
     spam.spam_train(spark, source, output=str(tmp_path / "out"), passes=1)
-    stored = [line.split("\t") for line in lines_in(tmp_path / "out/model_pages")]
+    stored = [line.split("\t") for line in lines_in(tmp_path / "out/model_name=pages")]
     assert [feature for feature, _ in stored] == ["1", "2", "3"]
     assert [float(weight) for _, weight in stored] == pytest.approx([0.001, -5e-7, -0.0010005])
 
@@ -60,22 +60,50 @@ def test_averaged_shards_on_the_sample(spark, medium):
     assert_same_rows(spam.spam_sgd_sharded(spark, medium), expected_weights(medium, 256, 10))
 
 
-@pytest.mark.parametrize("limit", ["MAX_COLLECTED_MOVES", "MAX_BROADCAST_WEIGHTS"])
-def test_averaged_shards_beyond_each_size_limit(spark, odd, as_if_large, monkeypatch, limit):
-    monkeypatch.setattr(sgd, limit, 0)
+def test_averaged_shards_with_hot_features(spark, odd, as_if_large):
     trained = spam.spam_sgd_sharded(spark, odd, shard_size=1, passes=2)
     assert_same_rows(trained, expected_weights(odd, 1, 2))
 
 
-def test_shuffled_training_depends_on_the_seed_alone(spark, small, monkeypatch):
+def test_weights_depend_on_the_seed_but_not_on_the_tasks(spark, small, request, monkeypatch):
     def train(seed):
-        weights = spam.spam_train(spark, small, passes=2, shuffle=True, seed=seed, shard_size=8)
+        weights = spam.spam_train(spark, small, passes=3, shuffle=True, seed=seed, shard_size=8)
         return rows_of(weights)
 
-    by_broadcast = train(1)
-    assert by_broadcast == train(1) != train(2)
-    monkeypatch.setattr(sgd, "MAX_BROADCAST_WEIGHTS", 0)
-    assert_same_rows(train(1), by_broadcast)
+    to_the_bit = train(1)
+    assert train(2) != to_the_bit
+    monkeypatch.setattr(sgd, "MAX_INSTANCES_PER_TASK", 5)
+    request.getfixturevalue("as_if_large")
+    assert train(1) == to_the_bit
+
+
+def test_training_again_leaves_no_stale_model(spark, tables, tmp_path):
+    for dataset in ("gone", "kept"):
+        folder = tables(spam_instances=[(1, dataset, "page spam 7")])
+        spam.spam_train(spark, folder, output=str(tmp_path), passes=1)
+    assert [path.name for path in tmp_path.glob("model*")] == ["model_name=kept"]
+
+
+def test_any_number_of_models_scores(spark, tables):
+    weights = [(f"m{n:04}", n % 3, float(n)) for n in range(1_001)]
+    folder = tables(spam_instances=[(1, "set", "page spam 1 1 2")], spam_weights=weights)
+    expected = [(name, weight * [0, 2, 1][feature]) for name, feature, weight in weights]
+    assert_same_rows(spam.spam_score(spark, folder).select("model_name", "score"), expected)
+    average = spam.spam_ensemble_average(spark, folder).first().score
+    assert average == pytest.approx(statistics.mean(score for _, score in expected))
+
+
+def test_the_curve_and_the_area_round_alike(spark, tables):
+    folder = tables(
+        spam_instances=numbered(["junk unknown 1", "fine unknown 2"], "test"),
+        spam_weights=[("vote", 1, 0.000025), ("vote", 2, 0.00002)],
+        spam_judgments=[("f", "junk spam"), ("f", "fine ham")],
+    )
+    assert spam_quality.spam_roc_auc(spark, folder).first().auc == 1
+    curve = spam_quality.spam_roc_curve(spark, folder).select("threshold", "tpr", "fpr")
+    assert_same_rows(curve, [(0.00003, 1.0, 0.0), (0.00002, 1.0, 1.0)])
+    with pytest.raises(ValueError, match="Rename the models"):
+        spam_quality.spam_cross_auc(spark, folder)
 
 
 def test_many_shards_learn_as_well_as_one_on_held_out_pages(spark, medium):
@@ -94,7 +122,7 @@ def test_the_experiment_reports_what_its_stored_models_score(spark, medium, tmp_
     labels = [label for label, _ in pages]
 
     def scores(dataset):
-        stored = (line.split("\t") for line in lines_in(tmp_path / f"models/model_{dataset}"))
+        stored = (line.split("\t") for line in lines_in(tmp_path / f"models/model_name={dataset}"))
         return brute_force.margins({int(f): float(w) for f, w in stored}, pages)
 
     x, y, z = map(scores, ["group_x", "group_y", "group_z"])
