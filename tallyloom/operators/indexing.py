@@ -70,9 +70,13 @@ def with_document_frequency(flat: DataFrame) -> DataFrame:
 
 
 def index_segments(flat: DataFrame) -> DataFrame:
-    """``term, segment, df, postings``: postings lists cut by document range into bounded rows."""
-    segment = F.expr(f"doc_id div {DOCUMENTS_PER_SEGMENT}").alias("segment")
-    return flat.groupBy("term", segment).agg(
+    """``term, segment, df, postings``: postings lists cut by document range into bounded rows.
+
+    The one shuffle is by range, so each partition holds a stretch of the alphabet.
+    """
+    placed = flat.withColumn("segment", F.expr(f"doc_id div {DOCUMENTS_PER_SEGMENT}"))
+    ranged = placed.repartitionByRange("term", "segment")
+    return ranged.groupBy("term", "segment").agg(
         F.count("*").alias("df"),
         F.sort_array(F.collect_list(F.struct("doc_id", "tf"))).alias("postings"),
     )

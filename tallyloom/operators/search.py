@@ -1,11 +1,13 @@
 """Boolean and ranked retrieval: a table of queries joined to flat postings.
 
-Queries are ``query_id, terms``. Terms match exactly, and a term listed twice scores twice.
+Queries are ``query_id, terms``, and searches take their ``query_terms``. Terms match exactly, and a
+term listed twice scores twice.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyloom.functions.text import tokens
 from tallyloom.operators.indexing import with_document_frequency
 from tallyloom.operators.ordering import number_rows, top_per_group
 from tallyloom.operators.skew import lookup
@@ -18,49 +20,98 @@ TIE_DECIMALS = 12
 
 
 def query_terms(queries: DataFrame) -> DataFrame:
-    """``query_id, n_terms, term`` for each listed term."""
-    return queries.select(
-        "query_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")
-    ).where("term is not null")
+    """``query_id, terms, place, term`` for each listed term.
 
+    The table is staged, so that joins know its true size before they broadcast it.
+    """
+    listed = queries.select("query_id", "terms", F.posexplode("terms").alias("place", "term"))
+    return stage(listed.where("term is not null"))
 
-def _matches(flat: DataFrame, queries: DataFrame, weight: Column) -> DataFrame:
+
+def _matches(flat: DataFrame, terms: DataFrame, weight: Column) -> DataFrame:
     """Per query and document with any term: ``score``, and whether the match is ``complete``."""
+    asked = terms.select("term", "query_id", F.size("terms").alias("n_terms"))
     return (
-        lookup(flat, query_terms(queries), ["term"], "inner")
+        lookup(flat, asked, ["term"], "inner")
         .groupBy("query_id", "doc_id")
         .agg(F.sum(weight).alias("score"), (F.count("*") == F.max("n_terms")).alias("complete"))
     )
 
 
-def hits(flat: DataFrame, queries: DataFrame, mode: str) -> DataFrame:
+def rarest_terms(occurrences: DataFrame, terms: DataFrame) -> DataFrame:
+    """For each query, the row of ``query_terms`` whose ``term`` has the fewest occurrences."""
+    counted = lookup(terms, occurrences.groupBy("term").count(), ["term"])
+    rarest = F.min(F.struct("count", "place", "term", "terms")).alias("rarest")
+    per_query = counted.groupBy("query_id").agg(rarest)
+    return stage(per_query.select("query_id", "rarest.*").drop("count"))
+
+
+def _complete_matches(flat: DataFrame, terms: DataFrame) -> DataFrame:
+    """Only the documents with a query's rarest term are asked for its other terms."""
+    flat = stage(flat)
+    candidates = lookup(flat.select("term", "doc_id"), rarest_terms(flat, terms), ["term"], "inner")
+    needed = candidates.select(
+        "query_id", "doc_id", F.size("terms").alias("n_terms"), F.explode("terms").alias("term")
+    )
+    return (
+        needed.join(flat, ["term", "doc_id"])
+        .groupBy("query_id", "doc_id", "n_terms")
+        .agg(F.sum("tf").alias("score"), F.count("*").alias("n_found"))
+        .where("n_found = n_terms")
+    )
+
+
+def hits(flat: DataFrame, terms: DataFrame, mode: str) -> DataFrame:
     """``query_id, doc_id, score`` for the documents with all or any terms, by summed frequency."""
     if mode not in MODES:
         raise ValueError(f"mode must be one of {MODES}, not {mode!r}")
-    matches = _matches(flat, queries, F.col("tf"))
-    return (matches.where("complete") if mode == "and" else matches).drop("complete")
+    found = _complete_matches(flat, terms) if mode == "and" else _matches(flat, terms, F.col("tf"))
+    return found.select("query_id", "doc_id", "score")
 
 
-def search(flat: DataFrame, queries: DataFrame, mode: str) -> DataFrame:
+def search(flat: DataFrame, terms: DataFrame, mode: str) -> DataFrame:
     """All ``hits`` with their ``rank`` from 1, which stays parallel if one query matches most."""
     best_first = [F.desc("score"), "doc_id"]
-    ranked = number_rows(hits(flat, queries, mode), best_first, ["query_id"], name="rank")
+    ranked = number_rows(hits(flat, terms, mode), best_first, ["query_id"], name="rank")
     return ranked.withColumn("rank", F.col("rank") + 1)
 
 
-def search_by_rarity(flat: DataFrame, queries: DataFrame, top: int) -> DataFrame:
+def phrase_occurrences(lines: DataFrame, terms: DataFrame) -> DataFrame:
+    """``query_id, line_id, work_name, token_no`` wherever a query's terms follow each other.
+
+    Each occurrence of a query's rarest term fixes where the phrase would have to start; the other
+    terms are then looked up by line and position.
+    """
+    words = lines.select("line_id", "work_name", F.posexplode(tokens("line")).alias("at", "term"))
+    found = stage(lookup(words, terms.select("term"), ["term"], "left_semi"))
+    starts = lookup(found, rarest_terms(found, terms), ["term"], "inner").selectExpr(
+        "query_id", "line_id", "work_name", "at - place as token_no", "terms"
+    )
+    occurrence = ["query_id", "line_id", "work_name", "token_no"]
+    return (
+        starts.select(*occurrence, F.size("terms").alias("n_terms"), F.posexplode("terms"))
+        .selectExpr(*occurrence, "n_terms", "token_no + pos as at", "col as term")
+        .join(found, ["line_id", "at", "term"], "left_semi")
+        .groupBy(*occurrence, "n_terms")
+        .count()
+        .where("count = n_terms")
+        .select(*occurrence)
+    )
+
+
+def search_by_rarity(flat: DataFrame, terms: DataFrame, top: int) -> DataFrame:
     """``query_id, rank, doc_id, score`` for each query's best hits by summed ``tf / df``."""
-    matches = _matches(with_document_frequency(flat), queries, F.col("tf") / F.col("df"))
+    matches = _matches(with_document_frequency(flat), terms, F.col("tf") / F.col("df"))
     order = [F.round("score", TIE_DECIMALS).desc(), "doc_id"]
     best = top_per_group(matches, ["query_id"], order, top)
     return best.select("query_id", "rank", "doc_id", "score")
 
 
-def search_report(flat: DataFrame, queries: DataFrame, top: int) -> DataFrame:
+def search_report(flat: DataFrame, queries: DataFrame, terms: DataFrame, top: int) -> DataFrame:
     """Each query's hit count and best documents in both modes; rank 0 marks a search without."""
     keys = ["query_id", "mode"]
     mode = F.explode(F.lit(list(MODES)))
-    matches = stage(_matches(flat, queries, F.col("tf")))
+    matches = stage(_matches(flat, terms, F.col("tf")))
     found = matches.withColumn("mode", mode).where("complete or mode = 'or'")
     return (
         queries.select("query_id", mode.alias("mode"))

@@ -1,10 +1,11 @@
-"""Index a corpus and answer saved queries.
+"""Index a corpus and answer queries.
 
 A corpus of lines is cut into documents of ``lines_per_document`` consecutive lines, blank ones
-included, numbered from 0 across all works.
+included, numbered from 0 across all works. Searches answer the saved ``search_queries``, or else
+``terms``: ad-hoc queries numbered from 1, each a string of terms separated by spaces.
 """
 
-import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,7 +14,8 @@ from tallyloom.operators import indexing, search
 from tallyloom.operators.indexing import LINES_PER_DOCUMENT
 from tallyloom.sources.index_files import read_postings, write_index
 from tallyloom.sources.inputs import Source, load, spread
-from tallyloom.sources.reports import write_report
+from tallyloom.sources.reports import RunReport, write_report
+from tallyloom.sources.tables import SCHEMAS, from_rows
 from tallyloom.workspace import new_folder, scratch
 
 __all__ = [
@@ -24,10 +26,9 @@ __all__ = [
     "search_and",
     "search_or",
     "search_df_normalized",
+    "search_phrase",
 ]
 
-log = logging.getLogger(__name__)
-
 REPORTED_TERMS = 10
 
 
@@ -44,13 +45,20 @@ def term_frequencies(spark: SparkSession, source: Source) -> DataFrame:
     return indexing.with_document_frequency(indexing.postings(documents))
 
 
-def _store_index(
-    spark: SparkSession, source: Source, path: str, lines_per_document: int
+def store_index(
+    spark: SparkSession, source: Source, path: str, lines_per_document: int = LINES_PER_DOCUMENT
 ) -> DataFrame:
+    """Index the corpus into ``path``, and return the stored segments."""
     flat = indexing.line_postings(load(spark, source, "corpus_lines"), lines_per_document)
     return write_index(indexing.index_segments(flat), path)
 
 
+def widespread_terms(segments: DataFrame) -> DataFrame:
+    """``term, df`` of the few terms that the most documents hold, in that order."""
+    frequencies = indexing.document_frequencies(segments)
+    return frequencies.orderBy(F.desc("df"), "term").limit(REPORTED_TERMS)
+
+
 @scratch()
 def inverted_index_build(
     spark: SparkSession,
@@ -59,60 +67,93 @@ def inverted_index_build(
     output: str | None = None,
     lines_per_document: int = LINES_PER_DOCUMENT,
 ) -> DataFrame:
-    """Build and store the inverted index, and log its most widespread terms.
+    """Build and store the inverted index, and report its most widespread terms.
 
     The stored rows are segments of bounded size; the result shows them as one row per term.
     """
-    segments = _store_index(spark, source, output or new_folder(spark, "index"), lines_per_document)
-    widespread = indexing.document_frequencies(segments).orderBy(F.desc("df"), "term")
-    log.info("Terms in the most documents: %s", dict(widespread.take(REPORTED_TERMS)))
+    output = output or new_folder(spark, "index")
+    segments = store_index(spark, source, output, lines_per_document)
+    RunReport(spark, output).facts(top_terms=dict(widespread_terms(segments).collect()))
     return indexing.whole_postings(segments)
 
 
+def _queries(spark: SparkSession, source: Source, terms: Sequence[str] | None) -> DataFrame:
+    if terms is None:
+        return load(spark, source, "search_queries")
+    numbered = [(number, query.split()) for number, query in enumerate(terms, 1)]
+    return from_rows(spark, numbered, SCHEMAS["search_queries"])
+
+
 @scratch()
 def boolean_search_report(
     spark: SparkSession,
     source: Source,
     *,
+    terms: Sequence[str] | None = None,
     index: str | None = None,
     output: str | None = None,
     top: int = 10,
 ) -> DataFrame:
-    """Answer all saved queries from a stored index, in AND and OR mode, and report the best hits.
+    """Answer all queries from a stored index, in AND and OR mode, and report the best hits.
 
     ``index`` is the output of ``inverted_index_build``; without it, one is built first.
     """
     if index is None:
         index = new_folder(spark, "index")
-        _store_index(spark, source, index, LINES_PER_DOCUMENT)
-    queries = load(spark, source, "search_queries")
-    flat = read_postings(spark, index, search.query_terms(queries))
-    report = search.search_report(flat, queries, top).orderBy("query_id", "mode", "rank")
-    return write_report(report, output or new_folder(spark, "search_report"))
+        store_index(spark, source, index)
+    queries = _queries(spark, source, terms)
+    asked = search.query_terms(queries)
+    report = search.search_report(read_postings(spark, index, asked), queries, asked, top)
+    ordered = report.orderBy("query_id", "mode", "rank")
+    return write_report(ordered, output or new_folder(spark, "search_report"))
 
 
-def _postings_and_queries(
-    spark: SparkSession, source: Source, index: str | None
+def _postings_and_terms(
+    spark: SparkSession, source: Source, terms: Sequence[str] | None, index: str | None
 ) -> tuple[DataFrame, DataFrame]:
-    queries = load(spark, source, "search_queries")
-    terms = search.query_terms(queries)
+    asked = search.query_terms(_queries(spark, source, terms))
     if index:
-        return read_postings(spark, index, terms), queries
-    return indexing.line_postings_of(spread(load(spark, source, "corpus_lines")), terms), queries
+        return read_postings(spark, index, asked), asked
+    return indexing.line_postings_of(spread(load(spark, source, "corpus_lines")), asked), asked
 
 
-def search_and(spark: SparkSession, source: Source, *, index: str | None = None) -> DataFrame:
+def search_and(
+    spark: SparkSession,
+    source: Source,
+    *,
+    terms: Sequence[str] | None = None,
+    index: str | None = None,
+) -> DataFrame:
     """Rank all documents that hold every term of a query, from an ``index`` or the corpus."""
-    return search.search(*_postings_and_queries(spark, source, index), mode="and")
+    return search.search(*_postings_and_terms(spark, source, terms, index), mode="and")
 
 
-def search_or(spark: SparkSession, source: Source, *, index: str | None = None) -> DataFrame:
+def search_or(
+    spark: SparkSession,
+    source: Source,
+    *,
+    terms: Sequence[str] | None = None,
+    index: str | None = None,
+) -> DataFrame:
     """Rank all documents that hold any term of a query, from an ``index`` or the corpus."""
-    return search.search(*_postings_and_queries(spark, source, index), mode="or")
+    return search.search(*_postings_and_terms(spark, source, terms, index), mode="or")
 
 
 def search_df_normalized(
-    spark: SparkSession, source: Source, *, index: str | None = None, top: int = 10
+    spark: SparkSession,
+    source: Source,
+    *,
+    terms: Sequence[str] | None = None,
+    index: str | None = None,
+    top: int = 10,
 ) -> DataFrame:
     """Find each query's best documents when rare terms weigh more than common ones."""
-    return search.search_by_rarity(*_postings_and_queries(spark, source, index), top=top)
+    return search.search_by_rarity(*_postings_and_terms(spark, source, terms, index), top=top)
+
+
+def search_phrase(
+    spark: SparkSession, source: Source, *, terms: Sequence[str] | None = None
+) -> DataFrame:
+    """Find every place where a query's terms stand next to each other in one line, in order."""
+    asked = search.query_terms(_queries(spark, source, terms))
+    return search.phrase_occurrences(spread(load(spark, source, "corpus_lines")), asked)

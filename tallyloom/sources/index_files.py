@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tallyloom.operators.skew import lookup
 from tallyloom.sources.filesystem import SharedPath
 from tallyloom.sources.tables import write_table
 
@@ -11,14 +12,14 @@ INDEX_SCHEMA = (
     "term string, segment bigint, df bigint, postings array<struct<doc_id: bigint, tf: bigint>>"
 )
 
-# Up to this many distinct terms are handed to the Parquet reader as a filter.
+# Up to this many distinct terms are also handed to the Parquet reader, to skip whole row groups.
 MAX_PUSHED_TERMS = 500
 
 
 def write_index(segments: DataFrame, path: str) -> DataFrame:
     """Store index segments in place of an earlier index, sorted by term within each file."""
     declared = segments.to(StructType.fromDDL(INDEX_SCHEMA))
-    return write_table(declared.sortWithinPartitions("term"), path)
+    return write_table(declared.sortWithinPartitions("term", "segment"), path)
 
 
 def read_index(spark: SparkSession, path: str) -> DataFrame:
@@ -29,9 +30,10 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_postings(spark: SparkSession, path: str, terms: DataFrame) -> DataFrame:
-    """``term, doc_id, tf`` from a stored index, skipping the other terms if ``terms`` are few."""
+    """``term, doc_id, tf`` of the given terms. The postings of other terms are never unpacked."""
     segments = read_index(spark, path)
     wanted = terms.select("term").distinct().take(MAX_PUSHED_TERMS + 1)
     if len(wanted) <= MAX_PUSHED_TERMS:
         segments = segments.where(F.col("term").isin([row.term for row in wanted]))
-    return segments.select("term", F.inline("postings"))
+    asked = lookup(segments, terms.select("term"), ["term"], "left_semi")
+    return asked.select("term", F.inline("postings"))

@@ -1,5 +1,6 @@
 """Build input for tests: Parquet tables and the bytes of block files."""
 
+import json
 import struct
 from collections.abc import Sequence
 from datetime import UTC, datetime
@@ -48,6 +49,11 @@ def lines_in(folder: Path, pattern: str = "part-*") -> list[str]:
     return [line for part in sorted(folder.glob(pattern)) for line in part.read_text().splitlines()]
 
 
+def report_in(output: Path, name: str = "facts") -> dict:
+    """A JSON part of the run report in a job's output."""
+    return json.loads((output / "_report" / f"{name}.json").read_text())
+
+
 def varint(number: int) -> bytes:
     """A count in the shortest form that holds it."""
     if number < 0xFD:

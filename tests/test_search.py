@@ -6,7 +6,9 @@ from tallyloom import Inputs
 from tallyloom.operators import search as retrieval
 from tallyloom.plans import search, search_sql
 from tallyloom.sources.index_files import read_index
-from tests.building import lines_in
+from tallyloom.sources.tables import SCHEMAS, from_rows
+from tests import brute_force
+from tests.building import lines_in, report_in
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -20,6 +22,7 @@ def test_index_and_report_from_text_files(spark, tables, tmp_path):
         terms,
         [("a", 2, [(0, 3), (2, 1)]), ("b", 2, [(0, 2), (1, 1)]), ("c", 2, [(0, 1), (2, 1)])],
     )
+    assert report_in(tmp_path / "index") == {"top_terms": {"a": 2, "b": 2, "c": 2}}
 
     only_queries = tables(search_queries=[(1, ["a", "b"]), (2, ["z"])])
     report = tmp_path / "report"
@@ -49,3 +52,26 @@ def test_a_missing_index_is_a_clear_error(spark, small, tmp_path):
 def test_unknown_modes_are_refused(spark):
     with pytest.raises(ValueError, match="mode"):
         retrieval.hits(spark.range(1), spark.range(1), "xor")
+
+
+def test_a_conjunction_starts_from_its_rarest_term(spark):
+    flat = spark.range(100).selectExpr("if(id < 2, 'rare', 'the') as term")
+    rows = [(1, ["the", "rare"]), (2, ["the", "none"])]
+    queries = from_rows(spark, rows, SCHEMAS["search_queries"])
+    rarest = retrieval.rarest_terms(flat, retrieval.query_terms(queries))
+    assert_same_rows(rarest.select("query_id", "term"), [(1, "rare"), (2, "none")])
+
+
+@pytest.mark.parametrize("folder", ["small", "odd"])
+def test_phrases_by_sliding_along_every_line(spark, request, as_if_large, folder):
+    folder = request.getfixturevalue(folder)
+    queries = [row for row in brute_force.table_rows(folder, "search_queries") if row["terms"]]
+    expected = [
+        (query["query_id"], row["line_id"], row["work_name"], place)
+        for row in brute_force.table_rows(folder, "corpus_lines")
+        for words in [brute_force.words(row["line"])]
+        for place in range(len(words))
+        for query in queries
+        if words[place : place + len(query["terms"])] == query["terms"]
+    ]
+    assert_same_rows(search.search_phrase(spark, folder), expected)
