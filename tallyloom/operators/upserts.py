@@ -1,23 +1,23 @@
 """Stored tables that are kept current load by load.
 
 A load takes effect whole or not at all, and repeating it changes nothing, so it is safe to run
-again after a stop. It rewrites only the partitions that its rows fall in.
+again after a stop. Tables in time order rewrite the weeks that a load falls in; the others store
+only the load's own rows. A load removes the files that it supersedes if the same run wrote them, so
+read a table anew after each load.
 """
 
-import json
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import DAY, MINUTE, from_epoch, period_number
 from tallyloom.operators import activity, bars, indexing
+from tallyloom.operators.skew import lookup
 from tallyloom.sources import blocks
-from tallyloom.sources.filesystem import SharedPath
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.arrivals import SeenFiles
+from tallyloom.sources.merge_table import DeltaTable, MergeTable
 from tallyloom.workspace import stage
 
-# Defaults for the size of a partition. A table must keep the values that it was created with.
-HASH_BUCKETS = 8
+# The default size of a partition. A table must keep the value that it was created with.
 PARTITION_DAYS = 7
 
 # A transaction is late if it is loaded more than this long after its block's time.
@@ -26,44 +26,11 @@ LATE_AFTER_SECONDS = 10 * MINUTE
 _BAR_VALUES_SCHEMA = ", ".join(f"{name} double" for name in bars.BAR_VALUES)
 
 
-def _period_of(instant: Column | str, days: int) -> Column:
+def period_of(instant: Column | str, days: int) -> Column:
     """The partition of a timestamp. Rows without one share a partition that no time can have."""
     return F.coalesce(period_number(instant, days * DAY), F.lit(-(2**31)))
 
 
-def _bucket_of(buckets: int, *keys: Column | str) -> Column:
-    return F.pmod(F.xxhash64(*keys), F.lit(buckets))
-
-
-def arrival_loads(
-    rows: DataFrame, arrival: str, n_loads: int, remember_at: str | None = None
-) -> list[DataFrame]:
-    """Cut a table into loads of similar size, in order of an integer or timestamp column.
-
-    The cuts are estimates that can differ from run to run, unless they are kept in the file
-    ``remember_at``.
-    """
-    order, timed = F.col(arrival), dict(rows.dtypes)[arrival] == "timestamp"
-    memory = SharedPath(rows.sparkSession, remember_at) if remember_at else None
-    if memory and memory.exists():
-        ends = json.loads(memory.read_text())
-    else:
-        shares = [load / n_loads for load in range(1, n_loads + 1)]
-        quantiles = F.percentile_approx(F.unix_micros(order) if timed else order, shares, 1_000)
-        ends = rows.select(quantiles).first()[0] or [0] * n_loads
-        if memory:
-            memory.create_text(json.dumps(ends))
-    if len(ends) != n_loads:
-        raise ValueError(f"{remember_at} was made for {len(ends)} loads, not {n_loads}")
-    # Plain comparisons with the column reach the scan, so each load reads only its own part.
-    loads, later = [], rows
-    for end in ends[:-1]:
-        cut = F.timestamp_micros(F.lit(end)) if timed else F.lit(end)
-        loads.append(later.where(order.isNull() | (order <= cut)))
-        later = rows.where(order > cut)
-    return [*loads, later]
-
-
 def is_late() -> Column:
     """Whether a transaction arrived late; false for one without a time."""
     delay = F.unix_micros("loaded_at") - F.unix_micros("timestamp_utc")
@@ -75,11 +42,12 @@ class CurrentBars:
 
     def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
         schema = f"market string, minute_utc timestamp, bar_id bigint, {_BAR_VALUES_SCHEMA}"
-        self._table = MergeTable(spark, path, schema, _period_of("minute_utc", partition_days))
+        self._table = MergeTable(spark, path, schema, period_of("minute_utc", partition_days))
 
     def apply(self, arrived: DataFrame) -> None:
         """Merge new, repeated and corrected bars."""
         self._table.merge(bars.by_minute(arrived), bars.latest_per_minute)
+        self._table.expire()
 
     def read(self) -> DataFrame:
         """The current bars."""
@@ -94,11 +62,9 @@ class BlockTable:
             block_hash string, block_timestamp bigint, modified_at timestamp, file_name string,
             block_no int, n_transactions int, total_amount_btc double
         """
-        period = _period_of(from_epoch("block_timestamp"), partition_days)
+        period = period_of(from_epoch("block_timestamp"), partition_days)
         self._blocks = MergeTable(spark, f"{path}/blocks", schema, period)
-        self._files = MergeTable(
-            spark, f"{path}/files", "file_name string", _bucket_of(HASH_BUCKETS, "file_name")
-        )
+        self._files = SeenFiles(spark, f"{path}/files")
 
     @staticmethod
     def _first_copies(copies: DataFrame) -> DataFrame:
@@ -107,17 +73,19 @@ class BlockTable:
         first = copies.groupBy("block_hash", "block_timestamp").agg(F.min(copy).alias("copy"))
         return first.select("block_hash", "block_timestamp", "copy.*")
 
-    def apply(self, files: DataFrame) -> None:
-        """Decode and merge those of the files that no earlier load has brought."""
-        unseen = files.join(self._files.read(), "file_name", "left_anti")
-        summaries = (
-            blocks.decode(unseen)
-            .withColumn("total_amount_btc", blocks.block_amount_btc())
-            .drop("transactions", "prev_block_hash", "nonce")
-        )
-        copies = stage(summaries.join(files.select("file_name", "modified_at"), "file_name"))
-        self._blocks.merge(copies, self._first_copies)
-        self._files.merge(unseen.select("file_name"), lambda names: names)
+    def apply(self, files: DataFrame, n_loads: int = 1) -> None:
+        """Decode and merge the files that no earlier load has brought; no others are read."""
+        for names in self._files.unseen_loads(files, n_loads):
+            unseen = files.where(F.col("file_name").isin(names))
+            summaries = (
+                blocks.decode(unseen)
+                .withColumn("total_amount_btc", blocks.block_amount_btc())
+                .drop("transactions", "prev_block_hash", "nonce")
+            )
+            arrivals = F.broadcast(unseen.select("file_name", "modified_at"))
+            self._blocks.merge(stage(summaries.join(arrivals, "file_name")), self._first_copies)
+            self._files.add(names)
+            self._blocks.expire()
 
     def read(self) -> DataFrame:
         """The stored blocks."""
@@ -129,12 +97,12 @@ class BlockTable:
 class LinkTable:
     """The distinct links of a first crawl and of all later ones, with when they were seen."""
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = HASH_BUCKETS):
+    def __init__(self, spark: SparkSession, path: str):
         schema = """
             src string, dst string, in_first boolean, in_later boolean,
             first_seen timestamp, last_seen timestamp
         """
-        self._table = MergeTable(spark, path, schema, _bucket_of(buckets, "src", "dst"))
+        self._table = DeltaTable(spark, path, schema, self._combine)
 
     @staticmethod
     def _combine(sightings: DataFrame) -> DataFrame:
@@ -143,18 +111,18 @@ class LinkTable:
             F.max("in_later").alias("in_later"),
             F.min("first_seen").alias("first_seen"),
             F.max("last_seen").alias("last_seen"),
+            F.max("load").alias("load"),
         )
 
     def _merge(self, edges: DataFrame, seen_at: Column, first: bool) -> None:
-        sightings = edges.where("dst is not null").select(
-            "src",
-            "dst",
-            F.lit(first).alias("in_first"),
-            F.lit(not first).alias("in_later"),
-            seen_at.alias("first_seen"),
-            seen_at.alias("last_seen"),
+        links = (
+            edges.where("dst is not null")
+            .groupBy("src", "dst")
+            .agg(F.min(seen_at).alias("first_seen"), F.max(seen_at).alias("last_seen"))
+            .withColumns({"in_first": F.lit(first), "in_later": F.lit(not first)})
         )
-        self._table.merge(sightings, self._combine, "first-crawl" if first else None)
+        self._table.append(links, "first-crawl" if first else None)
+        self._table.expire()
 
     def apply_first(self, edges: DataFrame) -> None:
         """Store the ``src, dst`` links of the first crawl, unless the table has them already."""
@@ -175,53 +143,58 @@ class LinkTable:
 class LiveIndex:
     """Flat postings under additions, replacements and deletions of documents.
 
-    Runs of neighbouring document ids share a bucket, so appended documents touch few buckets.
+    A load stores the new postings of each changed document, and a tombstone without a term that
+    hides the document's earlier ones.
     """
 
-    DOCUMENTS_PER_RUN = 256
+    def __init__(self, spark: SparkSession, path: str):
+        schema = "term string, doc_id bigint, tf bigint"
+        self._table = DeltaTable(spark, path, schema, self._combine)
 
-    def __init__(self, spark: SparkSession, path: str, buckets: int = HASH_BUCKETS):
-        bucket = _bucket_of(buckets, F.expr(f"doc_id div {self.DOCUMENTS_PER_RUN}"))
-        self._table = MergeTable(spark, path, "term string, doc_id bigint, tf bigint", bucket)
+    @staticmethod
+    def _combine(rows: DataFrame) -> DataFrame:
+        tombstones = rows.where("term is null and load > 0")
+        latest = tombstones.groupBy("doc_id").agg(F.max("load").alias("latest"))
+        return lookup(rows, latest, ["doc_id"]).where("load = coalesce(latest, 0)").drop("latest")
 
     def apply(self, changes: DataFrame, load_id: str | None = None) -> None:
         """Apply one ``doc_id, text`` row per changed document; a null text deletes it.
 
         A load with a name is skipped if it comes again, so it cannot undo a later one.
         """
-        if self._table.has_load(load_id):
-            return
-        touched = self._table.partitions_of(changes)
-        unchanged = self._table.read(touched).join(changes.select("doc_id"), "doc_id", "left_anti")
-        self._table.replace(touched, unchanged.unionByName(indexing.postings(changes)), load_id)
+        tombstones = changes.select("doc_id")
+        rows = indexing.postings(changes).unionByName(tombstones, allowMissingColumns=True)
+        self._table.append(rows, load_id)
+        self._table.expire()
 
     def read(self) -> DataFrame:
         """``term, doc_id, tf, df`` of the current documents."""
-        return indexing.with_document_frequency(self._table.read())
+        current = self._table.read().where("term is not null").select("term", "doc_id", "tf")
+        return indexing.with_document_frequency(current)
 
 
 class FeatureTable:
     """Bars with their minute's ledger activity, whichever of the two arrives first.
 
     Activity is kept as sums and counts per minute, so late transactions are added to it without
-    reading earlier ones again.
+    reading earlier ones again. Jobs that take stored ``features`` can read the table's path.
     """
 
-    _BAR_COLUMNS = ("bar_id", "market", "timestamp_utc", "price_close")
+    _BAR_COLUMNS = ("bar_id", "market", "timestamp_utc", "unix_timestamp", *bars.BAR_VALUES)
 
     def __init__(self, spark: SparkSession, path: str, partition_days: int = PARTITION_DAYS):
-        period = _period_of("timestamp_utc", partition_days)
+        period = period_of("timestamp_utc", partition_days)
         minutes = """
             timestamp_utc timestamp, tx_count bigint, late_tx_count bigint, tx_volume_btc double,
             inputs bigint, with_inputs bigint, outputs bigint, with_outputs bigint
         """
-        features = """
-            bar_id bigint, market string, timestamp_utc timestamp, price_close double,
-            tx_count bigint, tx_volume_btc double, avg_inputs double, avg_outputs double,
-            late_tx_count bigint
+        features = f"""
+            bar_id bigint, market string, timestamp_utc timestamp, unix_timestamp double,
+            {_BAR_VALUES_SCHEMA}, tx_count bigint, tx_volume_btc double, avg_inputs double,
+            avg_outputs double, late_tx_count bigint
         """
         self._minutes = MergeTable(spark, f"{path}/minutes", minutes, period)
-        self._features = MergeTable(spark, f"{path}/features", features, period)
+        self._features = MergeTable(spark, path, features, period)
 
     @staticmethod
     def _sums(transactions: DataFrame) -> DataFrame:
@@ -242,16 +215,7 @@ class FeatureTable:
         sums = (F.sum(name).alias(name) for name in minutes.drop("timestamp_utc").columns)
         return minutes.groupBy("timestamp_utc").agg(*sums)
 
-    def apply(self, new_bars: DataFrame, transactions: DataFrame, load_id: str) -> None:
-        """Add new bars and transactions. Equal rows all count, so only the name tells a repeat."""
-        if self._features.has_load(load_id):
-            return
-        added = self._sums(transactions)
-        self._minutes.merge(added, self._add_up, load_id)
-
-        arrived = bars.with_timestamps(new_bars).select(*self._BAR_COLUMNS)
-        times = arrived.select("timestamp_utc").union(added.select("timestamp_utc"))
-        touched = self._features.partitions_of(times)
+    def _rejoin(self, touched: set[int], timed_bars: DataFrame, load_id: str | None) -> None:
         current = self._minutes.read(touched).selectExpr(
             "timestamp_utc",
             "tx_count",
@@ -260,8 +224,49 @@ class FeatureTable:
             "try_divide(outputs, with_outputs) as avg_outputs",
             "late_tx_count",
         )
-        affected = self._features.read(touched).select(*self._BAR_COLUMNS).unionByName(arrived)
-        self._features.replace(touched, activity.with_activity(affected, current), load_id)
+        self._features.replace(touched, activity.with_activity(timed_bars, current), load_id)
+        self._minutes.expire()
+        self._features.expire()
+
+    def apply(self, new_bars: DataFrame, transactions: DataFrame, load_id: str) -> None:
+        """Add new bars and transactions. A bar that comes again for the same week replaces itself.
+
+        Equal transactions all count, so only the name of the load tells a repeat.
+        """
+        if self._features.has_load(load_id):
+            return
+        added = stage(self._sums(transactions))
+        self._minutes.merge(added, self._add_up, load_id)
+
+        arrived = bars.with_timestamps(new_bars).select(*self._BAR_COLUMNS)
+        times = arrived.select("timestamp_utc").union(added.select("timestamp_utc"))
+        touched = self._features.partitions_of(times)
+        others = self._features.read(touched).join(arrived, "bar_id", "left_anti")
+        self._rejoin(touched, others.select(*self._BAR_COLUMNS).unionByName(arrived), load_id)
+
+    def _differing(self, stored: DataFrame, current: DataFrame) -> set[int]:
+        """The partitions in which the two tables do not hold the same rows, going by checksums."""
+        digest = F.xxhash64(*current.columns).cast("decimal(20,0)")
+        part = self._features.partition
+        signed = current.select(part, digest.alias("digest")).union(stored.select(part, -digest))
+        balances = signed.groupBy("part").agg(F.sum("digest").alias("balance"))
+        return {row.part for row in balances.where("balance != 0").collect()}
+
+    def refresh(self, all_bars: DataFrame, transactions: DataFrame) -> None:
+        """Bring the table level with the whole history of bars and transactions.
+
+        Only the weeks are rewritten in which a bar, or the count of a minute, differs from what is
+        stored. So it does not matter when the new rows arrived, nor how often this runs.
+        """
+        timed = bars.with_timestamps(all_bars).select(*self._BAR_COLUMNS)
+        if timed.count() < self.read().count():
+            raise ValueError("The table holds more bars than the input; pass the whole history")
+        minutes = stage(self._sums(transactions))
+        counts = minutes.select("timestamp_utc", "tx_count", "late_tx_count")
+        recounted = self._differing(self._minutes.read(), counts)
+        self._minutes.replace(recounted, minutes.where(self._minutes.partition.isin(recounted)))
+        touched = self._differing(self.read(), activity.with_activity(timed, counts))
+        self._rejoin(touched, timed.where(self._features.partition.isin(touched)), None)
 
     def read(self) -> DataFrame:
         """One row per bar; ``late_tx_count`` says how many of its transactions came late."""

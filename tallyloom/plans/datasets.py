@@ -13,6 +13,7 @@ from tallyloom.operators.features import MODEL_INPUTS, Outlook
 from tallyloom.operators.splits import SEED, TEST_SIZE
 from tallyloom.plans.spam import load_instances
 from tallyloom.sources.inputs import Source, load
+from tallyloom.sources.merge_table import read_stored
 
 __all__ = [
     "direction_labels",
@@ -44,7 +45,7 @@ def labelled_bars(
 ) -> DataFrame:
     """All timed bars with activity and label, from a ``stored`` feature table or the inputs."""
     if stored:
-        table = spark.read.parquet(stored)
+        table = read_stored(spark, stored)
     else:
         table = activity.with_activity(_closes(spark, source), _minute_volumes(spark, source))
     needed = table.select(*BAR_IDENTITY, "price_close", "tx_count", "tx_volume_btc")

@@ -4,16 +4,15 @@ A file is read from its start up to its first damaged block. Damage never fails
 affects another file.
 """
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.times import MINUTE, utc_date
 from tallyloom.operators import activity, paths, sketches
-from tallyloom.operators.upserts import BlockTable, arrival_loads
+from tallyloom.operators.upserts import BlockTable
 from tallyloom.sources import blocks
-from tallyloom.sources.inputs import Source, load, spread
+from tallyloom.sources.inputs import Source, all_block_files, load, spread
+from tallyloom.sources.reports import RunReport
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder, scratch
 
@@ -21,6 +20,7 @@ __all__ = [
     "block_file_audit",
     "decode_blocks",
     "ledger_etl",
+    "ledger_transaction_details",
     "ledger_block_merge",
     "block_chain_heights",
     "minute_activity",
@@ -28,8 +28,6 @@ __all__ = [
     "approx_amount_quantiles",
 ]
 
-log = logging.getLogger(__name__)
-
 
 def _blocks(spark: SparkSession, source: Source) -> DataFrame:
     return blocks.decode(spread(load(spark, source, "block_files")))
@@ -37,7 +35,7 @@ def _blocks(spark: SparkSession, source: Source) -> DataFrame:
 
 def block_file_audit(spark: SparkSession, source: Source) -> DataFrame:
     """List each block file with what could be read of it and why reading stopped."""
-    return blocks.audit(spread(load(spark, source, "block_files")))
+    return blocks.audit(spread(all_block_files(spark, source)))
 
 
 def decode_blocks(spark: SparkSession, source: Source) -> DataFrame:
@@ -54,12 +52,17 @@ def decode_blocks(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def ledger_etl(spark: SparkSession, source: Source, *, output: str | None = None) -> DataFrame:
-    """Decode block files and store one summary row per transaction."""
-    files = load(spark, source, "block_files")
-    log.info("Decoding %d block files", files.count())
-    transactions = blocks.flatten_transactions(blocks.decode(spread(files)))
-    summaries = transactions.drop("file_name", "block_no", "tx_no")
-    return write_table(summaries, output or new_folder(spark, "transactions"))
+    """Decode block files, store one summary row per transaction, and report the files read."""
+    output = output or new_folder(spark, "transactions")
+    transactions = blocks.flatten_transactions(_blocks(spark, source))
+    stored = write_table(transactions.drop("file_name", "block_no", "tx_no"), output)
+    RunReport(spark, output).facts(block_files=all_block_files(spark, source).count())
+    return stored
+
+
+def ledger_transaction_details(spark: SparkSession, source: Source) -> DataFrame:
+    """Give every transaction its id, inputs and amounts, once however many blocks hold it."""
+    return blocks.distinct_transactions(spread(load(spark, source, "block_files")))
 
 
 @scratch()
@@ -68,11 +71,10 @@ def ledger_block_merge(
 ) -> DataFrame:
     """Merge block files into a table that holds each block once, skipping files it has seen.
 
-    The files are applied in ``loads`` steps by arrival, so a stop loses one step's work at most.
+    New files are applied in ``loads`` steps, so a stop loses one step's work at most.
     """
     table = BlockTable(spark, output or new_folder(spark, "blocks"))
-    for files in arrival_loads(load(spark, source, "block_files"), "modified_at", loads):
-        table.apply(files)
+    table.apply(load(spark, source, "block_files"), loads)
     return table.read()
 
 

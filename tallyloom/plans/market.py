@@ -13,6 +13,7 @@ from tallyloom.functions.times import HOUR, MINUTE, parse_instant
 from tallyloom.operators import activity, bars
 from tallyloom.operators.upserts import FeatureTable, is_late
 from tallyloom.sources.inputs import Source, load
+from tallyloom.sources.merge_table import read_stored
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder, scratch
 
@@ -26,9 +27,14 @@ __all__ = [
 
 
 def store_features(timed_bars: DataFrame, transactions: DataFrame, path: str) -> DataFrame:
-    """Store bars with their activity, and make sure that the join lost and added no bar."""
+    """Store bars with their activity, and make sure that the join lost and added no bar.
+
+    Files are clustered by time, so that a reader of one stretch skips the others.
+    """
     joined = activity.with_activity(timed_bars, activity.bucket_activity(transactions))
-    stored = write_table(joined, path)
+    # The hash spreads a time that very many bars share, such as null, over several files.
+    clustered = joined.repartitionByRange("timestamp_utc", F.xxhash64(*timed_bars.columns))
+    stored = write_table(clustered.sortWithinPartitions("timestamp_utc"), path)
     n_bars, n_stored = timed_bars.count(), stored.count()
     if n_stored != n_bars:
         raise RuntimeError(f"{path} holds {n_stored} feature rows for {n_bars} bars")
@@ -55,16 +61,17 @@ def features_time_slice(
 ) -> DataFrame:
     """Look at the features of all markets from ``start`` to ``end``, both included, in UTC.
 
-    ``features`` is the output of ``market_features``. Without it, only the range is built, and
-    the range is pushed into the scans of both inputs.
+    ``features`` is the output of ``market_features`` or ``features_late_refresh``. Without it, only
+    the range is built, and the range is pushed into the scans of both inputs.
     """
     first, last = parse_instant(start), parse_instant(end)
     time = F.col("timestamp_utc")
     since, until, beyond = (F.timestamp_seconds(F.lit(s)) for s in (first, last, last + MINUTE))
+    # Epoch seconds have statistics in any Parquet file; timestamps do only under some settings.
+    near = F.col("unix_timestamp").between(first, math.floor(last) + 1.0)
     if features:
-        table = spark.read.parquet(features)
+        table = read_stored(spark, features).where(near)
     else:
-        near = F.col("unix_timestamp").between(first, math.floor(last) + 1.0)
         timed = bars.with_timestamps(load(spark, source, "price_bars").where(near))
         transactions = load(spark, source, "chain_transactions").where(time.between(since, beyond))
         table = activity.with_activity(timed, activity.bucket_activity(transactions))
@@ -75,18 +82,18 @@ def features_time_slice(
 
 @scratch()
 def features_late_refresh(
-    spark: SparkSession, source: Source, *, output: str | None = None, delivery: str = "first"
+    spark: SparkSession, source: Source, *, output: str | None = None
 ) -> DataFrame:
     """Store features from the punctual transactions, then merge in those that came late.
 
-    ``delivery`` names this input: repeating a name counts nothing twice, and a new name adds new
-    bars and transactions to the same table. ``refreshed`` marks the bars with late transactions.
+    Run again on a grown source, it merges whatever is new and so equals a rebuild. ``refreshed``
+    marks the bars with late transactions.
     """
     table = FeatureTable(spark, output or new_folder(spark, "features"))
     all_bars = load(spark, source, "price_bars")
     transactions = load(spark, source, "chain_transactions")
-    table.apply(all_bars, transactions.where(~is_late()), f"{delivery}-punctual")
-    table.apply(all_bars.where(F.lit(False)), transactions.where(is_late()), f"{delivery}-late")
+    table.apply(all_bars, transactions.where(~is_late()), "punctual")
+    table.refresh(all_bars, transactions)
     return table.read().selectExpr(
         "bar_id",
         "market",

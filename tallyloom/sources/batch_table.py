@@ -7,9 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.filesystem import SharedPath
+from tallyloom.sources.filesystem import OwnFolders, SharedPath
 from tallyloom.sources.tables import from_rows
 
+# A stream takes about this much input at a time; the rest waits for its next batch.
+BYTES_PER_BATCH = 64 * 2**30
+
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
@@ -21,12 +24,18 @@ class BatchTable:
         self._path = path
         self._row_schema = schema
         self._schema = f"{schema}, batch bigint"
+        self._own = OwnFolders(spark)
         self.columns = StructType.fromDDL(schema).names
 
     def write(self, rows: DataFrame, batch: int) -> None:
         """Store the rows of one batch."""
         writer = rows.select(*self.columns).write.mode("overwrite").option(_MARK_SUCCESS, True)
         writer.parquet(f"{self._path}/batch={batch}")
+        self._own.add(f"{self._path}/batch={batch}")
+
+    def expire(self, before: int) -> None:
+        """Remove the batches before a given one, as far as this run wrote them."""
+        self._own.remove(f"{self._path}/batch={n}" for n in self.batches() if n < before)
 
     def batches(self) -> list[int]:
         """The numbers of the batches that were written completely, ascending."""
@@ -41,9 +50,10 @@ class BatchTable:
         reader = self._spark.read.schema(self._schema).option("basePath", self._path)
         return reader.parquet(*(f"{self._path}/batch={batch}" for batch in chosen))
 
-    def stream(self) -> DataFrame:
+    def stream(self, max_bytes: int = BYTES_PER_BATCH) -> DataFrame:
         """The rows as a stream. A batch that a stream has read must not be written again."""
         reader = self._spark.readStream.schema(self._row_schema)
+        reader = reader.option("maxBytesPerTrigger", max_bytes)
         return reader.parquet(self._path, recursiveFileLookup=True)
 
 
@@ -52,7 +62,7 @@ class KeyedTable:
 
     A batch stores only what it changed: new rows or, in an ``additive`` table, increments. Every
     ``snapshot_every``-th batch stores all current rows instead, so a reader never has to combine
-    more batches than that.
+    more batches than that. What this run wrote before the last snapshot but one is removed.
     """
 
     def __init__(
@@ -70,7 +80,8 @@ class KeyedTable:
         self._combine = F.sum if additive else partial(F.max_by, ord="batch")
         self._snapshot_every = snapshot_every
 
-    def _history(self, before: float) -> DataFrame:
+    def history(self, before: float) -> DataFrame:
+        """The stored rows that ``read`` combines. Every current key is among them."""
         snapshot = [batch for batch in self._snapshots.batches() if batch < before][-1:]
         since = max(snapshot, default=-1)
         changes = [batch for batch in self._changes.batches() if since < batch < before]
@@ -86,8 +97,12 @@ class KeyedTable:
             self._changes.write(changed, batch)
         else:
             newest = changed.select(*self._changes.columns, F.lit(batch).alias("batch"))
-            self._snapshots.write(self._current(newest.unionByName(self._history(batch))), batch)
+            self._snapshots.write(self._current(newest.unionByName(self.history(batch))), batch)
+            # This batch may be written again after a stop, so the snapshot that it rests on stays.
+            needed = max((n for n in self._snapshots.batches() if n < batch), default=0)
+            self._changes.expire(before=needed)
+            self._snapshots.expire(before=needed)
 
     def read(self, before: float = float("inf")) -> DataFrame:
         """The current rows, or those that were current ``before`` a batch."""
-        return self._current(self._history(before))
+        return self._current(self.history(before))

@@ -11,7 +11,7 @@ Integers are little-endian::
 
 import struct
 import sys
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import pyarrow as pa
@@ -25,12 +25,16 @@ MAGIC = bytes.fromhex("f9beb4d9")
 FRAME_BYTES = 8
 HEADER_BYTES = 80
 HEADER_FIELDS = "<4x32s32xI4xI"
+INPUT_FIELDS = "<32sI"
 WIDE_VARINTS = {0xFD: "<H", 0xFE: "<I", 0xFF: "<Q"}
 MAX_SATOSHI = 2**63 - 1
 
 # An output batch is closed once its blocks and transactions number this many.
 BATCH_ENTRIES = 100_000
 
+# Describes a transaction, given its block, its span, the offsets of its inputs and its amounts.
+Describe = Callable[[bytes, slice, list[int], list[int]], tuple]
+
 
 def _varint(body: bytes, at: int) -> tuple[int, int]:
     """The number at an offset, and the offset after it."""
@@ -41,33 +45,49 @@ def _varint(body: bytes, at: int) -> tuple[int, int]:
     return struct.unpack_from(wide, body, at + 1)[0], at + 1 + struct.calcsize(wide)
 
 
-def _summaries(body: bytes) -> list[tuple[int, int, int]] | None:
-    """``(inputs, outputs, satoshi)`` per transaction, or None unless they fill the block exactly.
+def _hash_text(data: bytes) -> str:
+    return sha256(sha256(data).digest()).digest()[::-1].hex()
+
+
+def transaction_summary(body: bytes, span: slice, inputs: list[int], amounts: list[int]) -> tuple:
+    """The numbers of inputs and outputs, and the sum of the amounts."""
+    return len(inputs), len(amounts), sum(amounts)
+
+
+def transaction_details(body: bytes, span: slice, inputs: list[int], amounts: list[int]) -> tuple:
+    """The transaction's id, the outputs that it spends, and its amounts."""
+    spent = (struct.unpack_from(INPUT_FIELDS, body, at) for at in inputs)
+    return _hash_text(body[span]), [(tx[::-1].hex(), index) for tx, index in spent], amounts
+
+
+def _transactions(body: bytes, describe: Describe) -> list[tuple] | None:
+    """A description of each transaction, or None unless they fill the block exactly.
 
     Scripts are stepped over. Every step reads a byte of the block, so an absurd count ends at the
     block's edge instead of running on.
     """
-    summaries = []
+    described = []
     try:
         n_transactions, at = _varint(body, HEADER_BYTES)
         for _ in range(n_transactions):
+            start, inputs, amounts = at, [], []
             n_inputs, at = _varint(body, at + 4)
             for _ in range(n_inputs):
+                inputs.append(at)
                 script_bytes, at = _varint(body, at + 36)
                 at += script_bytes + 4
             n_outputs, at = _varint(body, at)
-            satoshi = 0
             for _ in range(n_outputs):
                 script_bytes, script_at = _varint(body, at + 8)
-                satoshi += struct.unpack_from("<Q", body, at)[0]
+                amounts += struct.unpack_from("<Q", body, at)
                 at = script_at + script_bytes
-            if satoshi > MAX_SATOSHI:
+            if sum(amounts) > MAX_SATOSHI:
                 return None
-            summaries.append((n_inputs, n_outputs, satoshi))
             at += 4
+            described.append(describe(body, slice(start, at), inputs, amounts))
     except (IndexError, struct.error):
         return None
-    return summaries if at == len(body) else None
+    return described if at == len(body) else None
 
 
 def _block_end(data: bytes, at: int) -> int:
@@ -83,18 +103,18 @@ def _stop_reason(data: bytes, at: int) -> str:
     return "truncated" if _block_end(data, at) > len(data) else "corrupt"
 
 
-def file_records(data: bytes) -> Iterator[dict]:
+def file_records(data: bytes, describe: Describe = transaction_summary) -> Iterator[dict]:
     """A record for each block before the first bad one, then one that says why reading stopped."""
     at = block_no = 0
     while data.startswith(MAGIC, at) and (end := _block_end(data, at)) <= len(data):
         body = data[at + FRAME_BYTES : end]
-        transactions = _summaries(body)
+        transactions = _transactions(body, describe)
         if transactions is None:
             break
         parent, time, nonce = struct.unpack_from(HEADER_FIELDS, body)
         yield {
             "block_no": block_no,
-            "block_hash": sha256(sha256(body[:HEADER_BYTES]).digest()).digest()[::-1].hex(),
+            "block_hash": _hash_text(body[:HEADER_BYTES]),
             "prev_block_hash": parent[::-1].hex(),
             "block_timestamp": time,
             "nonce": nonce,
@@ -104,12 +124,14 @@ def file_records(data: bytes) -> Iterator[dict]:
     yield {"status": _stop_reason(data, at), "n_bytes": len(data), "good_bytes": at}
 
 
-def record_batches(files: Iterable[pa.RecordBatch], schema: pa.Schema) -> Iterator[pa.RecordBatch]:
+def record_batches(
+    files: Iterable[pa.RecordBatch], schema: pa.Schema, describe: Describe = transaction_summary
+) -> Iterator[pa.RecordBatch]:
     """Turn batches of ``file_name, file_bytes`` into batches of records of bounded size."""
     pending, entries = [], 0
     for batch in files:
         for name, content in zip(batch["file_name"].to_pylist(), batch["file_bytes"], strict=True):
-            for record in file_records(content.as_py() or b""):
+            for record in file_records(content.as_py() or b"", describe):
                 pending.append({"file_name": name, **record})
                 entries += 1 + len(record.get("transactions", ()))
                 if entries >= BATCH_ENTRIES:

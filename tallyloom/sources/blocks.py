@@ -1,7 +1,6 @@
 """Raw ledger block files as DataFrames of blocks and transactions, decoded file by file."""
 
 from functools import partial
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,14 +8,17 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyloom.functions.times import from_epoch
-from tallyloom.sources.block_format import record_batches
+from tallyloom.sources.batch_table import BYTES_PER_BATCH
+from tallyloom.sources.block_format import record_batches, transaction_details
 from tallyloom.sources.filesystem import require_paths
-from tallyloom.sources.tables import from_rows
+from tallyloom.sources.text_files import file_path, unescaped
 
 # The names of block files, and the ledger's smallest unit.
 FILE_PATTERN = "blk*.dat"
 SATOSHI_PER_COIN = 100_000_000
 
+_LISTING = {"pathGlobFilter": FILE_PATTERN, "recursiveFileLookup": True}
+
 BINARY_FILE_SCHEMA = "path string, modificationTime timestamp, length bigint, content binary"
 RECORD_SCHEMA = """
     file_name string, block_no int, block_hash string, prev_block_hash string,
@@ -24,30 +26,49 @@ RECORD_SCHEMA = """
     transactions array<struct<n_inputs: int, n_outputs: int, total_amount_satoshi: bigint>>,
     status string, n_bytes bigint, good_bytes bigint
 """
+DETAIL_SCHEMA = """
+    block_hash string, block_timestamp bigint,
+    transactions array<struct<
+        tx_id: string,
+        inputs: array<struct<prev_tx_hash: string, prev_out_idx: bigint>>,
+        output_satoshi: array<bigint>
+    >>
+"""
 
 
 def _as_block_files(binary_files: DataFrame) -> DataFrame:
     return binary_files.select(
-        F.substring_index("path", "/", -1).alias("file_name"),
+        file_path().alias("file_name"),
         F.col("modificationTime").alias("modified_at"),
         F.col("content").alias("file_bytes"),
     )
 
 
 def read_block_files(spark: SparkSession, path: str) -> DataFrame:
-    """``file_name, modified_at, file_bytes`` for each ``blk*.dat`` under ``path``."""
+    """``file_name, modified_at, file_bytes`` for each ``blk*.dat`` under ``path`` that has bytes.
+
+    The name is the whole path, so files of the same name in different folders stay apart.
+    """
     require_paths(spark, "block files", path)
-    files = _as_block_files(spark.read.load(path, "binaryFile", pathGlobFilter=FILE_PATTERN))
-    # Spark lists files of zero bytes but gives them no row.
-    names = [[unquote(uri.rpartition("/")[2])] for uri in files.inputFiles()]
-    empty = from_rows(spark, names, "file_name string").join(files, "file_name", "left_anti")
+    return _as_block_files(spark.read.load(path, "binaryFile", **_LISTING))
+
+
+def with_empty_files(files: DataFrame) -> DataFrame:
+    """Add to ``read_block_files`` the files of zero bytes, which Spark lists but gives no row."""
+    # The listing becomes a table inside the JVM, where Spark holds it anyway.
+    uris = files.sparkSession.range(1).select(F.explode(F.lit(files._jdf.inputFiles())))
+    path = unescaped(F.regexp_replace("col", r"^(\w+):///", "$1:/"))
+    listed = uris.select(path.alias("file_name"))
+    empty = listed.join(files, "file_name", "left_anti")
     return files.unionByName(empty.withColumn("file_bytes", F.lit(b"")), allowMissingColumns=True)
 
 
-def watch_block_files(spark: SparkSession, path: str) -> DataFrame:
+def watch_block_files(
+    spark: SparkSession, path: str, max_bytes: int = BYTES_PER_BATCH
+) -> DataFrame:
     """Like ``read_block_files``, as a stream of the files that are moved into the folder."""
-    stream = spark.readStream.schema(BINARY_FILE_SCHEMA)
-    return _as_block_files(stream.load(path, "binaryFile", pathGlobFilter=FILE_PATTERN))
+    stream = spark.readStream.schema(BINARY_FILE_SCHEMA).option("maxBytesPerTrigger", max_bytes)
+    return _as_block_files(stream.load(path, "binaryFile", **_LISTING))
 
 
 def _records(files: DataFrame) -> DataFrame:
@@ -103,6 +124,19 @@ def flatten_transactions(blocks: DataFrame) -> DataFrame:
     )
 
 
+def distinct_transactions(files: DataFrame) -> DataFrame:
+    """Each transaction once, with its inputs, its amounts and its numbers of copies and blocks."""
+    schema = StructType.fromDDL(DETAIL_SCHEMA)
+    decode = partial(record_batches, schema=to_arrow_schema(schema), describe=transaction_details)
+    blocks = files.select("file_name", "file_bytes").mapInArrow(decode, schema)
+    copies = blocks.select("block_hash", "block_timestamp", F.inline("transactions"))
+    return copies.groupBy("tx_id", "inputs", "output_satoshi").agg(
+        F.count("*").alias("n_copies"),
+        F.count_distinct("block_hash").alias("n_blocks"),
+        F.min("block_timestamp").alias("first_timestamp"),
+    )
+
+
 def audit(files: DataFrame) -> DataFrame:
     """Per file: its size, what could be decoded, and why reading stopped."""
     return (

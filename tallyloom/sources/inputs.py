@@ -1,6 +1,6 @@
 """Where a job's inputs lie: in a folder of Parquet tables, in raw files, or in both."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from os import PathLike, fspath
 
@@ -8,10 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.operators.skew import estimated_bytes
-from tallyloom.sources.blocks import read_block_files
+from tallyloom.sources.blocks import read_block_files, with_empty_files
 from tallyloom.sources.spam_files import read_instance_lines, read_models
 from tallyloom.sources.tables import read_table
-from tallyloom.sources.text_files import read_lines, read_numbered_lines
+from tallyloom.sources.text_files import list_files, read_lines, read_numbered_lines
 
 # Spark cuts no scan finer than the first size; parsing the second already pays for a task.
 SMALLEST_SPLIT_BYTES = 4 * 2**20
@@ -74,6 +74,26 @@ def load(spark: SparkSession, source: Source, name: str) -> DataFrame:
     return read_table(spark, inputs.tables, name)
 
 
+def all_block_files(spark: SparkSession, source: Source) -> DataFrame:
+    """``block_files`` with the empty raw files too, for jobs that count files."""
+    files = load(spark, source, "block_files")
+    return with_empty_files(files) if _as_inputs(source).blocks else files
+
+
+def price_files(spark: SparkSession, source: Source) -> DataFrame:
+    """The ``file_name`` of each price file that has a line, without reading the lines."""
+    raw = _as_inputs(source).prices
+    files = list_files(spark, raw) if raw else load(spark, source, "price_csv_lines")
+    return files.select("file_name").distinct()
+
+
+def price_lines_of(spark: SparkSession, source: Source, names: Sequence[str]) -> DataFrame:
+    """The ``price_csv_lines`` of some of the ``price_files``. The others are skipped."""
+    if raw := _as_inputs(source).prices:
+        return read_numbered_lines(spark, raw, only=names).drop("line_id")
+    return load(spark, source, "price_csv_lines").where(F.col("file_name").isin(list(names)))
+
+
 def load_text(spark: SparkSession, source: Source) -> DataFrame:
     """The corpus as ``work_name, line``, for jobs that need no line order and can stream files."""
     corpus = _as_inputs(source).corpus

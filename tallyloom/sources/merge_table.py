@@ -1,4 +1,9 @@
-"""A Parquet table that takes loads one by one, rewriting only the partitions that they touch."""
+"""Parquet tables that take loads one by one, for one writer at a time.
+
+A load writes a new folder under ``data/``, then a small file under ``commits/`` that lists the
+current folders. A stop before that file exists leaves the table as it was, and a named load takes
+effect exactly once. Nothing is overwritten, so running readers are never disturbed.
+"""
 
 import json
 import uuid
@@ -6,60 +11,109 @@ from collections.abc import Callable, Collection
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyloom.sources.filesystem import SharedPath
+from tallyloom.sources.filesystem import OwnFolders, SharedPath
 from tallyloom.sources.tables import from_rows
 
+# A table of deltas merges some of them once it has more than this many.
+MAX_DELTAS = 8
 
-class MergeTable:
-    """A table for one writer at a time, in which each named load takes effect exactly once.
 
-    A load writes its partitions to a new folder under ``data/``, then a small file under
-    ``commits/`` that says where every partition now lies. A stop before that file exists leaves
-    the table as it was. Nothing is overwritten, so running readers are never disturbed.
+class CommitLog:
+    """Numbered JSON files in a folder, the last of which holds the current state."""
 
-    ``partition`` maps a row to a non-null integer from a bounded range, such as its day or a hash
-    bucket, and must stay the same for the life of the table.
-    """
+    def __init__(self, spark: SparkSession, folder: str):
+        self._spark = spark
+        self._folder = folder
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+    def _file(self, number: str, name: str) -> SharedPath:
+        return SharedPath(self._spark, f"{self._folder}/{number}-{quote(name, safe='')}.json")
+
+    def latest(self) -> dict:
+        """The last state, with the number of ``commits`` so far."""
+        last = SharedPath(self._spark, f"{self._folder}/*.json").last_match()
+        return json.loads(SharedPath(self._spark, last).read_text()) if last else {"commits": 0}
+
+    def has(self, name: str) -> bool:
+        """Whether there is a commit of this name."""
+        return self._file("?" * 10, name).exists()
+
+    def append(self, state: dict, name: str = "") -> None:
+        """Make ``state`` the current one, whole or not at all."""
+        number = self.latest()["commits"]
+        self._file(f"{number:010d}", name).create_text(json.dumps(state | {"commits": number + 1}))
+
+
+def _scan(spark: SparkSession, path: str, folders: Collection[str], schema: str) -> DataFrame:
+    if not folders:
+        return from_rows(spark, [], schema)
+    reader = spark.read.schema(schema)
+    return reader.parquet(*(f"{path}/data/{folder}" for folder in folders))
+
+
+def read_stored(spark: SparkSession, path: str) -> DataFrame:
+    """The rows of a plain Parquet table or of a ``MergeTable``, whichever lies at ``path``."""
+    state = CommitLog(spark, f"{path}/commits").latest()
+    if not state["commits"]:
+        return spark.read.parquet(path)
+    return _scan(spark, path, state["folders"], state["schema"])
+
+
+class _LoadedTable:
+    _FOLDER_PATTERN = "*"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str):
         self._spark = spark
         self._path = path
         self._schema = schema
-        self._partition = partition.cast("long").alias("part")
+        self._log = CommitLog(spark, f"{path}/commits")
+        self._own = OwnFolders(spark)
+        self.columns = StructType.fromDDL(schema).names
 
-    def _folders(self) -> tuple[int, dict[int, str]]:
-        """The number of commits so far, and the current folder of each partition."""
-        latest = SharedPath(self._spark, f"{self._path}/commits/*.json").last_match()
-        if latest is None:
-            return 0, {}
-        commit = json.loads(SharedPath(self._spark, latest).read_text())
-        return commit["number"] + 1, dict(commit["partitions"])
+    def _folders(self) -> dict[str, int]:
+        return self._log.latest().get("folders", {})
 
-    def _commit_file(self, number: str, load_id: str) -> SharedPath:
-        name = f"{number}-{quote(load_id, safe='')}.json"
-        return SharedPath(self._spark, f"{self._path}/commits/{name}")
+    def _commit(self, folders: dict[str, int], load_id: str | None) -> None:
+        self._log.append({"schema": self._schema, "folders": folders}, load_id or "")
 
     def has_load(self, load_id: str | None) -> bool:
         """Whether a load of this name has taken effect. One without a name always counts as new."""
-        return load_id is not None and self._commit_file("?" * 10, load_id).exists()
+        return load_id is not None and self._log.has(load_id)
+
+    def expire(self) -> list[str]:
+        """Remove the superseded folders that this run wrote, and list those of earlier runs.
+
+        Call it when no DataFrame from an earlier ``read`` is in use.
+        """
+        stored = SharedPath(self._spark, f"{self._path}/data/{self._FOLDER_PATTERN}").matches()
+        superseded = {folder.rpartition("/data/")[2] for folder in stored} - self._folders().keys()
+        return self._own.remove(f"{self._path}/data/{folder}" for folder in superseded)
+
+
+class MergeTable(_LoadedTable):
+    """For loads that fall into few partitions: a load rewrites those and no others.
+
+    ``partition`` maps a row to a non-null integer from a bounded range, such as its week, and must
+    stay the same for the life of the table.
+    """
+
+    _FOLDER_PATTERN = "*/part=*"
+
+    def __init__(self, spark: SparkSession, path: str, schema: str, partition: Column):
+        super().__init__(spark, path, schema)
+        self.partition = partition.cast("long").alias("part")
 
     def partitions_of(self, rows: DataFrame) -> set[int]:
         """The partitions in which these rows belong."""
-        return {row.part for row in rows.select(self._partition).distinct().collect()}
+        return {row.part for row in rows.select(self.partition).distinct().collect()}
 
     def read(self, partitions: Collection[int] | None = None) -> DataFrame:
         """The current rows of the whole table, or of some partitions."""
-        _, folders = self._folders()
-        paths = [
-            f"{self._path}/{folder}"
-            for part, folder in folders.items()
-            if partitions is None or part in partitions
-        ]
-        if not paths:
-            return from_rows(self._spark, [], self._schema)
-        return self._spark.read.schema(self._schema).parquet(*paths)
+        folders = self._folders().items()
+        chosen = [folder for folder, part in folders if partitions is None or part in partitions]
+        return _scan(self._spark, self._path, chosen, self._schema)
 
     def replace(
         self, partitions: Collection[int], rows: DataFrame, load_id: str | None = None
@@ -67,18 +121,18 @@ class MergeTable:
         """Make ``rows`` the content of ``partitions`` in one step, unless the load is known."""
         if self.has_load(load_id):
             return
-        n_commits, folders = self._folders()
-        data = f"data/{n_commits}-{uuid.uuid4().hex}"
-        placed = rows.select(*StructType.fromDDL(self._schema).names, self._partition)
-        # Rebalancing gathers a partition into few files, yet splits one too large for a task.
-        placed.hint("rebalance", "part").write.partitionBy("part").parquet(f"{self._path}/{data}")
-
-        current = {part: folder for part, folder in folders.items() if part not in partitions}
-        for written in SharedPath(self._spark, f"{self._path}/{data}/part=*").matches():
+        data, load = f"{self._path}/data", uuid.uuid4().hex
+        if partitions:
+            # Rebalancing gathers a partition into few files, yet splits one too large for a task.
+            placed = rows.select(*self.columns, self.partition).hint("rebalance", "part")
+            placed.write.partitionBy("part").parquet(f"{data}/{load}")
+
+        current = {f: part for f, part in self._folders().items() if part not in partitions}
+        for written in SharedPath(self._spark, f"{data}/{load}/part=*").matches():
             part = int(written.rpartition("=")[2])
-            current[part] = f"{data}/part={part}"
-        commit = {"number": n_commits, "partitions": sorted(current.items())}
-        self._commit_file(f"{n_commits:010d}", load_id or "").create_text(json.dumps(commit))
+            current[f"{load}/part={part}"] = part
+            self._own.add(f"{data}/{load}/part={part}")
+        self._commit(current, load_id)
 
     def merge(
         self,
@@ -90,3 +144,50 @@ class MergeTable:
         if not self.has_load(load_id):
             touched = self.partitions_of(changes)
             self.replace(touched, combine(self.read(touched).unionByName(changes)), load_id)
+
+
+class DeltaTable(_LoadedTable):
+    """For loads that fall all over the key space: a load writes only its own rows.
+
+    Each row carries the number of its ``load``, and ``combine`` reduces the rows of any run of
+    loads to those that still matter. When deltas pile up, the newest are merged. An older one
+    joins in only once the newer ones reach half its size, so a row is rewritten only a few times.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        combine: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
+        super().__init__(spark, path, f"{schema}, load bigint")
+        self._combine = combine
+
+    def _write(self, rows: DataFrame) -> tuple[str, int]:
+        name = uuid.uuid4().hex
+        folder = f"{self._path}/data/{name}"
+        rows.select(*self.columns).write.parquet(folder)
+        self._own.add(folder)
+        return name, SharedPath(self._spark, folder).size()
+
+    def _combined(self, folders: Collection[str]) -> DataFrame:
+        rows = _scan(self._spark, self._path, folders, self._schema)
+        return self._combine(rows) if len(folders) > 1 else rows
+
+    def append(self, rows: DataFrame, load_id: str | None = None) -> None:
+        """Add the rows of one load, already combined, unless the load is known."""
+        if self.has_load(load_id):
+            return
+        number = F.lit(self._log.latest()["commits"]).cast("long")
+        deltas = [*self._folders().items(), self._write(rows.withColumn("load", number))]
+        if len(deltas) > MAX_DELTAS:
+            sizes, first = [size for _, size in deltas], len(deltas) - 2
+            while first and sizes[first - 1] <= 2 * sum(sizes[first:]):
+                first -= 1
+            deltas[first:] = [self._write(self._combined(dict(deltas[first:])))]
+        self._commit(dict(deltas), load_id)
+
+    def read(self) -> DataFrame:
+        """The current rows."""
+        return self._combined(self._folders()).drop("load")

@@ -6,7 +6,8 @@ from contextlib import contextmanager
 import pytest
 from pyspark.sql import SparkSession
 
-from tallyloom.operators import graph, indexing, ordering, skew
+from tallyloom.operators import graph, indexing, ordering, scoring, skew
+from tallyloom.sources.filesystem import SharedPath
 
 
 @contextmanager
@@ -37,5 +38,23 @@ def large_data_paths(spark: SparkSession) -> Iterator[None]:
         patch.setattr(ordering, "TOTALS_BLOCK", 4)
         patch.setattr(ordering, "FRAME_BLOCK", 1)
         patch.setattr(indexing, "DOCUMENTS_PER_SEGMENT", 3)
-        patch.setattr(graph, "TARGETS_PER_LINE", 3)
+        patch.setattr(graph, "TARGETS_PER_PART", 3)
+        patch.setattr(graph, "MAX_BROADCAST_NODES", 1)
+        patch.setattr(scoring, "MODELS_PER_BATCH", 2)
+        yield
+
+
+@contextmanager
+def stopped_before_commit(number: int):
+    """Let a job write the data of its ``number``-th commit, and stop it before the commit."""
+    create, attempts = SharedPath.create_text, []
+
+    def create_or_stop(path, text):
+        attempts.append(path)
+        if len(attempts) == number:
+            raise InterruptedError
+        create(path, text)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(SharedPath, "create_text", create_or_stop)
         yield

@@ -1,12 +1,13 @@
 """Block files are encoded here and must decode to what went in. All blocks are made up."""
 
-import logging
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from hashlib import sha256
 
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tallyloom import Inputs
 from tallyloom.plans import ledger
@@ -14,7 +15,7 @@ from tallyloom.sources import block_format, blocks
 from tallyloom.streaming import backfill
 from tallyloom.streaming.ledger import BlockIngest
 from tests import brute_force
-from tests.building import MAGIC, at, block, framed, hash_of, transaction, varint
+from tests.building import MAGIC, at, block, framed, hash_of, report_in, transaction, varint
 from tests.comparing import assert_same_rows
 
 PAYMENT = transaction(1, [5_000_000_000, 25_000_000])
@@ -67,6 +68,10 @@ def raw_folder(tmp_path):
     return str(folder)
 
 
+def without_folders(rows):
+    return rows.withColumn("file_name", F.substring_index("file_name", "/", -1))
+
+
 def test_audit_says_why_reading_stopped(spark, archive):
     rows = ledger.block_file_audit(spark, archive).orderBy("file_name").collect()
     assert [(r.n_bytes, r.n_blocks, r.status) for r in rows] == [(len(c), *r) for c, *r in FILES]
@@ -77,7 +82,7 @@ def test_audit_says_why_reading_stopped(spark, archive):
 
 def test_a_folder_is_audited_like_a_table_of_its_files(spark, archive, raw_folder):
     from_files = ledger.block_file_audit(spark, Inputs(blocks=raw_folder))
-    assert_same_rows(from_files, ledger.block_file_audit(spark, archive))
+    assert_same_rows(without_folders(from_files), ledger.block_file_audit(spark, archive))
 
 
 def test_blocks_keep_their_transactions_in_order(spark, archive, monkeypatch):
@@ -93,18 +98,32 @@ def test_blocks_keep_their_transactions_in_order(spark, archive, monkeypatch):
     )
 
 
-def test_transactions_from_a_folder_of_files(spark, raw_folder, caplog):
-    caplog.set_level(logging.INFO, "tallyloom")
+def test_transactions_from_a_folder_of_files(spark, raw_folder, tmp_path):
     expected = [(*row[3:], row[-1] / 1e8, row[3] * 10**6) for row in TRANSACTIONS]
-    assert_same_rows(ledger.ledger_etl(spark, Inputs(blocks=raw_folder)), expected)
-    assert "Decoding 12 block files" in caplog.text
+    stored = ledger.ledger_etl(spark, Inputs(blocks=raw_folder), output=f"{tmp_path}/out")
+    assert_same_rows(stored, expected)
+    assert report_in(tmp_path / "out") == {"block_files": 12}
+
+
+def test_a_transaction_in_repeated_and_rival_blocks_counts_once(spark, tables):
+    spent = bytes(range(32)) + b"\xff" * 4
+    paying = transaction(1, [5, 0]).replace(bytes([1]) + bytes(36), bytes([1]) + spent)
+    bare = transaction(0, [])
+    files = [block(9, paying, paying), block(9, paying, paying) + block(7, paying, bare), b"junk"]
+    folder = tables(block_files=[(str(n), at(n), content) for n, content in enumerate(files)])
+    paying_id, bare_id = (sha256(sha256(tx).digest()).digest()[::-1].hex() for tx in (paying, bare))
+    expected = [
+        (paying_id, [(spent[31::-1].hex(), 2**32 - 1)], [5, 0], 5, 2, 7),
+        (bare_id, [], [], 1, 1, 7),
+    ]
+    assert_same_rows(ledger.ledger_transaction_details(spark, folder), expected)
 
 
 def test_streamed_files_give_the_same_transactions(spark, archive, raw_folder, tmp_path):
     assert_same_rows(backfill.stream_block_ingest(spark, archive), STREAMED)
     job = BlockIngest(spark, str(tmp_path / "job"))
     job.start(blocks.watch_block_files(spark, raw_folder)).awaitTermination()
-    assert_same_rows(job.result(), STREAMED)
+    assert_same_rows(without_folders(job.result()), STREAMED)
 
 
 def test_merging_keeps_the_earliest_copy_of_each_block(spark, archive):

@@ -2,6 +2,8 @@
 
 import re
 
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
 import pytest
 
 from tallyloom.operators.graph import prepared
@@ -77,3 +79,27 @@ def test_following_links_shuffles_only_the_state(spark, odd, as_if_large, plan_o
         step.collect()
         shuffled = re.findall(r"Exchange\nInput .*?: (.*)\n.*ENSURE_REQUIREMENTS", plan_of(step))
     assert shuffled and not any("share#" in columns for columns in shuffled)
+
+
+def files_spanning(folder, column: str, value) -> tuple[int, int]:
+    """How many files of a table could hold the value, going by their range, and how many exist."""
+    ranges = [pc.min_max(pq.read_table(file)[column]).as_py() for file in folder.glob("part-*")]
+    known = [span for span in ranges if span["min"] is not None]
+    return sum(span["min"] <= value <= span["max"] for span in known), len(ranges)
+
+
+def test_stored_tables_let_a_reader_skip_most_files(spark, medium, configure, tmp_path):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    search.inverted_index_build(spark, medium, output=f"{tmp_path}/index")
+    assert files_spanning(tmp_path / "index", "term", "perfect") == (1, 8)
+    features = market.market_features(spark, medium, output=f"{tmp_path}/features")
+    (time,) = features.selectExpr("percentile_approx(unix_timestamp, 0.3)").first()
+    assert files_spanning(tmp_path / "features", "unix_timestamp", time) in {(1, 8), (2, 8)}
+
+
+def test_many_terms_are_still_chosen_before_postings_are_unpacked(spark, small, plan_of, tmp_path):
+    search.inverted_index_build(spark, small, output=str(tmp_path))
+    terms = from_rows(spark, [["the"], *([f"no{n}"] for n in range(501))], "term string")
+    postings = read_postings(spark, str(tmp_path), terms)
+    assert re.search("(?s)Generate.*LeftSemi", plan_of(postings).partition("\n\n")[0])
+    assert {row.term for row in postings.collect()} == {"the"}

@@ -1,35 +1,21 @@
 """Stored tables under repeated, reordered and interrupted loads."""
 
-from contextlib import contextmanager
-
 import pytest
 from pyspark.sql import functions as F
 
+from tallyloom import Inputs
 from tallyloom.operators import upserts
-from tallyloom.plans import graph, graph_sql, market, market_sql, prices_sql
+from tallyloom.plans import graph, graph_sql, ledger, market, market_sql, prices_sql
+from tallyloom.sources import merge_table
+from tallyloom.sources.arrivals import arrival_loads
 from tallyloom.sources.batch_table import KeyedTable
-from tallyloom.sources.filesystem import SharedPath
 from tallyloom.sources.inputs import load
-from tallyloom.sources.merge_table import MergeTable
+from tallyloom.sources.merge_table import MergeTable, read_stored
 from tallyloom.sources.tables import SCHEMAS, from_rows
+from tests import odd_tables
 from tests.building import at, block, hash_of
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
-
-
-@contextmanager
-def stopped_before_commit(number: int):
-    """Let a job write the data of its ``number``-th commit, and stop it before the commit."""
-    create, attempts = SharedPath.create_text, []
-
-    def create_or_stop(path, text):
-        attempts.append(path)
-        if len(attempts) == number:
-            raise InterruptedError
-        create(path, text)
-
-    with pytest.MonkeyPatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(SharedPath, "create_text", create_or_stop)
-        yield
+from tests.conditions import stopped_before_commit
 
 
 def test_a_load_rewrites_only_its_partitions_and_is_atomic(spark, tmp_path):
@@ -47,7 +33,7 @@ def test_a_load_rewrites_only_its_partitions_and_is_atomic(spark, tmp_path):
 
 def test_older_bars_never_replace_newer_ones(spark, odd, tmp_path):
     table = upserts.CurrentBars(spark, str(tmp_path))
-    early, late = upserts.arrival_loads(load(spark, odd, "price_bars"), "bar_id", 2)
+    early, late = arrival_loads(load(spark, odd, "price_bars"), "bar_id", 2)
     for bars in (late, early, early):
         table.apply(bars)
     assert_matches_sql(table.read(), prices_sql.CURRENT_BARS_SQL, odd)
@@ -94,3 +80,71 @@ def test_snapshots_bound_what_a_reader_combines(spark, tmp_path):
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (9, None)]
     assert rows_of(table.read(before=2)) == [(0, 0), (1, 1), (9, 1)]
     assert {path.split("/")[-2] for path in table.read().inputFiles()} == {"batch=2", "batch=3"}
+
+
+def test_old_batches_expire_once_two_snapshots_cover_them(spark, tmp_path):
+    schema = "key int, value bigint"
+    table = KeyedTable(spark, str(tmp_path), schema, ["key"], additive=True, snapshot_every=2)
+    for batch in (0, 1, 2, 3, 4, 5, 5):
+        table.write(from_rows(spark, [(0, 1)], schema), batch)
+    assert rows_of(table.read()) == [(0, 6)]
+    assert {path.name for path in tmp_path.glob("*/batch=*")} == {"batch=3", "batch=4", "batch=5"}
+
+
+def test_forty_new_links_write_forty_rows(spark, tmp_path):
+    def links(n: int):
+        return spark.range(n).selectExpr("string(id) src", f"'{n}' dst", "timestamp(null) seen_at")
+
+    table = upserts.LinkTable(spark, str(tmp_path))
+    table.apply_first(links(10_000))
+    table.apply(links(40))
+    assert spark.read.parquet(f"{tmp_path}/data/*").count() == table.read().count() == 10_040
+
+
+def test_small_deltas_are_merged_without_the_large_one(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(merge_table, "MAX_DELTAS", 2)
+    index = upserts.LiveIndex(spark, str(tmp_path))
+    index.apply(spark.range(20_000).selectExpr("id as doc_id", "'old' as text"))
+    (large,) = tmp_path.glob("data/*")
+    for changes in ([(1, "one"), (2, None)], [(1, "two"), (3, "three")], [(3, None)]):
+        index.apply(from_rows(spark, changes, "doc_id bigint, text string"))
+    changed = index.read().where("doc_id < 4").select("doc_id", "term")
+    assert rows_of(changed) == [(0, "old"), (1, "two")]
+    assert large.exists() and len(list(tmp_path.glob("data/*"))) == 2
+
+
+def test_only_the_run_that_wrote_a_folder_removes_it(spark, tmp_path):
+    earlier, later = (MergeTable(spark, str(tmp_path), "id bigint", F.lit(0)) for _ in range(2))
+    earlier.replace({0}, spark.range(1))
+    (foreign,) = tmp_path.glob("data/*/part=0")
+    later.replace({0}, spark.range(2))
+    later.replace({0}, spark.range(3))
+    assert later.expire() == [str(foreign)]
+    assert len(list(tmp_path.glob("data/*/part=0"))) == 2 and later.read().count() == 3
+
+
+def test_raw_block_files_are_told_apart_by_path_and_read_once(spark, configure, tmp_path):
+    for folder, content in (("a", block(1) + bytes(5_000)), ("b c", block(2))):
+        (tmp_path / "raw" / folder).mkdir(parents=True)
+        (tmp_path / "raw" / folder / "blk00000.dat").write_bytes(content)
+    everything, output = Inputs(blocks=f"{tmp_path}/raw"), f"{tmp_path}/table"
+    assert rows_of(ledger.block_file_audit(spark, everything).select("n_blocks")) == [(1,), (1,)]
+    first = ledger.ledger_block_merge(spark, Inputs(blocks=f"{tmp_path}/raw/a"), output=output)
+    assert first.count() == 1
+    # From here on, reading the bytes of the first file is an error.
+    configure({"spark.sql.sources.binaryFile.maxLength": "1000"})
+    assert ledger.ledger_block_merge(spark, everything, output=output).count() == 2
+
+
+def test_a_refresh_from_a_grown_source_equals_a_rebuild(spark, odd, tables, tmp_path):
+    names = ("price_bars", "chain_transactions")
+    earlier = tables(**{name: odd_tables.TABLES[name][::2] for name in names})
+    market.features_late_refresh(spark, earlier, output=str(tmp_path))
+    grown = market.features_late_refresh(spark, odd, output=str(tmp_path))
+    assert_matches_sql(grown, market_sql.REFRESHED_FEATURES_SQL, odd)
+    stored = read_stored(spark, str(tmp_path)).drop("late_tx_count")
+    assert_matches_sql(stored, market_sql.FEATURES_SQL, odd)
+    sliced = market.features_time_slice(spark, odd, features=str(tmp_path))
+    assert_matches_sql(sliced, market_sql.FEATURE_SLICE_SQL, odd)
+    with pytest.raises(ValueError, match="whole history"):
+        market.features_late_refresh(spark, earlier, output=str(tmp_path))
