@@ -2,15 +2,16 @@
 
 History is delivered to the job's ``inbox/`` in order of arrival, in ``batches`` parts. The query
 is started for each part and ends after it, resuming from its checkpoint like a scheduled job.
-Given the same ``output`` again, a backfill that was stopped goes on where it left off.
+Given the same ``output`` again, a backfill that was stopped goes on where it left off, and then
+delivers the rows that have arrived since. It fails if rows were added to the past or taken from it.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators.sgd import Training
-from tallyloom.operators.upserts import arrival_loads
 from tallyloom.plans.spam import HELD_OUT
-from tallyloom.sources.batch_table import BatchTable
+from tallyloom.sources.arrivals import arrival_loads
+from tallyloom.sources.batch_table import BYTES_PER_BATCH, BatchTable
 from tallyloom.sources.inputs import Source, load, spread
 from tallyloom.sources.tables import SCHEMAS
 from tallyloom.streaming.graph import LinkDegrees
@@ -47,20 +48,31 @@ ARRIVAL_ORDER = {
 }
 
 
-def backfill(job: StreamJob, source: Source, tables: list[str], batches: int) -> DataFrame:
-    """Feed the named tables to a job, one stream each, and return its result."""
+def backfill(
+    job: StreamJob,
+    source: Source,
+    tables: list[str],
+    batches: int,
+    max_bytes: int = BYTES_PER_BATCH,
+) -> DataFrame:
+    """Feed the named tables to a job, one stream each, and return its result.
+
+    A part of more than ``max_bytes`` is taken in several batches.
+    """
     spark = job.spark
     feeds = []
     for name in tables:
         rows = load(spark, source, name)
-        cuts = f"{job.folder}/inbox/{name}.cuts.json"
+        cuts = f"{job.folder}/inbox/{name}.cuts"
         parts = arrival_loads(rows, ARRIVAL_ORDER[name], batches, remember_at=cuts)
         feeds.append((BatchTable(spark, f"{job.folder}/inbox/{name}", SCHEMAS[name]), parts))
-    for batch in range(batches):
+    for batch in range(max(len(parts) for _, parts in feeds)):
         for inbox, parts in feeds:
-            if batch not in inbox.batches():
+            if len(inbox.batches()) == batch < len(parts):
                 inbox.write(spread(parts[batch]), batch)
-        job.start(*(inbox.stream() for inbox, _ in feeds)).awaitTermination()
+        # Only the newest part of an inbox can still be waiting to be taken in.
+        if any(inbox.batches()[-1] == batch for inbox, _ in feeds):
+            job.start(*(inbox.stream(max_bytes) for inbox, _ in feeds)).awaitTermination()
     return job.result()
 
 

@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.operators import graph
+from tallyloom.operators.skew import lookup
 from tallyloom.sources.adjacency import valid_edges
 from tallyloom.sources.batch_table import KeyedTable
 from tallyloom.streaming.jobs import StreamJob, each_batch
+from tallyloom.workspace import stage
+
+_LINK = ["src", "dst"]
 
 
 class LinkDegrees(StreamJob):
     """Each node's number of distinct links, from a stream that reports links again and again.
 
-    Links are remembered by an aggregate rather than by ``dropDuplicates``, which would shuffle
-    every report of a link to one task. A link is new while only one batch has seen it.
+    The links seen so far are a stored table, not state in memory. A batch is anti-joined to the
+    links of the batches before it, so a repeated batch finds the same new links.
     """
 
     @cached_property
@@ -24,13 +28,20 @@ class LinkDegrees(StreamJob):
         schema = "node_id string, out_degree bigint, in_degree bigint"
         return self._keyed_table(schema, "node_id", additive=True)
 
-    def _add(self, new_links: DataFrame, batch: int) -> None:
-        self._degrees.write(graph.degrees(new_links), batch)
+    @cached_property
+    def _links(self) -> KeyedTable:
+        schema = "src string, dst string, first_batch bigint"
+        return KeyedTable(self.spark, f"{self.folder}/links", schema, _LINK)
+
+    def _add(self, edges: DataFrame, batch: int) -> None:
+        arrived = stage(valid_edges(edges).select(*_LINK).distinct())
+        known = lookup(self._links.history(before=batch), arrived, _LINK, "left_semi")
+        new = stage(arrived.join(known, _LINK, "left_anti"))
+        self._links.write(new.withColumn("first_batch", F.lit(batch).cast("long")), batch)
+        self._degrees.write(graph.degrees(new), batch)
 
     def _writer(self, edges: DataFrame) -> DataStreamWriter:
-        reports = valid_edges(edges).withColumn("batch_time", F.current_timestamp())
-        new = (F.min("batch_time") == F.max("batch_time")).alias("new")
-        return each_batch(reports.groupBy("src", "dst").agg(new).where("new"), self._add)
+        return each_batch(edges, self._add)
 
     def result(self) -> DataFrame:
         return self._degrees.read()

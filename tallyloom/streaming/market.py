@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyloom.operators import bars, features
+from tallyloom.operators import activity, bars, features
 from tallyloom.operators.features import Outlook
 from tallyloom.operators.ordering import top_per_group
 from tallyloom.operators.upserts import FeatureTable
@@ -32,13 +32,14 @@ class MarketFeatures(StreamJob):
         self._table.apply(new_bars, transactions, f"batch-{batch}")
 
     def _writer(self, new_bars: DataFrame, transactions: DataFrame) -> DataStreamWriter:
-        bar = F.struct("bar_id", "market", "unix_timestamp", "price_close").alias("bar")
+        bar = F.struct("bar_id", "market", "unix_timestamp", *bars.BAR_VALUES).alias("bar")
         tagged = transactions.select(F.struct("*").alias("tx"))
         arrivals = new_bars.select(bar).unionByName(tagged, allowMissingColumns=True)
         return each_batch(arrivals, self._merge)
 
     def result(self) -> DataFrame:
-        return self._table.read().drop("late_tx_count")
+        bar = ["bar_id", "market", "timestamp_utc", "price_close"]
+        return self._table.read().select(*bar, *activity.ACTIVITY_COLUMNS)
 
 
 class PriceMomentum(StreamJob):

@@ -13,14 +13,17 @@ from tallyloom.streaming.jobs import StreamJob, each_batch
 
 
 class WordCounts(StreamJob):
-    """Running counts of the words in a stream of ``line``."""
+    """Running counts of the words in a stream of ``line``.
+
+    A batch adds its own counts to the stored table, so no vocabulary is held in memory.
+    """
 
     @cached_property
     def _counts(self) -> KeyedTable:
-        return self._keyed_table("token string, count bigint", "token")
+        return self._keyed_table("token string, count bigint", "token", additive=True)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(words.word_counts(lines), self._counts.write)
+        return each_batch(lines, lambda new, n: self._counts.write(words.word_counts(new), n))
 
     def result(self) -> DataFrame:
         return self._counts.read()
@@ -31,10 +34,10 @@ class BigramFrequencies(StreamJob):
 
     @cached_property
     def _counts(self) -> KeyedTable:
-        return self._keyed_table("w1 string, w2 string, count bigint", "w1", "w2")
+        return self._keyed_table("w1 string, w2 string, count bigint", "w1", "w2", additive=True)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:
-        return each_batch(words.bigram_counts(lines), self._counts.write)
+        return each_batch(lines, lambda new, n: self._counts.write(words.bigram_counts(new), n))
 
     def result(self) -> DataFrame:
         return words.relative_frequencies(self._counts.read())
@@ -52,8 +55,8 @@ class QueryAlerts(StreamJob):
 
     def _raise_alerts(self, lines: DataFrame, batch: int) -> None:
         documents = lines.select(F.struct("line_id", "work_name").alias("doc_id"), "line")
-        flat = postings(documents, "line", search.query_terms(self._queries))
-        hits = search.hits(flat, self._queries, "and")
+        terms = search.query_terms(self._queries)
+        hits = search.hits(postings(documents, "line", terms), terms, "and")
         self._alerts.write(hits.select("query_id", "doc_id.*", "score"), batch)
 
     def _writer(self, lines: DataFrame) -> DataStreamWriter:

@@ -4,13 +4,17 @@ from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyloom.operators.sgd import Training
+from tallyloom.plans import ledger
+from tallyloom.sources import blocks
 from tallyloom.sources.inputs import load
 from tallyloom.streaming import backfill
 from tallyloom.streaming.spam import SpamLearning, SpamScoring
 from tallyloom.streaming.text import WordCounts
+from tests.building import at, block, numbered, transaction
 from tests.comparing import assert_matches_sql, assert_same_rows
 from tests.test_sql_definitions import DEFINITIONS
 
@@ -74,3 +78,37 @@ def test_a_running_job_updates_its_result_after_each_batch(spark, tmp_path):
             assert dict(job.result().collect()) == expected
     finally:
         query.stop()
+
+
+def test_block_ingest_survives_a_stop_within_a_batch(spark, tables, tmp_path, monkeypatch):
+    files = [(f"blk{n}", at(n), block(n, *[transaction(1, [n])] * 3)) for n in range(9)]
+    folder, flatten = tables(block_files=files), blocks.flatten_transactions
+    stop = F.assert_true(F.expr("file_name != 'blk4' or tx_no < 2"), "stopped on purpose").isNull()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="on purpose"):
+        patch.setattr(blocks, "flatten_transactions", lambda rows: flatten(rows).where(stop))
+        backfill.stream_block_ingest(spark, folder, output=str(tmp_path))
+    resumed = backfill.stream_block_ingest(spark, folder, output=str(tmp_path))
+    amounts = "total_amount_satoshi"
+    assert_same_rows(resumed.select(amounts), ledger.ledger_etl(spark, folder).select(amounts))
+
+
+def test_a_backfill_takes_in_new_rows_and_refuses_a_changed_past(spark, tables, tmp_path):
+    def counts(lines: list[tuple]) -> dict[str, int]:
+        folder = tables(corpus_lines=lines)
+        result = backfill.stream_word_counts(spark, folder, output=str(tmp_path), batches=2)
+        return dict(result.collect())
+
+    lines = numbered(["sea", "salt", "sea", "new sea"], "play")
+    assert counts(lines[:3]) == {"sea": 2, "salt": 1}
+    assert counts(lines) == counts(lines) == {"sea": 3, "salt": 1, "new": 1}
+    with pytest.raises(ValueError, match="later line_id"):
+        counts([*lines, (-999, "play", "early")])
+
+
+def test_large_input_is_taken_in_bounded_batches_without_state(spark, tables, tmp_path, configure):
+    configure({"spark.sql.files.maxRecordsPerFile": "1"})
+    folder = tables(corpus_lines=numbered(["sea"] * 3, "play"))
+    job = WordCounts(spark, str(tmp_path))
+    assert_same_rows(backfill.backfill(job, folder, ["corpus_lines"], 1, max_bytes=1), [("sea", 3)])
+    assert len(list(tmp_path.glob("result/changes/batch=*"))) == 3
+    assert not (tmp_path / "checkpoint/state").exists()
