@@ -6,12 +6,12 @@ not reached have no row, so personalized runs stay sparse.
 """
 
 import logging
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterator, Sequence
 from functools import reduce
 from itertools import islice
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.operators.graph import Graph
@@ -151,14 +151,31 @@ def rank_sets(
     return _summed(ranks, "set_name")
 
 
-def within_relative_error(tolerance: float) -> Callable[[Row], bool]:
-    """A stopping rule for ``solve``: every score is within this share of its true value."""
-    return lambda bounds: 2 * bounds.relative <= tolerance * (1 - bounds.relative)
-
+def forward_push(
+    graph: Graph, restart: DataFrame, tolerance: float, damping: float = DAMPING
+) -> DataFrame:
+    """``node_id, score`` around the restart nodes, each within ``tolerance`` of the fixed point.
 
-def within_absolute_error(tolerance: float) -> Callable[[Row], bool]:
-    """A stopping rule for ``solve``: every score is within this distance of its true value."""
-    return lambda bounds: bounds.absolute <= tolerance * bounds.mass
+    A node keeps the ``visits`` that have reached it, and the ``residual`` among them that it has
+    not passed on. All residuals together bound the error. So a node pushes only if it holds more
+    than its share of half of what may be left at the end, and the parts of the graph behind faint
+    residuals are never touched. Nodes without a row score less than ``tolerance``.
+    """
+    if not 0 <= damping < 1 or tolerance <= 0:
+        raise ValueError("A push needs a positive tolerance and a damping factor from 0 up to 1")
+    state = restart.selectExpr("node_id", "score as visits", "score as residual")
+    measures = ["count_if(residual > 0)", "coalesce(sum(residual), 0)", "coalesce(sum(visits), 0)"]
+    while True:
+        n_open, residual, mass = state.selectExpr(*measures).first()
+        # A residual stands for at most damping / (1 - damping) times as many further visits.
+        if residual * damping <= tolerance * mass * (1 - damping):
+            return state.select("node_id", (F.col("visits") / mass).alias("score"))
+        pushes = F.col("residual") > tolerance * mass * (1 - damping) / damping / (2 * n_open)
+        pushed = state.where(pushes).select("node_id", (F.col("residual") * damping).alias("score"))
+        arrived = _sent(graph.follow_counted(pushed, n_open).where("dst is not null"))
+        kept = state.withColumn("residual", F.when(pushes, 0.0).otherwise(F.col("residual")))
+        together = kept.union(arrived.select("node_id", "score", "score")).groupBy("node_id")
+        state = checkpoint(together.agg(*(F.sum(n).alias(n) for n in ("visits", "residual"))))
 
 
 def _onward(graph: Graph, visits: DataFrame, damping: float) -> DataFrame:
@@ -186,18 +203,17 @@ def _next_state(graph: Graph, state: DataFrame, damping: float) -> DataFrame:
 def solve(
     graph: Graph,
     restart: DataFrame,
-    converged: Callable[[Row], bool],
+    tolerance: float,
     progress: str,
     damping: float = DAMPING,
 ) -> DataFrame:
-    """``node_id, score`` at the fixed point, to a proven error. All dead ends restart the walk.
+    """``node_id, score`` within a relative ``tolerance`` of the fixed point. Dead ends restart.
 
     The fixed point is proportional to the expected visits of a walk that ends at its first
     restart. Visits are summed in stretches of ``STEPS_PER_SAVE`` steps: ``first`` holds those of
     the first stretch, ``gain`` those of the latest, ``previous`` those of the one before, and
     ``total`` all before the latest. The rest of the series is taken to be geometric. How far the
-    latest stretch departs from that, compared with ``first``, bounds every node's relative error;
-    summed over the nodes, it bounds the absolute error.
+    latest stretch departs from that, compared with ``first``, bounds every node's relative error.
 
     Each stretch is saved under ``progress``, and a later call continues from the last one.
     """
@@ -213,16 +229,13 @@ def solve(
     estimate = F.col("total") + F.col("gain") / (1 - decay)
     residual = F.abs(F.col("gain") - F.col("previous") * decay) / (1 - decay)
     relative = F.coalesce(F.try_divide(residual, "first"), F.lit(float("inf")))
-    measures = [
-        F.max(relative).alias("relative"),
-        F.sum(residual * decay / (1 - decay)).alias("absolute"),
-        F.sum(estimate).alias("mass"),
-    ]
+    measures = [F.max(relative).alias("relative"), F.sum(estimate).alias("mass")]
     while True:
         state = saved.read([stretch])
         bounds = state.agg(*measures).first()
         log.info("After %d steps: %s", (stretch + 1) * STEPS_PER_SAVE, bounds.asDict())
-        if bounds.mass is None or converged(bounds):
+        if bounds.mass is None or 2 * bounds.relative <= tolerance * (1 - bounds.relative):
             return state.select("node_id", (estimate / F.lit(bounds.mass)).alias("score"))
         stretch += 1
         saved.write(_next_state(graph, state, damping), stretch)
+        saved.expire(before=stretch)

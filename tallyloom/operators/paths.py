@@ -1,6 +1,8 @@
 """Distances in graphs and forests, with no limit on path length."""
 
 from collections.abc import Sequence
+from contextlib import ExitStack
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -19,25 +21,33 @@ JUMPS_PER_STATE = 3
 def nearest_sources(graph: Graph, sources: Sequence[str]) -> DataFrame:
     """``node_id, hops, nearest_source`` for every node; both are null where no path leads.
 
-    A breadth-first search in which only newly reached nodes send messages. Among equally near
-    sources the first in text order wins.
+    A breadth-first search in which only newly reached nodes send messages. Visited nodes are
+    cached in join order, so a hop shuffles only what it reaches. Among equally near sources the
+    first in text order wins.
     """
     names = F.lit(sorted(set(sources))).cast("array<string>")
     origin = F.array_position(names, F.col("node_id")).cast("int").alias("origin")
     frontier = graph.nodes.select("node_id", F.lit(0).alias("hops"), origin).where("origin > 0")
     reached = [F.expr("min(hops) + 1 as hops"), F.expr("min(origin) as origin")]
-    visited, hops = frontier, 0
-    while True:
-        targets = graph.follow(frontier).where("dst is not null")
-        candidates = targets.groupBy(F.expr("dst as node_id")).agg(*reached)
-        frontier = checkpoint(candidates.join(visited, "node_id", "left_anti"))
-        if frontier.isEmpty():
-            break
-        hops += 1
-        visited = visited.union(frontier)
-        if hops % HOPS_PER_MERGE == 0:
-            visited = stage(visited)
-            frontier = visited.where(F.col("hops") == hops)
+    layers, hops = [], 0
+    with ExitStack() as caches:
+        partitioned = []
+        while n_frontier := frontier.count():
+            layers.append(frontier)
+            if len(layers) > HOPS_PER_MERGE:
+                caches.close()
+                layers, partitioned = [stage(reduce(DataFrame.union, layers))], []
+                frontier = layers[0].where(F.col("hops") == hops)
+            seen = layers[-1].select("node_id").repartition("node_id")
+            partitioned.append(seen.sortWithinPartitions("node_id").persist())
+            caches.callback(partitioned[-1].unpersist)
+
+            targets = graph.follow_counted(frontier, n_frontier).where("dst is not null")
+            new = targets.groupBy(F.expr("dst as node_id")).agg(*reached)
+            for earlier in partitioned:
+                new = new.join(earlier.hint("merge"), "node_id", "left_anti")
+            frontier, hops = checkpoint(new), hops + 1
+    visited = reduce(DataFrame.union, layers, frontier)
     return graph.nodes.join(visited, "node_id", "left").select(
         "node_id", "hops", F.element_at(names, F.col("origin")).alias("nearest_source")
     )

@@ -4,14 +4,14 @@ The graph is read from adjacency lines ``u v1 v2 ...``. Ids are text, the lines
 and repeated targets and self-loops count. A later crawl comes as an edge list.
 """
 
-import logging
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyloom.concurrency import map_concurrently
 from tallyloom.operators import pagerank as ranking
+from tallyloom.operators.components import islands_and_groups
 from tallyloom.operators.graph import Graph, adjacency_lines, degrees, prepared, whole_lines
 from tallyloom.operators.ordering import top_per_group
 from tallyloom.operators.pagerank import DAMPING, ITERATIONS
@@ -19,8 +19,8 @@ from tallyloom.operators.paths import nearest_sources
 from tallyloom.operators.skew import with_group_total
 from tallyloom.operators.upserts import LinkTable
 from tallyloom.sources.adjacency import parse_adjacency, valid_edges
-from tallyloom.sources.inputs import Source, load, spread
-from tallyloom.sources.reports import warn_about, write_report
+from tallyloom.sources.inputs import Inputs, Source, load, spread
+from tallyloom.sources.reports import RunReport, write_report
 from tallyloom.sources.text_files import write_lines
 from tallyloom.workspace import new_folder, scratch, stage
 
@@ -37,10 +37,10 @@ __all__ = [
     "personalized_pagerank_sets",
     "approx_personalized_pagerank",
     "source_reach",
+    "graph_components",
+    "graph_ranking_run",
 ]
 
-log = logging.getLogger(__name__)
-
 # The nodes that personalized rankings start from unless others are named.
 DEFAULT_SOURCES = ("0", "24", "135", "2054", "1029")
 
@@ -59,12 +59,22 @@ def graph_degrees(spark: SparkSession, source: Source) -> DataFrame:
 
 
 def edge_list_to_adjacency(
-    spark: SparkSession, source: Source, *, output: str | None = None
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    targets_per_line: int | None = None,
 ) -> DataFrame:
-    """Write the distinct links of a crawl as the adjacency text that the ranking jobs read."""
-    parts = stage(adjacency_lines(_crawl(spark, source)))
-    write_lines(parts, F.concat("node_id", "targets"), output or new_folder(spark, "adjacency"))
-    return whole_lines(parts)
+    """Write the distinct links of a crawl as the adjacency text that the ranking jobs read.
+
+    Each node gets one line. Where a hub's line would pass the 2 GB that a text reader can take,
+    ``targets_per_line`` continues it on further lines in the files.
+    """
+    parts = stage(adjacency_lines(_crawl(spark, source), targets_per_line))
+    lines = whole_lines(parts)
+    stored = parts.selectExpr("node_id || targets as line") if targets_per_line else lines
+    write_lines(stored, "line", output or new_folder(spark, "adjacency"))
+    return lines
 
 
 def graph_merge_crawl(
@@ -102,9 +112,11 @@ def pagerank(
     may sum to less than 1. With ``all``, every dead end does.
     """
     with prepared(_edges(spark, source)) as graph:
-        log.info("Ranking %d nodes", graph.n_nodes)
         ranks = ranking.rank(graph, ranking.uniform_restart(graph), iterations, damping, dangling)
-    return _report_leaders(ranks, top, "pagerank_score", output or new_folder(spark, "pagerank"))
+    output = output or new_folder(spark, "pagerank")
+    leaders = _report_leaders(ranks, top, "pagerank_score", output)
+    RunReport(spark, output).facts(nodes=graph.n_nodes)
+    return leaders
 
 
 @scratch()
@@ -169,9 +181,8 @@ def pagerank_converged(
     made on another graph or with another damping factor is not used.
     """
     with prepared(_edges(spark, source)) as graph:
-        saved = f"{progress or new_folder(spark, 'progress')}/graph{graph.fingerprint}-{damping}"
-        converged = ranking.within_relative_error(tolerance)
-        ranks = ranking.solve(graph, ranking.uniform_restart(graph), converged, saved, damping)
+        saved = f"{progress or new_folder(spark, 'progress')}/graph{graph.fingerprint()}-{damping}"
+        ranks = ranking.solve(graph, ranking.uniform_restart(graph), tolerance, saved, damping)
     return ranks.withColumnRenamed("score", "pagerank_score")
 
 
@@ -190,13 +201,15 @@ def pagerank_crawl_shift(
     return joined.select("node_id", "old_score", "new_score")
 
 
-def _set_restarts(graph: Graph, members: DataFrame) -> DataFrame:
+def _set_restarts(graph: Graph, members: DataFrame, report: RunReport) -> DataFrame:
     """Each set's restart distribution over those of its members that are nodes."""
     nodes = graph.nodes.select("node_id", F.lit(True).alias("known"))
     checked = stage(members.distinct().join(nodes, "node_id", "left"))
-    warn_about(checked.where("known is null").drop("known"), "sources are not in the graph")
+    unknown = checked.where("known is null").drop("known")
+    report.problems("unknown_sources", unknown, "sources are not in the graph")
     per_set = checked.groupBy("set_name").agg(F.count("known").alias("n_known"))
-    warn_about(per_set.where("n_known = 0").select("set_name"), "sets are left without a source")
+    empty = per_set.where("n_known = 0").select("set_name")
+    report.problems("empty_sets", empty, "sets are left without a source")
     sized = with_group_total(checked.where("known"), ["set_name"], "n_known", F.count("*"))
     return stage(sized.selectExpr("set_name", "node_id", "1 / n_known as score"))
 
@@ -205,19 +218,23 @@ def personalized_pagerank_sets(
     spark: SparkSession,
     source: Source,
     *,
+    output: str | None = None,
     top: int = 20,
     iterations: int = ITERATIONS,
     damping: float = DAMPING,
 ) -> DataFrame:
-    """Find the nodes closest to each named set in ``rank_sources``, for all sets at once."""
+    """Find the nodes closest to each named set in ``rank_sources``, for all sets at once.
+
+    The run report in ``output`` lists the sources that are no node, and the sets left without any.
+    """
+    report = RunReport(spark, output or new_folder(spark, "source_sets"))
     with prepared(_edges(spark, source)) as graph:
-        restarts = _set_restarts(graph, load(spark, source, "rank_sources"))
+        restarts = _set_restarts(graph, load(spark, source, "rank_sources"), report)
         ranks = ranking.rank_sets(graph, restarts, iterations, damping)
     leaders = top_per_group(ranks.where("score > 0"), ["set_name"], ranking.best_first(), top)
     return leaders.selectExpr("set_name", "rank", "node_id", "score as ppr_score")
 
 
-@scratch()
 def approx_personalized_pagerank(
     spark: SparkSession,
     source: Source,
@@ -229,13 +246,12 @@ def approx_personalized_pagerank(
 ) -> DataFrame:
     """Find all nodes whose converged personalized score reaches ``min_score``.
 
-    Only reached nodes are ever scored, and the walk stops as soon as all scores are provably
+    Rank is pushed outwards from the sources only as far as it takes to get all scores provably
     within ``tolerance``. Nodes up to twice that far below ``min_score`` may appear too.
     """
     with prepared(_edges(spark, source)) as graph:
         restart = ranking.source_restart(graph, sources)
-        converged = ranking.within_absolute_error(tolerance)
-        ranks = ranking.solve(graph, restart, converged, new_folder(spark, "progress"), damping)
+        ranks = ranking.forward_push(graph, restart, tolerance, damping)
     close = ranks.where(F.col("score") >= min_score - tolerance)
     return close.withColumnRenamed("score", "ppr_score")
 
@@ -246,3 +262,51 @@ def source_reach(
     """Find each node's distance from the nearest source, and the nodes that no source reaches."""
     with prepared(_edges(spark, source)) as graph:
         return nearest_sources(graph, sources)
+
+
+def graph_components(spark: SparkSession, source: Source) -> DataFrame:
+    """Split the graph into islands and strongly connected groups, and flag those that trap rank."""
+    return islands_and_groups(_edges(spark, source))
+
+
+@scratch()
+def graph_ranking_run(
+    spark: SparkSession,
+    source: Source,
+    *,
+    output: str | None = None,
+    sources: Sequence[str] = DEFAULT_SOURCES,
+    top: int = 20,
+    iterations: int = ITERATIONS,
+    damping: float = DAMPING,
+) -> DataFrame:
+    """Run the graph study: from a crawled edge list to adjacency lines and both rankings.
+
+    It writes ``adjacency/``, ranks from those files into ``pagerank/`` and ``personalized/``, and
+    reports the numbers of nodes, links and skipped rows, all in place of earlier output.
+    """
+    output = output or new_folder(spark, "graph_study")
+    crawl, adjacency = _crawl(spark, source), f"{output}/adjacency"
+    parts = stage(adjacency_lines(crawl))
+    write_lines(whole_lines(parts.where("n_targets > 0")), "line", adjacency)
+
+    with prepared(_edges(spark, Inputs(adjacency=adjacency))) as graph:
+        restarts = {
+            "pagerank": ranking.uniform_restart(graph),
+            "personalized": ranking.source_restart(graph, sources),
+        }
+
+        def report(name: str) -> DataFrame:
+            reached = ranking.rank(graph, restarts[name], iterations, damping)
+            best = ranking.with_unreached(graph, reached).orderBy(*ranking.best_first()).limit(top)
+            rank = F.row_number().over(Window.orderBy(*ranking.best_first())).alias("rank")
+            stored = write_report(best.select(rank, "node_id", "score"), f"{output}/{name}")
+            return stored.select(F.lit(name).alias("ranking"), "*")
+
+        overall, personalized = map_concurrently(spark, report, list(restarts))
+    RunReport(spark, output).facts(
+        nodes=graph.n_nodes,
+        links=parts.selectExpr("coalesce(sum(n_targets), 0)").first()[0],
+        skipped_rows=load(spark, source, "peer_edges").count() - crawl.count(),
+    )
+    return overall.unionByName(personalized)

@@ -36,6 +36,16 @@ def out_links(folder: str) -> dict[str, list[str]]:
     return links
 
 
+def reachable(links: dict[str, list[str]], start: str) -> set[str]:
+    """A node and all that a path leads to from it."""
+    seen, waiting = {start}, [start]
+    while waiting:
+        new = set(links[waiting.pop()]) - seen
+        seen |= new
+        waiting += new
+    return seen
+
+
 def stationary_ranks(links: dict[str, list[str]], sources: Sequence[str]) -> dict[str, float]:
     """The fixed point of the walk that restarts at the sources, as one dense linear system."""
     place = {node: number for number, node in enumerate(links)}

@@ -1,16 +1,19 @@
 """Graph jobs that SQL cannot state, and their files."""
 
+import random
+
 import pytest
 
 from tallyloom import Inputs
 from tallyloom.operators import pagerank as ranking
+from tallyloom.operators.graph import prepared
 from tallyloom.operators.paths import roots_and_depths
 from tallyloom.plans import graph
 from tallyloom.sources.batch_table import BatchTable
 from tallyloom.sources.tables import from_rows
 from tallyloom.streaming.backfill_sql import LINK_DEGREES_SQL
 from tests import brute_force, odd_tables
-from tests.building import lines_in, numbered
+from tests.building import lines_in, numbered, report_in
 from tests.comparing import assert_matches_sql, assert_same_rows
 
 
@@ -24,17 +27,66 @@ def test_one_iteration_from_a_text_file(spark, tmp_path):
     assert [float(score) for _, score in rows] == pytest.approx([0.409375] + [0.196875] * 3)
 
 
-def test_written_adjacency_lines_give_back_the_links(spark, odd, as_if_large, tmp_path):
-    graph.edge_list_to_adjacency(spark, odd, output=str(tmp_path))
-    assert max(len(line.split()) for line in lines_in(tmp_path)) == 4
+@pytest.mark.parametrize("targets_per_line", [None, 3])
+def test_written_adjacency_lines_give_back_the_links(
+    spark, odd, as_if_large, tmp_path, targets_per_line
+):
+    options = {"output": str(tmp_path), "targets_per_line": targets_per_line}
+    returned = [row.line for row in graph.edge_list_to_adjacency(spark, odd, **options).collect()]
+    if targets_per_line:
+        assert max(len(line.split()) for line in lines_in(tmp_path)) == 4
+    else:
+        assert sorted(lines_in(tmp_path)) == sorted(returned)
     degrees = graph.graph_degrees(spark, Inputs(adjacency=str(tmp_path)))
     assert_matches_sql(degrees.drop("listed", "dead_end"), LINK_DEGREES_SQL, odd)
 
 
-def test_unusable_sources_are_reported(spark, odd, caplog):
-    graph.personalized_pagerank_sets(spark, odd, iterations=0)
+def test_a_hub_is_one_line_on_disk(spark, tables, tmp_path):
+    folder = tables(peer_edges=[("hub", str(n), None) for n in range(100_001)])
+    graph.edge_list_to_adjacency(spark, folder, output=str(tmp_path))
+    assert len(lines_in(tmp_path)) == 100_002
+
+
+def test_unusable_sources_are_reported(spark, odd, tmp_path, caplog):
+    graph.personalized_pagerank_sets(spark, odd, output=str(tmp_path), iterations=0)
     assert "3 sources are not in the graph" in caplog.text
-    assert "1 sets are left without a source: [{'set_name': 'gone'}]" in caplog.text
+    assert spark.read.parquet(f"{tmp_path}/_report/unknown_sources").count() == 3
+    assert_same_rows(spark.read.parquet(f"{tmp_path}/_report/empty_sets"), [("gone",)])
+
+
+def test_the_graph_study_stores_its_lines_and_counts(spark, tables, tmp_path):
+    links = [("a", "b"), ("a", "b"), ("a", "c"), ("", "c")]
+    folder = tables(peer_edges=[(*link, None) for link in links])
+    graph.graph_ranking_run(spark, folder, output=str(tmp_path), iterations=1)
+    assert lines_in(tmp_path / "adjacency") == ["a b c"]
+    assert report_in(tmp_path) == {"nodes": 3, "links": 2, "skipped_rows": 1}
+
+
+def test_components_by_walking_from_every_node(spark, tables):
+    rng = random.Random(3)
+    lines = [f"{rng.randrange(60)} {rng.randrange(60)}" for _ in range(75)]
+    ring = [f"r{n} r{(n + 1) % 40}" for n in range(40)]
+    folder = tables(peer_adjacency=numbered([*lines, *ring, "7 r0", "self self", "alone", None]))
+    links = brute_force.out_links(folder)
+    both_ways = {u: [*links[u], *(v for v in links if u in links[v])] for u in links}
+    reach = {node: brute_force.reachable(links, node) for node in links}
+    expected = []
+    for node in links:
+        island = brute_force.reachable(both_ways, node)
+        group = {other for other in reach[node] if node in reach[other]}
+        trap = bool(links[node]) and group == reach[node]
+        expected.append((node, min(island), len(island), min(group), len(group), trap))
+    assert_same_rows(graph.graph_components(spark, folder), expected)
+
+
+def test_a_push_stays_near_its_sources(spark):
+    # One link in 200,000 leaves the source's loop, for a tree of 100,000 nodes.
+    loop = spark.range(200_000).selectExpr("'source' as src", "if(id = 0, '0', 'source') as dst")
+    tree = spark.range(1, 100_000).selectExpr("string((id - 1) div 10)", "string(id)")
+    with prepared(loop.union(tree)) as large:
+        scores = ranking.forward_push(large, ranking.source_restart(large, ["source"]), 0.001, 0.5)
+        assert scores.count() < large.n_nodes / 1_000
+    assert dict(scores.collect())["source"] == pytest.approx(1, abs=0.001)
 
 
 def assert_converged(result, folder):
