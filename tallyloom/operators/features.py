@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tallyloom.functions.numeric import finite_or_null
 from tallyloom.functions.times import MINUTE, period_number
 from tallyloom.operators.activity import trailing_activity, with_activity
-from tallyloom.operators.ordering import number_rows, sliding
+from tallyloom.operators.ordering import number_rows_and_matches, sliding
 from tallyloom.workspace import stage
 
 # What the price models learn from, in the order of their feature vector.
@@ -67,25 +67,30 @@ def timed_closes(bars: DataFrame) -> DataFrame:
 
 
 def _in_order(bars: DataFrame, outlook: Outlook) -> DataFrame:
-    return number_rows(timed_closes(bars), [*outlook.series, "timestamp_utc", *outlook.tiebreak])
+    """The timed bars with their ``position``; ``match_no`` numbers those that have a close."""
+    order = [*outlook.series, "timestamp_utc", *outlook.tiebreak]
+    return number_rows_and_matches(timed_closes(bars), order, F.col("price_close").isNotNull())
 
 
 def with_labels(bars: DataFrame, outlook: Outlook) -> DataFrame:
     """Every timed bar with ``position``, ``future_price``, ``future_time`` and ``label``.
 
     The future is ``horizon`` rows ahead, however much time lies between. The label is null where
-    that bar is missing or has no close.
+    that bar is missing or has no close. So labelled bars and closes correspond one to one, and
+    the number of its future close, ``label_no``, counts the labelled bars of a series without gaps.
     """
 
     def ahead(window: WindowSpec) -> dict[str, Column]:
         return {
             "future_price": F.lead("price_close", outlook.horizon).over(window),
+            "label_no": F.lead("match_no", outlook.horizon).over(window),
             "future_time": F.lead("timestamp_utc", outlook.horizon).over(window),
         }
 
     ordered = _in_order(bars, outlook)
     paired = sliding(ordered, "position", outlook.series, ahead, following=outlook.horizon)
-    return paired.withColumn("label", _rises(F.col("future_price"), outlook.threshold))
+    label = _rises(F.col("future_price"), outlook.threshold)
+    return paired.drop("match_no").withColumn("label", label)
 
 
 def with_rolling_inputs(ordered: DataFrame, outlook: Outlook) -> DataFrame:
@@ -109,8 +114,8 @@ def with_rolling_inputs(ordered: DataFrame, outlook: Outlook) -> DataFrame:
 
 def training_rows(labelled: DataFrame, outlook: Outlook) -> DataFrame:
     """The model-ready rows of ``with_labels``: unlabelled bars go before the frames are formed."""
-    kept = labelled.where("label is not null").withColumnRenamed("position", "_place")
-    return with_rolling_inputs(number_rows(kept, ["_place"]).drop("_place"), outlook)
+    kept = labelled.where("label is not null").withColumn("position", F.col("label_no"))
+    return with_rolling_inputs(kept.drop("label_no"), outlook)
 
 
 def label_shares(

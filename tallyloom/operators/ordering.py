@@ -59,6 +59,35 @@ def number_rows(
     return numbered.select(*df.columns, (F.col("_row") + F.col("_shift")).alias(name), *sizes)
 
 
+def number_rows_and_matches(df: DataFrame, order_by: SortKeys, matches: Column) -> DataFrame:
+    """Number all rows from 0 as ``position``, and those that match as ``match_no``, in one shuffle.
+
+    Each range is sorted twice where it lies: with its matching rows first, and then plainly.
+    """
+    row = F.monotonically_increasing_id()
+    rows = stage(
+        df.repartitionByRange(*order_by)
+        .sortWithinPartitions(~matches, *order_by)
+        .withColumn("_match", row)
+        .sortWithinPartitions(*order_by)
+        .withColumn("_match", F.when(matches, F.col("_match")))
+        .withColumns({"_range": F.spark_partition_id(), "_row": row})
+    )
+    marks = ("_row", "_match")
+    ranges = rows.groupBy("_range").agg(
+        *(F.count(mark).alias(f"_count{mark}") for mark in marks),
+        *(F.min(mark).alias(mark) for mark in marks),
+    )
+    before = {mark: sum_before(f"_count{mark}", Window.orderBy("_range")) for mark in marks}
+    shifts = ranges.select("_range", *((before[m] - F.col(m)).alias(f"_shift{m}") for m in marks))
+    # There is one range per shuffle partition, whatever the size of the data.
+    return rows.join(F.broadcast(shifts), "_range").select(
+        *df.columns,
+        F.expr("_row + _shift_row as position"),
+        F.expr("_match + _shift_match as match_no"),
+    )
+
+
 def split_large_groups(
     df: DataFrame, order_by: SortKeys, within: Sequence[str], max_rows: int
 ) -> DataFrame:

@@ -1,10 +1,10 @@
 """Fit, test and apply classifiers that predict a price rise.
 
-All markets train one model. ``features`` is the output of ``market_features``; without it the
-features are built from the inputs. Metrics are appended to the CSV log at ``metrics_log``.
+All markets train one model. ``features`` is the output of ``market_features`` or of
+``features_late_refresh``; without it the features are built from the inputs. Metrics are appended
+to the CSV log at ``metrics_log``.
 """
 
-import logging
 from collections.abc import Mapping, Sequence
 from functools import reduce
 from itertools import chain, product
@@ -29,7 +29,7 @@ from tallyloom.operators.splits import SEED, TEST_SIZE
 from tallyloom.plans.datasets import BAR_IDENTITY, labelled_bars
 from tallyloom.plans.market import market_features
 from tallyloom.sources.inputs import Source
-from tallyloom.sources.reports import Metric, append_metrics
+from tallyloom.sources.reports import Metric, RunReport, append_metrics
 from tallyloom.sources.tables import from_rows, write_table
 from tallyloom.workspace import new_folder, scratch, stage
 
@@ -43,8 +43,6 @@ __all__ = [
     "direction_ledger_ablation",
 ]
 
-log = logging.getLogger(__name__)
-
 # Backtests cut time into this many periods of equally many rows; the last is for validation.
 PERIODS = 5
 
@@ -91,12 +89,12 @@ def _fit_and_test(
 
 
 def evaluate_at_random(
-    labelled: DataFrame, outlook: Outlook, key: str, test_size: float, seed: int
+    labelled: DataFrame, outlook: Outlook, key: str, test_size: float, seed: int, report: RunReport
 ) -> tuple[DataFrame, Outcome]:
     """Split labelled bars at random by ``key`` and fit boosted trees: predictions and outcome."""
     split = splits.drawn_split(key, test_size, seed)
     rows = stage(training_rows(labelled, outlook).withColumn("split", split))
-    log.info("Rows per label: %s", dict(rows.groupBy("label").count().collect()))
+    report.facts(rows_per_label=dict(sorted(rows.groupBy("label").count().collect())))
     return _fit_and_test(rows, BoostedTrees(seed=seed, one_class=True))
 
 
@@ -123,7 +121,9 @@ def direction_model(
         market_features(spark, source, output=features)
     outlook = Outlook(horizon, threshold, preceding)
     labelled = labelled_bars(spark, source, outlook, features)
-    predictions, outcome = evaluate_at_random(labelled, outlook, "bar_id", test_size, seed)
+    metrics_log = metrics_log or new_folder(spark, "metrics")
+    report = RunReport(spark, metrics_log)
+    predictions, outcome = evaluate_at_random(labelled, outlook, "bar_id", test_size, seed, report)
     _log(spark, {run_id: outcome}, metrics_log)
     return predictions.select("bar_id", "market", "label", "split", "probability", "prediction")
 

@@ -1,22 +1,38 @@
-"""The whole price study, from raw files to logged metrics, as one configured run."""
+"""The whole price study, from raw files to logged metrics; its run report; and its updates."""
 
 from dataclasses import dataclass
+from itertools import zip_longest
 
 import yaml
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tallyloom.operators.features import Outlook, with_labels
+from tallyloom.operators import activity
+from tallyloom.operators.features import Outlook, training_rows, with_labels
+from tallyloom.operators.price_tables import PriceTables
 from tallyloom.operators.splits import SEED, TEST_SIZE
 from tallyloom.plans.direction import evaluate_at_random
 from tallyloom.plans.ledger import ledger_etl
 from tallyloom.plans.market import store_features
+from tallyloom.sources import blocks
+from tallyloom.sources.arrivals import SeenFiles
 from tallyloom.sources.filesystem import SharedPath, require_paths
-from tallyloom.sources.inputs import Inputs, load
-from tallyloom.sources.prices import check_price_lines, valid_bars
-from tallyloom.sources.reports import append_metrics
-from tallyloom.workspace import scratch
-
-__all__ = ["price_prediction_run"]
+from tallyloom.sources.inputs import (
+    Inputs,
+    Source,
+    all_block_files,
+    load,
+    price_files,
+    price_lines_of,
+    spread,
+)
+from tallyloom.sources.merge_table import read_stored
+from tallyloom.sources.prices import check_price_lines, rejected_lines, valid_bars
+from tallyloom.sources.reports import RunReport, append_metrics, write_report
+from tallyloom.sources.tables import from_rows, write_table
+from tallyloom.workspace import new_folder, scratch, stage
+
+__all__ = ["price_prediction_run", "price_model_run", "price_stage_report", "price_study_update"]
 
 BARS_PER_HOUR = 60
 
@@ -36,13 +52,16 @@ class StudyPaths:
 class Modeling:
     """The ``modeling`` section of the configuration. Minutes and hours are counted in bars."""
 
-    run_id: str
+    run_id: str = "price_study"
     prediction_horizon_minutes: int = Outlook.horizon
     price_increase_threshold: float = Outlook.threshold
     rolling_window_hours: int = 1
     test_size: float = TEST_SIZE
     random_seed: int = SEED
 
+    def __post_init__(self):
+        self.outlook()
+
     def outlook(self) -> Outlook:
         """The label and frames for a single series whose bars have no id."""
         return Outlook(
@@ -73,17 +92,103 @@ def price_prediction_run(spark: SparkSession, configuration: str) -> DataFrame:
     a tested model. Each stage reads what the one before stored and replaces its own output, so
     after a stop or an error the study is simply run again.
     """
-    paths, modeling = read_configuration(spark, configuration)
-    outlook = modeling.outlook()
+    paths, _ = read_configuration(spark, configuration)
     require_paths(spark, "input", paths.raw_blocks, paths.market_prices)
     inputs = Inputs(blocks=paths.raw_blocks, prices=paths.market_prices)
 
     transactions = ledger_etl(spark, inputs, output=paths.transactions_parquet)
     bars = valid_bars(check_price_lines(load(spark, inputs, "price_csv_lines")))
-    features = store_features(bars, transactions, paths.features_parquet)
+    store_features(bars, transactions, paths.features_parquet)
+    return price_model_run(spark, configuration)
 
+
+def _labelled(features: DataFrame, outlook: Outlook) -> DataFrame:
     series = features.select("timestamp_utc", *outlook.tiebreak, "tx_count", "tx_volume_btc")
+    return with_labels(series, outlook)
+
+
+@scratch()
+def price_model_run(spark: SparkSession, configuration: str) -> DataFrame:
+    """Run only the modeling stage of a price study, on the feature table that is stored.
+
+    That may also be the ``features/`` of ``price_study_update``.
+    """
+    paths, modeling = read_configuration(spark, configuration)
+    outlook, report = modeling.outlook(), RunReport(spark, paths.metrics_log)
+    labelled = _labelled(read_stored(spark, paths.features_parquet), outlook)
     _, outcome = evaluate_at_random(
-        with_labels(series, outlook), outlook, "position", modeling.test_size, modeling.random_seed
+        labelled, outlook, "position", modeling.test_size, modeling.random_seed, report
     )
     return append_metrics(spark, outcome.metrics(modeling.run_id), paths.metrics_log)
+
+
+@scratch()
+def price_stage_report(
+    spark: SparkSession, source: Source, *, output: str | None = None
+) -> DataFrame:
+    """Prepare the study's data and count the files, transactions, bars and labels at each stage.
+
+    It writes ``transactions/``, ``features/`` and ``counts/``. The run report has every rejected
+    price line, and the schema and a few rows of each stage.
+    """
+    output, outlook = output or new_folder(spark, "price_stages"), Modeling().outlook()
+    files = all_block_files(spark, source)
+    decoded = stage(blocks.decode(spread(files)))
+    summaries = blocks.flatten_transactions(decoded).drop("file_name", "block_no", "tx_no")
+    transactions = write_table(summaries, f"{output}/transactions")
+    checked = stage(check_price_lines(load(spark, source, "price_csv_lines")))
+    bars = valid_bars(checked)
+    features = store_features(bars, transactions, f"{output}/features")
+    labelled = stage(_labelled(features, outlook))
+    model_rows = stage(training_rows(labelled, outlook))
+
+    report = RunReport(spark, output)
+    report.preview("block_files", files.select("file_name"))
+    tables = {"etl": transactions, "prices": bars, "features": features, "modeling": model_rows}
+    for name, table in tables.items():
+        report.preview(name, table)
+    report.problems("rejected_lines", rejected_lines(checked), "price lines are rejected")
+
+    counted = [
+        ("etl", "block_files", files),
+        ("etl", "blocks", decoded),
+        ("etl", "transactions", transactions),
+        ("prices", "price_files", price_files(spark, source)),
+        ("prices", "bars", bars),
+        ("prices", "rejected_lines", rejected_lines(checked)),
+        ("features", "active_minutes", activity.bucket_activity(transactions)),
+        ("features", "feature_rows", features),
+        ("features", "active_bars", features.where("tx_count > 0")),
+        ("modeling", "label_0", labelled.where("label = 0")),
+        ("modeling", "label_1", labelled.where("label = 1")),
+        ("modeling", "model_rows", model_rows),
+    ]
+    counts = [(step, metric, rows.count()) for step, metric, rows in counted]
+    table = from_rows(spark, counts, "stage string, metric string, value bigint")
+    return write_report(table.coalesce(1), f"{output}/counts")
+
+
+@scratch()
+def price_study_update(
+    spark: SparkSession, source: Source, *, output: str | None = None, loads: int = 3
+) -> DataFrame:
+    """Take new block and price files into the study's tables, and return the model-ready rows.
+
+    New files are applied in ``loads`` steps; those of earlier runs are not read again. After each
+    step the tables equal a rebuild from all files so far.
+    """
+    output = output or new_folder(spark, "price_tables")
+    tables = PriceTables(spark, output, Modeling().outlook())
+    seen_blocks = SeenFiles(spark, f"{output}/seen_block_files")
+    seen_prices = SeenFiles(spark, f"{output}/seen_price_files")
+    files = load(spark, source, "block_files")
+    new_blocks = seen_blocks.unseen_loads(files, loads)
+    new_prices = seen_prices.unseen_loads(price_files(spark, source), loads)
+    for block_names, price_names in zip_longest(new_blocks, new_prices, fillvalue=[]):
+        with scratch():
+            block_files = files.where(F.col("file_name").isin(block_names))
+            price_lines = price_lines_of(spark, source, price_names)
+            tables.apply(block_names, block_files, price_names, price_lines)
+        seen_blocks.add(block_names)
+        seen_prices.add(price_names)
+    return tables.model_rows.read()

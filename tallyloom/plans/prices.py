@@ -1,21 +1,23 @@
 """Ingest, check and maintain minute price bars."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyloom.operators import bars
-from tallyloom.operators.upserts import CurrentBars, arrival_loads
+from tallyloom.operators.upserts import CurrentBars
 from tallyloom.sources import prices
+from tallyloom.sources.arrivals import arrival_loads
 from tallyloom.sources.inputs import Source, load, spread
+from tallyloom.sources.reports import RunReport
 from tallyloom.sources.tables import write_table
 from tallyloom.workspace import new_folder, scratch
 
-__all__ = ["price_csv_ingest", "price_quality_report", "price_gaps", "price_bars_upsert"]
-
-log = logging.getLogger(__name__)
-
-PREVIEW_ROWS = 5
+__all__ = [
+    "price_csv_ingest",
+    "ingest_prices_by_name",
+    "price_quality_report",
+    "price_gaps",
+    "price_bars_upsert",
+]
 
 
 @scratch()
@@ -24,17 +26,34 @@ def price_csv_ingest(
 ) -> DataFrame:
     """Store the valid lines of price CSV files as typed bars and quarantine the others.
 
-    They go to ``bars/`` and ``quarantine/``. Both counts, the schema and a few rows are logged.
+    They go to ``bars/`` and ``quarantine/``. Both counts, the schema and a few rows are reported.
     """
     output = output or new_folder(spark, "prices")
     checked = prices.check_price_lines(spread(load(spark, source, "price_csv_lines")))
     valid = write_table(prices.valid_bars(checked).drop("line_no"), f"{output}/bars")
     rejected = write_table(prices.rejected_lines(checked), f"{output}/quarantine")
-    log.info("%d valid and %d rejected lines", valid.count(), rejected.count())
-    log.info("%s%s", valid.schema.treeString(), "\n".join(map(str, valid.take(PREVIEW_ROWS))))
+    report = RunReport(spark, output)
+    report.facts(valid_lines=valid.count(), rejected_lines=rejected.count())
+    report.preview("bars", valid)
     return valid
 
 
+@scratch()
+def ingest_prices_by_name(
+    spark: SparkSession, path: str, *, output: str | None = None
+) -> DataFrame:
+    """Store price CSV files as one typed table, whatever the order and number of their columns.
+
+    The row count, the schema and a few rows are reported.
+    """
+    output = output or new_folder(spark, "prices")
+    stored = write_table(prices.read_prices_by_name(spark, path), output)
+    report = RunReport(spark, output)
+    report.facts(rows=stored.count())
+    report.preview("bars", stored)
+    return stored
+
+
 def price_quality_report(spark: SparkSession, source: Source) -> DataFrame:
     """Count each market's bars with a missing, misplaced, repeated or impossible value."""
     return bars.fault_counts(load(spark, source, "price_bars"))

@@ -1,11 +1,15 @@
 """Headed CSV files of minute price bars."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyloom.functions.numeric import finite_or_null
 from tallyloom.functions.times import from_epoch
 from tallyloom.operators.skew import lookup
+from tallyloom.sources.text_files import read_numbered_lines
+from tallyloom.workspace import stage
 
 # The CSV columns in file order, with their names in tables. Files may lack the last two.
 COLUMN_NAMES = {
@@ -24,6 +28,7 @@ MAX_EPOCH_SECONDS = 2**32 - 1
 _NUMBER = r"[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+"
 _DATA_LINE = rf"\A *+{_NUMBER} *+(?:, *+(?:{_NUMBER}|NaN)?+ *+){{1,{len(COLUMN_NAMES) - 1}}}\z"
 _VALUES = list(COLUMN_NAMES.values())[1:]
+_INFERRED_TYPES = ("bigint", "double", "string")
 
 
 def _cells() -> Column:
@@ -76,11 +81,48 @@ def rejected_lines(checked: DataFrame) -> DataFrame:
     return rejected.select("file_name", "line_no", "line", "status")
 
 
-def read_clean_prices(spark: SparkSession, path: str, schema: str | None = None) -> DataFrame:
-    """Read well-formed files that share one header with Spark's CSV reader, checking nothing.
+def _csv_fields(width: int) -> Column:
+    """The first ``width`` fields of ``line``, unquoted and trimmed; null where empty or missing."""
+    options = {"escape": '"', "ignoreLeadingWhiteSpace": "true", "ignoreTrailingWhiteSpace": "true"}
+    row = F.from_csv("line", ", ".join(f"field_{n} string" for n in range(width)), options)
+    return F.transform(F.array(row), lambda r: F.array(*(r[f"field_{n}"] for n in range(width))))[0]
+
+
+def _inferred_types(rows: DataFrame, cells: Sequence[Column]) -> list[str]:
+    """For each text column, the first type that all of its values fit."""
+    fits = [
+        F.array(*(F.every(cell.isNull() | cell.try_cast(t).isNotNull()) for t in _INFERRED_TYPES))
+        for cell in cells
+    ]
+    verdicts = rows.select(*fits).first() if cells else []
+    return [next(t for t, fit in zip(_INFERRED_TYPES, own) if fit is not False) for own in verdicts]
+
+
+def read_prices_by_name(spark: SparkSession, path: str) -> DataFrame:
+    """One typed row per data line, with the columns of each file found by its own header.
 
-    Without a ``schema`` the types are inferred, which takes an extra pass over the files.
+    Known columns are renamed, and are null where a file lacks them or holds no finite number.
+    Unknown columns keep their name, unless the result already has it, and get an inferred type.
+    ``file_name`` is the name without the folder.
     """
-    raw = spark.read.csv(path, schema=schema, header=True, inferSchema=schema is None)
-    renamed = raw.withColumnsRenamed(COLUMN_NAMES)
-    return renamed.withColumn("timestamp_utc", from_epoch("unix_timestamp"))
+    lines = read_numbered_lines(spark, path).where(F.trim("line") != "")
+    first_lines = lines.where("line_no = 0")
+    (width,) = first_lines.select(F.max(F.size(F.split("line", ",")))).first()
+    fields = _csv_fields(width or 1)
+    headers = stage(first_lines.select("file_name", fields.alias("header")))
+    rows = lookup(lines.where("line_no > 0"), headers, ["file_name"]).withColumn("cells", fields)
+
+    def cell(name: str) -> Column:
+        return F.get("cells", F.array_position("header", name).cast("int") - 1)
+
+    known = {new: finite_or_null(cell(old).try_cast("double")) for old, new in COLUMN_NAMES.items()}
+    known["timestamp_utc"] = from_epoch(known["unix_timestamp"])
+    named = headers.select(F.explode(F.array_compact("header"))).distinct().collect()
+    unknown = sorted({name for (name,) in named} - COLUMN_NAMES.keys())
+    columns = {"file_name": F.substring_index("file_name", "/", -1)} | known
+    for name, kind in zip(unknown, _inferred_types(rows, [cell(name) for name in unknown])):
+        free = name
+        while free.lower() in map(str.lower, columns):
+            free += "_csv"
+        columns[free] = cell(name).cast(kind)
+    return rows.select(*(column.alias(name) for name, column in columns.items()))

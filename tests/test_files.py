@@ -1,18 +1,15 @@
 """Reading and writing raw files."""
 
-import logging
-
 import pytest
 
 from tallyloom import Inputs
 from tallyloom.plans import prices, spam, spam_quality, spam_quality_sql, spam_sql
 from tallyloom.sources import reports, spam_files, works
 from tallyloom.sources.inputs import load
-from tallyloom.sources.prices import read_clean_prices
 from tallyloom.sources.tables import SCHEMAS, from_rows, write_table
 from tallyloom.sources.text_files import read_numbered_lines
 from tests import odd_tables
-from tests.building import lines_in
+from tests.building import lines_in, numbered, report_in
 from tests.comparing import assert_matches_sql, assert_same_rows, rows_of
 
 
@@ -28,41 +25,67 @@ def test_line_numbers_run_through_splits_and_files(spark, configure, tmp_path):
     assert [row.line_id for row in read] == list(range(502))
 
 
-def test_works_survive_a_round_trip_through_volumes(spark, monkeypatch, tmp_path):
-    monkeypatch.setattr(works, "LINES_PER_VOLUME", 2)
+@pytest.mark.parametrize(("lines_per_volume", "volumes"), [(None, 1), (2, 3)])
+def test_works_survive_a_round_trip(spark, monkeypatch, tmp_path, lines_per_volume, volumes):
+    monkeypatch.setattr(works, "LINES_PER_PASSAGE", 3)
     names = ["", "a", "a/b", "a b+%2F=*", "_hidden", "é山", ".."]
     lines = ["\N{BYTE ORDER MARK}first", None, "\N{BYTE ORDER MARK}", " \t padded ", "🌙"]
     rows = [(-n, name, line) for name in names for n, line in enumerate(reversed(lines))]
-    works.write_works(from_rows(spark, rows, SCHEMAS["corpus_lines"]), str(tmp_path))
+    corpus = from_rows(spark, rows, SCHEMAS["corpus_lines"])
+    works.write_works(corpus, str(tmp_path), lines_per_volume)
+    assert len(list(tmp_path.glob("*/part-*"))) == volumes * len(names)
     expected = [(name, n, line or "") for name in names for n, line in enumerate(lines)]
     assert_same_rows(works.read_works(spark, str(tmp_path)), expected)
 
 
-def test_price_files_are_split_into_bars_and_quarantine(spark, tmp_path, caplog):
+def test_price_files_are_split_into_bars_and_quarantine(spark, tmp_path):
     header = "Timestamp,Open,High,Low,Close,Volume"
     raw = tmp_path / "raw"
     raw.mkdir()
     (raw / "a.csv").write_text(f"{header}\n60,1,2,3,4,NaN\n\n{header}\n-5,1,1,1,1,1\n")
     (raw / "b.csv").write_text(f"{header},Volume_(Currency),Weighted_Price\n120.5,1,2,3,4,5,6,7\n")
     (raw / "c.csv").write_text("60,1,2,3,4,5\n")
-    caplog.set_level(logging.INFO, "tallyloom")
     bars = prices.price_csv_ingest(spark, Inputs(prices=str(raw)), output=str(tmp_path / "out"))
     six = (60.0, 60 * 10**6, 1.0, 2.0, 3.0, 4.0, None, None, None)
     eight = (120.5, 120 * 10**6, 1.0, 2.0, 3.0, 4.0, 5.0, 6.0, 7.0)
     assert_same_rows(bars.drop("file_name"), [six, eight])
     reasons = rows_of(spark.read.parquet(str(tmp_path / "out/quarantine")).select("status"))
     assert reasons == [("field_count",), ("no_header",), ("not_a_number",), ("out_of_range",)]
-    assert "2 valid and 4 rejected lines" in caplog.text
+    assert report_in(tmp_path / "out") == {"valid_lines": 2, "rejected_lines": 4}
+    assert len(report_in(tmp_path / "out", "bars")["rows"]) == 2
+
 
-    unchecked = read_clean_prices(spark, str(raw / "b.csv"))
-    assert rows_of(unchecked.select("weighted_price", "timestamp_utc")) == [(7, 120 * 10**6)]
+def test_price_columns_are_found_by_name_in_each_file(spark, tmp_path):
+    raw = tmp_path / "raw"
+    (raw / "more").mkdir(parents=True)
+    first = "Close,Timestamp,trades,fee,file_name\n4,60.5,12,1,x\n\nNaN,120,,2,y\n"
+    second = 'Timestamp, Weighted_Price,fee,a.note\n180, 7,0.5,"calm, dry"\n'
+    (raw / "a.csv").write_text(first)
+    (raw / "more/a.csv").write_text(second)
+    bars = prices.ingest_prices_by_name(spark, str(raw), output=str(tmp_path / "out"))
+    inferred = {"a.note": "string", "fee": "double", "file_name_csv": "string", "trades": "bigint"}
+    assert dict(bars.dtypes[-4:]) == inferred
+    assert_same_rows(
+        bars.select(*"file_name timestamp_utc price_close weighted_price fee `a.note`".split()),
+        [
+            ("a.csv", 60 * 10**6, 4.0, None, 1.0, None),
+            ("a.csv", 120 * 10**6, None, None, 2.0, None),
+            ("a.csv", 180 * 10**6, None, 7.0, 0.5, "calm, dry"),
+        ],
+    )
+    assert report_in(tmp_path / "out") == {"rows": 3}
 
 
-def test_models_are_sorted_text_and_read_from_all_their_files(spark, odd, as_if_large, tmp_path):
+def test_models_are_sorted_text_and_read_from_all_their_files(
+    spark, odd, as_if_large, configure, tmp_path
+):
     weights = load(spark, odd, "spam_weights")
-    folders = spam.store_models(weights, list(odd_tables.WEIGHTS), str(tmp_path))
-    stored = [line.split("\t") for line in lines_in(tmp_path / "model_model_x")]
-    assert len(list((tmp_path / "model_model_x").glob("part-*"))) > 1
+    configure({"spark.sql.files.maxRecordsPerFile": "2"})
+    spam_files.write_model_set(weights.orderBy("weight"), str(tmp_path))
+    assert_same_rows(spam_files.read_model_set(spark, str(tmp_path)), weights)
+    folders = {name: f"{tmp_path}/model_name={name}" for name in odd_tables.WEIGHTS}
+    stored = [line.split("\t") for line in lines_in(tmp_path / "model_name=model_x")]
+    assert len(list((tmp_path / "model_name=model_x").glob("part-*"))) > 1
     assert [(int(f), float(w)) for f, w in stored] == sorted(odd_tables.WEIGHTS["model_x"].items())
     averaged = spam.spam_ensemble_average(spark, Inputs(tables=odd, models=folders))
     assert_matches_sql(averaged, spam_sql.AVERAGED_PREDICTIONS_SQL, odd)
@@ -91,6 +114,42 @@ def test_stored_predictions_are_evaluated_against_judgment_files(spark, odd, tmp
     assert "3 models have no judged docid" in caplog.text
 
 
+def test_ensemble_files_are_evaluated_under_their_own_name(spark, tables, tmp_path, caplog):
+    pages = numbered(["p spam 1", "p spam 1", "q ham 2", "r ham 1"], "set")
+    weights = [(name, 1, 1.0) for name in ("model_x", "model_y")]
+    judgments = [("f", "p spam"), ("f", "q ham")]
+    folder = tables(spam_instances=pages, spam_weights=weights, spam_judgments=judgments)
+    votes = {"vote": f"{tmp_path}/votes"}
+    spam.spam_ensemble_vote(spark, folder, output=votes["vote"])
+    assert_same_rows(spam_quality.spam_roc_auc(spark, folder, named=votes), [("vote", 2, 1, 1.0)])
+    with pytest.raises(ValueError, match="outside model_name"):
+        spam_quality.spam_roc_auc(spark, folder, predictions=votes["vote"])
+
+    texts = {"both": "p 1 extra\nr ham\nr SPAM\nq\n", "one": "q ham\n", "none": "z spam\n"}
+    for name, text in texts.items():
+        (tmp_path / name).write_text(text)
+    labels = [(name, f"{tmp_path}/{name}") for name in texts]
+    report = spam_quality.evaluate_prediction_folders(spark, votes, labels=labels)
+    assert_same_rows(
+        report.drop("prediction_set"),
+        [("both", 4, 1, 2, 2, 0.5), ("one", 4, 3, 0, 1, None), ("none", 4, 4, 0, 0, 0.0)],
+    )
+    assert "1 pairs of sets share no docid" in caplog.text
+    with pytest.raises(ValueError, match="no name twice"):
+        spam_quality.evaluate_prediction_folders(spark, votes, labels=labels * 2)
+    with pytest.raises(FileNotFoundError, match="absent"):
+        spam_quality.evaluate_prediction_folders(spark, votes, labels={"a": f"{tmp_path}/absent"})
+
+
+@pytest.mark.parametrize("job", [spam.spam_train, spam.spam_score])
+def test_every_bad_line_is_stored(spark, tables, tmp_path, job):
+    bad = numbered([f"page{n} spam {n}x" for n in range(40)], "set")
+    folder = tables(spam_instances=[*bad, (999, "set", "ok spam 1")], spam_weights=[("m", 1, 1.0)])
+    job(spark, folder, output=str(tmp_path))
+    stored = spark.read.parquet(f"{tmp_path}/_report/bad_features")
+    assert_same_rows(stored, [(line_id, line) for line_id, _, line in bad])
+
+
 def test_rejected_instances_keep_their_raw_line(spark, tmp_path):
     (tmp_path / "pages.txt").write_text("d1 spam 1 2\nlonely\nd2 ham 3.5\n")
     source = Inputs(instances={"pages": str(tmp_path / "pages.txt")})
