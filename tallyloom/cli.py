@@ -4,8 +4,8 @@ import argparse
 import dataclasses
 import inspect
 import logging
-from collections.abc import Callable, Sequence
-from types import NoneType, UnionType
+from collections.abc import Callable, Mapping, Sequence
+from types import UnionType
 from typing import get_args, get_origin
 
 from pyspark.sql import DataFrame
@@ -23,6 +23,7 @@ from tallyloom.plans import (
     spam_quality,
     spam_studies,
     text,
+    text_study,
 )
 from tallyloom.session import build_session
 from tallyloom.sources.inputs import Inputs
@@ -32,6 +33,7 @@ from tallyloom.streaming import backfill
 _MODULES = (
     text,
     search,
+    text_study,
     graph,
     spam,
     spam_quality,
@@ -45,7 +47,9 @@ _MODULES = (
     backfill,
 )
 
-JOBS: dict[str, Callable[..., DataFrame]] = {
+Job = Callable[..., DataFrame]
+
+JOBS: dict[str, Job] = {
     name: getattr(module, name) for module in _MODULES for name in module.__all__
 }
 
@@ -69,22 +73,29 @@ def _add_inputs(parser: argparse.ArgumentParser) -> None:
 def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter) -> None:
     kind = parameter.annotation
     if isinstance(kind, UnionType):
-        (kind,) = set(get_args(kind)) - {NoneType}
+        kind = get_args(kind)[0]
     if kind is bool:
         how = {"action": argparse.BooleanOptionalAction}
     elif get_origin(kind) is Sequence:
         how = {"type": get_args(kind)[0], "nargs": "+"}
+    elif get_origin(kind) is Mapping:
+        how = {"type": _named_value, "nargs": "+", "metavar": "NAME=PATH"}
     else:
         how = {"type": kind}
     flag = "--" + parameter.name.replace("_", "-")
-    parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
+    if parameter.kind is not parameter.KEYWORD_ONLY:
+        parser.add_argument(parameter.name, **how)
+    elif parameter.default is parameter.empty:
+        parser.add_argument(flag, required=True, **how)
+    else:
+        parser.add_argument(flag, default=parameter.default, help="default: %(default)s", **how)
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """The parser for all jobs."""
+def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
+    """The parser for the given jobs."""
     parser = argparse.ArgumentParser(prog="tallyloom")
     commands = parser.add_subparsers(dest="job", metavar="JOB", required=True)
-    for name, job in JOBS.items():
+    for name, job in jobs.items():
         description = inspect.getdoc(job)
         summary = description.splitlines()[0]
         command = commands.add_parser(name, help=summary, description=description)
@@ -92,7 +103,7 @@ def build_parser() -> argparse.ArgumentParser:
         if first.name == "source":
             _add_inputs(command)
         else:
-            command.add_argument(first.name)
+            _add_option(command, first)
         for option in options:
             _add_option(command, option)
         command.add_argument("--save", metavar="DIR", help="also store the result as Parquet")
@@ -103,13 +114,13 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and print the start of its result."""
     options = vars(build_parser().parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    job, save, show = JOBS[options.pop("job")], options.pop("save"), options.pop("show")
+    job, save, show = jobs[options.pop("job")], options.pop("save"), options.pop("show")
     if "tables" in options:
         paths = {field.name: options.pop(field.name) for field in dataclasses.fields(Inputs)}
         named = {name: dict(pairs) for name, pairs in paths.items() if isinstance(pairs, list)}

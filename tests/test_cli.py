@@ -30,3 +30,11 @@ def test_every_job_explains_itself(capsys):
         with pytest.raises(SystemExit) as stop:
             parser.parse_args([name, "--help"])
         assert stop.value.code == 0 and "--save" in capsys.readouterr().out
+
+
+def test_named_folders_as_arguments(spark, tmp_path):
+    (tmp_path / "votes").write_text("p,1.0,spam\nq,-1.0,ham\n")
+    (tmp_path / "labels").write_text("p spam\nq ham\n")
+    named = f"vote={tmp_path}/votes --labels truth={tmp_path}/labels"
+    cli.main(f"evaluate_prediction_folders {named} --output {tmp_path}/out".split())
+    assert lines_in(tmp_path / "out")[1:] == ["vote,truth,2,0,1,1,1.0"]
