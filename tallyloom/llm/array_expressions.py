@@ -19,9 +19,11 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
 
     def doubled(totals: Column, power: Column) -> Column:
         reach = F.call_function("shiftleft", F.lit(1), power)
-        return F.transform(
-            totals, lambda own, place: combine(own, F.coalesce(F.get(totals, place - reach), F.lit(0)))
-        )
+
+        def extended(own: Column, place: Column) -> Column:
+            return combine(own, F.coalesce(F.get(totals, place - reach), F.lit(0)))
+
+        return F.transform(totals, extended)
 
     return F.aggregate(powers, values, doubled)
 

@@ -55,7 +55,9 @@ class BoostedTrees:
         return " + ".join(_sql(tree, features) for tree in self.trees) or "0D"
 
 
-def _grow(rows: list[tuple[Sequence[int], float, float]], depth: int, rate: float) -> _Split | float:
+def _grow(
+    rows: list[tuple[Sequence[int], float, float]], depth: int, rate: float
+) -> _Split | float:
     """Fit one Newton tree to rows of features, residual and curvature."""
     total, weight = sum(row[1] for row in rows), sum(row[2] for row in rows) + _PENALTY
     best_gain, best = total**2 / weight + _MIN_GAIN, None
@@ -86,7 +88,8 @@ def fit_trees(
         rows = []
         for (features, negatives, positives), so_far in zip(patterns, log_odds):
             predicted, count = 0.5 + 0.5 * tanh(so_far / 2), negatives + positives
-            rows.append((features, positives - count * predicted, count * predicted * (1 - predicted)))
+            expected = count * predicted
+            rows.append((features, positives - expected, expected * (1 - predicted)))
         trees.append(_grow(rows, depth, rate))
         log_odds = [old + _value(trees[-1], p.features) for old, p in zip(log_odds, patterns)]
     return BoostedTrees(tuple(trees))

@@ -31,7 +31,13 @@ from tallyloom.llm.batches import (
 from tallyloom.llm.pair_index import MergeRules, merge_words
 from tallyloom.llm.pieces import TOKEN_ID, PieceEncoder, encodes_piecewise, is_plain_token
 
-_UNSUPPORTED = ("dropout", "unk_token", "continuing_subword_prefix", "byte_fallback", "ignore_merges")
+_UNSUPPORTED = (
+    "dropout",
+    "unk_token",
+    "continuing_subword_prefix",
+    "byte_fallback",
+    "ignore_merges",
+)
 
 
 def _check_support(tokenizer: dict) -> None:
@@ -66,7 +72,8 @@ class Codec:
         model = spec["model"]
         vocabulary = model["vocab"]
         pairs = (pair.split(" ") if isinstance(pair, str) else pair for pair in model["merges"])
-        self._rules = MergeRules([(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs])
+        rules = [(vocabulary[a], vocabulary[b], vocabulary[a + b]) for a, b in pairs]
+        self._rules = MergeRules(rules)
         self._inner = self._character_ids(vocabulary, "")
         self._final = self._character_ids(vocabulary, model.get("end_of_word_suffix") or "")
 
@@ -80,7 +87,7 @@ class Codec:
 
         self._byte_level = spec["decoder"] is not None
         byte_of = _byte_alphabet() if self._byte_level else {}
-        tokens = {n: _token_bytes(token, byte_of) for token, n in (vocabulary | self._added).items()}
+        tokens = {n: _token_bytes(text, byte_of) for text, n in (vocabulary | self._added).items()}
         self._tokens = pa.array([tokens.get(n) for n in range(max(tokens) + 2)], pa.large_binary())
         self._is_token = self._tokens.is_valid().to_numpy(zero_copy_only=False)
 

@@ -123,7 +123,8 @@ def _quotas(histogram: DataFrame, targets: DataFrame, seed: int) -> DataFrame:
         "epochs long, quota long"
     )
     # A source of n words has fewer than sqrt(2 n) + 1 different lengths, so groups stay small.
-    return lookup(histogram, targets, ["stratum"]).groupBy("stratum").applyInArrow(fit_source, schema)
+    by_source = lookup(histogram, targets, ["stratum"]).groupBy("stratum")
+    return by_source.applyInArrow(fit_source, schema)
 
 
 def _plan(

@@ -82,8 +82,8 @@ def _search_shard(
             products = np.einsum("ij,ij->i", queries.values[query], shard.values[row])
             nearest.offer(query, row, products / (queries.norms[query] * shard.norms[row]))
     query, rank = np.isfinite(nearest.scores).nonzero()
-    columns = [queries.ids[query], shard.ids[nearest.rows[query, rank]], nearest.scores[query, rank]]
-    return pa.table(columns, ["query_id", "vec_id", "score"])
+    row, score = nearest.rows[query, rank], nearest.scores[query, rank]
+    return pa.table({"query_id": queries.ids[query], "vec_id": shard.ids[row], "score": score})
 
 
 def _usable(vectors: DataFrame) -> DataFrame:

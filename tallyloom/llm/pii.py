@@ -29,7 +29,9 @@ class SpanClassifier:
     thresholds: Mapping[str, float]
 
 
-def _cheapest_threshold(trees: BoostedTrees, patterns: Sequence[Pattern], miss_cost: float) -> float:
+def _cheapest_threshold(
+    trees: BoostedTrees, patterns: Sequence[Pattern], miss_cost: float
+) -> float:
     """The log-odds, halfway between two that occur, at which misses and false alarms cost least."""
     gains = Counter()
     for pattern in patterns:
@@ -66,7 +68,8 @@ def train_span_classifier(
         " AND span.start = candidate.start AND span.end = candidate.end)"
     )
     counted = (
-        proposed.groupBy("calibrates", "candidate.kind", features(F.col("candidate")).alias("features"))
+        proposed.withColumn("features", features(F.col("candidate")))
+        .groupBy("calibrates", "candidate.kind", "features")
         .agg(F.count("*").alias("count"), F.count_if(is_true))
         .orderBy(F.desc("count"), "calibrates", "features")
     )

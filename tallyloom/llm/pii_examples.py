@@ -37,11 +37,12 @@ _ACCOUNTS = "########|##########|############|#### #### #### ####|##############
 _DATES = "19##-0#-1#|1#/0#/19##|2#.0#.19##|#/#/##"
 _HASHES = "|".join("%" * length for length in (16, 18, 24, 32, 40, 64))
 _PASSWORDS = f"{_HASHES}|********#|^~~~~~##!|~~~~~~#|************#***********"
+_KEYS = f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}|xoxb-####-{'*' * 24}"
 _NUMBERS = f"{_LOOSE_PHONES}|{_ACCOUNTS}|#########|######|19##-20##|## ## ##|### ### ###"
 
 _TEMPLATES = (
     _Template("local_phone", _NEUTRAL, _PHONES),
-    _Template("local_phone", "call |phone: |Tel. |my mobile is |fax ", f"{_PHONES}|{_LOOSE_PHONES}"),
+    _Template("local_phone", "call |phone: |Tel. |mobile is |fax ", f"{_PHONES}|{_LOOSE_PHONES}"),
     _Template("national_id", _NEUTRAL, "###-##-####"),
     _Template("national_id", "SSN |passport no. |tax id: ", "###-##-####|#########|### ## ####"),
     _Template("account", "account |card number: |my Visa is |acct=", _ACCOUNTS),
@@ -67,14 +68,14 @@ _TEMPLATES = (
     _Template("secret", "password=|pwd: |api_key=|secret = |Token: ", _PASSWORDS, "| and so on"),
     _Template("secret", 'token = "|"password": "|SECRET_KEY="', _PASSWORDS, '"|",'),
     _Template("secret", "Bearer |the key is ", "************#***********|" + "*" * 39 + "#"),
-    _Template("secret", _NEUTRAL, f"AKIA{'&' * 16}|ghp_{'*' * 36}|sk-{'*' * 32}|xoxb-####-{'*' * 24}"),
+    _Template("secret", _NEUTRAL, _KEYS),
     _Template(None, _NEUTRAL, _NUMBERS),
     _Template(None, _NEUTRAL, _NUMBERS, " USD| people| km| bytes| views"),
     _Template(None, _THINGS, f"{_NUMBERS}|^^##^^^^####"),
     _Template(None, _THINGS, f"{_PHONES}|###-##-####"),
     _Template(None, f"{_NEUTRAL}|published |updated: |on ", f"{_DATES}|#.##.##|1#:##:##"),
     _Template(None, f"{_NEUTRAL}|commit |sha256: |md5=|checksum ", _HASHES),
-    _Template(None, "name=|title: |key: |token: |mode = |https:", "~~~~~~~|^~~~~~~~~|//~~~~.org/~~~"),
+    _Template(None, "name=|title: |key: |token: |mode = |https:", "~~~~~~~|^~~~~~~~|//~~~~.org/~~"),
     _Template(None, "id=|file: |model: |page=", "~~~~~~#|~~~~_##.~~~|^~~~~~##|********#"),
     _Template(None, _NEUTRAL, "~~~~~-~~~~~~-20##-~~~~|~~~/~~~~#/~~~~~~_~~|~~~~~~~~~~~~#~~~~~"),
     _Template(None, _NEUTRAL, "look at ~~~~~~.com|~~~~~ at ~~~~.~~~~~~"),

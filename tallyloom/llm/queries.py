@@ -61,7 +61,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 def token_file_round_trip(
     spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
-    """Write all documents as token files, and report the place and checksum of each as read back."""
+    """Write all documents as token files, then read back the place and checksum of each."""
     output = output or new_folder(spark, "token_files")
     tokenizer = read_tokenizer(spark, BYTE_TOKENIZER, tokenizers)
     with scratch():
@@ -73,7 +73,8 @@ def token_file_round_trip(
 
 def simhash_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Give every document its SimHash, in hexadecimal, and its group of near duplicates."""
-    groups = simhash.near_duplicate_groups(_documents(spark, folder), shingle_words=4, max_distance=4)
+    docs = _documents(spark, folder)
+    groups = simhash.near_duplicate_groups(docs, shingle_words=4, max_distance=4)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 

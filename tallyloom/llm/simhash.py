@@ -20,8 +20,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import bounded_slices, map_texts, spans
-from tallyloom.llm.components import component_roots, unite
 from tallyloom.llm.corpus import repeat_rows, row_key
+from tallyloom.operators.components import component_roots
 from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
 
@@ -132,20 +132,34 @@ def _co_listed(postings: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         yield np.repeat(rows[part], counts), spans(ends[part] - counts, counts)
 
 
+def _unite(roots: np.ndarray, left: np.ndarray, right: np.ndarray) -> None:
+    """Add links to ``roots``, which maps each of ``0 .. n - 1`` to its component's least member."""
+    while True:
+        left, right = roots[left], roots[right]
+        apart = left != right
+        if not apart.any():
+            return
+        left, right = left[apart], right[apart]
+        np.minimum.at(roots, np.maximum(left, right), np.minimum(left, right))
+        while not np.array_equal(grandparents := roots[roots], roots):
+            roots[:] = grandparents
+
+
 def _spanning_links(postings: pa.Table, max_distance: int) -> pa.RecordBatch:
     """Tally, filter and verify the pairs of some tiles, and give a spanning forest of the links."""
-    masks = np.array([sum(1 << p for p in positions) for positions in _list_positions(max_distance)])
+    masks = np.array([sum(1 << p for p in own) for own in _list_positions(max_distance)])
     first_list = (np.arange(256)[:, None] & masks == masks).argmax(axis=1)
     prints, lists = postings["fingerprint"].to_numpy(), postings["list"].to_numpy() >> 24
     nodes, node_of = np.unique(prints, return_inverse=True)
     roots = np.arange(len(nodes))
     for left, right in _co_listed(postings):
         changed = prints[left] ^ prints[right]
-        shared = np.packbits(changed.astype("<i8", copy=False).view(np.uint8) == 0, bitorder="little")
+        equal_bytes = changed.astype("<i8", copy=False).view(np.uint8) == 0
+        shared = np.packbits(equal_bytes, bitorder="little")
         kept = np.flatnonzero(np.bitwise_count(shared) >= 8 - max_distance)
         kept = kept[np.bitwise_count(changed[kept].view(np.uint64)) <= max_distance]
         kept = kept[first_list[shared[kept]] == lists[left[kept]]]
-        unite(roots, node_of[left[kept]], node_of[right[kept]])
+        _unite(roots, node_of[left[kept]], node_of[right[kept]])
     linked = nodes[roots] != nodes
     return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 

@@ -30,9 +30,8 @@ _QUOTE_WINDOW, _CUE_WINDOW, _NEGATION_WINDOW = 40, 6, 2
 
 _WORD_PATTERN = re.compile(r"\$?[^\W_]+(?:[@$*]+[^\W_]+)*")
 _MARK = "[\"'“”„«»‘’]"
-_TOKEN = re.compile(
-    rf"({_WORD_PATTERN.pattern})|((?<!\w){_MARK}(?=[\w$])|[«„])|({_MARK}(?!\w))"
-)
+# A word, an opening quotation mark or a closing one. An apostrophe within a word is neither.
+_TOKEN = re.compile(rf"({_WORD_PATTERN.pattern})|((?<!\w){_MARK}(?=[\w$])|[«„])|{_MARK}(?!\w)")
 _LOOKALIKES = str.maketrans("013457@$", "oieastas")
 _STRETCHED = re.compile(r"(.)\1\1+")
 
@@ -78,9 +77,10 @@ class HitScanner:
     def _codes(self, pieces: list[str]) -> Ragged:
         words, codes, offsets = [], [], [0]
         for piece in pieces:
-            for word, opens, closes in _TOKEN.findall(piece):
+            for word, opens in _TOKEN.findall(piece):
                 words.append(spelling(word))
-                codes.append(_OPENS if opens else _CLOSES if closes else _CUES.get(words[-1], _WORD))
+                mark = _OPENS if opens else _CLOSES
+                codes.append(_CUES.get(words[-1], _WORD) if word else mark)
             offsets.append(len(codes))
         word, term, edits = self._lexicon.match(words).T
         hits = _FIRST_HIT + term * (MAX_EDITS + 1) + edits

@@ -188,7 +188,8 @@ def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 def _candidates(sample: DataFrame, max_terms: int) -> tuple[list[str], np.ndarray]:
     """The words that lean most to toxic documents, and what one document of each label proves."""
     words = stage(_documents_by_label(sample, _count_words, "string"))
-    totals = np.array([total or 0 for total in words.select(F.sum("clean"), F.sum("toxic")).first()])
+    sums = words.select(F.sum("clean"), F.sum("toxic")).first()
+    totals = np.array([total or 0 for total in sums])
     chance = (totals + 1) / (totals.sum() + 2)
     log_ratios = np.log([1 - _TERM_PRECISION, _TERM_PRECISION] / chance) * totals.all()
     support = F.col("clean") * float(log_ratios[0]) + F.col("toxic") * float(log_ratios[1])
@@ -224,7 +225,8 @@ def _examples(sample: DataFrame, scanner: HitScanner, severities: list[np.ndarra
             features = _document_features(scanner.scan(rows["text"]), severities[label])
             yield rows.drop_columns("text").append_column("features", as_lists(features))
 
-    return sample.mapInArrow(measure, sample.drop("text").schema.toDDL() + ", features array<double>")
+    schema = sample.drop("text").schema.toDDL() + ", features array<double>"
+    return sample.mapInArrow(measure, schema)
 
 
 def _fit_weights(features: np.ndarray, labels: np.ndarray, steps: int = 300) -> np.ndarray:

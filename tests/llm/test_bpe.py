@@ -87,13 +87,15 @@ def test_digests_match_the_library(spark, corpus):
 @pytest.mark.parametrize("packed", [False, True])
 def test_byte_level_ids_decode_to_the_text(spark, packed):
     tokenizer = pieces.read_tokenizer(spark, queries.BYTE_TOKENIZER)
-    docs = documents(spark, ODD_TEXTS).withColumnsRenamed({"lang": "Token_Ids", "source": "decoded"})
+    clashing = {"lang": "Token_Ids", "source": "decoded"}
+    docs = documents(spark, ODD_TEXTS).withColumnsRenamed(clashing)
     tokens = bpe.encode(docs, tokenizer, keep=docs.columns, packed=packed)
     decoded = bpe.decode(tokens, tokenizer, keep=["doc_id", "decoded"])
     assert_same_rows(decoded, [(n, text or "") for n, text in enumerate(ODD_TEXTS)])
 
 
 def test_null_and_unknown_ids_decode_to_nothing(spark):
-    tokens = from_rows(spark, [(1, None), (2, [0, None, 10**6, -5, 0])], "n int, token_ids array<int>")
+    rows = [(1, None), (2, [0, None, 10**6, -5, 0])]
+    tokens = from_rows(spark, rows, "n int, token_ids array<int>")
     decoded = bpe.decode(tokens, pieces.read_tokenizer(spark, queries.WORD_TOKENIZER), keep=["n"])
     assert_same_rows(decoded, [(1, ""), (2, "! !")])

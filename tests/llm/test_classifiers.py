@@ -62,7 +62,8 @@ def test_odd_rows_are_scored_and_held_out_labels_have_no_effect(spark, odd_corpu
 def test_the_labelled_sample_is_bounded_and_seeded(spark):
     docs = documents(spark, ["text"] * 500)
     labels = docs.selectExpr("doc_id", "doc_id % 2 AS quality")
-    first, again = (labelled_sample(docs, df, "quality", 40, 0) for df in (labels, labels.repartition(3)))
+    first = labelled_sample(docs, labels, "quality", 40, seed=0)
+    again = labelled_sample(docs, labels.repartition(3), "quality", 40, seed=0)
     assert first.count() == 40
     assert_same_rows(first, again)
 
@@ -79,7 +80,7 @@ def test_only_pair_tables_can_learn_an_exclusive_or():
 def test_features_by_hand():
     empty, short = measure(pa.array(["", "Go go 12.\nGo go 12."]))
     assert not empty.any()
-    expected = {"capitals": 2 / 19, "stutter": 2 / 6, "repeated_words": 4 / 6, "repeated_lines": 0.5}
+    expected = dict(capitals=2 / 19, stutter=2 / 6, repeated_words=4 / 6, repeated_lines=0.5)
     assert {name: short[FEATURES.index(name)] for name in expected} == pytest.approx(expected)
 
 

@@ -48,7 +48,7 @@ def test_false_positives_are_subtracted(spark):
 
 
 def test_unknown_and_unwanted_languages_are_rejected(spark, filters):
-    texts = [prose(1, 30, ALPHABETS["l00"]), prose(1, 30, ALPHABETS["l09"]), prose(1, 30), "42", None]
+    texts = [*(prose(1, 30, ALPHABETS[name]) for name in ("l00", "l09")), prose(1, 30), "42", None]
     docs = documents(spark, texts)
     assert [row.doc_id for row in language.keep_identified(docs, filters).collect()] == [0, 1]
     chosen = language.keep_identified(docs, filters, languages=["l09"])
@@ -58,5 +58,5 @@ def test_unknown_and_unwanted_languages_are_rejected(spark, filters):
 def test_without_labels_nothing_is_identified(spark):
     docs = documents(spark, ["some words", "42"])
     filters = language.train_language_filters(docs.limit(0))
-    assert [tuple(r[0]) for r in docs.select(filters.identify("text")).collect()] == [("und", 0)] * 2
+    assert docs.select(filters.identify("text")).collect() == [(("und", 0),)] * 2
     assert [row.doc_id for row in language.keep_identified(docs, filters).collect()] == [0]

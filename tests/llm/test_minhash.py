@@ -15,7 +15,8 @@ def jaccard(first: str, second: str) -> float:
 
 def likenesses(spark, scheme: MinHash, pairs: list[tuple]) -> list[float]:
     likeness = scheme.likeness(scheme.fingerprint("a"), scheme.fingerprint("b"))
-    return [row[0] for row in from_rows(spark, pairs, "a string, b string").select(likeness).collect()]
+    texts = from_rows(spark, pairs, "a string, b string")
+    return [row[0] for row in texts.select(likeness).collect()]
 
 
 @pytest.mark.parametrize("bits", [1, 4, 16])
@@ -32,7 +33,7 @@ def test_estimates_are_unbiased_for_sparse_and_full_sketches(spark, bits, n_word
 
 
 def test_equal_texts_are_alike_and_others_are_not(spark):
-    assert likenesses(spark, MinHash(), [(text, text) for text in ODD_TEXTS]) == [1] * len(ODD_TEXTS)
+    assert set(likenesses(spark, MinHash(), [(text, text) for text in ODD_TEXTS])) == {1}
     assert likenesses(spark, MinHash(), [(None, " "), ("", "word"), ("A  b", "a\nB")]) == [1, 0, 1]
     assert max(likenesses(spark, MinHash(), [(f"w{n}", f"v{n}") for n in range(200)])) < 0.1
 

@@ -60,7 +60,8 @@ def test_sources_meet_their_targets(spark, medium):
 
 def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(spark):
     docs = from_rows(spark, odd_rows(), DOCUMENT_SCHEMA)
-    weights = from_rows(spark, [("src1", 1.0), ("src2", 3.0), (None, 1.0)], "source string, weight double")
+    given = [("src1", 1.0), ("src2", 3.0), (None, 1.0)]
+    weights = from_rows(spark, given, "source string, weight double")
     planned = Counter()
     for row in mixing.plan_mix(docs, weights, budget_share=0.1).collect():
         planned[row.doc_id, row.source] += row.copies

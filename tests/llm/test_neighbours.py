@@ -23,7 +23,7 @@ def recall(found: list, rows: list[tuple]) -> float:
         own = sorted(row for row in found if row.query_id == ids[query])
         assert [row.rank for row in own] == [1, 2, 3, 4, 5]
         assert own == sorted(own, key=lambda row: (-row.score, row.vec_id))
-        assert [row.score for row in own] == pytest.approx([cosine[r.vec_id] for r in own], abs=1e-12)
+        assert max(abs(row.score - cosine[row.vec_id]) for row in own) < 1e-12
         right += [row.vec_id in truth for row in own]
     return np.mean(right)
 

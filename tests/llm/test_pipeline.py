@@ -31,11 +31,14 @@ def clashing_corpus(spark, odd_corpus, tmp_path_factory) -> str:
     folder = tmp_path_factory.mktemp("clashing")
     extras = [F.create_map(F.lit(name), F.lit(1)).alias(name) for name in CLASHING_NAMES]
     for name in ("documents.parquet", "labels.parquet"):
-        spark.read.parquet(f"{odd_corpus}/{name}").select("*", *extras).write.parquet(f"{folder}/{name}")
+        table = spark.read.parquet(f"{odd_corpus}/{name}")
+        table.select("*", *extras).write.parquet(f"{folder}/{name}")
     return str(folder)
 
 
-@pytest.mark.parametrize("query", [*DOCUMENT_QUERIES, queries.embedding_neighbours, corpus_pipeline.run])
+@pytest.mark.parametrize(
+    "query", [*DOCUMENT_QUERIES, queries.embedding_neighbours, corpus_pipeline.run]
+)
 def test_empty_tables_give_no_rows(spark, empty_corpus, query):
     assert query(spark, empty_corpus).collect() == []
 
@@ -76,7 +79,8 @@ def test_every_decision_takes_effect(spark, tmp_path):
     assert known == rows[:61]
     assert unique == rows[:60]
     assert [row.doc_id for row in set(redacted) - set(unique)] == [3]
-    assert redacted[3].text.endswith("write to [EMAIL]") and redacted[3].n_chars == len(redacted[3].text)
+    assert redacted[3].text.endswith("write to [EMAIL]")
+    assert redacted[3].n_chars == len(redacted[3].text)
     assert set(mixed) <= set(redacted)
     shares = Counter(row.source for row in mixed)
     assert [shares[f"src{n}"] for n in range(3)] == pytest.approx([37.5, 15, 7.5], abs=1)

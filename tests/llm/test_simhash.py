@@ -7,7 +7,7 @@ import pytest
 import xxhash
 
 from tallyloom.llm import queries, simhash
-from tallyloom.llm.components import component_roots
+from tallyloom.operators.components import component_roots
 from tallyloom.sources.tables import from_rows
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import DOCUMENT_SCHEMA, document_rows, prose, read_rows
@@ -33,7 +33,8 @@ def plain_groups(prints: list[int], max_distance: int) -> list[set[int]]:
 
 
 def test_groups_match_all_pairs(spark, corpus):
-    docs = [(n, plain_simhash(text)) for n, text in read_rows(corpus, "documents", "doc_id", "text")]
+    texts = read_rows(corpus, "documents", "doc_id", "text")
+    docs = [(n, plain_simhash(text)) for n, text in texts]
     expected = []
     for group in plain_groups([fingerprint for _, fingerprint in docs], 4):
         members = [(n, fingerprint) for n, fingerprint in docs if fingerprint in group]
@@ -69,7 +70,8 @@ def test_a_long_chain_becomes_one_star(spark, shuffled):
 
 def test_one_row_of_each_group_stays(spark, as_if_large):
     long_text = prose(1, 3000)
-    rows = document_rows([long_text, prose(2, 50), long_text + " more", None, "", long_text.upper()])
+    texts = [long_text, prose(2, 50), long_text + " more", None, "", long_text.upper()]
+    rows = document_rows(texts)
     unnamed = [(None, long_text, None, None, None), (None, prose(3, 50), None, None, None)]
     docs = from_rows(spark, [*rows, *[rows[1]] * 30, *unnamed], DOCUMENT_SCHEMA)
     assert_same_rows(simhash.drop_near_duplicates(docs), [rows[0], rows[1], rows[3], unnamed[1]])

@@ -43,7 +43,8 @@ def test_any_numbers_survive_the_coding(lists):
 
 
 def test_the_coding_of_known_numbers():
-    control, data = varint.encode(Ragged(np.array([1, 256, 65536, 2**24, 7], "<u4"), np.array([0, 5])))
+    numbers = np.array([1, 256, 65536, 2**24, 7], "<u4")
+    control, data = varint.encode(Ragged(numbers, np.array([0, 5])))
     assert control.values.tolist() == [0b11_10_01_00, 0]
     assert data.values.tolist() == [1, 0, 1, 0, 0, 1, 0, 0, 0, 1, 7, 0, 0, 0]
 
@@ -60,7 +61,8 @@ def test_files_hold_the_library_ids_in_id_order(spark, corpus):
 
 
 def test_ids_are_ranked_by_frequency_then_id(spark, stored):
-    assert_same_rows(spark.read.parquet(f"{stored}/ranking"), [(0, 70_000, 3), (1, 3, 1), (2, 9, 1)])
+    ranking = spark.read.parquet(f"{stored}/ranking")
+    assert_same_rows(ranking, [(0, 70_000, 3), (1, 3, 1), (2, 9, 1)])
 
 
 def test_files_of_failed_attempts_are_not_read(spark, stored):
