@@ -6,6 +6,8 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+_SAMPLED_IDS_PER_RANGE = 50
+
 
 def read_corpus_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Scan ``<folder>/<name>.parquet`` with all the columns that it has."""
@@ -65,12 +67,13 @@ def collect_examples(
 def id_range(df: DataFrame, n_ranges: int) -> Column:
     """Number about equally full ranges of ``doc_id`` in ascending order; null is in range 0.
 
-    Only the id column is read to find the bounds, where a range shuffle would compute whole rows.
+    The bounds come from a sample of the id column, where a range shuffle would compute whole rows.
     """
-    shares = F.expr(f"array({', '.join(f'{n / n_ranges}D' for n in range(1, n_ranges + 1))})")
-    accuracy = max(10_000, 10 * n_ranges)
-    (highest,) = df.select(F.percentile_approx("doc_id", shares, accuracy)).first()
-    bounds = F.expr(f"array({', '.join(f'{bound}L' for bound in highest or [0])})")
+    named = df.select(F.col("doc_id").cast("long")).dropna()
+    sample = bounded_sample(named, "doc_id", _SAMPLED_IDS_PER_RANGE * n_ranges, seed=0).toArrow()
+    ids = np.sort(sample["doc_id"].to_numpy()) if len(sample) else np.zeros(1, int)
+    highest = ids[(np.arange(1, n_ranges + 1) * len(ids) - 1) // n_ranges]
+    bounds = F.expr(f"array({', '.join(f'{bound}L' for bound in highest)})")
     steps = F.lit([2**power for power in reversed(range(n_ranges.bit_length()))])
 
     def bisect(passed: Column, step: Column) -> Column:
