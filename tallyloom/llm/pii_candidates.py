@@ -55,6 +55,8 @@ _DIGIT = "[0-9]"
 _MAILBOX = "[A-Za-z0-9._%+-]"
 _DOT = r"(?: ?[\[(]dot[\])] ?| dot )"
 _SECRET_CUE = "password|passwd|pwd|passphrase|secret|token|key|bearer|credential"
+# How the access keys of some well-known services begin.
+_KEY_PREFIX = "(?:AKIA|ASIA|AIza|gh[ops]_|sk[-_]|xox[bp]-)"
 _BANK_CUE = "account|acct|iban|card|visa|bank|routing|transfer"
 
 GENERATORS = (
@@ -108,6 +110,7 @@ GENERATORS = (
         "mail|contact|write|reach",
     ),
     Generator("secret", _DIGIT, r"(?<![\w/+-])(?=[A-Za-z_/+-]*+[0-9])[\w/+-]{16,}+", _SECRET_CUE),
+    Generator("secret", _KEY_PREFIX, rf"(?<![\w/+-]){_KEY_PREFIX}[\w/+-]{{16,}}+", _SECRET_CUE),
     Generator("secret", "[:=]", r"""(?<=[:=] ?["']?)[^\s"',;:=]{6,}+""", _SECRET_CUE),
 )
 KINDS = tuple(dict.fromkeys(generator.kind for generator in GENERATORS))
@@ -118,7 +121,7 @@ _COUNTED = ("[0-9]", "[A-Z]", "[a-z]", " ", "-", r"\.", "/", ":", r"[(\[]", "[A-
 # Formats that a candidate may have.
 _FORMATS = (
     r"^\p{XDigit}++$",
-    "^(?:AKIA|ASIA|gh[ops]_|sk[-_]|xox[bp]-|AIza)",
+    f"^{_KEY_PREFIX}",
     r"^\(?[0-9]{3}\)?[ .-][0-9]{3}[.-][0-9]{4}$",
     r"\bdot\b",
     "::",
