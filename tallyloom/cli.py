@@ -116,7 +116,7 @@ def build_parser(jobs: Mapping[str, Job] = JOBS) -> argparse.ArgumentParser:
 
 def main(arguments: Sequence[str] | None = None, jobs: Mapping[str, Job] = JOBS) -> None:
     """Run the job that the arguments name, and print the start of its result."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs).parse_args(arguments))
     logging.basicConfig(format="%(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
