@@ -5,12 +5,26 @@ from pyspark.sql import functions as F
 
 from tallyloom.llm import bpe, language, mixing, neighbours, pii, quality, simhash, toxicity
 from tallyloom.llm.corpus import fold, read_corpus_table
+from tallyloom.llm.minhash import MinHash
 from tallyloom.llm.pieces import read_tokenizer
 from tallyloom.llm.pii_candidates import KINDS, PROVEN_KINDS
 from tallyloom.llm.pii_examples import made_up_examples
 from tallyloom.llm.token_files import read_token_files, tokenize, write_token_files
 from tallyloom.workspace import new_folder, scratch, stage
 
+__all__ = [
+    "bpe_round_trip",
+    "quality_scores",
+    "document_fingerprints",
+    "embedding_neighbours",
+    "token_file_round_trip",
+    "simhash_groups",
+    "personal_data_report",
+    "language_predictions",
+    "source_mix",
+    "toxicity_scores",
+]
+
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 2
@@ -38,7 +52,7 @@ def token_digests() -> list[Column]:
     ]
 
 
-def bpe_round_trip(spark: SparkSession, folder: str, tokenizers: str | None = None) -> DataFrame:
+def bpe_round_trip(spark: SparkSession, folder: str, *, tokenizers: str | None = None) -> DataFrame:
     """Encode and decode every document, and report its length and the digests of both."""
     tokenizer = read_tokenizer(spark, WORD_TOKENIZER, tokenizers)
     coded = bpe.encode(_documents(spark, folder), tokenizer, packed=True, with_decoded=True)
@@ -52,6 +66,12 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     return _verdicts(docs, classifier.score("text"), threshold=0.3)
 
 
+def document_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document a MinHash fingerprint of 128 bytes."""
+    fingerprint = MinHash().fingerprint("text").alias("fingerprint")
+    return _documents(spark, folder).select("doc_id", fingerprint)
+
+
 def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
     """Find the five nearest embeddings of each one whose id is a multiple of 50."""
     vectors = read_corpus_table(spark, folder, "embeddings")
@@ -59,7 +79,7 @@ def embedding_neighbours(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def token_file_round_trip(
-    spark: SparkSession, folder: str, output: str | None = None, tokenizers: str | None = None
+    spark: SparkSession, folder: str, *, output: str | None = None, tokenizers: str | None = None
 ) -> DataFrame:
     """Write all documents as token files, then read back the place and checksum of each."""
     output = output or new_folder(spark, "token_files")

@@ -3,16 +3,20 @@
 from collections import Counter
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from tallyloom import cli
 from tallyloom.llm import queries
 from tests.comparing import assert_same_rows
 from tests.llm.corpora import document_rows, odd_rows, prose, read_rows, write_corpus
+from tests.test_executor_loss import lose_executor
 
 DOCUMENT_QUERIES = [
     queries.bpe_round_trip,
     queries.quality_scores,
+    queries.document_fingerprints,
     queries.token_file_round_trip,
     queries.simhash_groups,
     queries.personal_data_report,
@@ -92,3 +96,21 @@ def test_the_language_stage_keeps_the_sample_documents(spark, medium):
     docs = spark.read.parquet(f"{medium}/documents.parquet")
     kept = corpus_pipeline.keep_known_languages(spark, docs, medium).count()
     assert kept >= 0.995 * len(read_rows(medium, "documents", "doc_id"))
+
+
+@pytest.mark.parametrize("query", [corpus_pipeline.run, queries.token_file_round_trip])
+def test_losing_the_executor_before_every_write(spark, odd_corpus, monkeypatch, query):
+    expected, write = query(spark, odd_corpus).toArrow(), DataFrameWriter.parquet
+
+    def write_after_loss(*args, **kwargs):
+        lose_executor(spark)
+        write(*args, **kwargs)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", write_after_loss)
+    assert_same_rows(query(spark, odd_corpus), expected)
+
+
+def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
+    jobs = {name: getattr(queries, name) for name in queries.__all__}
+    cli.main(["document_fingerprints", odd_corpus, "--save", f"{tmp_path}/out"], jobs)
+    assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_rows())
