@@ -169,7 +169,7 @@ def forward_push(
         n_open, residual, mass = state.selectExpr(*measures).first()
         # A residual stands for at most damping / (1 - damping) times as many further visits.
         if residual * damping <= tolerance * mass * (1 - damping):
-            return state.select("node_id", (F.col("visits") / mass).alias("score"))
+            return state.select("node_id", F.try_divide("visits", F.lit(mass)).alias("score"))
         pushes = F.col("residual") > tolerance * mass * (1 - damping) / damping / (2 * n_open)
         pushed = state.where(pushes).select("node_id", (F.col("residual") * damping).alias("score"))
         arrived = _sent(graph.follow_counted(pushed, n_open).where("dst is not null"))
