@@ -106,9 +106,9 @@ class Codec:
             return [text] if text else []
         return [word for word, _ in self._splitter.pre_tokenize_str(text)]
 
-    def _encode_pieces(self, pieces: list[str]) -> Ragged:
+    def _encode_pieces(self, pieces: pa.Array) -> Ragged:
         words, piece_offsets, added = [], [0], {}
-        for piece in pieces:
+        for piece in pieces.to_numpy(zero_copy_only=False):
             for part in self._added_pattern.split(piece):
                 if part in self._added:
                     added[len(words)] = self._added[part]

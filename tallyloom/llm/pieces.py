@@ -71,12 +71,8 @@ def encodes_piecewise(tokenizer: dict) -> bool:
     )
 
 
-def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Cut texts where white space begins, and before a comma or stop that follows a letter.
-
-    Returns all pieces in order, and the offsets of each text's pieces.
-    """
-    data, offsets = unpack(texts)
+def cut_points(data: np.ndarray) -> np.ndarray:
+    """Mark the offsets in UTF-8 where white space begins, or a comma or stop follows a letter."""
     blank = (data == ord(" ")) | ((data >= ord("\t")) & (data <= ord("\r")))
     stop = (data == ord(".")) | (data == ord(","))
     letter = ((data | 32) >= ord("a")) & ((data | 32) <= ord("z"))
@@ -87,6 +83,13 @@ def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
     cut = np.zeros(len(data) + 1, bool)
     cut[1:-1] = (visible[:-1] & blank[1:]) | (letter[:-1] & stop[1:])
+    return cut
+
+
+def cut_pieces(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """All pieces between ``cut_points`` in order, and the offsets of each text's pieces."""
+    data, offsets = unpack(texts)
+    cut = cut_points(data)
     cut[offsets] = True
     bounds = np.flatnonzero(cut)
     return pack(Ragged(data, bounds)).view(pa.string()), np.searchsorted(bounds, offsets)
@@ -98,7 +101,7 @@ class PieceEncoder:
     With ``piecewise`` off, each whole text is one piece.
     """
 
-    def __init__(self, encode: Callable[[list[str]], Ragged], piecewise: bool = True):
+    def __init__(self, encode: Callable[[pa.Array], Ragged], piecewise: bool = True):
         self._encode = encode
         self._piecewise = piecewise
         self._forget()
@@ -116,7 +119,7 @@ class PieceEncoder:
         new = pieces.filter(places < 0)
         if len(new):
             places[places < 0] = len(self._known) + np.arange(len(new))
-            ids, offsets = self._encode(new.to_numpy(zero_copy_only=False).tolist())
+            ids, offsets = self._encode(new)
             self._known = pa.concat_arrays([self._known, new])
             self._ids = pa.concat_arrays([self._ids, pack(Ragged(ids.astype(TOKEN_ID), offsets))])
         return self._ids.take(places)

@@ -74,9 +74,9 @@ class HitScanner:
         self._lexicon = lexicon
         self._read = PieceEncoder(self._codes)
 
-    def _codes(self, pieces: list[str]) -> Ragged:
+    def _codes(self, pieces: pa.Array) -> Ragged:
         words, codes, offsets = [], [], [0]
-        for piece in pieces:
+        for piece in pieces.to_numpy(zero_copy_only=False):
             for word, opens in _TOKEN.findall(piece):
                 words.append(spelling(word))
                 mark = _OPENS if opens else _CLOSES

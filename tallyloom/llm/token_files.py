@@ -19,7 +19,7 @@ import math
 import struct
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from itertools import chain
 
 import numpy as np
@@ -28,11 +28,12 @@ from pyarrow.fs import FileSystem
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from tallyloom.llm import varint
 from tallyloom.llm.batches import Ragged, byte_slices, offsets_of, pack, unpack, whole_text
 from tallyloom.llm.corpus import id_range, shuffle_partitions
-from tallyloom.llm.pieces import TOKEN_ID, PieceEncoder, encodes_piecewise
+from tallyloom.llm.pieces import TOKEN_ID, PieceEncoder, cut_points, encodes_piecewise
 from tallyloom.operators.ordering import sum_before
 from tallyloom.sources.filesystem import SharedPath
 
@@ -42,21 +43,40 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 _PIECES_PER_CALL = 512
 
 
-def _library_encoder(tokenizer: str) -> PieceEncoder:
-    library = Tokenizer.from_str(tokenizer)
-    library.no_truncation()
-    library.no_padding()
+def _token_sizes(tokenizer: dict) -> np.ndarray | None:
+    """The bytes of text that each id stands for, if the tokenizer spells out every byte."""
+    model, splitter = tokenizer["model"], tokenizer["pre_tokenizer"] or {}
+    marked = model.get("end_of_word_suffix") or model.get("continuing_subword_prefix")
+    if tokenizer["normalizer"] or marked or splitter.get("type") != "ByteLevel":
+        return None
+    if not all(byte in model["vocab"] for byte in ByteLevel.alphabet()):
+        return None
+    sizes = {n: len(token) for token, n in model["vocab"].items()}
+    sizes |= {added["id"]: len(added["content"].encode()) for added in tokenizer["added_tokens"]}
+    return np.bincount(list(sizes), list(sizes.values())).astype(int)
 
-    def encode(pieces: list[str]) -> Ragged:
-        ids, lengths = [], []
-        for start in range(0, len(pieces), _PIECES_PER_CALL):
-            some = pieces[start : start + _PIECES_PER_CALL]
-            encoded = library.encode(some, is_pretokenized=True, add_special_tokens=False)
-            ids.append(np.array(encoded.ids, TOKEN_ID))
-            lengths.append(np.bincount(np.array(encoded.word_ids, int), minlength=len(some)))
-        return Ragged(np.concatenate(ids), offsets_of(np.concatenate(lengths)))
 
-    return PieceEncoder(encode, encodes_piecewise(json.loads(tokenizer)))
+def _library_encoder(tokenizer: str) -> Callable[[pa.Array], Ragged]:
+    spec, library = json.loads(tokenizer), Tokenizer.from_str(tokenizer)
+    library.no_truncation()
+    library.no_padding()
+    sizes = _token_sizes(spec) if encodes_piecewise(spec) else None
+
+    def encode_texts(texts: pa.Array) -> Ragged:
+        # Batches of one keep the library to the one core that the task owns.
+        batches = (library.encode_batch_fast([t], add_special_tokens=False) for t in texts.tolist())
+        ids = [encoded.ids for (encoded,) in batches]
+        return Ragged(np.fromiter(chain(*ids), TOKEN_ID), offsets_of(list(map(len, ids))))
+
+    def encode_pieces(pieces: pa.Array) -> Ragged:
+        """Hand the library runs of pieces that it will split again, and part the ids by bytes."""
+        data, offsets = unpack(pieces)
+        joins = cut_points(data)[offsets]
+        joins[::_PIECES_PER_CALL] = False
+        ids = encode_texts(pack(Ragged(data, offsets[~joins])).view(pa.string())).values
+        return Ragged(ids, offsets_of(sizes[ids]).searchsorted(offsets))
+
+    return encode_texts if sizes is None else PieceEncoder(encode_pieces)
 
 
 def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:

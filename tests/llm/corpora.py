@@ -20,13 +20,15 @@ ODD_TEXTS = [
     "Two words",
     "1234 5678 !!! ...",
     "It's  a test,isn't it?\n\n  We'll see.. e.g., 3.14 ",
-    "ΟΔΟΣ İstanbul STRASSE ß ǅ café ́x ﬁn",
-    "日本語のテキスト。　 次の文  x  y\u0085 z  w\x1c v\x00u",
-    "😀😀 👩‍👩‍👧 𝒳 emoji",
+    "ΟΔΟΣ İstanbul STRASSE ß ǅ cafe\u0301 \u0301x ﬁn",
+    "日本語のテキスト。\u3000 次の文\u00a0 x\u2003 y\u0085 z  w\x1c v\x00u",
+    "😀😀 👩\u200d👩\u200d👧 𝒳 emoji",
     "end<|endoftext|>start  <|endoftext|> <|startoftext|> <|ENDOFTEXT|>",
     "a" * 1001 + " " + "ab" * 700 + " " + "!" * 333,
     "the same words " * 4000,
 ]
+# Bits of text at whose borders tokenizers can go wrong.
+FRAGMENTS = [*"aab ,.'s\n\t1é\u0301Σ\u00a0\u2003\u3000\x85\x1c", "  ", "<|endoftext|>", "'ll"]
 
 
 def prose(seed: int, n_words: int, letters: str = "etaoinshrdlu") -> str:

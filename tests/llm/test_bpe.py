@@ -15,9 +15,8 @@ from tallyloom.llm.batches import Ragged
 from tallyloom.llm.pair_index import MergeRules, merge_words
 from tallyloom.sources.tables import from_rows
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import ODD_TEXTS, documents, read_rows
+from tests.llm.corpora import FRAGMENTS, ODD_TEXTS, documents, read_rows
 
-FRAGMENTS = [*"aab ,.'s\n\t1é́Σ  　\x85\x1c", "  ", "<|endoftext|>", "'ll", "the"]
 TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.text(max_size=3)).map("".join)
 
 

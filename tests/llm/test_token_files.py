@@ -1,5 +1,6 @@
 """Token files: the coding, the layout on disk and exact round trips."""
 
+import random
 import shutil
 import zlib
 from itertools import accumulate
@@ -14,10 +15,10 @@ from tokenizers import Tokenizer
 from tallyloom.llm import queries, varint
 from tallyloom.llm.batches import Ragged, offsets_of
 from tallyloom.llm.pieces import read_tokenizer
-from tallyloom.llm.token_files import read_token_files, write_token_files
+from tallyloom.llm.token_files import read_token_files, tokenize, write_token_files
 from tallyloom.sources.tables import from_rows
 from tests.comparing import assert_same_rows
-from tests.llm.corpora import read_rows
+from tests.llm.corpora import FRAGMENTS, ODD_TEXTS, documents, read_rows
 
 NUMBERS = st.integers(0, 2**32 - 1) | st.sampled_from([255, 256, 65535, 65536, 2**24 - 1, 2**24])
 
@@ -60,6 +61,16 @@ def test_files_hold_the_library_ids_in_id_order(spark, corpus):
     assert [row.start for row in rows] == [0, *accumulate(row.n_tokens for row in rows[:-1])]
 
 
+@pytest.mark.parametrize("name", [queries.BYTE_TOKENIZER, queries.WORD_TOKENIZER])
+def test_jumbled_fragments_get_the_ids_of_the_whole_text(spark, name):
+    tokenizer, rng = read_tokenizer(spark, name), random.Random(0)
+    texts = ["".join(rng.choices(FRAGMENTS, k=rng.randrange(30))) for _ in range(5_000)]
+    texts += ODD_TEXTS[1:]
+    encoded = Tokenizer.from_str(tokenizer).encode_batch(texts, add_special_tokens=False)
+    expected = [(n, packed(*own.ids, 7)) for n, own in enumerate(encoded)]
+    assert_same_rows(tokenize(documents(spark, texts), tokenizer, end_id=7), expected)
+
+
 def test_ids_are_ranked_by_frequency_then_id(spark, stored):
     ranking = spark.read.parquet(f"{stored}/ranking")
     assert_same_rows(ranking, [(0, 70_000, 3), (1, 3, 1), (2, 9, 1)])
