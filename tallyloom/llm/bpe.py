@@ -185,8 +185,9 @@ def encode(
     """Encode each whole ``text``. Returns the ``keep`` columns, ``token_ids`` and ``n_tokens``.
 
     The ids are those of the ``tokenizers`` library without special tokens, truncation or padding.
-    There is one row for each input row, repeated ones too. A null text is empty and has no ids.
-    A kept column that is named like a result gives way to it.
+    Of equal pairs that overlap, the leftmost merges first. There is one row for each input row,
+    repeated ones and null ids too, and so none for an empty table. A null text is empty and has no
+    ids; a text of any length is encoded whole. A kept column named like a result gives way to it.
 
     Args:
         tokenizer: the JSON text of a BPE tokenizer; see ``read_tokenizer``.

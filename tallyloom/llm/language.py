@@ -83,7 +83,8 @@ class LanguageFilters:
 
         The score is the share of the text's n-grams that are typical of that language. Ties go to
         the first language by name. A null or letterless text is ``und`` with score 0, and so is
-        every text if no language was learned.
+        every text if no language was learned, as from an empty table. The result depends on the
+        text alone, all of it, so other columns and repeated rows play no part.
         """
         return map_texts(self._identify, text, "struct<lang_pred: string, score: double>")
 

@@ -55,7 +55,8 @@ class MinHash:
         """The fingerprint of a whole text, packed into an array of longs.
 
         A text with fewer words than a shingle is one shingle. Null, empty and blank texts have
-        the fingerprint of all zeros.
+        the fingerprint of all zeros. It depends on the text alone, to its last word, so equal texts
+        have equal fingerprints, and other columns and rows play no part.
         """
         probes = _first_probes(self.bins)
         return map_texts(lambda texts: self._fingerprints(texts, probes), text, "array<long>")

@@ -162,8 +162,9 @@ def plan_mix(
 
     Returns ``doc_id, size, source_size, target, taken, source, copies``, with sizes in words.
     A null source is a source of its own, a null text has size 0, and repeated rows are separate
-    documents. Documents of size 0 are taken only with whole epochs. The result does not depend on
-    how ``docs`` is partitioned.
+    documents. Documents of size 0 are taken only with whole epochs. Equally long ones are ordered
+    by a seeded hash of ``doc_id``, null included, so the result does not depend on partitioning.
+    An empty table gives no rows, and other columns do not appear in the result.
 
     Args:
         weights: ``source, weight``. A source with no positive weight is left out.

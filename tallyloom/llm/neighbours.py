@@ -116,7 +116,7 @@ def nearest_neighbours(
     ties go to the smaller id. A query never finds its own id, and finds all others if there are
     fewer than ``k``. Rows take no part if their id is null, or their vector is null, zero, not
     finite, holds a null or lacks the most common length. Of rows that share an id, the one whose
-    vector sorts first counts. Empty tables give no rows.
+    vector sorts first counts. Empty tables give no rows, and other columns are not read.
 
     Args:
         bits: the length of the codes, a multiple of 64 up to 512.

@@ -107,8 +107,9 @@ def with_personal_spans(docs: DataFrame, classifier: SpanClassifier) -> DataFram
     """Add ``spans``: the ``kind, start, end, score, proven`` of all personal data in ``text``.
 
     Places are code points from 0, the end excluded, and spans ascend by start. Proven spans of
-    different kinds may overlap. A null or empty text has no spans. Every row stays, repeated ones
-    too, and a column that is already called ``spans`` is replaced.
+    different kinds may overlap. Of other spans with the same places, the higher score stays, then
+    the first kind by name. A null or empty text has no spans, and a long one is searched whole.
+    Every row stays, repeated ones too, and a column that is already called ``spans`` is replaced.
     """
     cases = " ".join(f"WHEN '{k}' THEN double('{t}')" for k, t in classifier.thresholds.items())
     threshold = f"CASE c.kind {cases} ELSE 0 END" if cases else "0"

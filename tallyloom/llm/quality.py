@@ -22,7 +22,11 @@ class QualityClassifier:
     model: AdditiveModel
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text has label 1. A null text scores like an empty one."""
+        """The probability that a whole text, however long, has label 1.
+
+        A null text scores like an empty one, whose measures are all 0. The score depends on the
+        text alone, so equal texts tie, and other columns and rows play no part.
+        """
         return map_texts(self._score, text, "double")
 
     def _score(self, texts: pa.Array) -> pa.Array:
@@ -38,8 +42,8 @@ def train_quality_classifier(
 ) -> QualityClassifier:
     """Learn the 0/1 ``column`` of ``labels`` from the texts of ``docs``, joined by ``doc_id``.
 
-    Null and conflicting labels are ignored, and repeated rows count once. With no usable label,
-    every text scores 0.5.
+    Null and conflicting labels are ignored, and repeated rows count once. Other columns of either
+    table are not read. With no usable label, as for empty tables, every text scores 0.5.
 
     Args:
         max_documents: the bound on the seeded sample of labelled documents that is fitted.

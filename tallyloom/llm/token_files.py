@@ -84,6 +84,7 @@ def tokenize(docs: DataFrame, tokenizer: str, end_id: int) -> DataFrame:
 
     ``end_id`` closes every document, so it is all that a null or empty text has. The ids are
     little-endian 32-bit integers in one binary value. ``tokenizer`` is the tokenizer's JSON text.
+    No text is truncated, repeated rows and null ids stay, and other columns are not read.
     """
 
     def over_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
