@@ -95,7 +95,10 @@ def repeat_rows(docs: DataFrame, counts: DataFrame) -> DataFrame:
     Equal rows are merged before the one shuffle, so that no key is hot in the join.
     """
     rows = docs.select(row_key(), F.struct("*").alias("row"))
-    kept = rows.dropDuplicates(["row_key"]).join(counts.where("copies > 0"), "row_key")
+    # A join on the struct itself would cast it, and so shuffle the rows a second time.
+    keys = {"id": F.coalesce("row_key.doc_id", F.lit(0)), "digest": F.col("row_key.digest")}
+    wanted = counts.where("copies > 0").withColumns(keys)
+    kept = rows.withColumns(keys).dropDuplicates(list(keys)).join(wanted, list(keys))
     return kept.select("row", F.explode(F.sequence(F.lit(1), "copies"))).select("row.*")
 
 
