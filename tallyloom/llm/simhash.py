@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyloom.llm.batches import bounded_slices, map_texts, spans
-from tallyloom.llm.corpus import repeat_rows, row_key
+from tallyloom.llm.corpus import draw, repeat_rows, row_key, shuffle_partitions
 from tallyloom.operators.components import component_roots
 from tallyloom.operators.skew import lookup
 from tallyloom.workspace import stage
@@ -28,6 +28,7 @@ from tallyloom.workspace import stage
 HASH_SEED = 42
 # Posting lists are cut into slices of about this many fingerprints; a tile holds two slices.
 SLICE_ROWS = 2_048
+_SIZING_SHARE = 1 / 32
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**17
 
@@ -79,12 +80,18 @@ def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
     return prints.select(F.explode(lists).alias("list"), "fingerprint")
 
 
-def _tiles(postings: DataFrame) -> DataFrame:
-    """Send each posting to every tile ``low, high`` that pairs its slice with one of its list."""
-    sizes = postings.groupBy("list").count().where(F.col("count") > SLICE_ROWS)
-    crowded = stage(sizes.select("list", F.ceil(F.col("count") / SLICE_ROWS).alias("slices")))
+def _tiles(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Send each posting to every tile ``low, high`` that pairs its slice with one of its list.
+
+    List sizes only decide how the work is dealt out, so an estimate is enough.
+    """
+    sampled = _postings(prints.where(draw(0, "fingerprint") < _SIZING_SHARE), max_distance)
+    estimate = F.ceil(F.count("*") / _SIZING_SHARE / SLICE_ROWS).alias("slices")
+    crowded = stage(sampled.groupBy("list").agg(estimate).where("slices > 1"))
+    # Fingerprints are small for the work that they cause, so their files give too few tasks.
+    dealt = prints.repartition(shuffle_partitions(prints), "fingerprint")
     slices = F.coalesce("slices", F.lit(1)).cast("int")
-    sliced = lookup(postings, crowded, ["list"]).select(
+    sliced = lookup(_postings(dealt, max_distance), crowded, ["list"]).select(
         "list",
         "fingerprint",
         F.pmod(F.hash("fingerprint"), slices).alias("own"),
@@ -169,7 +176,7 @@ def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
     if not 0 <= max_distance < 8:
         raise ValueError("A byte index can only guarantee distances from 0 to 7 bits")
     tile = ["list", "low", "high"]
-    postings = _tiles(_postings(prints, max_distance)).repartition(*tile)
+    postings = _tiles(prints, max_distance).repartition(*tile)
     return postings.sortWithinPartitions(*tile, "side").mapInArrow(
         lambda batches: (_spanning_links(some, max_distance) for some in _whole_tiles(batches)),
         "node long, parent long",
