@@ -26,7 +26,7 @@ MIXING_RULES = ("curvature", "mean")
 
 MAX_INSTANCES_PER_TASK = 50_000
 # Weights are written out after this many passes, which bounds the work that a lost executor costs.
-PASSES_PER_SAVE = 5
+PASSES_PER_SAVE = 2
 
 _SHARD = ["model_name", "shard"]
 _WEIGHT = ["model_name", "feature"]
