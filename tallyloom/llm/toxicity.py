@@ -151,11 +151,13 @@ def _family_keys(texts: pa.Array) -> pa.Array:
 
 def _independent(sample: DataFrame) -> DataFrame:
     """One of each family of near copies, whose ordinary words would otherwise look toxic."""
-    keyed = sample.withColumn("keys", map_texts(_family_keys, "text", "array<long>"))
+    keys = map_texts(_family_keys, "text", "array<long>").alias("keys")
+    keyed = stage(sample.select("doc_id", "label", keys))
     for number in range(_FAMILY_KEYS):
-        first = F.min(F.struct("doc_id", "text", "keys")).alias("first")
+        first = F.min(F.struct("doc_id", "keys")).alias("first")
         keyed = keyed.groupBy("label", F.col("keys")[number]).agg(first).select("label", "first.*")
-    return keyed.select("doc_id", "label", whole_text("text").alias("text"))
+    chosen = sample.join(F.broadcast(keyed.select("doc_id").distinct()), "doc_id")
+    return chosen.select("doc_id", "label", whole_text("text").alias("text")).distinct()
 
 
 def _labelled_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.RecordBatch]]:
