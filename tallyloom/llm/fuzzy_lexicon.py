@@ -17,6 +17,8 @@ from tallyloom.llm.batches import Ragged, code_points, offsets_of, spans
 MAX_EDITS = 2
 # The states of the longest word that can match must fit into 32 bits.
 MAX_TERM_LENGTH = 31 - MAX_EDITS
+# A term that ends in this sign is a stem: it matches every word that begins exactly like it.
+STEM_MARK = "-"
 _STATES_AT_ONCE = 2**19
 
 
@@ -28,7 +30,7 @@ class FuzzyLexicon:
             raise ValueError(f"Terms must have 1 to {MAX_TERM_LENGTH} characters")
         tolerance_below = {"": 0}
         for term, tolerance in zip(terms, tolerances, strict=True):
-            for prefix in accumulate(term):
+            for prefix in accumulate(term.removesuffix(STEM_MARK)):
                 tolerance_below[prefix] = max(tolerance, tolerance_below.get(prefix, 0))
         # In this order the children of a node are adjacent, and follow those of the node before.
         prefixes = sorted(tolerance_below, key=lambda prefix: (len(prefix), prefix))
@@ -39,12 +41,17 @@ class FuzzyLexicon:
         last_characters = [0, *(ord(prefix[-1]) for prefix in prefixes[1:])]
         self._alphabet, self._letter = np.unique(last_characters, return_inverse=True)
         self._tolerance_below = np.array([tolerance_below[prefix] for prefix in prefixes], np.int8)
-        self._term_at = np.full(len(prefixes), -1)
-        self._term_at[[node_of[term] for term in terms]] = np.arange(len(terms))
+        self._term_at, self._stem_at = np.full((2, len(prefixes)), -1)
+        for number, term in enumerate(terms):
+            ending_at = self._stem_at if term.endswith(STEM_MARK) else self._term_at
+            ending_at[node_of[term.removesuffix(STEM_MARK)]] = number
         self._tolerances = np.array(tolerances, int)
 
     def match(self, words: Sequence[str]) -> np.ndarray:
-        """A row ``word, term, edits`` for every term within its tolerance of a word, by word."""
+        """A row ``word, term, edits`` for every term within its tolerance of a word, by word.
+
+        A run of characters too long to misspell any term is no word, and matches no stem.
+        """
         fitting = np.flatnonzero([len(word) <= MAX_TERM_LENGTH + MAX_EDITS for word in words])
         at_once = 1 + _STATES_AT_ONCE // max(len(self._tolerances), len(self._alphabet))
         found = [np.zeros((0, 3), int)]
@@ -88,3 +95,6 @@ class FuzzyLexicon:
             edits = sum(state[ends] & accepting[word[ends]] == 0 for state in states)
             close = edits <= self._tolerances[terms]
             yield word[ends[close]], terms[close], edits[close]
+
+            begun = np.flatnonzero((self._stem_at[node] >= 0) & (states[0] != 0))
+            yield word[begun], self._stem_at[node[begun]], np.zeros_like(begun)

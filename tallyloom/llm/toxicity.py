@@ -1,6 +1,6 @@
 """Toxicity scores from fuzzy lexicon hits and their context.
 
-The lexicon is a list of known terms plus the words that labelled toxic documents have to
+The lexicon is a list of known terms, plus the words and stems that labelled toxic documents have to
 themselves. Labels also decide how many edits a term tolerates: misspellings count unless clean
 documents show them to be ordinary words. A small logistic model turns a document's hits, each
 weighted by whether its context looks like abuse or quotation, into a probability.
@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.additive_model import sigmoid
 from tallyloom.llm.batches import as_lists, byte_slices, map_texts, whole_text
 from tallyloom.llm.corpus import collect_examples, labelled_sample
-from tallyloom.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, FuzzyLexicon
+from tallyloom.llm.fuzzy_lexicon import MAX_EDITS, MAX_TERM_LENGTH, STEM_MARK, FuzzyLexicon
 from tallyloom.llm.shingles import mix, shingle_hashes, split_words
 from tallyloom.llm.term_hits import Hits, HitScanner, spelling, spellings
 from tallyloom.workspace import scratch, stage
@@ -51,10 +51,16 @@ _MIN_SEVERITY = 0.02
 # Prior weights of the features of ``_document_features``. Labels pull the model away from them.
 _PRIOR_WEIGHTS = np.array([-3.0, 4.0, 1.0, 0.5, 0.5, 0.0])
 _FAMILY_KEYS = 3
+# One document counts as at most this many sightings of a term, however often it repeats it.
+_MAX_REPEATS = 4
+# The forms of an inflected word are each rare, but their first letters gather their evidence.
+_STEM_LENGTHS = (4, 5)
 
 
 def _allowed_edits(term: str) -> int:
-    return 0 if len(term) < 5 else 1 if len(term) < 8 else 2
+    if len(term) < 5 or term.endswith(STEM_MARK):
+        return 0
+    return 1 if len(term) < 8 else 2
 
 
 @dataclass(frozen=True)
@@ -63,8 +69,8 @@ class _Evidence:
 
     Attributes:
         log_prior: ``[term, hypothesis]``, for harmless and for toxic within 0, 1 or 2 edits.
-        documents: ``[term, edits, label]``, the number of documents with such a hit.
-        log_ratios: by label, how much one document speaks for a toxic term.
+        documents: ``[term, edits, repeats - 1, label]``, the number of documents with such hits.
+        log_ratios: by label, how much one sighting speaks for a toxic term.
     """
 
     log_prior: np.ndarray
@@ -77,10 +83,12 @@ class _Evidence:
         ``without`` takes one document of that label out of the count of the spelling in question,
         so that a training document does not vouch for its own words.
         """
-        support = (self.documents @ self.log_ratios).cumsum(axis=1)
+        sightings = np.arange(1, _MAX_REPEATS + 1) @ self.documents
+        support = (sightings @ self.log_ratios).cumsum(axis=1)
         posterior = self.log_prior + np.pad(support, ((0, 0), (1, 0)))
         covers = np.arange(MAX_EDITS + 2) > np.arange(MAX_EDITS + 1)[:, None]
-        own = 0 if without is None else self.log_ratios[without]
+        per_document = self.log_ratios * sightings / np.maximum(self.documents.sum(axis=2), 1)
+        own = 0 if without is None else per_document[:, :, without, None]
         by_edits = posterior[:, None, :] - own * covers
         odds = np.exp(by_edits - by_edits.max(axis=2, keepdims=True))
         return (odds * covers).sum(axis=2) / odds.sum(axis=2)
@@ -131,7 +139,11 @@ class ToxicityModel:
         return HitScanner(FuzzyLexicon(self.terms, tolerances))
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. A null or empty text has no hits."""
+        """The probability that a whole text, however long, is toxic.
+
+        A null or empty text has no hits. A word that hits several terms counts once, as the worst.
+        The score depends on the text alone, so other columns and repeated rows play no part.
+        """
         scanner = self.scanner()
 
         def kernel(texts: pa.Array) -> pa.Array:
@@ -183,7 +195,9 @@ def _documents_by_label(sample: DataFrame, count_keys, key_type: str) -> DataFra
 def _count_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     counts = Counter()
     for text in texts.to_pylist():
-        counts.update(spellings(text))
+        words = spellings(text)
+        stems = {word[:n] + STEM_MARK for word in words for n in _STEM_LENGTHS if len(word) >= n}
+        counts.update(words | stems)
     return pa.array(list(counts), pa.string()), np.array(list(counts.values()), np.int64)
 
 
@@ -205,12 +219,14 @@ def _count_variants(sample: DataFrame, terms: Sequence[str]) -> np.ndarray:
 
     def count(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         hits = scanner.scan(texts)
-        return np.unique(np.unique(hits.variant << 32 | hits.text) >> 32, return_counts=True)
+        pairs, repeats = np.unique(hits.variant << 32 | hits.text, return_counts=True)
+        cells = (pairs >> 32) * _MAX_REPEATS + np.minimum(repeats, _MAX_REPEATS) - 1
+        return np.unique(cells, return_counts=True)
 
-    documents = np.zeros((len(terms) * (MAX_EDITS + 1), 2))
-    for variant, clean, toxic in _documents_by_label(sample, count, "long").collect():
-        documents[variant] = clean, toxic
-    return documents.reshape(len(terms), MAX_EDITS + 1, 2)
+    documents = np.zeros((len(terms), MAX_EDITS + 1, _MAX_REPEATS, 2))
+    for cell, clean, toxic in _documents_by_label(sample, count, "long").collect():
+        documents.reshape(-1, 2)[cell] = clean, toxic
+    return documents
 
 
 def _log_prior(terms: Sequence[str], known: set[str]) -> np.ndarray:
@@ -256,12 +272,12 @@ def train_toxicity_model(
 ) -> ToxicityModel:
     """Learn the 0/1 ``column`` of ``labels`` from the texts of ``docs``, joined by ``doc_id``.
 
-    Null and conflicting labels are ignored, and copies and near copies count once. With no usable
-    label, the model is the known terms under prior weights.
+    Null and conflicting labels are ignored, and copies and near copies count once. Other columns
+    are not read. With no usable label, as for empty tables, the known terms have prior weights.
 
     Args:
         known_terms: single words that are toxic unless the labels say otherwise.
-        max_terms: the bound on the words that are learned beside them.
+        max_terms: the bound on the words and stems that are learned beside them.
         max_documents: the bound on the seeded sample of labelled documents that is fitted.
     """
     sample = stage(_independent(labelled_sample(docs, labels, column, max_documents, seed)))

@@ -111,6 +111,11 @@ def test_the_longest_term_matches_the_longest_word():
     assert FuzzyLexicon(["a" * 29], [2]).match(words).tolist() == [[1, 0, 2], [2, 0, 2]]
 
 
+def test_a_stem_matches_the_words_that_begin_with_it():
+    matches = FuzzyLexicon(["blor-", "blor"], [0, 0]).match(["blo", "blor", "blorvaxes", "xblor"])
+    assert sorted(matches.tolist()) == [[1, 0, 0], [1, 1, 0], [2, 0, 0]]
+
+
 def test_misspelled_abuse_counts_and_quotation_does_not(spark):
     model = toxicity_model(spark, [])
     abuse = ["you idiot", "You are an idiiot!", "what a m0r0n", "so stuuuuupid, so worthles"]
@@ -124,5 +129,5 @@ def test_labels_teach_new_terms_and_harmless_look_alikes(spark):
     toxic = [(f"{prose(n, 40)} blorvax {prose(-n, 40)} blorvax", 1) for n in range(100, 112)]
     copies = [(f"{prose(7, 300, 'bcfgjkm')} blorvax {n}", 1) for n in range(30)]
     model = toxicity_model(spark, [*clean, *toxic, *copies])
-    assert min(scores(spark, model, "such a blorvax", "such an idiot")) > 0.5
+    assert min(scores(spark, model, "such a blorvax", "such blorvaxes", "such an idiot")) > 0.5
     assert max(scores(spark, model, "such an idiom", prose(7, 300, "bcfgjkm"))) < 0.5
