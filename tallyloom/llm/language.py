@@ -41,16 +41,16 @@ def _grams(words: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for start in range(0, len(owners), _GRAMS_AT_ONCE):
         chars = letters.values[start : start + _GRAMS_AT_ONCE + _LONGEST_GRAM - 1].astype(np.uint64)
         is_letter = chars != ord(" ")
-        rolling, whole = chars, is_letter
+        rolling, wanted = chars, is_letter
         for size in range(1, _LONGEST_GRAM + 1):
-            if size == 2:
-                whole = is_letter[:-1] | is_letter[1:]
-            elif size > 2:
-                whole = whole[:-1] & is_letter[size - 2 : -1]
-            if size > 1:
-                rolling = rolling[:-1] * GOLDEN + chars[size - 1 :]
-            places = np.flatnonzero(whole[:_GRAMS_AT_ONCE])
+            places = np.flatnonzero(wanted[:_GRAMS_AT_ONCE])
             yield mix(rolling[places]), owners[start + places]
+            rolling = rolling[:-1] * GOLDEN + chars[size:]
+            # An n-gram needs a letter, and may have a space only at its ends.
+            if size == 1:
+                wanted = is_letter[:-1] | is_letter[1:]
+            else:
+                wanted = wanted[:-1] & is_letter[size - 1 : -1]
 
 
 def _slots(grams: np.ndarray, n_slots: int) -> list[np.ndarray]:

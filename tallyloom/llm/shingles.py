@@ -31,7 +31,9 @@ def mix(values: np.ndarray) -> np.ndarray:
 
 def split_words(texts: pa.Array) -> Words:
     """Split lower-cased texts at Unicode white space."""
-    lists = pc.utf8_split_whitespace(pc.utf8_lower(texts))
+    # Arrow's own Unicode splitter sometimes keeps the trailing space of a batch's last text.
+    spaced = pc.replace_substring_regex(texts, r"[^\PZ ]|\x{85}", " ")
+    lists = pc.ascii_split_whitespace(pc.utf8_lower(spaced))
     words = lists.flatten()
     real = pc.binary_length(words).to_numpy() > 0
     coded = words.filter(real).dictionary_encode()
