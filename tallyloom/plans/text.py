@@ -166,8 +166,8 @@ def approx_frequent_pairs(
 ) -> DataFrame:
     """Find the word pairs that share lines most often, without counting the rare ones.
 
-    A line's words are its first ``max_tokens``, as in the PMI jobs.
-    Only pairs that cannot reach the threshold are left uncounted, so the estimates have no error.
+    A line's words are its first ``max_tokens``, as in the PMI jobs. Only pairs that cannot reach
+    the threshold are left uncounted, so the estimates have no error.
     """
     pairs = associations.frequent_pairs(load_text(spark, source), one_in, max_tokens)
     return pairs.withColumnRenamed("count", "estimated_count")

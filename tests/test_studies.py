@@ -3,6 +3,7 @@
 import random
 
 import pytest
+import yaml
 
 from tallyloom import Inputs
 from tallyloom.operators.features import training_rows, with_labels
@@ -81,6 +82,15 @@ def test_updates_equal_a_rebuild_and_leave_distant_weeks_alone(spark, raw, tmp_p
     assert set(again.inputFiles()) == set(second.inputFiles())
 
 
+def test_the_modeling_stage_reads_the_updated_features(spark, small, tmp_path):
+    rows = price_study.price_study_update(spark, small, output=str(tmp_path), loads=1)
+    paths = {name: f"{tmp_path}/{name}" for name in price_study.StudyPaths.__annotations__}
+    paths["features_parquet"] = f"{tmp_path}/features"
+    (tmp_path / "study.yml").write_text(yaml.safe_dump({"paths": paths, "modeling": {}}))
+    metrics = price_study.price_model_run(spark, f"{tmp_path}/study.yml")
+    assert sum(row.value for row in metrics.where("metric != 'auc'").collect()) == rows.count() > 0
+
+
 def test_the_stage_report_counts_by_hand(spark, tables, tmp_path):
     closes = ["", 1, 9, *[5] * 10]
     lines = [HEADER, *(f"{60 * n},1,1,1,{close},1" for n, close in enumerate(closes)), "cut"]
