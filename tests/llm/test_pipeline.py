@@ -114,3 +114,31 @@ def test_a_query_runs_from_the_command_line(spark, odd_corpus, tmp_path):
     jobs = {name: getattr(queries, name) for name in queries.__all__}
     cli.main(["document_fingerprints", odd_corpus, "--save", f"{tmp_path}/out"], jobs)
     assert spark.read.parquet(f"{tmp_path}/out").count() == len(odd_rows())
+
+
+def executed_plan(result) -> str:
+    result.collect()
+    return result._jdf.queryExecution().executedPlan().toString().partition("Initial Plan")[0]
+
+
+@pytest.mark.parametrize(
+    "query",
+    [
+        queries.bpe_round_trip,
+        queries.quality_scores,
+        queries.document_fingerprints,
+        queries.language_predictions,
+        queries.toxicity_scores,
+    ],
+)
+def test_a_model_is_applied_in_one_pass_over_two_columns(spark, odd_corpus, query):
+    plan = executed_plan(query(spark, odd_corpus))
+    assert "Exchange" not in plan and plan.count("Arrow") == 1
+    assert "struct<doc_id:bigint,text:string>" in plan
+
+
+def test_deduplication_shuffles_the_texts_once(spark, odd_corpus, as_if_large):
+    docs = spark.read.parquet(f"{odd_corpus}/documents.parquet")
+    plan = executed_plan(corpus_pipeline.drop_near_duplicates(spark, docs, odd_corpus))
+    # The other exchange is that of the keys to keep.
+    assert plan.count("Exchange") == 2
