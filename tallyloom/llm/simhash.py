@@ -6,8 +6,11 @@ lists intersected three at a time: a pair with enough shared bytes must meet in
 first three. There a task tallies the pair's shared bytes, retains it if the tally reaches the
 guaranteed minimum, and verifies the bit distance. No link is missed.
 
-Copies are merged before indexing, long lists are cut into tiles of bounded size, and tasks hand
-on spanning forests instead of pairs.
+Copies are merged before indexing, and tasks hand on spanning forests instead of pairs. Near copies
+of one text crowd the same lists, so a crowded list is searched in two steps. The first compares
+within small slices, which already connects nearly all of such a group: the list's core. The second
+compares the rest with the whole list, in tiles of bounded size. Only pairs within the core are
+skipped, and these are known to be connected.
 """
 
 from collections.abc import Iterator
@@ -28,6 +31,8 @@ from tallyloom.workspace import stage
 HASH_SEED = 42
 # Posting lists are cut into slices of about this many fingerprints; a tile holds two slices.
 SLICE_ROWS = 2_048
+# The size of the slices in which the core of a crowded list is looked for.
+SCOUTING_ROWS = 128
 _SIZING_SHARE = 1 / 32
 _SHINGLES_AT_ONCE = 2**16
 _PAIRS_AT_ONCE = 2**17
@@ -68,7 +73,7 @@ def _list_positions(max_distance: int) -> list[tuple[int, ...]]:
 
 
 def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
-    """``list, fingerprint``. A list is named by the number of its positions, then their bytes."""
+    """Each row once for each ``list``, named by the number of its positions and their bytes."""
     keys = [
         " | ".join(
             [f"{number << 24}"]
@@ -77,27 +82,26 @@ def _postings(prints: DataFrame, max_distance: int) -> DataFrame:
         for number, positions in enumerate(_list_positions(max_distance))
     ]
     lists = F.array(*(F.expr(key).cast("int") for key in keys))
-    return prints.select(F.explode(lists).alias("list"), "fingerprint")
+    return prints.withColumn("list", F.explode(lists))
 
 
-def _tiles(prints: DataFrame, max_distance: int) -> DataFrame:
-    """Send each posting to every tile ``low, high`` that pairs its slice with one of its list.
+def _crowded_lists(prints: DataFrame, max_distance: int) -> DataFrame:
+    """Each ``list`` that exceeds a slice, with its number of ``rows``.
 
-    List sizes only decide how the work is dealt out, so an estimate is enough.
+    Sizes only decide how the work is dealt out, so an estimate is enough.
     """
     sampled = _postings(prints.where(draw(0, "fingerprint") < _SIZING_SHARE), max_distance)
-    estimate = F.ceil(F.count("*") / _SIZING_SHARE / SLICE_ROWS).alias("slices")
-    crowded = stage(sampled.groupBy("list").agg(estimate).where("slices > 1"))
-    # Fingerprints are small for the work that they cause, so their files give too few tasks.
-    dealt = prints.repartition(shuffle_partitions(prints), "fingerprint")
-    slices = F.coalesce("slices", F.lit(1)).cast("int")
-    sliced = lookup(_postings(dealt, max_distance), crowded, ["list"]).select(
-        "list",
-        "fingerprint",
-        F.pmod(F.hash("fingerprint"), slices).alias("own"),
-        F.explode(F.sequence(F.lit(0), slices - 1)).alias("other"),
-    )
-    return sliced.select(
+    sizes = sampled.groupBy("list").agg((F.count("*") / _SIZING_SHARE).alias("rows"))
+    return stage(sizes.where(F.col("rows") > SLICE_ROWS))
+
+
+def _slice(n_slices: Column | str) -> Column:
+    return F.pmod(F.hash("list", "fingerprint"), n_slices).cast("int")
+
+
+def _in_tiles(postings: DataFrame) -> DataFrame:
+    """Place postings in the tile ``low, high`` that pairs their ``own`` slice with an ``other``."""
+    return postings.select(
         "list",
         F.least("own", "other").alias("low"),
         F.greatest("own", "other").alias("high"),
@@ -106,6 +110,32 @@ def _tiles(prints: DataFrame, max_distance: int) -> DataFrame:
     )
 
 
+def _scouting_tiles(postings: DataFrame, crowded: DataFrame) -> DataFrame:
+    """One tile for the whole of an ordinary list, and one for each small slice of a crowded one."""
+    own = _slice(F.coalesce(F.ceil(F.col("rows") / SCOUTING_ROWS), F.lit(1)))
+    return _in_tiles(lookup(postings, crowded, ["list"]).withColumns({"own": own, "other": own}))
+
+
+def _remaining_tiles(postings: DataFrame) -> DataFrame:
+    """Tiles for all pairs of a list, except those within the ``root`` that most of it has.
+
+    The slices of the loose postings, which lie outside this core, are numbered first.
+    """
+    groups = postings.groupBy("list", "root").count()
+    loose_rows, core_rows = F.sum("count") - F.max("count"), F.max("count")
+    layouts = groups.groupBy("list").agg(
+        F.max(F.struct("count", "root"))["root"].alias("core"),
+        F.ceil(loose_rows / SLICE_ROWS).cast("int").alias("n_loose"),
+        F.ceil(core_rows / SLICE_ROWS).cast("int").alias("n_core"),
+    )
+    unsettled = lookup(postings, stage(layouts.where("n_loose > 0")), ["list"], "inner")
+    in_core, n_loose = F.col("root") == F.col("core"), F.col("n_loose")
+    own = F.when(in_core, n_loose + _slice("n_core")).otherwise(_slice(n_loose))
+    n_others = F.when(in_core, n_loose).otherwise(n_loose + F.col("n_core"))
+    others = F.explode(F.sequence(F.lit(0), n_others - 1))
+    return _in_tiles(unsettled.withColumn("own", own).withColumn("other", others))
+
+
 def _tile_starts(postings: pa.Table) -> np.ndarray:
     keys = [postings[name].to_numpy() for name in ("list", "low", "high")]
     return np.flatnonzero(np.any([np.diff(key, prepend=-1) for key in keys], axis=0))
@@ -171,24 +201,43 @@ def _spanning_links(postings: pa.Table, max_distance: int) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes[linked], "parent": nodes[roots[linked]]})
 
 
-def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
-    """Links ``node, parent`` that connect distinct fingerprints just as all close pairs would."""
-    if not 0 <= max_distance < 8:
-        raise ValueError("A byte index can only guarantee distances from 0 to 7 bits")
+def _links_within(tiles: DataFrame, max_distance: int) -> DataFrame:
     tile = ["list", "low", "high"]
-    postings = _tiles(prints, max_distance).repartition(*tile)
-    return postings.sortWithinPartitions(*tile, "side").mapInArrow(
+    in_order = tiles.repartition(*tile).sortWithinPartitions(*tile, "side")
+    return in_order.mapInArrow(
         lambda batches: (_spanning_links(some, max_distance) for some in _whole_tiles(batches)),
         "node long, parent long",
     )
 
 
+def fingerprint_links(prints: DataFrame, max_distance: int = 4) -> DataFrame:
+    """Links ``node, parent`` that connect distinct fingerprints just as all close pairs would."""
+    if not 0 <= max_distance < 8:
+        raise ValueError("A byte index can only guarantee distances from 0 to 7 bits")
+    crowded = _crowded_lists(prints, max_distance)
+    # Fingerprints are small for the work that they cause, so their files give too few tasks.
+    dealt = prints.select("fingerprint").repartition(shuffle_partitions(prints), "fingerprint")
+    links = _links_within(_scouting_tiles(_postings(dealt, max_distance), crowded), max_distance)
+    if crowded.isEmpty():
+        return links
+
+    roots = component_roots(links).toDF("fingerprint", "root")
+    rooted = stage(_with_root(dealt, roots))
+    postings = lookup(_postings(rooted, max_distance), crowded, ["list"], "left_semi")
+    return _links_within(_remaining_tiles(postings), max_distance).union(roots)
+
+
+def _with_root(prints: DataFrame, roots: DataFrame) -> DataFrame:
+    """Add each fingerprint's ``root``, which is the fingerprint itself unless ``roots`` has one."""
+    joined = prints.join(roots, "fingerprint", "left")
+    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+
+
 def _classes(signed: DataFrame, member: str, max_distance: int) -> DataFrame:
     """Each distinct ``fingerprint`` with its ``least`` member and the ``root`` of its group."""
     classes = stage(signed.groupBy("fingerprint").agg(F.min(member).alias("least")))
     roots = component_roots(fingerprint_links(classes, max_distance)).toDF("fingerprint", "root")
-    joined = classes.join(roots, "fingerprint", "left")
-    return joined.withColumn("root", F.coalesce("root", "fingerprint"))
+    return _with_root(classes, roots)
 
 
 def near_duplicate_groups(

@@ -1,5 +1,6 @@
 """SimHash groups, held against a comparison of all pairs."""
 
+import math
 import random
 
 import numpy as np
@@ -46,6 +47,7 @@ def test_groups_match_all_pairs(spark, corpus):
 @pytest.mark.parametrize(("max_distance", "slice_rows"), [(4, 2048), (4, 7), (1, 7), (7, 20)])
 def test_no_link_is_lost_in_crowded_lists(spark, configure, monkeypatch, max_distance, slice_rows):
     monkeypatch.setattr(simhash, "SLICE_ROWS", slice_rows)
+    monkeypatch.setattr(simhash, "SCOUTING_ROWS", 5)
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "97"})
     rng = random.Random(max_distance)
     centres = [0, 2**64 - 1, rng.getrandbits(64)]
@@ -60,6 +62,26 @@ def test_no_link_is_lost_in_crowded_lists(spark, configure, monkeypatch, max_dis
     assert_same_rows(component_roots(simhash.fingerprint_links(table, max_distance)), expected)
 
 
+def test_a_large_group_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    monkeypatch.setattr(simhash, "SLICE_ROWS", 200)
+    search, n_pairs = simhash._links_within, []
+
+    def counting_search(tiles, max_distance):
+        postings = tiles.orderBy("list", "low", "high", "side").toArrow()
+        if len(postings):
+            n_pairs.extend(len(left) for left, _ in simhash._co_listed(postings))
+        return search(tiles, max_distance)
+
+    monkeypatch.setattr(simhash, "_links_within", counting_search)
+    # The straggler is close to just one member of the group, and the stranger to none.
+    group, straggler, stranger = range(2**13), 0b1111 << 16, 0b11111 << 24
+    table = from_rows(spark, [(p,) for p in [*group, straggler, stranger]], "fingerprint long")
+    roots = component_roots(simhash.fingerprint_links(table))
+    assert_same_rows(roots, [(node, 0) for node in [*group[1:], straggler]])
+    # Ten lists hold the whole group, and so do all of its pairs ten times over.
+    assert sum(n_pairs) < math.comb(len(group), 2)
+
+
 @pytest.mark.parametrize("shuffled", [False, True])
 def test_a_long_chain_becomes_one_star(spark, shuffled):
     nodes = random.Random(1).sample(range(300), 300) if shuffled else range(300)
