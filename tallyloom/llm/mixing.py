@@ -4,6 +4,9 @@ A source is taken whole as often as its target allows. For the rest of the targe
 counted by exact length. Most of that budget is spread evenly over the lengths, so the mix keeps
 their distribution; a bounded knapsack over the remaining counts then fits what is left to the
 word. Within a length, a seeded order decides which documents are taken.
+
+So a source and a length, a cell, need only one number to tell which documents they take: the place
+at which that order is cut. The mix is made from these cut-offs, where the texts lie.
 """
 
 import math
@@ -23,6 +26,8 @@ from tallyloom.workspace import stage
 
 # The words of each budget that are left for the knapsack to fit.
 KNAPSACK_WORDS = 2**18
+# The bound on the cut-offs that are broadcast, each a row of four longs.
+MAX_CUT_OFFS = 500_000
 
 
 def word_count(text: Column | str) -> Column:
@@ -35,6 +40,11 @@ def _stratum() -> Column:
     return F.struct(F.col("source").cast("string").alias("source")).alias("stratum")
 
 
+def _draw(doc_id: str, seed: int) -> Column:
+    """A document's place in the seeded order."""
+    return F.xxhash64(doc_id, F.lit(seed)).alias("draw")
+
+
 def cyclic_weights(docs: DataFrame, cycle: Sequence[float]) -> DataFrame:
     """``source, weight``: the sources in code point order, null last, take the weights in turn."""
     sources = number_rows(docs.select("source").distinct(), [F.asc_nulls_last("source")])
@@ -145,7 +155,7 @@ def _plan(
     targets = _targets(stage(sources), budget_share, max_repeats)
     quotas = stage(_quotas(histogram, targets, seed))
 
-    shuffled = sized.withColumn("draw", F.xxhash64("row_key.doc_id", F.lit(seed)))
+    shuffled = sized.select("*", _draw("row_key.doc_id", seed))
     ranked = number_rows(shuffled, ["draw", "row_key"], within=["stratum", "size"])
     copies = F.col("epochs") + (F.col("position") < F.col("quota")).cast("long")
     return lookup(stage(ranked), quotas, ["stratum", "size"]).withColumn("copies", copies)
@@ -177,6 +187,30 @@ def plan_mix(
     return plan.select("row_key.doc_id", *sizes, "stratum.source", "copies")
 
 
+def _cell(stratum: Column, size: Column) -> Column:
+    """A source and a length, as a key of fixed width."""
+    return F.struct(F.xxhash64(stratum).alias("source"), size.alias("size")).alias("cell")
+
+
+def _cut_offs(plan: DataFrame) -> DataFrame:
+    """``cell, epochs, last_draw``: a document up to that draw is taken once more than ``epochs``.
+
+    A cell is left out if it is cut between rows of one ``doc_id``, since no draw tells these apart.
+    Of too many cells, only those with over ``1 / MAX_CUT_OFFS`` of the words are listed.
+    """
+    once_more = F.col("copies") > F.col("epochs")
+    cells = plan.groupBy("cell", "epochs").agg(
+        F.max(F.when(once_more, F.col("draw"))).alias("last_draw"),
+        F.min(F.when(~once_more, F.col("draw"))).alias("next_draw"),
+        F.sum("size").alias("words"),
+    )
+    listed = stage(cells.where("coalesce(last_draw < next_draw, true)"))
+    n_cells, words = listed.select(F.count("*"), F.sum("words")).first()
+    if n_cells > MAX_CUT_OFFS:
+        listed = listed.where(F.col("words") > words // MAX_CUT_OFFS)
+    return listed.select("cell", "epochs", "last_draw")
+
+
 def mix_sources(
     docs: DataFrame,
     weights: DataFrame,
@@ -184,6 +218,23 @@ def mix_sources(
     max_repeats: int = 3,
     seed: int = 0,
 ) -> DataFrame:
-    """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it."""
+    """The mix itself: each row, with all its columns, as often as ``plan_mix`` takes it.
+
+    A text is shuffled, to meet its row of the plan, only if its cell has no broadcast cut-off.
+    """
     plan = _plan(docs, weights, budget_share, max_repeats, seed)
-    return repeat_rows(docs, plan.groupBy("row_key").agg(F.sum("copies").alias("copies")))
+    plan = plan.select("*", _cell(F.col("stratum"), F.col("size")))
+    cut_offs = F.broadcast(_cut_offs(plan))
+    placed = docs.select(
+        F.struct("*").alias("row"), _cell(_stratum(), word_count("text")), _draw("doc_id", seed)
+    )
+    once_more = F.when(F.col("draw") <= F.col("last_draw"), 1).otherwise(0)
+    repeats = F.array_repeat(F.lit(0), (F.col("epochs") + once_more).cast("int"))
+    mixed = placed.join(cut_offs, "cell").select("row", F.explode(repeats)).select("row.*")
+
+    unlisted = plan.join(cut_offs, "cell", "left_anti")
+    counts = stage(unlisted.groupBy("row_key").agg(F.sum("copies").alias("copies")))
+    if counts.isEmpty():
+        return mixed
+    others = placed.join(cut_offs, "cell", "left_anti").select("row.*")
+    return mixed.union(repeat_rows(others, counts))

@@ -69,3 +69,17 @@ def test_the_mix_follows_the_plan_however_the_rows_are_partitioned(spark):
     assert Counter((row.doc_id, row.source) for row in mixed) == planned
     assert {row.source for row in mixed} == {"src1", "src2", None}
     assert set(mixed) <= set(odd_rows())
+
+
+@pytest.mark.parametrize("max_cut_offs", [1, 5, 1000])
+def test_cut_offs_take_the_planned_rows(spark, monkeypatch, max_cut_offs):
+    monkeypatch.setattr(mixing, "MAX_CUT_OFFS", max_cut_offs)
+    # The last source is one row many times over, so its cut falls between equal rows.
+    rows = [*odd_rows(), *[(77, "one and the same row", "en", "src3", 20)] * 900]
+    docs = from_rows(spark, rows, DOCUMENT_SCHEMA)
+    weights = mixing.cyclic_weights(docs, (5, 2, 1, 1))
+    plan = mixing.plan_mix(docs, weights).collect()
+    planned = [(row.doc_id, row.source, row.size) for row in plan for _ in range(row.copies)]
+    assert len({row.copies for row in plan if row.doc_id == 77}) == 2
+    mixed = mixing.mix_sources(docs, weights)
+    assert_same_rows(mixed.select("doc_id", "source", mixing.word_count("text")), planned)

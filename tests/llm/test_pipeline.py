@@ -142,3 +142,10 @@ def test_deduplication_shuffles_the_texts_once(spark, odd_corpus, as_if_large):
     plan = executed_plan(corpus_pipeline.drop_near_duplicates(spark, docs, odd_corpus))
     # The other exchange is that of the keys to keep.
     assert plan.count("Exchange") == 2
+
+
+def test_mixing_shuffles_no_text(spark, small, as_if_large):
+    docs = spark.read.parquet(f"{small}/documents.parquet")
+    plan = executed_plan(corpus_pipeline.mix_sources(spark, docs, small))
+    assert plan.count("Exchange") == plan.count("BroadcastExchange") == 1
+    assert plan.count("regexp_extract_all") == 1
