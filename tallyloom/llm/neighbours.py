@@ -5,9 +5,14 @@ bucket is hot however often it occurs. A task indexes one shard and searches it
 Each query widens its Hamming radius until a vector nearer than its current k-th would lie within
 it with the stated confidence: clustered data end after a few probes, and even data keep their
 recall.
+
+One shard among many holds few of a query's neighbours, so its own k-th find calls for a far wider
+radius than the table's. Therefore all shards first make the cheapest probes. What they find
+together sets the radius at which the remaining probes end, for the queries that need any.
 """
 
 import math
+from dataclasses import dataclass
 from typing import NamedTuple
 
 import numpy as np
@@ -18,6 +23,7 @@ from pyspark.sql import functions as F
 from tallyloom.llm.corpus import bounded_sample
 from tallyloom.llm.multi_index import BinaryCoder, MultiIndex
 from tallyloom.sources.tables import from_rows
+from tallyloom.workspace import stage
 
 # The vector components in a full shard or block of queries: 32 MB as doubles.
 TASK_COMPONENTS = 2**22
@@ -64,28 +70,6 @@ class _Nearest:
         self.scores[touched], self.rows[touched] = score[best], row[best]
 
 
-def _search_shard(
-    shard: _Vectors, queries: _Vectors, coder: BinaryCoder, k: int, confidence: float
-) -> pa.Table:
-    index, radius_at = MultiIndex(coder.encode(shard.units)), coder.radius_table(confidence)
-    units = queries.units
-    codes, nearest = coder.encode(units), _Nearest(len(units), k)
-    active = np.arange(len(units))
-    for step in range(radius_at[-1] + 1):
-        radii = radius_at[coder.angle_steps(units[active], nearest.scores[active, -1])]
-        active, radii = active[radii >= step], radii[radii >= step]
-        if not len(active):
-            break
-        for asker, row in index.step(codes[active], radii, step):
-            other = queries.ids[active[asker]] != shard.ids[row]
-            query, row = active[asker[other]], row[other]
-            products = np.einsum("ij,ij->i", queries.values[query], shard.values[row])
-            nearest.offer(query, row, products / (queries.norms[query] * shard.norms[row]))
-    query, rank = np.isfinite(nearest.scores).nonzero()
-    row, score = nearest.rows[query, rank], nearest.scores[query, rank]
-    return pa.table({"query_id": queries.ids[query], "vec_id": shard.ids[row], "score": score})
-
-
 def _usable(vectors: DataFrame) -> DataFrame:
     squares = F.aggregate("embedding", F.lit(0.0), lambda total, x: total + x.cast("double") * x)
     # A null component makes the sum null, and Spark sorts NaN above infinity.
@@ -101,6 +85,56 @@ def _every_part(n_parts: int) -> Column:
     return F.explode(F.sequence(F.lit(0), F.lit(n_parts - 1)))
 
 
+@dataclass(frozen=True)
+class _Search:
+    """Probing with fixed settings. A find's ``radius`` would hold any vector nearer than it."""
+
+    coder: BinaryCoder
+    k: int
+    confidence: float
+    n_shards: int
+
+    def _probe_shard(self, rows: pa.Table, block: pa.Table, steps: range) -> pa.Table:
+        coder, radius_at = self.coder, self.coder.radius_table(self.confidence)
+        shard, queries = (_load(table, len(coder.centre)) for table in (rows, block))
+        limits = block["radius"].to_numpy()[np.unique(block["vec_id"], return_index=True)[1]]
+        index, units = MultiIndex(coder.encode(shard.units)), queries.units
+        codes, nearest = coder.encode(units), _Nearest(len(units), self.k)
+        active = np.arange(len(units))
+        for step in steps:
+            radii = radius_at[coder.angle_steps(units[active], nearest.scores[active, -1])]
+            radii = np.minimum(radii, limits[active])
+            active, radii = active[radii >= step], radii[radii >= step]
+            if not len(active):
+                break
+            for asker, row in index.step(codes[active], radii, step):
+                other = queries.ids[active[asker]] != shard.ids[row]
+                query, row = active[asker[other]], row[other]
+                products = np.einsum("ij,ij->i", queries.values[query], shard.values[row])
+                nearest.offer(query, row, products / (queries.norms[query] * shard.norms[row]))
+        query, rank = np.isfinite(nearest.scores).nonzero()
+        row, score = nearest.rows[query, rank], nearest.scores[query, rank]
+        found = {"query_id": queries.ids[query], "vec_id": shard.ids[row], "score": score}
+        return pa.table(found | {"radius": radius_at[coder.angle_steps(units[query], score)]})
+
+    def probe(self, vectors: DataFrame, queries: DataFrame, steps: range) -> DataFrame:
+        """Each shard's best finds in these steps, for queries that end at their ``radius``."""
+        n_blocks = 1 + queries.count() * len(self.coder.centre) // TASK_COMPONENTS
+        shards = {"shard": _own_part(self.n_shards), "block": _every_part(n_blocks)}
+        blocks = {"shard": _every_part(self.n_shards), "block": _own_part(n_blocks)}
+        indexed = vectors.withColumns(shards).groupBy(*shards)
+        return indexed.cogroup(queries.withColumns(blocks).groupBy(*blocks)).applyInArrow(
+            lambda rows, block: self._probe_shard(rows, block, steps),
+            "query_id long, vec_id long, score double, radius long",
+        )
+
+    def best(self, found: DataFrame) -> DataFrame:
+        """Each query's ``k`` best finds, with their ``rank``."""
+        nearest_first = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
+        ranked = found.withColumn("rank", F.row_number().over(nearest_first))
+        return ranked.where(F.col("rank") <= self.k)
+
+
 def nearest_neighbours(
     vectors: DataFrame,
     queries: DataFrame,
@@ -135,19 +169,16 @@ def nearest_neighbours(
     vectors, queries = (df.where(F.size("embedding") == dimension) for df in (vectors, queries))
     sample = bounded_sample(vectors, "vec_id", sample_size, seed).toArrow()
     coder = BinaryCoder.fit(_load(sample, dimension).units, bits, seed)
-
-    def search(shard: pa.Table, block: pa.Table) -> pa.Table:
-        return _search_shard(_load(shard, dimension), _load(block, dimension), coder, k, confidence)
-
-    n_blocks = 1 + queries.count() * dimension // TASK_COMPONENTS
     n_shards = 1 + n_vectors * dimension // TASK_COMPONENTS
     n_shards = max(n_shards, min(_FEWEST_SHARDS, n_vectors // _FEWEST_ROWS))
-    shards = vectors.select("*", _own_part(n_shards), _every_part(n_blocks))
-    blocks = queries.select("*", _every_part(n_shards), _own_part(n_blocks))
-    shards, blocks = (
-        df.toDF("vec_id", "embedding", "shard", "block").groupBy("shard", "block")
-        for df in (shards, blocks)
-    )
-    found = shards.cogroup(blocks).applyInArrow(search, "query_id long, vec_id long, score double")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    search, cheap_steps = _Search(coder, k, confidence, n_shards), bits // 8
+
+    queries = stage(queries.withColumn("radius", F.lit(bits)))
+    found = stage(search.best(search.probe(vectors, queries, range(cheap_steps))))
+    radii = found.where(F.col("rank") == k).selectExpr("query_id AS vec_id", "radius")
+    limited = queries.drop("radius").join(radii, "vec_id", "left").fillna({"radius": bits})
+    unsettled = stage(limited.where(F.col("radius") >= cheap_steps))
+    if not unsettled.isEmpty():
+        further = search.probe(vectors, unsettled, range(cheap_steps, bits + 1))
+        found = search.best(found.drop("rank").union(further))
+    return found.select("query_id", "rank", "vec_id", "score")

@@ -62,6 +62,16 @@ def test_recall_over_many_shards_with_a_hot_vector(
     assert recall(found, read_rows(folder, "embeddings", "vec_id", "embedding")) >= 0.95
 
 
+def test_a_cluster_spread_over_shards_is_settled_by_the_cheap_probes(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(neighbours, "TASK_COMPONENTS", 50 * 32)
+    rng = np.random.default_rng(0)
+    vectors = rng.standard_normal((100, 32)).repeat(8, axis=0) + rng.normal(0, 0.02, (800, 32))
+    folder = write_corpus(tmp_path, [], embeddings=list(enumerate(vectors.tolist())))
+    found = queries.embedding_neighbours(spark, folder)
+    assert "CoGroup" not in found._jdf.queryExecution().executedPlan().toString()
+    assert recall(found.collect(), read_rows(folder, "embeddings", "vec_id", "embedding")) == 1
+
+
 def test_odd_vectors_take_no_part(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "TASK_COMPONENTS", 2)
     good = [(0, [1.0, 0.0]), (0, [1.0, 0.0]), (7, [0.0, 2.0]), (7, [5.0, 0.0]), (3, [0.0, -1.0])]
