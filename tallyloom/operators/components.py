@@ -1,15 +1,23 @@
 """Connected and strongly connected components, with no limit on path length."""
 
+import math
+from contextlib import AbstractContextManager
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyloom.operators.graph import degrees, prepared
+from tallyloom.operators.graph import Graph, degrees, laid_out
 from tallyloom.operators.ordering import number_rows
-from tallyloom.operators.skew import lookup
+from tallyloom.operators.skew import heaviest, lookup
 from tallyloom.workspace import stage
 
+# The search for large groups starts from the best linked nodes, one in this many, and goes this
+# far. These only divide the work: whatever it does not settle is left to ``strong_roots``.
+NODES_PER_PIVOT = 1_000
+MAX_PIVOTS = 1_000
+MAX_PIVOT_HOPS = 24
+
 
 def component_roots(links: DataFrame) -> DataFrame:
     """``node, root`` for every linked node other than the root, the least of its component.
@@ -36,49 +44,139 @@ def component_roots(links: DataFrame) -> DataFrame:
             return links.selectExpr("node", "parent as root")
 
 
+def _both_ways(nodes: DataFrame, links: DataFrame) -> AbstractContextManager[Graph]:
+    """A graph with an even copy of each node for its links, and an odd one for their reverses."""
+    copies = "stack(2, 2 * node_id, out_degree, 2 * node_id + 1, in_degree)"
+    doubled = "stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1)"
+    return laid_out(
+        nodes.selectExpr(f"{copies} as (node_id, out_degree)"),
+        links.selectExpr(f"{doubled} as (node_id, dst)"),
+    )
+
+
+def _own_labels(nodes: DataFrame) -> DataFrame:
+    return nodes.selectExpr("node_id", "node_id as label", "true as changed")
+
+
+def _lowered(held: DataFrame, sent: DataFrame) -> DataFrame:
+    """Each node's least label, held or sent to it, and whether that differs from ``before``."""
+    offers = held.union(sent.selectExpr("dst", "label", "null"))
+    changed = F.expr("min(label) is distinct from min(before) as changed")
+    return stage(offers.groupBy("node_id").agg(F.expr("min(label) as label"), changed))
+
+
+def _relatives(labels: DataFrame) -> DataFrame:
+    return labels.groupBy(F.expr("node_id div 2 as node")).agg(
+        F.expr("min(if(node_id % 2 = 0, label div 2, null)) as ancestor"),
+        F.expr("min(if(node_id % 2 = 1, label div 2, null)) as descendant"),
+    )
+
+
 def _least_relatives(links: DataFrame) -> DataFrame:
     """``node, ancestor, descendant``: the least nodes that reach it and that it reaches.
 
-    Both directions run at once, on a graph with an even and an odd copy of each node. A node also
-    takes over the label of its label, which carries labels quickly along long paths.
+    Both directions run at once. A node also takes over the label of its label, which carries
+    labels quickly along long paths.
     """
-    doubled = links.selectExpr("stack(2, 2 * src, 2 * dst, 2 * dst + 1, 2 * src + 1) as (src, dst)")
-    with prepared(doubled) as graph:
-        labels = graph.nodes.selectExpr("node_id", "node_id as label", "true as changed")
-        n_changed = graph.n_nodes
+    with _both_ways(stage(degrees(links)), links) as graph:
+        labels, n_changed = _own_labels(graph.nodes), graph.n_nodes
         while n_changed:
-            changed = labels.where("changed")
-            sent = graph.follow_counted(changed, n_changed).where("dst is not null")
+            sent = graph.follow_counted(labels.where("changed"), n_changed)
             jumped = labels.join(labels.selectExpr("node_id as label", "label as next"), "label")
-            offers = jumped.selectExpr("node_id", "next as label", "label as before").union(
-                sent.selectExpr("dst", "label", "null")
-            )
-            lowered = offers.groupBy("node_id").agg(
-                F.expr("min(label) as label"), F.expr("min(label) < min(before) as changed")
-            )
-            labels = stage(lowered)
+            held = jumped.selectExpr("node_id", "next as label", "label as before")
+            labels = _lowered(held, sent)
             n_changed = labels.where("changed").count()
-    return labels.groupBy(F.expr("node_id div 2 as node")).agg(
-        F.expr("min(if(node_id % 2 = 0, label div 2, null)) as ancestor"),
-        F.expr("min(if(node_id % 2 = 1, label div 2, null)) as descendant"),
-    )
+    return _relatives(labels)
+
+
+def _pivot_roots(nodes: DataFrame, links: DataFrame, n_pivots: int) -> DataFrame:
+    """``node, root`` for nodes found on a cycle with a pivot, which is a node below ``n_pivots``.
+
+    Only the pivots start with a label, so a link is followed a few times however large the graph
+    is. The search ends once it slows to a trickle, and so may find just a part of a group.
+    """
+    with _both_ways(nodes, links) as graph:
+        n_changed = 2 * n_pivots
+        labels = _own_labels(graph.nodes.where(F.col("node_id") < n_changed))
+        trickle = max(n_changed, graph.n_nodes // 100)
+        for _ in range(MAX_PIVOT_HOPS):
+            sent = graph.follow_counted(labels.where("changed"), n_changed)
+            labels = _lowered(labels.selectExpr("node_id", "label", "label as before"), sent)
+            n_senders, n_changed = n_changed, labels.where("changed").count()
+            if n_changed <= min(n_senders, trickle):
+                break
+    on_cycle = _relatives(labels).where("ancestor = descendant")
+    return on_cycle.selectExpr("node", "ancestor as root")
+
+
+def _hubs(nodes: DataFrame) -> DataFrame:
+    """From rows of ``degrees``, the hot keys of a join to either end of the links."""
+    widths = nodes.selectExpr("node_id", "greatest(out_degree, in_degree) as degree")
+    return stage(heaviest(widths, ["node_id"], "degree"))
+
+
+def _with_ends(
+    links: DataFrame, values: DataFrame, how: str = "inner", hubs: DataFrame | None = None
+) -> DataFrame:
+    """Join ``of_src`` and ``of_dst`` to links from rows of a node and its value."""
+    for end in ("src", "dst"):
+        table = values.toDF("node_id", f"of_{end}")
+        links = lookup(links.withColumn("node_id", F.col(end)), table, ["node_id"], how, hubs)
+    return links.drop("node_id")
+
+
+def _merged(links: DataFrame, roots: DataFrame, hubs: DataFrame | None = None) -> DataFrame:
+    """The distinct links, self-loops included, once nodes are replaced by any root they have."""
+    ends = _with_ends(links, roots, "left", hubs)
+    moved = ends.selectExpr("coalesce(of_src, src) as src", "coalesce(of_dst, dst) as dst")
+    return stage(moved.distinct())
+
+
+def _large_groups(nodes: DataFrame, n_nodes: int, links: DataFrame) -> DataFrame:
+    """``_pivot_roots``, repeated on the other nodes while it both finds and leaves a tenth of all.
+
+    A pivot's label hides the pivots of the groups that lead to its own or follow from it.
+    """
+    n_pivots = min(math.ceil(n_nodes / NODES_PER_PIVOT), MAX_PIVOTS)
+    found, n_left = [], n_nodes
+    while True:
+        found.append(stage(_pivot_roots(nodes, links, n_pivots)))
+        n_found = found[-1].count()
+        n_left -= n_found
+        if min(n_found, n_left) <= n_nodes / 10:
+            return reduce(DataFrame.union, found)
+        nodes = stage(nodes.join(found[-1], "node", "left_anti"))
+        ends = _with_ends(links, nodes.select("node_id", "node"), "left_semi")
+        links = stage(ends.select("src", "dst"))
 
 
-def _with_ends(links: DataFrame, values: DataFrame) -> DataFrame:
-    """Add ``of_src`` and ``of_dst`` to links from rows of a node and its value; drop the others."""
-    sources = lookup(links, values.toDF("src", "of_src"), ["src"], "inner")
-    return lookup(sources, values.toDF("dst", "of_dst"), ["dst"], "inner")
+def _trimmed(links: DataFrame) -> DataFrame:
+    """Peel off the nodes that lack links in either direction, as they are on no cycle.
+
+    Labels from such side branches would move along a cycle just one link a pass. Peeling ends
+    once a layer is over half as large as the last, so a long chain is not taken link by link.
+    """
+    n_links, last_layer = links.count(), math.inf
+    while n_links:
+        inner = degrees(links).where("out_degree > 0 and in_degree > 0")
+        ends = _with_ends(links, stage(inner.select("node_id", "listed")), "left_semi")
+        links = stage(ends.select("src", "dst"))
+        layer = n_links - links.count()
+        if not 0 < layer <= last_layer / 2:
+            break
+        n_links, last_layer = n_links - layer, layer
+    return links
 
 
 def strong_roots(links: DataFrame) -> DataFrame:
     """``node, root`` with the least node of each strongly connected group, but for some lone nodes.
 
-    Nodes are numbers from 0 in a random order. A node whose least ancestor is also its least
-    descendant is in that node's group. Nodes that differ in either cannot share a group, so the
-    links between them are cut and the search repeats on what is left.
+    Nodes are numbers from 0 in an order that does not follow the paths. A node whose least
+    ancestor is also its least descendant is in that node's group. Nodes that differ in either
+    cannot share a group, so the links between them are cut and the search repeats on what is left.
     """
     found = [links.toDF("node", "root").limit(0)]
-    while not links.isEmpty():
+    while not (links := _trimmed(links)).isEmpty():
         relatives = stage(_least_relatives(links))
         found.append(relatives.where("ancestor = descendant").select("node", "ancestor"))
         undecided = relatives.where("ancestor != descendant")
@@ -87,33 +185,55 @@ def strong_roots(links: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, found)
 
 
+def _condensed(edges: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``node_id, group`` with each node's strongly connected group, and the links of the groups.
+
+    The nodes found on a cycle with a pivot are merged into it first. That changes no group, and
+    spares the many passes of ``strong_roots`` the links within large groups.
+    """
+    # A node that lacks links in either direction is on no cycle. Its tier is null, and sorts last.
+    tiered = degrees(edges).withColumn("tier", F.expr("floor(log2(in_degree) + log2(out_degree))"))
+    order = [F.desc("tier"), F.xxhash64("node_id"), "node_id"]
+    named = stage(number_rows(tiered, order, name="node"))
+    numbers = named.select("node_id", "node")
+    numbered = _with_ends(edges.where("dst is not null"), numbers, hubs=_hubs(named))
+    links = stage(numbered.selectExpr("of_src as src", "of_dst as dst"))
+
+    nodes = named.withColumn("node_id", F.col("node"))
+    inner_nodes = nodes.where("tier is not null")
+    n_inner = inner_nodes.count()
+    inner = (F.col("src") != F.col("dst")) & (F.greatest("src", "dst") < n_inner)
+    pivots = _large_groups(inner_nodes, n_inner, links.where(inner))
+    links = _merged(links, pivots, _hubs(nodes))
+    roots = stage(strong_roots(links.where(inner)))
+
+    merged = numbers.join(pivots, "node", "left").withColumn("node", F.coalesce("root", "node"))
+    rooted = lookup(merged.drop("root"), roots, ["node"])
+    members = stage(rooted.select("node_id", F.coalesce("root", "node").alias("group")))
+    return members, _merged(links, roots)
+
+
 def islands_and_groups(edges: DataFrame) -> DataFrame:
     """Each node with the least id and the size of its island and of its strongly connected group.
 
-    ``rank_trap`` marks the groups that have a link within them and none that leaves.
+    ``rank_trap`` marks the groups that have a link within them and none that leaves. Islands and
+    traps are found from the links of the groups, which are far fewer than those of the nodes.
     """
-    ids = degrees(edges).select("node_id")
-    nodes = stage(number_rows(ids, [F.xxhash64("node_id"), "node_id"], name="node"))
-    numbered = _with_ends(edges.where("dst is not null"), nodes)
-    links = stage(numbered.selectExpr("of_src as src", "of_dst as dst").distinct())
-    proper = links.where("src != dst")
-    undirected = proper.selectExpr("greatest(src, dst) as node", "least(src, dst) as parent")
-    placed = stage(
-        nodes.join(component_roots(undirected).toDF("node", "island"), "node", "left")
-        .join(strong_roots(proper).toDF("node", "group"), "node", "left")
-        .withColumns({name: F.coalesce(name, "node") for name in ("island", "group")})
+    members, links = _condensed(edges)
+    between = links.where("src != dst")
+    undirected = between.selectExpr("greatest(src, dst) as node", "least(src, dst) as parent")
+    traps = links.groupBy(F.col("src").alias("group")).agg(F.expr("every(src = dst) as rank_trap"))
+    groups = stage(
+        members.groupBy("group")
+        .agg(F.min("node_id").alias("group_id"), F.count("*").alias("group_size"))
+        .join(traps, "group", "left")
+        .join(component_roots(undirected).toDF("group", "island"), "group", "left")
+        .withColumn("island", F.coalesce("island", "group"))
+        .fillna(False)
     )
-    traps = (
-        _with_ends(links, placed.select("node", "group"))
-        .groupBy(F.col("of_src").alias("group"))
-        .agg(F.expr("every(of_src = of_dst) as rank_trap"))
+    islands = groups.groupBy("island").agg(
+        F.min("group_id").alias("island_id"), F.sum("group_size").alias("island_size")
     )
-
-    def described(name: str) -> DataFrame:
-        least, size = F.min("node_id").alias(f"{name}_id"), F.count("*").alias(f"{name}_size")
-        return placed.groupBy(name).agg(least, size)
-
-    groups = described("group").join(traps, "group", "left").fillna(False)
-    return lookup(lookup(placed, described("island"), ["island"]), groups, ["group"]).select(
+    return lookup(members, lookup(groups, islands, ["island"]), ["group"]).select(
         "node_id", "island_id", "island_size", "group_id", "group_size", "rank_trap"
     )

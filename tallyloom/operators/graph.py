@@ -101,13 +101,23 @@ class Graph:
 def prepared(edges: DataFrame) -> Iterator[Graph]:
     """Partition and cache a graph's links for the length of the block."""
     nodes = stage(degrees(edges))
-    n_nodes, widest = nodes.selectExpr("count(*)", "coalesce(max(out_degree), 0)").first()
     counted = edges.where("dst is not null").groupBy(F.col("src").alias("node_id"), "dst").count()
     links = (
         skew.with_group_total(counted, ["node_id"], "out_degree", F.sum("count"))
         .selectExpr("node_id", "dst", "count / out_degree as share", "true as listed")
         .union(nodes.where("dead_end").selectExpr("node_id", "null", "1D", "listed"))
     )
+    with laid_out(nodes, links) as graph:
+        yield graph
+
+
+@contextmanager
+def laid_out(nodes: DataFrame, links: DataFrame) -> Iterator[Graph]:
+    """``prepared`` for nodes and links that are at hand; they keep just the columns they have.
+
+    ``nodes`` needs ``node_id, out_degree``, and ``links`` needs ``node_id, dst``.
+    """
+    n_nodes, widest = nodes.selectExpr("count(*)", "coalesce(max(out_degree), 0)").first()
     hubs, keys = None, ["node_id"]
     if widest > skew.ROWS_PER_SALT:
         hubs = stage(skew.heaviest(nodes, keys, "out_degree"))

@@ -61,12 +61,19 @@ def replicate(df: DataFrame, hot: DataFrame, keys: Sequence[str]) -> DataFrame:
     return _with_salt(df, hot, keys, F.expr("explode(sequence(0L, coalesce(_n_salts, 1) - 1))"))
 
 
-def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    facts: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Join ``facts``, whose keys may be skewed, to a ``table`` with few rows per key.
 
     The table is broadcast if its size allows; where the estimate says no, it is written out and
     measured. Beyond that size the hot keys are salted, at the price of a second pass over
-    ``facts``. ``how`` is ``left``, ``inner``, ``left_semi`` or ``left_anti``.
+    ``facts`` unless ``hot`` lists them as ``heaviest`` does. ``how`` is ``left``, ``inner``,
+    ``left_semi`` or ``left_anti``.
     """
     small = fits_broadcast(table)
     if not small:
@@ -74,7 +81,8 @@ def lookup(facts: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "
         small = fits_broadcast(table)
     if small:
         return facts.join(F.broadcast(table), list(keys), how)
-    hot = stage(heaviest(facts.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows"))
+    if hot is None:
+        hot = stage(heaviest(facts.groupBy(*keys).agg(F.count("*").alias("_rows")), keys, "_rows"))
     joined = scatter(facts, hot, keys).join(replicate(table, hot, keys), [*keys, SALT], how)
     return joined.drop(SALT)
 
